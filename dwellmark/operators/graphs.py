@@ -1,0 +1,117 @@
+"""Graph algorithms as loops of joins and aggregations. Hubs are combined map-side, never collected."""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dwellmark.sources.scratch import materialize
+
+# Power iterations that run as one Spark plan before their results are stored and extrapolated.
+_ITERATIONS_PER_CYCLE = 12
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The stationary ``score`` of each ``node``, given edges of ``source``, ``target`` and ``weight``.
+
+    The walk follows an edge with probability ``damping``, in proportion to its weight. Otherwise,
+    and always from a node without edges, it jumps to any node. The errors of all scores add up to
+    at most about ``tolerance``.
+
+    The loop solves ``x = 1 + damping * inflow(x)`` and scales ``x`` to sum 1, which needs no global
+    sum between iterations. After each cycle the iterates are blended so that their changes cancel
+    (reduced rank extrapolation), which roughly halves the passes over the edges.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and less than 1, got {damping}")
+    links = materialize(_links(nodes, edges), "links")
+    names = [f"x{step}" for step in range(_ITERATIONS_PER_CYCLE + 1)]
+    iterates = [F.col(name) for name in names]
+    kept = [F.max(F.when(F.col("is_own"), F.col(name))).alias(name) for name in names]
+    advanced = [(1 + damping * F.sum(F.col("share") * x)).alias(name) for x, name in zip(iterates, names[1:])]
+    changes = [after - before for before, after in zip(iterates, iterates[1:])]
+    change_products = [F.sum(a * b) for a, b in combinations_with_replacement(changes, 2)]
+
+    scores = nodes.select("node", F.lit(1.0).alias("score"))
+    while True:
+        cycle = scores.withColumnRenamed("score", names[0])
+        for step, advance in enumerate(advanced):
+            cycle = cycle.join(links, "node").groupBy(F.col("target").alias("node")).agg(*kept[: step + 1], advance)
+        cycle = materialize(cycle, "pagerank")
+
+        products = cycle.agg(*change_products).first()
+        if products[0] is None:
+            return scores
+        weights = _cancelling_weights(products)
+        blended = _blend(iterates[1:], weights)
+        total, plain_change, blended_change = cycle.agg(
+            F.sum(iterates[-1]), F.sum(F.abs(changes[-1])), F.sum(F.abs(_blend(changes, weights)))
+        ).first()
+        # Falling back on the plain iterate guarantees that every cycle makes progress.
+        scores = cycle.select("node", (blended if blended_change < plain_change else iterates[-1]).alias("score"))
+        if min(plain_change, blended_change) * damping / (1 - damping) <= tolerance * total:
+            return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+
+
+def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges with their share of the source's weight, and one empty link that carries each node's own state."""
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    shares = edges.join(outgoing, "source").select(
+        F.col("source").alias("node"),
+        "target",
+        (F.col("weight") / F.col("outgoing")).alias("share"),
+        F.lit(False).alias("is_own"),
+    )
+    return shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
+
+
+def _cancelling_weights(change_products: tuple[float, ...]) -> np.ndarray:
+    """The weights of sum 1 that minimise the blended change, from the changes' pairwise dot products."""
+    size = _ITERATIONS_PER_CYCLE
+    gram = np.zeros((size, size))
+    gram[np.triu_indices(size)] = change_products
+    gram += np.triu(gram, 1).T
+    weights = np.linalg.solve(gram / (np.trace(gram) or 1) + 1e-14 * np.eye(size), np.ones(size))
+    return weights / weights.sum()
+
+
+def _blend(columns: list[Column], weights: np.ndarray) -> Column:
+    return sum(column * float(weight) for column, weight in zip(columns, weights))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges between ``source`` and ``target``, each ``node`` and the ``root`` of its component.
+
+    The root is the smallest node and has no row of its own. Nodes may be of any ordered type.
+    Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
+    and Beyond"), so a long chain takes a number of passes that grows like its logarithm.
+    """
+    links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root"))
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "links")
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)), "links")
+    return links
+
+
+def _with_lowest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move every link from its lower end down to that end's lowest neighbour."""
+    lowest = _with_lowest(links).withColumnRenamed("node", "root")
+    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node, and all its other lower neighbours, to its lowest neighbour."""
+    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return links.join(_with_lowest(links), "node").select(node.alias("node"), F.col("lowest").alias("root")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other link."""
+    ends = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
+    degrees = ends.groupBy("end").agg(F.count("*").alias("links"), F.min("is_root").alias("is_root"))
+    return degrees.where((F.col("is_root") == 0) & (F.col("links") > 1)).isEmpty()
