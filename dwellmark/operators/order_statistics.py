@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MEDIAN = 50
 TOP_N = 10
 
+_TIE_BUCKETS = 64
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -55,3 +57,20 @@ def ranks_of_scores(rows: DataFrame, groups: Sequence[str], score: str, rank: st
     counts = rows.groupBy(*groups, score).agg(F.count("*").alias("ties"))
     at_least = F.sum("ties").over(Window.partitionBy(*groups).orderBy(F.col(score).desc_nulls_last()))
     return counts.select(*groups, score, (at_least - F.col("ties") + 1).cast("int").alias(rank))
+
+
+def with_place(
+    rows: DataFrame, groups: Sequence[str], score: str, identity: Sequence[str], place: str
+) -> DataFrame:
+    """Number all of a group's rows from 1 by descending whole-number ``score``.
+
+    Ties fall in a fixed but arbitrary order, set by the ``identity`` columns. Only a group's counts
+    per score and hash bucket meet in one task, not its rows, so ``groups`` may even be empty.
+    """
+    bucket = [*groups, score, "tie_bucket"]
+    bucketed = rows.withColumn("tie_bucket", F.pmod(F.hash(*identity), F.lit(_TIE_BUCKETS)))
+    sizes = bucketed.groupBy(*bucket).agg(F.count("*").alias("size"))
+    through = F.sum("size").over(Window.partitionBy(*groups).orderBy(F.desc(score), "tie_bucket"))
+    offsets = sizes.select(*bucket, (through - F.col("size")).alias("ahead"))
+    within = F.row_number().over(Window.partitionBy(*bucket).orderBy(*identity))
+    return bucketed.join(offsets, bucket).select(*rows.columns, (F.col("ahead") + within).alias(place))
