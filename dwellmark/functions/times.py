@@ -36,11 +36,13 @@ def parse_seconds(text: Column | str, zone: str = "UTC") -> Column:
     return F.unix_timestamp(_convert(local, zone, "UTC"))
 
 
-def whole_seconds(timestamp_ntz: Column | str) -> Column:
-    """Epoch second of a zone-less UTC timestamp, rounded down also before 1970."""
-    timestamp_ntz = _column(timestamp_ntz)
-    towards_zero = F.unix_timestamp(timestamp_ntz)
-    return towards_zero - (wall_clock(towards_zero) > timestamp_ntz).cast("long")
+def whole_seconds(timestamp: Column | str) -> Column:
+    """The epoch second in which a timestamp lies; one without a zone is read as UTC."""
+    timestamp = _column(timestamp)
+    # Spark cuts fractions off towards 1970, which for earlier times is the wrong way.
+    fraction = F.make_dt_interval(secs=F.extract(F.lit("second"), timestamp) % 1)
+    seconds = F.unix_timestamp(timestamp)
+    return F.when(seconds > 0, seconds).otherwise(F.unix_timestamp(timestamp - fraction))
 
 
 def epoch_seconds(time: Column | str, data_type: T.DataType, zone: str = "UTC") -> Column:

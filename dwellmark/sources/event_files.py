@@ -60,7 +60,7 @@ def scan_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
 
 def check_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Parsed lines with ``event_ts`` and the ``reason`` why a line is unusable, null if it is usable."""
-    checked = with_rejection_reason(parse_lines(lines, delimiter))
+    checked = with_rejection_reason(parse_lines(lines, delimiter)).fillna("", ["file_name", "line"])
     return checked.withColumn("reason", F.when(_is_blank(), BLANK_LINE).otherwise(F.col("reason")))
 
 
@@ -76,7 +76,7 @@ def field_count(delimiter: str | None = None) -> Column:
 
 
 def _is_blank() -> Column:
-    return F.col("line").isNull() | ~F.col("line").rlike(r"[^\x00-\x20]")
+    return ~F.col("line").rlike(r"[^\x00-\x20]")
 
 
 def _by_delimiter(expression: Callable[[str], Column], delimiter: str | None) -> Column:
