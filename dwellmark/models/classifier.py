@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +19,21 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, cla
     """
     prior = examples.sparkSession.range(classes, numPartitions=1).select("id", *(F.lit(0.0) for _ in features))
     rows = examples.select(F.col(label).cast("long").alias("label"), *features).union(prior)
-    return LogisticRegression(maxIter=50, tol=1e-5, regParam=1e-3).fit(_with_vector(rows, features))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    return LogisticRegression(family="multinomial", maxIter=50, tol=1e-5, regParam=1e-3).fit(vectors)
 
 
 def with_probabilities(model: LogisticRegressionModel, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``probabilities``: one positive number per class, adding up to 1."""
-    spread = 1 - model.numClasses * _PROBABILITY_FLOOR
-    floored = F.transform(vector_to_array(F.col("probability")), lambda chance: _PROBABILITY_FLOOR + spread * chance)
-    return model.transform(_with_vector(rows, features)).select(*rows.columns, floored.alias("probabilities"))
+    """Add ``probabilities``: one positive number per class, adding up to 1.
 
-
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    The coefficients are applied as column arithmetic. That stays in generated code and does not
+    ship the model, whose training summary refers to the Spark session and may not be serializable.
+    """
+    margins = [
+        sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
+        for weights, intercept in zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.tolist())
+    ]
+    odds = [F.exp(F.col("margins")[label] - F.array_max("margins")) for label in range(model.numClasses)]
+    scale = (1 - model.numClasses * _PROBABILITY_FLOOR) / sum(odds)
+    probabilities = F.array(*(_PROBABILITY_FLOOR + scale * part for part in odds))
+    return rows.withColumn("margins", F.array(*margins)).select(*rows.columns, probabilities.alias("probabilities"))

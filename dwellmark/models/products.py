@@ -22,6 +22,10 @@ _PRIOR_PRODUCTS = 5
 # Moves away from a product are trusted halfway once this many were seen.
 _PRIOR_MOVES = 10
 
+# This much of every move's chance is put down to noise. Chances add up to less than 1, so the model
+# is sparse by construction: fewer than 1 / _NOISE products keep any pull from one product.
+_NOISE = 0.025
+
 
 def product_moves(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """How many ``users`` went from ``product`` straight on to ``next_product`` in the same category.
@@ -37,15 +41,23 @@ def product_moves(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     )
 
 
+def product_pulls(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """The positive ``pull`` from ``product`` to ``next_product``: the chance of that move, beyond noise."""
+    moves = materialize(product_moves(events, gap), "moves")
+    leaving = moves.groupBy(*ITEM).agg(F.sum("users").alias("leaving"))
+    pull = F.col("users") / (F.col("leaving") + _PRIOR_MOVES) - _NOISE
+    return moves.join(leaving, list(ITEM)).where(pull > 0).select(*ITEM, "next_product", pull.alias("pull"))
+
+
 def recommend_products(events: DataFrame, cutoff: dt.date, count: int = TOP_N, gap: int = GAP_SECONDS) -> DataFrame:
     """``count`` unseen products per user, fewer only if none remain, from product events before ``cutoff``.
 
     The score adds two things: the user's taste for the category times the product's share of it,
     and the chances that others moved on to the product from those that the user has seen.
 
-    Scored are the ``count`` likeliest successors of each seen product and the most popular products
-    of the user's categories and of the shop. A user who has seen ``n`` products of a popularity list
-    gets its first ``count + n``, which always holds the list's best ``count`` unseen ones.
+    The result is the best of the whole catalogue, although not all of it is scored. Every product
+    with any pull is. The others rank by popularity alone, in the user's categories or in the shop,
+    and for a user who has seen ``n`` of such a list its first ``count + n`` hold the best unseen ones.
     """
     history = events.where(F.col(TS) < midnight(cutoff))
     seen = materialize(history.select(*PRODUCT_KEYS).distinct(), "seen")
@@ -57,7 +69,7 @@ def recommend_products(events: DataFrame, cutoff: dt.date, count: int = TOP_N, g
     in_category = tastes.withColumn("category_place", places).join(items, ["category", "category_place"])
     in_shop = totals.withColumn("shop_place", places).join(items, "shop_place")
     popular = in_category.select(*PRODUCT_KEYS).union(in_shop.select(*PRODUCT_KEYS))
-    followed = seen.join(_successors(history, count, gap), list(ITEM)).select(*CATEGORY_KEYS, "next_product", "pull")
+    followed = seen.join(product_pulls(history, gap), list(ITEM)).select(*CATEGORY_KEYS, "next_product", "pull")
 
     taste = F.coalesce("seen", F.lit(0)) + _PRIOR_PRODUCTS * F.col("category_share")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), *ITEM)
@@ -91,19 +103,6 @@ def _popularity(seen: DataFrame) -> DataFrame:
     )
 
 
-def _successors(events: DataFrame, count: int, gap: int) -> DataFrame:
-    """The ``count`` products that most users moved on to from each product, and the ``pull`` of each."""
-    moves = materialize(product_moves(events, gap), "moves")
-    leaving = moves.groupBy(*ITEM).agg(F.sum("users").alias("leaving"))
-    likeliest = Window.partitionBy(*ITEM).orderBy(F.desc("users"), "next_product")
-    return (
-        moves.withColumn("place", F.row_number().over(likeliest))
-        .where(F.col("place") <= count)
-        .join(leaving, list(ITEM))
-        .select(*ITEM, "next_product", (F.col("users") / (F.col("leaving") + _PRIOR_MOVES)).alias("pull"))
-    )
-
-
 def embed_products(
     events: DataFrame, size: int = 32, min_sessions: int = 5, passes: int = 4, gap: int = GAP_SECONDS
 ) -> DataFrame:

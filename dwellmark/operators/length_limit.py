@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds
 from dwellmark.functions.times import floor_to
-from dwellmark.operators.sessions import CELL, FIRST, LAST, cell_width, event_cells, label_cells
+from dwellmark.operators.sessions import CELL, FIRST, LAST, cell_width, event_cells, join_on_cells, label_cells
 from dwellmark.sources.scratch import materialize
 
 MAX_LENGTH_SECONDS = 1800
@@ -47,10 +47,8 @@ def sessionize_with_limit(
         .mapInPandas(_cut_finder(max_length), long_cells.schema)
     )
     start = F.when(F.col(TS) >= F.col("start_after"), F.col("start_after")).otherwise(F.col("start_before"))
-    cut = (
-        events.select(*keys, TS, floor_to(TS, width).alias(CELL))
-        .join(walked, [*keys, CELL])
-        .select(*described, start.alias(START), F.col(TS).alias(LAST), F.lit(1).alias("event_count"))
+    cut = join_on_cells(events.select(*keys, TS, floor_to(TS, width).alias(CELL)), walked, keys).select(
+        *described, start.alias(START), F.col(TS).alias(LAST), F.lit(1).alias("event_count")
     )
 
     opened_by = (

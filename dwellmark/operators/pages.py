@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TIE_BREAK, TS
 from dwellmark.functions.times import floor_to
 from dwellmark.operators.sequences import distinct_steps
-from dwellmark.operators.sessions import CELL, LAST, cell_width, event_cells, label_cells
+from dwellmark.operators.sessions import CELL, LAST, cell_width, event_cells, join_on_cells, label_cells
 
 PAGE_SIZE = 1000
 
@@ -42,8 +42,7 @@ def session_pages(
     in_cell = Window.partitionBy(*keys, CELL).orderBy(TS, *fields)
     begin, end, page_begin = F.col("end") - F.col("copies"), F.col("end"), F.col("page_begin")
     paged = (
-        steps.withColumn(CELL, floor_to(TS, width))
-        .join(cells, [*keys, CELL])
+        join_on_cells(steps.withColumn(CELL, floor_to(TS, width)), cells, keys)
         .withColumn("end", F.col("events_before") + F.sum("copies").over(in_cell))
         .withColumn("page_begin", F.explode(F.sequence(floor_to(begin, page_size), end - 1, F.lit(page_size))))
         .withColumn("copies", (F.least(end, page_begin + page_size) - F.greatest(begin, page_begin)).cast("int"))

@@ -19,8 +19,8 @@ SLICE = "slice_ts"
 # A slice is this many gaps long, so about one step in six is also lent to a neighbouring slice.
 _GAPS_PER_SLICE = 12
 
-# The longest array that is built to repeat a row.
-_REPEAT_CHUNK = 10_000
+# The most copies of a step that are turned back into rows in one place.
+BUNDLE_SIZE = 50_000
 
 
 def distinct_steps(events: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -87,8 +87,10 @@ def event_pauses(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: in
 
     Of the events that share a second, one looks further back and the others have a pause of 0.
     """
-    copies = repeat_rows(occupied_seconds(events, keys), F.col("copies"))
-    previous = F.when(F.col("copy_no") == 0, F.col("prev_event_ts")).otherwise(F.col(TS))
+    # As part of the key, the bundle spreads a flood of copies over the window's tasks.
+    bundles = bundle_copies(distinct_steps(events, keys))
+    copies = unbundle(with_earlier(bundles, (*keys, "bundle"), F.col(TS), **{TS: F.max}))
+    previous = F.when(F.col("copy_no") == 0, F.col(f"earlier_{TS}")).otherwise(F.col(TS))
     pause = F.col(TS) - previous
     return copies.select(
         *keys,
@@ -99,8 +101,19 @@ def event_pauses(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: in
     )
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row a positive number of ``times``, numbered from 0 in ``copy_no``."""
-    chunks = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_REPEAT_CHUNK))))
-    first = F.col("copy_no")
-    return chunks.withColumn("copy_no", F.explode(F.sequence(first, F.least(first + _REPEAT_CHUNK, times) - 1)))
+def bundle_copies(steps: DataFrame, size: int = BUNDLE_SIZE) -> DataFrame:
+    """Split each step into rows of at most ``size`` ``copies``; ``bundle`` is the number of copies before."""
+    copies = F.col("copies")
+    bundles = steps.withColumn("bundle", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(size))))
+    return bundles.withColumn("copies", F.least(copies - F.col("bundle"), F.lit(size)))
+
+
+def unbundle(bundles: DataFrame) -> DataFrame:
+    """One row per copy, numbered through all bundles of its step from 0 in ``copy_no``."""
+    numbers = F.sequence("bundle", F.col("bundle") + F.col("copies") - 1)
+    return bundles.withColumn("copy_no", F.explode(numbers)).drop("bundle", "copies")
+
+
+def repeat_rows(rows: DataFrame, times: Column, bundle_size: int = BUNDLE_SIZE) -> DataFrame:
+    """Repeat each row a positive number of ``times``. Many tasks share the copies of one row."""
+    return unbundle(bundle_copies(rows.withColumn("copies", times), bundle_size).repartition(*rows.columns, "bundle"))

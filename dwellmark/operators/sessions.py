@@ -16,7 +16,7 @@ All functions take events as :func:`dwellmark.operators.validation.usable_events
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, EVENT_FIELDS, GAP_SECONDS, START, TS
@@ -26,6 +26,7 @@ from dwellmark.functions.times import floor_to, format_seconds
 CELL = "cell_ts"
 FIRST = "first_ts"
 LAST = "last_ts"
+PREVIOUS = "previous_ts"
 
 # An aggregate that can be applied again to its own results, such as F.sum, F.min or F.max.
 Combiner = Callable[[str], Column]
@@ -47,13 +48,25 @@ def event_cells(events: DataFrame, keys: Sequence[str], width: int | Column, *ag
     )
 
 
+def with_previous(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each cell ``previous_ts``, the second of the key's last event before it; null for the first cell."""
+    return cells.withColumn(PREVIOUS, F.lag(LAST).over(_timeline(keys)))
+
+
+def opens_session(gap: int | Column) -> Column:
+    """Whether a cell that knows its ``previous_ts`` is the first of a session."""
+    return F.coalesce(F.col(FIRST) - gap > F.col(PREVIOUS), F.lit(True))
+
+
 def label_cells(cells: DataFrame, keys: Sequence[str], gap: int | Column) -> DataFrame:
-    """Add to each span from ``first_ts`` through ``last_ts`` the start of its session."""
-    timeline = Window.partitionBy(*keys).orderBy(FIRST)
-    reach = F.max(LAST).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.coalesce(F.col(FIRST) - gap > reach, F.lit(True)), F.col(FIRST))
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return cells.withColumn(START, opening).withColumn(START, F.max(START).over(so_far))
+    """Add to each span from ``first_ts`` through ``last_ts`` the start of its session. Spans may overlap."""
+    before = _timeline(keys).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = _timeline(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        cells.withColumn(PREVIOUS, F.max(LAST).over(before))
+        .withColumn(START, F.max(F.when(opens_session(gap), F.col(FIRST))).over(so_far))
+        .drop(PREVIOUS)
+    )
 
 
 def stitch_cells(cells: DataFrame, keys: Sequence[str], gap: int | Column, **measures: Combiner) -> DataFrame:
@@ -74,7 +87,16 @@ def sessionize(
     A ``gap`` given as a column may depend on the keys only.
     """
     cells = event_cells(events, keys, cell_width(gap), *_combined(measures))
-    return stitch_cells(cells, keys, gap, event_count=F.sum, **measures)
+    if measures:
+        return stitch_cells(cells, keys, gap, event_count=F.sum, **measures)
+    return _cut_at_openings(_with_history(cells, keys), keys, gap)
+
+
+def sessionize_at_gaps(events: DataFrame, keys: Sequence[str], gaps: Sequence[int]) -> DataFrame:
+    """The sessions under each of several gaps, told apart by ``gap_seconds``, from one pass over the events."""
+    cells = _with_history(event_cells(events, keys, cell_width(min(gaps))), keys)
+    trials = cells.withColumn("gap_seconds", F.explode(F.lit(sorted(set(gaps)))))
+    return _cut_at_openings(trials, (*keys, "gap_seconds"), F.col("gap_seconds"))
 
 
 def merge_sessions(
@@ -120,17 +142,29 @@ def hard_borders(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: in
     return sessions.select(session_id(keys).alias("session_id"), *keys, START, border_end(keys).alias(END))
 
 
+def sessions_by_cell(sessions: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """One row per session and cell that it spans. Sessions formed with this gap never share a cell of their key."""
+    width = cell_width(gap)
+    return sessions.withColumn(CELL, F.explode(F.sequence(floor_to(START, width), F.col(END), F.lit(width))))
+
+
+def join_on_cells(rows: DataFrame, by_cell: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on key and cell, which spreads a busy key over all tasks.
+
+    Neither side is broadcast: both grow with the events, however small their compressed files look.
+    """
+    return rows.join(by_cell.hint("merge"), [*keys, CELL])
+
+
 def attach_sessions(
     events: DataFrame, sessions: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS
 ) -> DataFrame:
     """Give each event the columns of its session; events of no listed session are left out.
 
-    ``sessions`` must have been formed with the same keys and gap, so that none share a cell.
+    ``sessions`` must have been formed with the same keys and gap.
     """
-    width = cell_width(gap)
-    cells = F.sequence(floor_to(START, width), F.col(END), F.lit(width))
-    by_cell = sessions.withColumn(CELL, F.explode(cells))
-    return events.withColumn(CELL, floor_to(TS, width)).join(by_cell, [*keys, CELL]).drop(CELL)
+    placed = events.withColumn(CELL, floor_to(TS, cell_width(gap)))
+    return join_on_cells(placed, sessions_by_cell(sessions, gap), keys).drop(CELL)
 
 
 def with_session_bounds(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS) -> DataFrame:
@@ -138,27 +172,28 @@ def with_session_bounds(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS,
     return attach_sessions(events, sessionize(events, keys, gap).select(*keys, START, END), keys, gap)
 
 
-def as_sessionized_events(bounded_events: DataFrame, identity: Column) -> DataFrame:
-    """The published form of events that carry session bounds: five fields, id, start and end as text."""
-    return bounded_events.select(
-        *EVENT_FIELDS,
-        identity.alias("session_id"),
-        format_seconds(START).alias(START),
-        format_seconds(END).alias(END),
+def label_events(events: DataFrame, sessions: DataFrame, keys: Sequence[str], gap: int, identity: Column) -> DataFrame:
+    """The five fields of each event of ``sessions``, with the session's ``identity``, start and end as text.
+
+    The text is made before the join: once per session, not once per event.
+    """
+    labels = {"session_id": identity, "start_text": format_seconds(START), "end_text": format_seconds(END)}
+    labelled = sessions.select(*keys, START, END).withColumns(labels)
+    return attach_sessions(events.select(*dict.fromkeys((*EVENT_FIELDS, *keys)), TS), labelled, keys, gap).select(
+        *EVENT_FIELDS, "session_id", F.col("start_text").alias(START), F.col("end_text").alias(END)
     )
 
 
 def sessionized_events(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS) -> DataFrame:
     """Every event with its session's readable id, start and end."""
-    return as_sessionized_events(with_session_bounds(events, keys, gap), session_id(keys))
+    return label_events(events, sessionize(events, keys, gap), keys, gap, session_id(keys))
 
 
 def sessionized_events_with_uuid(
     events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS
 ) -> DataFrame:
     """Every event with its session's opaque UUID, start and end, found by session aggregation."""
-    sessions = aggregate_sessions(events, keys, gap).select(*keys, START, END)
-    return as_sessionized_events(attach_sessions(events, sessions, keys, gap), session_uuid(keys))
+    return label_events(events, aggregate_sessions(events, keys, gap), keys, gap, session_uuid(keys))
 
 
 def sessionize_by_category_gap(events: DataFrame, settings: DataFrame, default_gap: int = GAP_SECONDS) -> DataFrame:
@@ -169,5 +204,36 @@ def sessionize_by_category_gap(events: DataFrame, settings: DataFrame, default_g
     return sessions.select(*CATEGORY_KEYS, START, END, "event_count", "gap_seconds")
 
 
+def _timeline(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(FIRST)
+
+
+def _with_history(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the key's last second and number of events, both before each cell and in all."""
+    before = _timeline(keys).rowsBetween(Window.unboundedPreceding, -1)
+    everything = _timeline(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return with_previous(cells, keys).withColumns(
+        {
+            "events_before": F.coalesce(F.sum("event_count").over(before), F.lit(0)),
+            "final_ts": F.max(LAST).over(everything),
+            "all_events": F.sum("event_count").over(everything),
+        }
+    )
+
+
+def _cut_at_openings(cells: DataFrame, keys: Sequence[str], gap: int | Column) -> DataFrame:
+    """Sessions from their first cells alone: what lies before the next opening is this session's end."""
+
+    def when_over(so_far: str, in_all: str) -> Column:
+        return F.coalesce(F.lead(so_far).over(_timeline(keys)), in_all)
+
+    return cells.where(opens_session(gap)).select(
+        *keys,
+        F.col(FIRST).alias(START),
+        when_over(PREVIOUS, "final_ts").alias(END),
+        (when_over("events_before", "all_events") - F.col("events_before")).alias("event_count"),
+    )
+
+
 def _combined(measures: dict[str, Combiner]) -> list[Column]:
     return [combine(name).alias(name) for name, combine in measures.items()]

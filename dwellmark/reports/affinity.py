@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, START
+from dwellmark.columns import GAP_SECONDS
 from dwellmark.operators.baskets import BASKET, Layout, Tile, count_pairs
 from dwellmark.operators.graphs import connected_components
 from dwellmark.operators.order_statistics import TOP_N
@@ -17,7 +17,7 @@ def session_baskets(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 
     A null product has a row too, so that sessions without any product can be counted.
     """
-    return materialize(session_products(events, gap).select(*CATEGORY_KEYS, START, "product"), "baskets")
+    return materialize(session_products(events, gap), "baskets")
 
 
 def top_partners(baskets: DataFrame, top_n: int = TOP_N, layout: Layout = Layout()) -> DataFrame:

@@ -3,6 +3,8 @@
 Events of one second are ordered by product and then event type, bytewise and with nulls first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,19 +23,23 @@ from dwellmark.columns import (
 )
 from dwellmark.functions.labels import duration
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, first_second_from
-from dwellmark.functions.times import HOUR
+from dwellmark.functions.times import HOUR, floor_to
 from dwellmark.operators.order_statistics import MEDIAN, TOP_N, exact_percentiles, top_ranked
 from dwellmark.operators.sequences import distinct_steps, with_neighbours
 from dwellmark.operators.sessions import (
     CELL,
     FIRST,
     LAST,
+    PREVIOUS,
     attach_sessions,
     cell_width,
     event_cells,
+    join_on_cells,
     label_cells,
-    merge_sessions,
+    opens_session,
     sessionize,
+    sessions_by_cell,
+    with_previous,
 )
 from dwellmark.sources.scratch import materialize
 
@@ -97,7 +103,7 @@ def action_transitions(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     )
     outgoing = F.sum("transition_count").over(Window.partitionBy("category", "from_type"))
     return (
-        _ordered_steps(events, gap)
+        _ordered_steps(events, gap, TIE_BREAK)
         .select("category", F.inline(transitions))
         .where(F.col("times") > 0)
         .groupBy("category", "from_type", "to_type")
@@ -109,7 +115,7 @@ def action_transitions(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 def dwell_times(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Share out session time among products: an event holds attention until the session's next event."""
     products = (
-        _ordered_steps(events, gap)
+        _ordered_steps(events, gap, ["product"])
         .groupBy(*ITEM)
         .agg(
             F.sum("copies").alias("event_count"),
@@ -146,48 +152,53 @@ def top_products_by_attention(events: DataFrame, gap: int = GAP_SECONDS, top_n:
 
 
 def session_products(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """One row per category session and product in it, with the product's first and last second and events.
-
-    A session's events without a product are gathered in a row with a null product.
-    """
-    cells = materialize(event_cells(events, PRODUCT_KEYS, cell_width(gap)).drop(CELL), "product-cells")
-    sessions = merge_sessions(cells.withColumnsRenamed({FIRST: START, LAST: END}), CATEGORY_KEYS, gap)
-    return (
-        attach_sessions(cells.withColumn(TS, F.col(FIRST)), sessions, CATEGORY_KEYS, gap)
-        .groupBy(*_SESSION, "product")
-        .agg(F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST), F.sum("event_count").alias("event_count"))
-    )
+    """One row per category session and distinct product in it; null stands for its events without one."""
+    cells = events.select(*PRODUCT_KEYS, floor_to(TS, cell_width(gap)).alias(TS)).distinct()
+    sessions = sessionize(events, CATEGORY_KEYS, gap)
+    return attach_sessions(cells, sessions, CATEGORY_KEYS, gap).select(*_SESSION, "product").distinct()
 
 
 def entries_and_exits(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """Per product, the sessions that hold it, begin on it, end on it and consist of one event on it."""
-    viewed = materialize(session_products(events, gap).where(F.col("product").isNotNull()), "session-products")
-    ends = viewed.groupBy(*_SESSION).agg(
-        F.min(F.struct(FIRST, "product"))["product"].alias("entry_count"),
-        F.max(F.struct(LAST, "product"))["product"].alias("exit_count"),
-        F.when(F.sum("event_count") == 1, F.min("product")).alias("bounce_count"),
-    )
-    end_roles = ["entry_count", "exit_count", "bounce_count"]
+    """Per product, the sessions that hold it, begin on it, end on it and consist of one event on it.
+
+    Events without a product hold sessions together but are otherwise ignored.
+    """
+    has_product = F.col("product").isNotNull()
+    view_ts = F.when(has_product, F.col(TS))
+    marked = events.withColumns({"entry_ts": view_ts, "exit_ts": view_ts, "views": has_product.cast("int")})
+    sessions = sessionize(marked, CATEGORY_KEYS, gap, entry_ts=F.min, exit_ts=F.max, views=F.sum).drop("event_count")
+    cells = event_cells(events.where(has_product), PRODUCT_KEYS, cell_width(gap))
+
+    # The products that tie for a session's first or last second all lie in one cell.
+    same_cell = Window.partitionBy(*CATEGORY_KEYS, CELL)
+    product = F.col("product")
+    roles = {
+        "entry_count": product == F.min(F.when(F.col(FIRST) == F.col("entry_ts"), product)).over(same_cell),
+        "exit_count": product == F.max(F.when(F.col(LAST) == F.col("exit_ts"), product)).over(same_cell),
+        "bounce_count": F.col("views") == 1,
+    }
     return (
-        ends.unpivot("category", end_roles, "role", "product")
-        .where(F.col("product").isNotNull())
-        .unionByName(viewed.select(*ITEM, F.lit("session_count").alias("role")))
+        join_on_cells(cells, sessions_by_cell(sessions, gap), CATEGORY_KEYS)
+        .withColumns(roles)
+        .groupBy(*_SESSION, "product")
+        .agg(*(F.max(role).alias(role) for role in roles))
         .groupBy(*ITEM)
-        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("session_count", *end_roles)))
+        .agg(F.count("*").alias("session_count"), *(F.count_if(role).alias(role) for role in roles))
     )
 
 
 def attention_before_cart(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """The sessions and seconds that a user gave a product up to first adding it to the cart."""
-    sessions = sessionize(events.withColumn("cart_ts", cart_second()), PRODUCT_KEYS, gap, cart_ts=F.min)
+    cells = event_cells(events, PRODUCT_KEYS, cell_width(gap), F.min(cart_second()).alias("cart_ts"))
+    cells = cells.withColumn("cart_ts", F.min("cart_ts").over(Window.partitionBy(*PRODUCT_KEYS)))
+    attended_since = F.when(opens_session(gap), F.col(FIRST)).otherwise(F.col(PREVIOUS))
     return (
-        sessions.withColumn("cart_ts", F.min("cart_ts").over(Window.partitionBy(*PRODUCT_KEYS)))
-        .where(F.col(START) <= F.col("cart_ts"))
+        with_previous(cells.where(F.col(FIRST) <= F.col("cart_ts")), PRODUCT_KEYS)
         .groupBy(*PRODUCT_KEYS, "cart_ts")
         .agg(
-            F.min(START).alias("first_seen_ts"),
-            F.count("*").alias("session_count"),
-            F.sum(F.least(END, "cart_ts") - F.col(START)).alias("time_spent_sec"),
+            F.min(FIRST).alias("first_seen_ts"),
+            F.count_if(opens_session(gap)).alias("session_count"),
+            F.sum(F.least(LAST, "cart_ts") - attended_since).alias("time_spent_sec"),
         )
     )
 
@@ -245,5 +256,5 @@ def _with_paths(actions: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _ordered_steps(events: DataFrame, gap: int) -> DataFrame:
-    return with_neighbours(distinct_steps(events, CATEGORY_KEYS, TIE_BREAK), CATEGORY_KEYS, TIE_BREAK, gap)
+def _ordered_steps(events: DataFrame, gap: int, order: Sequence[str]) -> DataFrame:
+    return with_neighbours(distinct_steps(events, CATEGORY_KEYS, order), CATEGORY_KEYS, order, gap)

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.columns import CATEGORY_KEYS, END, START
+from dwellmark.columns import CATEGORY_KEYS
 from dwellmark.functions.labels import BUCKET_COLUMNS, BUCKET_LIMITS, duration, duration_bucket
 from dwellmark.functions.times import HOUR
 from dwellmark.operators.order_statistics import MEDIAN, TOP_N, exact_percentiles, top_ranked
-from dwellmark.operators.sessions import FIRST, LAST, sessionize, stitch_cells
+from dwellmark.operators.sessions import sessionize_at_gaps
 from dwellmark.sources.scratch import materialize
 
 TIME_SPENT = "total_session_duration_sec"
@@ -84,15 +84,8 @@ def duration_summary(sessions: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def durations_by_gap(events: DataFrame, gaps: Sequence[int] = TRIAL_GAPS) -> DataFrame:
-    """The duration summary of each category under each of several inactivity gaps.
-
-    A wider gap only ever fuses the sessions of a narrower one, so the events are sessionized once,
-    with the narrowest gap, and those sessions are fused where they already lie.
-    """
-    finest = sessionize(events, CATEGORY_KEYS, min(gaps)).withColumnsRenamed({START: FIRST, END: LAST})
-    trials = finest.withColumn("gap_seconds", F.explode(F.lit(sorted(set(gaps)))))
-    sessions = stitch_cells(trials, (*CATEGORY_KEYS, "gap_seconds"), F.col("gap_seconds"), event_count=F.sum)
-    return duration_summary(sessions, ["category", "gap_seconds"])
+    """The duration summary of each category under each of several inactivity gaps."""
+    return duration_summary(sessionize_at_gaps(events, CATEGORY_KEYS, gaps), ["category", "gap_seconds"])
 
 
 def durations_without_robots(sessions: DataFrame, event_limit: int = 100, duration_limit: int = HOUR) -> DataFrame:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, PRODUCT_KEYS, START, TS, VISIT_KEYS
 from dwellmark.functions.labels import duration
 from dwellmark.functions.times import day_number, floor_to, week_of
-from dwellmark.operators.sessions import CELL, attach_sessions, cell_width, merge_sessions, sessionize
+from dwellmark.operators.sessions import (
+    CELL,
+    attach_sessions,
+    cell_width,
+    join_on_cells,
+    merge_sessions,
+    sessionize,
+    sessions_by_cell,
+)
 from dwellmark.sources.scratch import materialize
 
 
@@ -93,15 +101,13 @@ def category_overlaps(sessions: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     user's sessions that are open in its cell. A cell holds at most one session per category, so
     the work per session does not grow with the user's traffic.
     """
-    width = cell_width(gap)
     sessions = materialize(sessions.select(*CATEGORY_KEYS, START, END), "sessions")
     session = F.struct(F.col(START).alias("start"), "category", F.col(END).alias("end"))
-    starting = sessions.select("user_id", floor_to(START, width).alias(CELL), session.alias("later"))
-    open_cells = F.sequence(floor_to(START, width), F.col(END), F.lit(width))
-    running = sessions.select("user_id", F.explode(open_cells).alias(CELL), session.alias("earlier"))
+    starting = sessions.select("user_id", floor_to(START, cell_width(gap)).alias(CELL), session.alias("later"))
+    running = sessions_by_cell(sessions, gap).select("user_id", CELL, session.alias("earlier"))
     earlier, later = F.col("earlier"), F.col("later")
     return (
-        starting.join(running, ["user_id", CELL])
+        join_on_cells(starting, running, VISIT_KEYS)
         .where((earlier < later) & (later["start"] <= earlier["end"]))
         .groupBy(
             F.least(earlier["category"], later["category"]).alias("category_a"),

@@ -30,12 +30,15 @@ def write_report(report: DataFrame, path: str, single_file: bool = True, trim: b
     )
 
 
-def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_report(spark: SparkSession, path: str, schema: T.StructType | str, multiline: bool | None = None) -> DataFrame:
     """Read what :func:`write_report` wrote; empty values come back as null.
 
-    Even a single file is read in parallel, unless one of its values holds a line break.
+    Even a single file is read in parallel, unless one of its values holds a line break. Finding
+    that out takes a pass over the report, which a caller who knows can spare with ``multiline``.
     """
-    if has_multiline_values(spark, path):
+    if multiline is None:
+        multiline = has_multiline_values(spark, path)
+    if multiline:
         return spark.read.csv(path, schema, sep=TAB, lineSep=_NEWLINE, multiLine=True)
     # The line-based CSV source would take a record of nulls for a blank line and skip it.
     columns = schema if isinstance(schema, str) else schema.toDDL()

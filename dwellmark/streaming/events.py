@@ -82,6 +82,6 @@ def start_cart_matching(
     )
     cart_ts = F.col("cart_ts")
     open_ts = F.array_max(F.filter("openings", lambda second: second.between(cart_ts - max_wait, cart_ts)))
-    matches = repeat_rows(additions.withColumn("open_ts", open_ts), F.col("copies"))
+    matches = repeat_rows(additions.withColumn("open_ts", open_ts).drop("openings"), F.col("copies"))
     wait = (cart_ts - F.col("open_ts")).alias("wait_sec")
     return folder.append(matches.select(*PRODUCT_KEYS, "cart_ts", "open_ts", wait), "matches")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
 from dwellmark.functions.labels import duration, session_id
-from dwellmark.operators.sessions import as_sessionized_events, attach_sessions, merge_sessions, with_session_id
+from dwellmark.operators.sessions import attach_sessions, label_events, merge_sessions, with_session_id
 from dwellmark.sources.tables import EVENT_SCHEMA
 from dwellmark.streaming.landing import (
     CLOSING_TS,
@@ -81,8 +81,7 @@ def start_sessionized_events(
         if first_batch is not None:
             paths = [f"{folder.path}/waiting/{number}" for number in range(first_batch, batch_id + 1)]
             waiting = folder.spark.read.schema(arrived.schema).parquet(*paths)
-            events = as_sessionized_events(attach_sessions(waiting, finished, keys, gap), session_id(keys))
-            folder.store(events, f"events/batch_id={batch_id}")
+            folder.store(label_events(waiting, finished, keys, gap, session_id(keys)), f"events/batch_id={batch_id}")
 
     query = folder.for_each_batch(timely_or_closing(deliveries, keys, lateness).drop("landed_at"), "events", handle)
     return LiveJob([query], lambda: folder.read("events", _SESSIONIZED_SCHEMA))

@@ -53,7 +53,8 @@ def test_the_sketched_median_is_exact_for_small_categories(spark, medium_dir):
 
 
 def test_percentiles_respect_weights_and_skip_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, 98), ("a", 5, 1), ("a", 9, 1), ("a", None, 500), ("b", None, 1)], list("gvw"))
+    weighted = [("a", 1, 98), ("a", 5, 1), ("a", 9, 1), ("a", None, 500), ("b", None, 1)]
+    rows = spark.createDataFrame(weighted, ["g", "v", "w"])
     result = exact_percentiles(rows, ["g"], F.col("v"), {"p98": 98, "p99": 99, "p100": 100}, weight=F.col("w"))
     assert_rows(result, [("a", 1, 5, 9), ("b", None, None, None)])
 

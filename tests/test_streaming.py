@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from dwellmark.columns import PRODUCT_KEYS
 from dwellmark.operators.sessions import sessionize, sessionized_events
