@@ -29,9 +29,10 @@ def with_probabilities(model: LogisticRegressionModel, rows: DataFrame, features
     The coefficients are applied as column arithmetic. That stays in generated code and does not
     ship the model, whose training summary refers to the Spark session and may not be serializable.
     """
+    coefficients, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     margins = [
         sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
-        for weights, intercept in zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.tolist())
+        for weights, intercept in zip(coefficients.tolist(), intercepts.tolist())
     ]
     odds = [F.exp(F.col("margins")[label] - F.array_max("margins")) for label in range(model.numClasses)]
     scale = (1 - model.numClasses * _PROBABILITY_FLOOR) / sum(odds)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, PRODUCT_KEYS, TS
 from dwellmark.functions.times import midnight
 from dwellmark.operators.order_statistics import TOP_N, with_place
+from dwellmark.operators.partitioning import spread
 from dwellmark.operators.sequences import distinct_steps, with_neighbours
 from dwellmark.reports.behaviour import ITEM, session_products
 from dwellmark.sources.scratch import materialize
@@ -62,8 +63,8 @@ def recommend_products(events: DataFrame, cutoff: dt.date, count: int = TOP_N, g
     history = events.where(F.col(TS) < midnight(cutoff))
     seen = materialize(history.select(*PRODUCT_KEYS).distinct(), "seen")
     items = materialize(_popularity(seen), "popularity")
-    tastes = seen.groupBy(*CATEGORY_KEYS).agg(F.count("*").alias("seen"))
-    totals = seen.groupBy("user_id").agg(F.count("*").alias("seen"))
+    tastes = spread(seen.groupBy(*CATEGORY_KEYS).agg(F.count("*").alias("seen")), "user_id")
+    totals = tastes.groupBy("user_id").agg(F.sum("seen").alias("seen"))
 
     places = F.explode(F.sequence(F.lit(1), F.col("seen") + count))
     in_category = tastes.withColumn("category_place", places).join(items, ["category", "category_place"])

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.columns import START
+from dwellmark.operators.partitioning import spread
 from dwellmark.sources.scratch import materialize
 
 # The tile task travels with the job, so executors need not have this package installed.
@@ -66,43 +67,43 @@ def count_pairs(
     ``select`` marks the cells of a tile that are needed. It only prunes: all marked pairs are
     returned, and others may be, so the caller applies its own condition to the result.
     """
-    members = materialize(_placed_members(items, group, layout), "basket-members")
+    basket, product = [*group, *BASKET], [*group, "product"]
+    widths = items.groupBy(*basket).agg(F.count("*").alias("width"))
+    wide_baskets = materialize(widths.where(F.col("width") > layout.narrow_products), "wide-baskets")
+    catalogue = materialize(_catalogue(items, wide_baskets, group, layout), "catalogue")
+    narrow = _narrow_pairs(items.join(wide_baskets, basket, "left_anti").join(catalogue, product), group)
+    wide = _wide_tiles(items.join(wide_baskets, basket, "left_semi").join(catalogue, product), group)
     tile_columns = [*group, "shards", "block", "other_block", "shard"]
-    narrow = _narrow_pairs(members.where(F.col("width").isNull()), group)
-    wide = _wide_tiles(members.where(F.col("width").isNotNull()), group)
 
-    def count_tile(key: tuple, wide_baskets: pa.Table, narrow_pairs: pa.Table) -> pa.Table:
-        return _count_tile(dict(zip(tile_columns, key)), wide_baskets, narrow_pairs, group, select)
+    def count_tile(key: tuple, wide_parts: pa.Table, narrow_pairs: pa.Table) -> pa.Table:
+        return _count_tile(dict(zip(tile_columns, key)), wide_parts, narrow_pairs, group, select)
 
     # Both sides come from one table; renaming lets Spark tell their columns apart.
     return (
-        wide.toDF(*wide.columns)
+        spread(wide.toDF(*wide.columns), *tile_columns)
         .groupBy(*tile_columns)
-        .cogroup(narrow.toDF(*narrow.columns).groupBy(*tile_columns))
+        .cogroup(spread(narrow.toDF(*narrow.columns), *tile_columns).groupBy(*tile_columns))
         .applyInArrow(count_tile, narrow.select(*group, *_PAIR, "shared_sessions").schema)
         .groupBy(*group, *_PAIR)
         .agg(F.sum("shared_sessions").alias("shared_sessions"))
     )
 
 
-def _placed_members(items: DataFrame, group: Sequence[str], layout: Layout) -> DataFrame:
-    """Items with their product's session count and block, and the ``width`` of a wide basket."""
-    catalogue = items.groupBy(*group, "product").agg(F.count("*").alias("session_count"))
-    baskets = items.groupBy(*group, *BASKET).agg(F.count("*").alias("width"))
-    wide_baskets = baskets.where(F.col("width") > layout.narrow_products)
+def _catalogue(items: DataFrame, wide_baskets: DataFrame, group: Sequence[str], layout: Layout) -> DataFrame:
+    """Each product's session count and block, and the number of ``shards`` of its group's tiles."""
+    products = items.groupBy(*group, "product").agg(F.count("*").alias("session_count"))
     sizes = (
-        catalogue.groupBy(*group)
+        products.groupBy(*group)
         .agg(F.ceil(F.count("*") / layout.block_products).alias("blocks"))
         .join(wide_baskets.groupBy(*group).agg(F.sum("width").alias("wide_items")), list(group), "left")
     )
-    placed = catalogue.join(sizes, list(group)).select(
+    return products.join(sizes, list(group)).select(
         *group,
         "product",
         "session_count",
         F.pmod(F.xxhash64("product"), "blocks").alias("block"),
         F.coalesce(F.ceil(F.col("wide_items") / F.col("blocks") / layout.shard_items), F.lit(1)).alias("shards"),
     )
-    return items.join(placed, [*group, "product"]).join(wide_baskets, [*group, *BASKET], "left")
 
 
 def _narrow_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, START, TS
 from dwellmark.functions.times import floor_to
-from dwellmark.operators.sessions import CELL, FIRST, LAST, event_cells
+from dwellmark.operators.sessions import CELL, FIRST, LAST, event_cells, join_on_cells
 from dwellmark.operators.validation import require
 from dwellmark.sources.scratch import materialize
 
@@ -65,8 +65,7 @@ def _reaches(second: Column) -> Column:
 
 def _covered_events(events: DataFrame, borders_by_cell: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        events.withColumn(CELL, floor_to(TS, _CELL_SECONDS))
-        .join(borders_by_cell, [*keys, CELL])
+        join_on_cells(events.withColumn(CELL, floor_to(TS, _CELL_SECONDS)), borders_by_cell, keys)
         .where((F.col(START) <= F.col(TS)) & _reaches(F.col(TS)))
         .drop(CELL)
     )

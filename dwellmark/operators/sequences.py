@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, TS
 from dwellmark.functions.times import HOUR, floor_to
+from dwellmark.operators.partitioning import spread
 from dwellmark.operators.sessions import Combiner
 
 SLICE = "slice_ts"
@@ -116,4 +117,5 @@ def unbundle(bundles: DataFrame) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, times: Column, bundle_size: int = BUNDLE_SIZE) -> DataFrame:
     """Repeat each row a positive number of ``times``. Many tasks share the copies of one row."""
-    return unbundle(bundle_copies(rows.withColumn("copies", times), bundle_size).repartition(*rows.columns, "bundle"))
+    bundles = bundle_copies(rows.withColumn("copies", times), bundle_size)
+    return unbundle(spread(bundles, *bundles.columns))

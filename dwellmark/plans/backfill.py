@@ -75,6 +75,17 @@ def sessions_starting_in(raw_events: DataFrame, dates: DateRange, gap: int = GAP
         look_ahead *= _LOOK_AHEAD_GROWTH
 
 
+def split_range(dates: DateRange, days: int) -> list[DateRange]:
+    """Divide a range into adjoining ones of ``days`` dates each; the last may be shorter."""
+    first, last = (date.toordinal() for date in dates)
+    if days < 1 or last < first:
+        raise ValueError(f"cannot divide the dates from {dates[0]} to {dates[1]} into ranges of {days}")
+    return [
+        (dt.date.fromordinal(begin), dt.date.fromordinal(min(begin + days - 1, last)))
+        for begin in range(first, last + 1, days)
+    ]
+
+
 def plan_ranges(raw_events: DataFrame, count: int) -> list[DateRange]:
     """Divide the whole calendar into ``count`` adjoining ranges with about as many active dates each."""
     active = usable_events(raw_events).select(date_of(TS)).distinct()

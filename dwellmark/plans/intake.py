@@ -9,6 +9,7 @@ from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, START, TS
 from dwellmark.functions.times import date_of
 from dwellmark.operators.sessions import sessionize, with_session_id
 from dwellmark.operators.validation import with_rejection_reason
+from dwellmark.sources import folders
 from dwellmark.sources.event_files import check_lines, read_lines
 from dwellmark.sources.report_files import write_partitioned
 
@@ -51,6 +52,7 @@ def build_session_table(
 
     Unusable lines go to ``quarantine_path`` unchanged, with their file name and reason.
     """
+    folders.require_apart(spark, input_path, table_path, quarantine_path)
     checked = check_lines(read_lines(spark, input_path), delimiter)
     unusable = checked.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
     unusable.write.parquet(quarantine_path, mode="overwrite")

@@ -71,8 +71,7 @@ def run_report(
     """
     if single_file is None:
         single_file = _find_mode(mode).single_file
-    if folders.contains(spark, output_path, input_path) or folders.contains(spark, input_path, output_path):
-        raise ValueError(f"input {input_path} and output {output_path} must not lie inside one another")
+    folders.require_apart(spark, input_path, output_path)
     report = build_report(mode, read_events(spark, input_path, delimiter, multiline), gap)
     write_report(report, output_path, single_file, trim=False)
     return report.schema
@@ -82,8 +81,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Command line of the job. It exits with status 1 after printing the usage if arguments are missing."""
     options = vars(_parser().parse_args(arguments))
     _find_mode(options["mode"])
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName("dwellmark").getOrCreate()
-    run_report(spark, **options)
+    run_report(spark_session(), **options)
+
+
+def spark_session() -> SparkSession:
+    """The running session, or a new one with the settings given to ``spark-submit``."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("dwellmark").getOrCreate()
 
 
 def _find_mode(mode: str) -> Mode:

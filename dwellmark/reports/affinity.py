@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import GAP_SECONDS
 from dwellmark.operators.baskets import BASKET, Layout, Tile, count_pairs
-from dwellmark.operators.graphs import connected_components
+from dwellmark.operators.components import connected_components
 from dwellmark.operators.order_statistics import TOP_N
 from dwellmark.reports.behaviour import ITEM, session_products
 from dwellmark.sources.scratch import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CART_ADD, CATEGORY_KEYS, GAP_SECONDS, TIE_BREAK, TS
-from dwellmark.operators.graphs import pagerank
+from dwellmark.operators.pagerank import pagerank
 from dwellmark.operators.sequences import distinct_steps, with_neighbours
 from dwellmark.operators.sessions import attach_sessions, sessionize
 from dwellmark.reports.behaviour import ITEM, browsing_steps
@@ -20,16 +20,12 @@ def product_centrality(events: DataFrame, gap: int = GAP_SECONDS, damping: float
     origin = [F.when(~F.col("stayed"), F.col("previous")[name]).alias(f"from_{name}") for name in ITEM]
     arrivals = browsing_steps(events, gap).groupBy(*ITEM, *origin).agg(F.count_if(~F.col("stayed")).alias("weight"))
     arrivals = materialize(arrivals, "moves")
-    nodes = arrivals.groupBy(*ITEM).agg(F.sum("weight").alias("moves_in"))
-    # Generated numbers could differ when a task is repeated; storing them makes them final.
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    numbers = nodes.select(*ITEM, "node")
-    edges = (
-        arrivals.join(numbers.toDF("from_category", "from_product", "source"), ["from_category", "from_product"])
-        .join(numbers.toDF(*ITEM, "target"), list(ITEM))
-        .select("source", "target", "weight")
-    )
-    return nodes.join(pagerank(nodes, edges, damping), "node").drop("node")
+
+    item, source = F.struct(*ITEM), F.struct(*(F.col(f"from_{name}").alias(name) for name in ITEM))
+    products = arrivals.groupBy(*ITEM).agg(F.sum("weight").alias("moves_in"))
+    nodes = products.select(item.alias("node"), F.col("category").alias("community"), "moves_in")
+    edges = arrivals.where(F.col("weight") > 0).select(source.alias("source"), item.alias("target"), "weight")
+    return pagerank(nodes, edges, damping).select("node.*", "moves_in", "score")
 
 
 def cart_chances(events: DataFrame, gap: int = GAP_SECONDS, draws: int = 10) -> DataFrame:

@@ -1,5 +1,6 @@
 """Listings and small bookkeeping files on any file system that Spark can reach."""
 
+import itertools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,13 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
 
 
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse a job's inputs and outputs if one lies inside another, where writing one would destroy the other."""
+    for folder, path in itertools.permutations(paths, 2):
+        if contains(spark, folder, path):
+            raise ValueError(f"{folder} and {path} must not lie inside one another")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = resolve(spark, folder)

@@ -9,13 +9,15 @@ EVENT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 # An event as delivered: its five fields and the UTC time at which its file arrived.
 DELIVERY_SCHEMA = f"{EVENT_SCHEMA}, landed_at timestamp_ntz"
 
+# A product session as a collector recorded it; the end is null while it is open.
+RECORD_SCHEMA = (
+    "session_id string, user_id string, category string, product string, session_start_ts bigint, session_end_ts bigint"
+)
+
 TABLE_SCHEMAS = {
     "shop_events": DELIVERY_SCHEMA,
     "event_lines": "line_id bigint, file_name string, line string",
-    "stored_sessions": (
-        "session_id string, user_id string, category string, product string, "
-        "session_start_ts bigint, session_end_ts bigint"
-    ),
+    "stored_sessions": RECORD_SCHEMA,
     "session_borders": (
         "session_id string, user_id string, category string, session_start_ts bigint, session_end_ts bigint"
     ),

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellmark.operators.baskets import Layout, count_pairs
-from dwellmark.operators.graphs import connected_components, pagerank
+from dwellmark.operators.components import connected_components
+from dwellmark.operators.pagerank import pagerank
 from dwellmark.queries import products
 from dwellmark.queries.behaviour import BROWSING_SQL
 from dwellmark.queries.common import shop_events
@@ -79,14 +80,28 @@ def stationary(weights: np.ndarray, damping: float = 0.85) -> np.ndarray:
     return np.linalg.solve(np.eye(size) - damping * follow.T, np.full(size, (1 - damping) / size))
 
 
+def by_node(scores) -> list[float]:
+    return [score for _, score in sorted(rows_of(scores, "node", "score"))]
+
+
 def test_pagerank_with_a_closed_loop_a_dead_end_and_a_loner(spark):
     edges = [(0, 1, 3), (0, 3, 1), (1, 2, 1), (2, 1, 5)]
     weights = np.zeros((5, 5))
     for source, target, weight in edges:
         weights[source, target] = weight
     graph = spark.createDataFrame(edges, "source long, target long, weight long")
-    scores = pagerank(spark.range(5).toDF("node"), graph, damping=0.9)
-    assert [score for _, score in rows_of(scores)] == pytest.approx(stationary(weights, 0.9), abs=1e-9)
+    scores = pagerank(spark.range(5).selectExpr("id AS node", "0 AS community"), graph, damping=0.9)
+    assert by_node(scores) == pytest.approx(stationary(weights, 0.9), abs=1e-9)
+
+
+def test_pagerank_does_not_depend_on_how_the_graph_falls_into_blocks(spark):
+    rng = np.random.default_rng(5)
+    weights = rng.integers(1, 4, (60, 60)) * (rng.random((60, 60)) < 0.4)
+    weights[:5] = 0
+    edges = [(int(source), int(target), int(weights[source, target])) for source, target in np.argwhere(weights)]
+    graph = spark.createDataFrame(edges, "source long, target long, weight long")
+    scores = pagerank(spark.range(60).selectExpr("id AS node", "id < 45 AS community"), graph, block_size=200)
+    assert by_node(scores) == pytest.approx(stationary(weights), abs=1e-10)
 
 
 def test_product_pagerank_solves_the_walk_over_users_moves(spark, small_dir):

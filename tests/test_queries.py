@@ -1,21 +1,17 @@
 """Every ready-made query that has a SQL statement must return exactly that statement's result."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-from dwellmark import queries
+from dwellmark.queries.catalogue import all_queries
 from tests.support import assert_matches_sql
 
 
 def stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL"):
-                yield pytest.param(function, getattr(module, f"{name.upper()}_SQL"), id=name)
+    for name, query in all_queries().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])

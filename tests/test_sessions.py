@@ -128,7 +128,7 @@ def test_only_one_event_of_a_second_looks_further_back(spark):
 
 
 def test_rows_can_be_repeated_more_often_than_one_array_holds(spark):
-    repeated = repeat_rows(spark.range(1), F.lit(25_001))
+    repeated = repeat_rows(spark.range(1), F.lit(25_001), bundle_size=10_000)
     assert tuple(repeated.agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no")).first()) == (
         25_001,
         25_001,
