@@ -23,5 +23,12 @@ def first_second_from(second_set: Column, cell_start: Column, earliest: Column)
     return cell_start + trailing_zeros
 
 
+def pauses_within(second_set: Column) -> Column:
+    """The distances between the set's successive seconds, as an array."""
+    # In binary digits, every 1 that is followed by another begins a pause as long as its run.
+    runs = F.regexp_extract_all(F.bin(second_set), F.lit("10*+(?=1)"), 0)
+    return F.when(F.bit_count(second_set) > 1, F.transform(runs, F.length)).otherwise(F.array())
+
+
 def _shift_left(bits: int, places: Column) -> Column:
     return F.call_function("shiftleft", F.lit(bits).cast("long"), places.cast("int"))

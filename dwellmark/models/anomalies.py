@@ -9,10 +9,10 @@ Unsupervised Outlier Detection Using Empirical Cumulative Distribution Functions
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
+from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START
 from dwellmark.functions.labels import duration
-from dwellmark.operators.sequences import distinct_steps, with_neighbours
-from dwellmark.operators.sessions import sessionize
+from dwellmark.operators.sequences import cells_with_pauses
+from dwellmark.operators.sessions import FIRST, PREVIOUS, opens_session, stitch_cells
 from dwellmark.sources.scratch import materialize
 
 # The commonest event types are told apart; all others form one more kind of action.
@@ -55,14 +55,16 @@ def session_figures(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     commonest = events.groupBy("event_type").count().orderBy(F.desc("count"), "event_type").head(_NAMED_ACTIONS)
     kinds = [F.col("event_type").eqNullSafe(row.event_type) for row in commonest]
     kinds.append(~F.array_contains(F.array(F.lit(False), *kinds), True))
-    actions = {f"action_{number}": F.when(kind, F.col("copies")).otherwise(0) for number, kind in enumerate(kinds)}
+    actions = [f"action_{number}" for number in range(len(kinds))]
 
-    steps = with_neighbours(distinct_steps(events, CATEGORY_KEYS, ["event_type"]), CATEGORY_KEYS, ["event_type"], gap)
-    steps = steps.withColumns({"squared_pauses": (F.col(TS) - F.col("previous")[TS]) ** 2, **actions})
-    sums = dict.fromkeys(["copies", "squared_pauses", *actions], F.sum)
-    sessions = materialize(sessionize(steps, CATEGORY_KEYS, gap, **sums), "sessions")
+    counts = [F.count_if(kind).alias(name) for name, kind in zip(actions, kinds)]
+    lead_in = F.when(opens_session(gap), 0).otherwise(F.col(FIRST) - F.col(PREVIOUS))
+    squares = F.aggregate("inner_pauses", lead_in**2, lambda total, pause: total + pause * pause)
+    cells = cells_with_pauses(events, CATEGORY_KEYS, gap, counts).withColumn("squared_pauses", squares)
+    sums = dict.fromkeys(["event_count", "squared_pauses", *actions], F.sum)
+    sessions = materialize(stitch_cells(cells, CATEGORY_KEYS, gap, **sums), "sessions")
 
-    size = F.col("copies")
+    size = F.col("event_count")
     usual_mix = sessions.agg(*(F.avg(F.col(name) / size) for name in actions)).first()
     divergence = sum(
         F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / size / usual)).otherwise(0.0)
@@ -74,7 +76,7 @@ def session_figures(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
         *CATEGORY_KEYS,
         START,
         END,
-        size.alias("event_count"),
+        size,
         mean_pause.alias("mean_pause_sec"),
         F.try_divide(F.sqrt(F.abs(variance)), mean_pause).alias("pause_variation"),
         F.greatest(divergence, F.lit(0.0)).alias("action_divergence"),

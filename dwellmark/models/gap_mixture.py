@@ -14,8 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.columns import GAP_SECONDS, TS
-from dwellmark.operators.sequences import occupied_seconds
+from dwellmark.columns import GAP_SECONDS
+from dwellmark.operators.sequences import cells_with_pauses
+from dwellmark.operators.sessions import FIRST, PREVIOUS
 from dwellmark.sources.scratch import materialize
 
 # The fit travels with the job, so executors need not have this package installed.
@@ -35,9 +36,10 @@ _MAX_ITERATIONS = 5000
 def fit_pause_mixtures(events: DataFrame, min_pauses: int = 200, gap: int = GAP_SECONDS) -> DataFrame:
     """The fitted mixture of each category with ``min_pauses`` positive pauses, starting from a split at ``gap``."""
     pauses = (
-        occupied_seconds(events)
-        .where(F.col("prev_event_ts").isNotNull())
-        .groupBy("category", F.log(F.col(TS) - F.col("prev_event_ts")).alias("log_pause"))
+        cells_with_pauses(events)
+        .withColumn("pause", F.explode(F.concat("inner_pauses", F.array(F.col(FIRST) - F.col(PREVIOUS)))))
+        .where(F.col("pause").isNotNull())
+        .groupBy("category", F.log("pause").alias("log_pause"))
         .agg(F.count("*").alias("pauses"))
     )
     pauses = materialize(pauses, "pauses")

@@ -9,11 +9,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, PRODUCT_KEYS, TS
-from dwellmark.functions.times import midnight
+from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, PRODUCT_KEYS, START, TS
+from dwellmark.functions.times import HOUR, floor_to, midnight
 from dwellmark.operators.order_statistics import TOP_N, with_place
 from dwellmark.operators.partitioning import spread
 from dwellmark.operators.sequences import distinct_steps, with_neighbours
+from dwellmark.operators.sessions import FIRST
 from dwellmark.reports.behaviour import ITEM, session_products
 from dwellmark.sources.scratch import materialize
 
@@ -110,22 +111,26 @@ def embed_products(
     """A unit-length ``embedding`` of each product that at least ``min_sessions`` sessions hold.
 
     Every product starts from a random direction that carries no meaning, and in each pass moves
-    towards the products viewed just before or after it (Chen et al., "Fast and Accurate Network
-    Embeddings via Very Sparse Random Projection"). Products with the same company end up close.
+    towards the products that sessions reached just before or after it (Chen et al., "Fast and
+    Accurate Network Embeddings via Very Sparse Random Projection"). Products with the same company
+    end up close.
     """
     axes = [f"axis_{number}" for number in range(size)]
     viewed = session_products(events, gap).where(F.col("product").isNotNull())
-    products = materialize(viewed.groupBy(*ITEM).agg(F.count("*").alias("session_count")), "products")
-
-    ends = F.array(F.array("product", "next_product"), F.array("next_product", "product"))
-    moves = product_moves(events, gap).select("category", F.explode(ends).alias("ends"), "users")
-    own_links = products.select(*ITEM, F.col("product").alias("target"), F.sqrt("session_count").alias("weight"))
-    links = own_links.union(moves.select("category", F.col("ends")[0], F.col("ends")[1], "users"))
+    in_order = Window.partitionBy(*CATEGORY_KEYS, START, floor_to(FIRST, HOUR)).orderBy(FIRST, "product")
+    chained = viewed.withColumn("target", F.lead("product").over(in_order))
+    successions = materialize(chained.groupBy(*ITEM, "target").agg(F.count("*").alias("weight")), "successions")
+    products = successions.groupBy(*ITEM).agg(F.sum("weight").alias("session_count"))
+
+    forward = successions.where(F.col("target").isNotNull())
+    backward = forward.select("category", "target", "product", "weight")
+    links = forward.union(backward).union(products.select(*ITEM, "product", F.sqrt("session_count")))
     links = materialize(links, "links")
 
-    length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes)).alias("length")
-    pulls = [F.sum(F.col("weight") / F.col("length") * F.col(axis)).alias(axis) for axis in axes]
-    vectors = products.select(*ITEM, *((F.xxhash64(*ITEM, F.lit(axis)) / 2.0**63).alias(axis) for axis in axes))
+    length = F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length")
+    pulls = [F.expr(f"sum(weight / length * {axis}) AS {axis}") for axis in axes]
+    directions = (f"xxhash64(category, product, '{axis}') / pow(2, 63) AS {axis}" for axis in axes)
+    vectors = products.selectExpr(*ITEM, *directions)
     for _ in range(passes):
         linked = vectors.select("*", length).join(links, list(ITEM))
         vectors = linked.groupBy("category", F.col("target").alias("product")).agg(*pulls)

@@ -3,7 +3,7 @@
 The limit restarts with every new session, so each cut depends on the one before and no window
 function can find them. The sequential part is kept small: it sees only the stretches of activity
 that exceed the limit, as one bit set per minute, and remembers a single number while it streams
-over them. Counting the events on either side of the cuts is an ordinary join.
+over them. Single events are looked at again only in the minutes that a cut divides.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds
 from dwellmark.functions.times import floor_to
-from dwellmark.operators.sessions import CELL, FIRST, LAST, cell_width, event_cells, join_on_cells, label_cells
+from dwellmark.operators.sessions import CELL, FIRST, LAST, cell_width, event_cells, label_cells
 from dwellmark.sources.scratch import materialize
 
 MAX_LENGTH_SECONDS = 1800
 
+_STRETCH = ("stretch_start", "is_first")
+
 
 def sessionize_with_limit(
     events: DataFrame,
@@ -32,47 +34,48 @@ def sessionize_with_limit(
         raise ValueError(f"the length limit must not be negative, got {max_length}")
     # Cells this narrow hold at most one cut.
     width = min(MAX_WIDTH, cell_width(gap), max_length + 1)
-    cells = materialize(_stretch_cells(events, keys, gap, width), "stretch-cells")
     is_long = F.col("stretch_end") - F.col("stretch_start") > max_length
-    described = (*keys, "stretch_start", "is_first")
-
-    uncut = cells.where(~is_long).select(*described, F.col("stretch_start").alias(START), LAST, "event_count")
-
-    long_cells = cells.where(is_long).select(
-        *described, CELL, FIRST, "seconds", F.col(FIRST).alias("start_before"), F.col(FIRST).alias("start_after")
-    )
-    walked = (
-        long_cells.repartition(*keys, "stretch_start")
-        .sortWithinPartitions(*keys, CELL)
-        .mapInPandas(_cut_finder(max_length), long_cells.schema)
-    )
-    start = F.when(F.col(TS) >= F.col("start_after"), F.col("start_after")).otherwise(F.col("start_before"))
-    cut = join_on_cells(events.select(*keys, TS, floor_to(TS, width).alias(CELL)), walked, keys).select(
-        *described, start.alias(START), F.col(TS).alias(LAST), F.lit(1).alias("event_count")
-    )
-
+    # A stretch within the limit is a session as it is, and its first cell says all about it.
+    cells = _stretch_cells(events, keys, gap, width).where(is_long | (F.col(FIRST) == F.col("stretch_start")))
+    cells = materialize(cells, "stretch-cells")
+    uncut = cells.where(~is_long).select(*keys, *_STRETCH, "stretch_start", "stretch_end", "stretch_events")
+    sessions = _cut_stretches(cells.where(is_long), events, keys, width, max_length).union(uncut)
     opened_by = (
         F.when(F.col(START) > F.col("stretch_start"), "length").when(F.col("is_first"), "first").otherwise("gap")
     )
-    return (
-        uncut.unionByName(cut)
-        .groupBy(*described, START)
-        .agg(F.max(LAST).alias(END), F.sum("event_count").alias("event_count"))
-        .select(*keys, START, END, "event_count", opened_by.alias("opened_by"))
-    )
+    return sessions.select(*keys, START, END, "event_count", opened_by.alias("opened_by"))
 
 
 def _stretch_cells(events: DataFrame, keys: Sequence[str], gap: int, width: int) -> DataFrame:
-    """Cells with their occupied seconds and the bounds of the unlimited session around them."""
+    """Cells with their occupied seconds and the figures of the unlimited session around them."""
     cells = event_cells(events, keys, width, collect_seconds(F.col(TS), width).alias("seconds"))
+    stretch = Window.partitionBy(*keys, START)
     return (
         label_cells(cells, keys, gap)
         .withColumn("is_first", F.col(START) == F.min(START).over(Window.partitionBy(*keys)))
-        .withColumn("stretch_end", F.max(LAST).over(Window.partitionBy(*keys, START)))
+        .withColumns({"stretch_end": F.max(LAST).over(stretch), "stretch_events": F.sum("event_count").over(stretch)})
         .withColumnRenamed(START, "stretch_start")
     )
 
 
+def _cut_stretches(cells: DataFrame, events: DataFrame, keys: Sequence[str], width: int, max_length: int) -> DataFrame:
+    """The sessions of the stretches that exceed the limit."""
+    cells = cells.withColumns({"start_before": F.col(FIRST), "start_after": F.col(FIRST)})
+    in_order = cells.repartition(*keys, "stretch_start").sortWithinPartitions(*keys, CELL)
+    walked = materialize(in_order.mapInPandas(_cut_finder(max_length), cells.schema), "cuts")
+
+    is_split = F.col("start_after") > F.col(FIRST)
+    whole_cells = walked.where(~is_split).withColumnRenamed("start_after", START)
+    start = F.when(F.col(TS) >= F.col("start_after"), F.col("start_after")).otherwise(F.col("start_before"))
+    split_events = events.select(*keys, TS, floor_to(TS, width).alias(CELL)).join(walked.where(is_split), [*keys, CELL])
+    return (
+        whole_cells.select(*keys, *_STRETCH, START, LAST, "event_count")
+        .union(split_events.select(*keys, *_STRETCH, start, TS, F.lit(1)))
+        .groupBy(*keys, *_STRETCH, START)
+        .agg(F.max(LAST).alias(END), F.sum("event_count").alias("event_count"))
+    )
+
+
 def _cut_finder(max_length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A task that notes, for cells in time order, the session start in force before and after each."""
 

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, TS
+from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, pauses_within
 from dwellmark.functions.times import HOUR, floor_to
 from dwellmark.operators.partitioning import spread
-from dwellmark.operators.sessions import Combiner
+from dwellmark.operators.sessions import Combiner, cell_width, event_cells, with_previous
 
 SLICE = "slice_ts"
 
@@ -66,21 +67,27 @@ def with_earlier(
         placed.groupBy(*keys, SLICE)
         .agg(*(combine(name).alias(name) for name, combine in measures.items()))
         .withColumns({name: combine(name).over(earlier_slices) for name, combine in measures.items()})
-        .withColumn("position", F.col(SLICE) - 1)
+        .withColumns({"position": F.col(SLICE) - 1, "is_opening": F.lit(True)})
     )
     earlier_rows = Window.partitionBy(*keys, SLICE).orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
     return (
         placed.unionByName(openings, allowMissingColumns=True)
         .withColumns({f"earlier_{name}": combine(name).over(earlier_rows) for name, combine in measures.items()})
-        .where(F.col("position") >= F.col(SLICE))
-        .drop("position", SLICE)
+        .where(F.col("is_opening").isNull())
+        .drop("position", "is_opening", SLICE)
     )
 
 
-def occupied_seconds(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS) -> DataFrame:
-    """One row per key and second with events: its ``copies`` and the key's ``prev_event_ts``."""
-    seconds = with_earlier(distinct_steps(events, keys), keys, F.col(TS), **{TS: F.max})
-    return seconds.withColumnRenamed(f"earlier_{TS}", "prev_event_ts")
+def cells_with_pauses(
+    events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS, aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """Cells of up to a minute with their ``previous_ts`` and the array of their ``inner_pauses``.
+
+    Together these give every positive pause between a key's events, and no event is shuffled.
+    """
+    width = min(MAX_WIDTH, cell_width(gap))
+    cells = event_cells(events, keys, width, collect_seconds(F.col(TS), width).alias("seconds"), *aggregates)
+    return with_previous(cells, keys).withColumn("inner_pauses", pauses_within(F.col("seconds"))).drop("seconds")
 
 
 def event_pauses(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS) -> DataFrame:

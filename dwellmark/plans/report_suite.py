@@ -43,15 +43,14 @@ class ReportSuite:
 
         folder = self._set_folder(input_id)
         progress = CommitLog(self._spark, folder)
-        finished = progress.loads()
-        missing = [name for name in REPORT_NAMES if name not in finished]
-        for version, name in enumerate(missing, start=len(finished)):
+        note = {"input_id": input_id}
+        missing = [name for name in REPORT_NAMES if not progress.has_load(name)]
+        for version, name in enumerate(missing, start=progress.next_version()):
             builders[name]().write.parquet(f"{folder}/{name}", mode="overwrite")
-            progress.append(version, name, {"input_id": input_id})
+            progress.append(version, name, note)
 
-        published = self._published.loads()
-        if published[-1:] != [input_id]:
-            self._published.append(len(published), input_id, {"input_id": input_id})
+        if self._published.note() != note:
+            self._published.append(self._published.next_version(), input_id, note)
         return missing
 
     def read(self) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from dwellmark.columns import GAP_SECONDS
 from dwellmark.operators.baskets import BASKET, Layout, Tile, count_pairs
 from dwellmark.operators.components import connected_components
 from dwellmark.operators.order_statistics import TOP_N
+from dwellmark.operators.sessions import FIRST
 from dwellmark.reports.behaviour import ITEM, session_products
 from dwellmark.sources.scratch import materialize
 
@@ -17,7 +18,7 @@ def session_baskets(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 
     A null product has a row too, so that sessions without any product can be counted.
     """
-    return materialize(session_products(events, gap), "baskets")
+    return materialize(session_products(events, gap).drop(FIRST), "baskets")
 
 
 def top_partners(baskets: DataFrame, top_n: int = TOP_N, layout: Layout = Layout()) -> DataFrame:

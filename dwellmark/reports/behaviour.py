@@ -21,7 +21,6 @@ from dwellmark.columns import (
     TS,
     VISIT_KEYS,
 )
-from dwellmark.functions.labels import duration
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, first_second_from
 from dwellmark.functions.times import HOUR, floor_to
 from dwellmark.operators.order_statistics import MEDIAN, TOP_N, exact_percentiles, top_ranked
@@ -31,7 +30,6 @@ from dwellmark.operators.sessions import (
     FIRST,
     LAST,
     PREVIOUS,
-    attach_sessions,
     cell_width,
     event_cells,
     join_on_cells,
@@ -152,10 +150,13 @@ def top_products_by_attention(events: DataFrame, gap: int = GAP_SECONDS, top_n:
 
 
 def session_products(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """One row per category session and distinct product in it; null stands for its events without one."""
-    cells = events.select(*PRODUCT_KEYS, floor_to(TS, cell_width(gap)).alias(TS)).distinct()
-    sessions = sessionize(events, CATEGORY_KEYS, gap)
-    return attach_sessions(cells, sessions, CATEGORY_KEYS, gap).select(*_SESSION, "product").distinct()
+    """One row per category session and distinct product in it, with the product's ``first_ts`` there.
+
+    A null product stands for the session's events without one.
+    """
+    cells = event_cells(events, PRODUCT_KEYS, cell_width(gap))
+    sessions = sessions_by_cell(sessionize(events, CATEGORY_KEYS, gap), gap)
+    return join_on_cells(cells, sessions, CATEGORY_KEYS).groupBy(*_SESSION, "product").agg(F.min(FIRST).alias(FIRST))
 
 
 def entries_and_exits(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
@@ -214,20 +215,22 @@ def common_paths(
     the whole session.
     """
     steps = distinct_steps(events.where(F.col("event_type").isNotNull()), CATEGORY_KEYS, TIE_BREAK)
-    sessions = sessionize(events, CATEGORY_KEYS, gap).drop("event_count")
-    sliced = attach_sessions(steps, sessions, CATEGORY_KEYS, gap).withColumn(
-        "slice_no", F.floor((F.col(TS) - F.col(START)) / slice_seconds)
-    )
-    in_slice = Window.partitionBy(*_SESSION, "slice_no").orderBy(TS, *TIE_BREAK)
+    # Slices serve as the cells of the join, so the window after it needs no shuffle of its own.
+    slices = F.explode(F.sequence(floor_to(START, slice_seconds), F.col(END), F.lit(slice_seconds)))
+    sessions = sessionize(events, CATEGORY_KEYS, gap).withColumn(CELL, slices)
+    sliced = join_on_cells(steps.withColumn(CELL, floor_to(TS, slice_seconds)), sessions, CATEGORY_KEYS)
+    sliced = sliced.where(F.col(TS).between(F.col(START), F.col(END)))
+    in_slice = Window.partitionBy(*CATEGORY_KEYS, CELL, START).orderBy(TS, *TIE_BREAK)
     actions = _with_paths(sliced, in_slice).withColumn("place", F.row_number().over(in_slice))
-    actions = materialize(actions.select(*_SESSION, END, "slice_no", "place", *_PATH), "session-actions")
+    actions = materialize(actions.select(*_SESSION, END, CELL, "place", *_PATH), "session-actions")
 
     # A slice's third action stands in, as a null, for its middle, so that no path jumps across.
+    is_sliced = floor_to(END, slice_seconds) > F.col(START)
     is_edge = (F.col("place") <= 2) | F.col("third_type").isNull()
-    edges = actions.where((duration() >= slice_seconds) & (is_edge | (F.col("place") == 3))).select(
-        *_SESSION, "slice_no", "place", F.when(is_edge, F.col("first_type")).alias("event_type")
+    edges = actions.where(is_sliced & (is_edge | (F.col("place") == 3))).select(
+        *_SESSION, CELL, "place", F.when(is_edge, F.col("first_type")).alias("event_type")
     )
-    crossing = _with_paths(edges, Window.partitionBy(*_SESSION).orderBy("slice_no", "place"))
+    crossing = _with_paths(edges, Window.partitionBy(*_SESSION).orderBy(CELL, "place"))
 
     counts = (
         actions.select(*_SESSION, *_PATH)

@@ -5,10 +5,11 @@ is published, and the note also records which load it came from. Each table has
 time and any number of readers. Superseded folders are kept for readers that still use them.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,31 +18,54 @@ from dwellmark.sources.report_files import write_partitioned
 
 
 class CommitLog:
-    """The numbered commit notes in a folder's ``_commits``, one per applied load."""
+    """The commit notes in a folder's ``_commits``: one per applied load, numbered from 0 without holes.
+
+    Nothing lists the whole log, so a stream's ten-thousandth batch commits as fast as its tenth.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = f"{path}/_commits"
 
-    def loads(self) -> list[str]:
-        """Ids of the applied loads. A load's place in this list is its version."""
-        notes = [name for name in folders.list_names(self._spark, self._folder) if name.endswith(".json")]
-        return [unquote(name.removesuffix(".json").partition("-")[2]) for name in notes]
+    def next_version(self) -> int:
+        """The number of commits so far."""
+        limit = 1
+        while not self._is_free(limit - 1):
+            limit *= 2
+        return bisect.bisect_left(range(limit - 1), True, lo=limit // 2, key=self._is_free)
+
+    def version_of(self, load_id: str) -> int | None:
+        """The version that a load was committed as; None if it has not been."""
+        tried = map(int, folders.list_names(self._spark, self._attempts(load_id)))
+        return next((version for version in tried if self._entry(version).get("load_id") == load_id), None)
+
+    def has_load(self, load_id: str) -> bool:
+        return self.version_of(load_id) is not None
 
     def note(self, version: int | None = None) -> dict:
         """The note of a version, by default the latest; empty before the first."""
-        loads = self.loads()
-        version = len(loads) - 1 if version is None else version
-        return json.loads(folders.read_note(self._spark, self._path(version, loads[version]))) if version >= 0 else {}
+        return self._entry(self.next_version() - 1 if version is None else version).get("note", {})
 
     def append(self, version: int, load_id: str, note: dict) -> None:
-        """Publish ``version``; fail if the log has moved on since the caller counted its loads."""
-        if len(self.loads()) != version:
+        """Publish ``version``; fail if the log has moved on since the caller asked for it."""
+        if not self._is_free(version):
             raise RuntimeError(f"another writer committed to {self._folder} during load {load_id!r}")
-        folders.publish_note(self._spark, self._path(version, load_id), json.dumps(note, sort_keys=True))
+        # The attempt only says where to look. It is the note that commits the load.
+        folders.make_folder(self._spark, f"{self._attempts(load_id)}/{version}")
+        entry = json.dumps({"load_id": load_id, "note": note}, sort_keys=True)
+        folders.publish_note(self._spark, self._path(version), entry)
 
-    def _path(self, version: int, load_id: str) -> str:
-        return f"{self._folder}/{version:010d}-{quote(load_id, safe='')}.json"
+    def _entry(self, version: int) -> dict:
+        return {} if self._is_free(version) else json.loads(folders.read_note(self._spark, self._path(version)))
+
+    def _is_free(self, version: int) -> bool:
+        return not folders.exists(self._spark, self._path(version))
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:010d}.json"
+
+    def _attempts(self, load_id: str) -> str:
+        return f"{self._folder}/attempts/load-{quote(load_id, safe='')}"
 
 
 class PartitionedTable:
@@ -59,7 +83,7 @@ class PartitionedTable:
         self._log = CommitLog(spark, path)
 
     def has_load(self, load_id: str) -> bool:
-        return load_id in self._log.loads()
+        return self._log.has_load(load_id)
 
     def partitions(self, where: Callable[[str], bool] = lambda partition: True) -> list[str]:
         """Names of the current partitions."""
@@ -71,15 +95,18 @@ class PartitionedTable:
         wanted = writes.keys() if partitions is None else writes.keys() & set(partitions)
         return self._read((partition, writes[partition]) for partition in wanted)
 
-    def commit(self, load_id: str, rows: DataFrame, replacing: Iterable[str]) -> None:
-        """Swap the partitions in ``replacing`` for ``rows``, which must not fall into any other existing one."""
-        version = len(self._log.loads())
+    def commit(self, load_id: str, rows: DataFrame, replacing: Iterable[str], gather: bool = True) -> None:
+        """Swap the partitions in ``replacing`` for ``rows``, which must not fall into any other existing one.
+
+        ``gather`` spends a shuffle on writing fewer files.
+        """
+        version = self._log.next_version()
         replaced = set(replacing)
         writes = {name: write for name, write in self._log.note(version - 1).items() if name not in replaced}
 
         write = uuid.uuid4().hex
         folder = f"{self._data}/write_id={write}"
-        write_partitioned(rows, folder, self._partition_by, mode="errorifexists")
+        write_partitioned(rows, folder, self._partition_by, mode="errorifexists", gather=gather)
         prefix = f"{self._partition_by}="
         names = folders.list_names(self._spark, folder)
         written = {name.removeprefix(prefix): write for name in names if name.startswith(prefix)}
@@ -89,7 +116,7 @@ class PartitionedTable:
 
     def replaced_by(self, load_id: str) -> tuple[DataFrame, DataFrame]:
         """The partitions that an applied load touched, as they were before and after it."""
-        version = self._log.loads().index(load_id)
+        version = self._log.version_of(load_id)
         before, after = self._log.note(version - 1).items(), self._log.note(version).items()
         return self._read(before - after), self._read(after - before)
 
@@ -111,7 +138,7 @@ class SnapshotTable:
         self._log = CommitLog(spark, path)
 
     def has_load(self, load_id: str) -> bool:
-        return load_id in self._log.loads()
+        return self._log.has_load(load_id)
 
     def read(self) -> DataFrame:
         note = self._log.note()
@@ -120,7 +147,7 @@ class SnapshotTable:
         return self._spark.read.schema(self._schema).parquet(f"{self._data}/{note['write_id']}")
 
     def commit(self, load_id: str, rows: DataFrame) -> None:
-        version = len(self._log.loads())
+        version = self._log.next_version()
         write = uuid.uuid4().hex
         rows.write.parquet(f"{self._data}/{write}")
         self._log.append(version, load_id, {"write_id": write})

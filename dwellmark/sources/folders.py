@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its fully qualified form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return file_system, file_system.makeQualified(location)
 
@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot make the folder {path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with scheme and authority, so that two spellings of it compare equal."""
     return resolve(spark, path)[1].toString()

@@ -53,16 +53,17 @@ def has_multiline_values(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, column: str, mode: str = "overwrite", keep_others: bool = False
+    rows: DataFrame, path: str, column: str, mode: str = "overwrite", keep_others: bool = False, gather: bool = True
 ) -> None:
     """Write Parquet with one folder per value of ``column``.
 
     Overwriting replaces the whole table, or with ``keep_others`` only the values that occur.
-    Rebalancing gives a small partition one file and lets many tasks share a large one.
+    With ``gather``, a shuffle gives a small partition one file and lets many tasks share a large
+    one. Without, every task writes a file to each partition that it has rows for.
     """
     overwrite_mode = "dynamic" if keep_others else "static"
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(path, mode=mode, partitionBy=column)
+    rows = rows.hint("rebalance", column) if gather else rows
+    rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode=mode, partitionBy=column)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

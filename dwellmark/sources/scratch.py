@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +13,8 @@ from dwellmark.sources import folders
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
     path = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folders.make_folder(spark, path)
     file_system, location = folders.resolve(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
@@ -23,9 +25,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This is for results with several readers and for cutting the lineage of loops. Unlike a cache
     the table survives lost executors, and Spark plans later joins from its measured size.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a job that runs for months piles nothing up."""
+    own_folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _stored(rows, own_folder)
+    finally:
+        file_system, location = folders.resolve(rows.sparkSession, own_folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_folder(spark: SparkSession) -> str:

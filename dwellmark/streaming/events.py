@@ -69,19 +69,17 @@ def start_cart_matching(
     is_addition = F.col("event_type") == CART_ADD
     events = timely_events(deliveries, PRODUCT_KEYS, lateness, F.col("event_type").isin(PAGE_OPEN, CART_ADD))
     window = F.window(EVENT_AT, f"{2 * max_wait} seconds", f"{max_wait} seconds")
-    is_answered_here = F.col("cart_ts") >= F.unix_seconds("window.start") + max_wait
+    # With a bin for each second of the window the histogram is exact, and bounded whatever the traffic.
+    additions_per_second = F.histogram_numeric(F.when(is_addition, F.col(TS).cast("double")), F.lit(2 * max_wait))
+    cart_ts = F.col("cart_ts")
     additions = (
-        events.groupBy(window, *PRODUCT_KEYS, F.when(is_addition, F.col(TS)).alias("cart_ts"))
-        .agg(F.count("*").alias("copies"), F.collect_set(F.when(~is_addition, F.col(TS))).alias("openings"))
-        .groupBy("window", *PRODUCT_KEYS)
-        .agg(
-            F.flatten(F.collect_list("openings")).alias("openings"),
-            F.collect_list(F.when(is_answered_here, F.struct("cart_ts", "copies"))).alias("additions"),
-        )
-        .select(*PRODUCT_KEYS, "openings", F.inline("additions"))
+        events.groupBy(window, *PRODUCT_KEYS)
+        .agg(F.collect_set(F.when(~is_addition, F.col(TS))).alias("openings"), additions_per_second.alias("additions"))
+        .select("*", F.inline("additions").alias("cart_ts", "copies"))
+        .withColumn("cart_ts", F.round(cart_ts).cast("long"))
+        .where(cart_ts >= F.unix_seconds("window.start") + max_wait)
     )
-    cart_ts = F.col("cart_ts")
     open_ts = F.array_max(F.filter("openings", lambda second: second.between(cart_ts - max_wait, cart_ts)))
-    matches = repeat_rows(additions.withColumn("open_ts", open_ts).drop("openings"), F.col("copies"))
-    wait = (cart_ts - F.col("open_ts")).alias("wait_sec")
-    return folder.append(matches.select(*PRODUCT_KEYS, "cart_ts", "open_ts", wait), "matches")
+    matches = additions.select(*PRODUCT_KEYS, cart_ts, open_ts.alias("open_ts"), "copies")
+    matches = repeat_rows(matches, F.col("copies").cast("long")).drop("copy_no")
+    return folder.append(matches.withColumn("wait_sec", cart_ts - F.col("open_ts")), "matches")

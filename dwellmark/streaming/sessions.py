@@ -77,10 +77,10 @@ def start_sessionized_events(
         sessions = merge_sessions(spans, keys, gap, first_batch=F.min).withColumn("is_final", is_final)
         finished = folder.store(sessions, carry_slot("open", batch_id)).where("is_final")
 
-        (first_batch,) = finished.agg(F.min("first_batch")).first()
+        first_batch, earliest = finished.agg(F.min("first_batch"), F.min(START)).first()
         if first_batch is not None:
             paths = [f"{folder.path}/waiting/{number}" for number in range(first_batch, batch_id + 1)]
-            waiting = folder.spark.read.schema(arrived.schema).parquet(*paths)
+            waiting = folder.spark.read.schema(arrived.schema).parquet(*paths).where(F.col(TS) >= earliest)
             folder.store(label_events(waiting, finished, keys, gap, session_id(keys)), f"events/batch_id={batch_id}")
 
     query = folder.for_each_batch(timely_or_closing(deliveries, keys, lateness).drop("landed_at"), "events", handle)

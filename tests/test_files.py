@@ -9,8 +9,8 @@ from dwellmark.sources import folders
 from dwellmark.sources.committed import CommitLog, PartitionedTable
 from dwellmark.sources.event_files import read_events, read_lines, scan_lines
 from dwellmark.sources.report_files import has_multiline_values, read_report, write_report
-from dwellmark.sources.scratch import materialize, scratch_folder
-from tests.support import assert_matches_sql, assert_rows, data_files, rows_of, write_raw_files
+from dwellmark.sources.scratch import materialize, materialized, scratch_folder
+from tests.support import assert_matches_sql, assert_rows, data_files, rows_of, stopping_before, write_raw_files
 
 # Made-up lines, malformed on purpose.
 LINES = [
@@ -77,6 +77,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folders.contains(spark, shared, path) for path in stored.inputFiles())
 
 
+def test_a_short_lived_result_is_removed_after_use(spark):
+    with materialized(spark.range(3), "numbers") as stored:
+        files = stored.inputFiles()
+        assert stored.count() == 3
+    assert files and not any(folders.exists(spark, path) for path in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -88,7 +95,26 @@ def test_a_commit_log_refuses_a_writer_that_fell_behind(spark, tmp_path):
     log.append(0, "week 1/2: a-b", {"n": 1})
     with pytest.raises(RuntimeError, match="another writer"):
         log.append(0, "other", {"n": 2})
-    assert (log.loads(), log.note()) == (["week 1/2: a-b"], {"n": 1})
+    assert (log.next_version(), log.note()) == (1, {"n": 1})
+    assert log.version_of("week 1/2: a-b") == 0 and not log.has_load("other")
+
+
+def test_a_commit_log_of_any_length_finds_its_end(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for version in range(18):
+        assert log.next_version() == version
+        log.append(version, f"load {version}", {})
+    assert [log.version_of(f"load {version}") for version in (0, 9, 17, 18)] == [0, 9, 17, None]
+
+
+def test_a_failed_attempt_does_not_count_once_another_load_takes_its_version(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    with stopping_before(folders, "publish_note"):
+        log.append(0, "stopped", {})
+    log.append(0, "other", {})
+    assert not log.has_load("stopped")
+    log.append(1, "stopped", {})
+    assert log.version_of("stopped") == 1
 
 
 def test_a_load_cannot_hide_a_partition_that_it_did_not_read(spark, tmp_path):

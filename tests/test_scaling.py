@@ -30,26 +30,33 @@ def operators(plan: str) -> list[str]:
 
 
 @contextmanager
-def unmerged_partitions(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
+def cluster_proportions(spark):
+    """Scale the sizes that adaptive execution goes by down to those of a test."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def task_sizes(rows) -> list[int]:
     """The rows that each task puts out. Hashing them keeps the optimizer from dropping any of the work."""
     tasks = rows.select(F.spark_partition_id().alias("task"), F.hash(*rows.columns).alias("content")).groupBy("task")
-    with unmerged_partitions(rows.sparkSession):
+    with cluster_proportions(rows.sparkSession):
         return [size for _, size, _ in rows_of(tasks.agg(F.count("*"), F.max("content")))]
 
 
 def shared_account(spark, seconds: int):
     """A flood of events of one key, spread evenly over some seconds."""
     key = (F.lit(value).alias(name) for name, value in zip(CATEGORY_KEYS, ("guest", "tea")))
-    return spark.range(FLOOD).select(*key, (MONDAY + F.col("id") % seconds).alias(TS))
+    return spark.range(FLOOD, numPartitions=8).select(*key, (MONDAY + F.col("id") % seconds).alias(TS))
 
 
 @pytest.mark.parametrize("query", [sessions.sessions_user_category, sessions.hard_border_sessions])
@@ -99,5 +106,5 @@ def test_tasks_share_the_events_of_one_endless_session(spark, operator):
 def test_tasks_share_the_copies_of_one_event(spark):
     pauses = event_pauses(shared_account(spark, 1))
     assert_rows(pauses.groupBy("gap_sec", "starts_session").count(), [(None, True, 1), (0, False, FLOOD - 1)])
-    for rows in (pauses, repeat_rows(spark.range(1), F.lit(FLOOD))):
+    for rows in (pauses, with_session_bounds(shared_account(spark, 1)), repeat_rows(spark.range(1), F.lit(FLOOD))):
         assert max(task_sizes(rows)) < FLOOD / 3

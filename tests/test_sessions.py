@@ -10,7 +10,7 @@ from dwellmark.columns import END, START
 from dwellmark.operators.intervals import close_borders, join_borders, usable_borders
 from dwellmark.operators.length_limit import sessionize_with_limit
 from dwellmark.operators.pages import session_pages
-from dwellmark.operators.sequences import event_pauses, repeat_rows
+from dwellmark.operators.sequences import cells_with_pauses, event_pauses, repeat_rows
 from dwellmark.operators.sessions import (
     aggregate_sessions,
     hard_borders,
@@ -127,6 +127,12 @@ def test_only_one_event_of_a_second_looks_further_back(spark):
     assert_rows(event_pauses(events_at(spark, 5, 5, 90_000, 90_300)).drop("user_id", "category"), expected)
 
 
+def test_cells_tell_every_positive_pause(spark):
+    cells = cells_with_pauses(events_at(spark, -1, 0, 1, 1, 2, 40, 59, 60, 119, 5000))
+    expected = [(-1, None, []), (0, -1, [1, 1, 19, 38]), (60, 59, [59]), (5000, 119, [])]
+    assert_rows(cells, expected, "first_ts", "previous_ts", F.sort_array("inner_pauses"))
+
+
 def test_rows_can_be_repeated_more_often_than_one_array_holds(spark):
     repeated = repeat_rows(spark.range(1), F.lit(25_001), bundle_size=10_000)
     assert tuple(repeated.agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no")).first()) == (

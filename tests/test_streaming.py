@@ -115,6 +115,14 @@ def test_additions_wait_for_openings_that_arrive_after_them(spark, tmp_path):
     assert feed.state_rows() == 0
 
 
+def test_additions_in_every_second_of_a_window_keep_their_own_seconds(spark, tmp_path):
+    feed = Feed(spark, tmp_path, start_cart_matching)
+    offsets = [offset for offset in range(900) for _ in range(1 + offset % 7)]
+    for _ in range(3):
+        feed.land(*(at(offset, landed=900, kind="cart_add") for offset in offsets))
+    assert_rows(feed.close(), [(MONDAY + offset,) for offset in offsets] * 3, "cart_ts")
+
+
 def test_events_wait_over_several_batches_until_their_session_is_finished(spark, tmp_path):
     feed = Feed(spark, tmp_path, start_sessionized_events)
     robot = [at(offset, user="robot") for offset in range(0, 12_001, 300)]
