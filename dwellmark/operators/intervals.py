@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, START, TS
-from dwellmark.functions.times import floor_to
+from dwellmark.functions.times import FIRST_SECOND, LAST_SECOND, floor_to
+from dwellmark.operators.sequences import distinct_steps, with_earlier
 from dwellmark.operators.sessions import CELL, FIRST, LAST, event_cells, join_on_cells
 from dwellmark.operators.validation import require
 from dwellmark.sources.scratch import materialize
@@ -59,6 +60,27 @@ def close_borders(events: DataFrame, borders: DataFrame, keys: Sequence[str] = C
     )
 
 
+def count_covering_borders(events: DataFrame, borders: DataFrame, keys: Sequence[str] = CATEGORY_KEYS) -> DataFrame:
+    """Per key and second with events: their number of ``copies`` and how many usable ``borders`` cover them.
+
+    This is a sweep over the borders' starts and ends, so no event is paired with a border.
+    """
+    # Clipping to the calendar changes no count and keeps extreme bounds from overflowing.
+    start, end = (F.least(F.greatest(bound, F.lit(FIRST_SECOND - 1)), F.lit(LAST_SECOND + 1)) for bound in (START, END))
+    changes = (
+        borders.select(*keys, (start - 1).alias(TS), F.lit(1).alias("change"))
+        .union(borders.where(F.col(END).isNotNull()).select(*keys, end, F.lit(-1)))
+        .groupBy(*keys, TS)
+        .agg(F.sum("change").alias("change"))
+    )
+    timeline = distinct_steps(events, keys).unionByName(changes, allowMissingColumns=True)
+    return (
+        with_earlier(timeline, keys, F.col(TS), change=F.sum)
+        .where(F.col("copies").isNotNull())
+        .select(*keys, TS, "copies", F.coalesce("earlier_change", F.lit(0)).alias("borders"))
+    )
+
+
 def _reaches(second: Column) -> Column:
     return F.col(END).isNull() | (second <= F.col(END))
 

@@ -10,25 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwellmark.columns import CATEGORY_KEYS, TS
-from dwellmark.functions.times import epoch_seconds
+from dwellmark.functions.times import epoch_seconds, wall_clock
 
 
-def empty_to_null(rows: DataFrame) -> DataFrame:
-    """Replace empty text by null in every string column."""
+def empty_to_null(rows: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
+    """Replace empty text by null in every string column that is not in ``skip``."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
-    return rows.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in texts})
+    return rows.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in texts if name not in skip})
 
 
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows that have a value in all ``columns``; other empty text becomes null.
 
-    The test is made on the stored values, so that it reaches the file scan.
+    These columns stay as they are stored, so this and any later filter on them reach the file scan.
     """
     schema = rows.schema
     for name in columns:
         is_text = isinstance(schema[name].dataType, T.StringType)
         rows = rows.where(F.col(name) != "" if is_text else F.col(name).isNotNull())
-    return empty_to_null(rows)
+    return empty_to_null(rows, skip=columns)
 
 
 def with_event_ts(events: DataFrame, time_column: str = "event_time", zone: str = "UTC") -> DataFrame:
@@ -69,3 +69,8 @@ def with_rejection_reason(
         F.when(F.col(TS).isNull(), "bad_time"),
     )
     return with_event_ts(empty_to_null(events), time_column).withColumn("reason", reason)
+
+
+def is_timely(lateness: int) -> Column:
+    """Whether a usable event landed no earlier than it happened and at most ``lateness`` seconds later."""
+    return F.col("landed_at").between(wall_clock(TS), wall_clock(F.col(TS) + lateness))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
-from dwellmark.functions.times import DAY, date_of, format_seconds, midnight
+from dwellmark.functions.times import DAY, FIRST_SECOND, LAST_SECOND, date_of, format_seconds, midnight
 from dwellmark.operators.sessions import sessionize
 from dwellmark.operators.validation import usable_events
 from dwellmark.reports.trends import daily_summary
@@ -21,8 +21,6 @@ _SCHEMA = (
     "report_date date, category string, session_count bigint, user_count bigint, "
     "single_event_sessions bigint, total_duration_sec bigint, duration_median bigint"
 )
-_FIRST_SECOND = midnight(dt.date.min)
-_LAST_SECOND = midnight(dt.date.max) + DAY - 1
 _LOOK_AHEAD_GROWTH = 8
 
 
@@ -64,13 +62,13 @@ def sessions_starting_in(raw_events: DataFrame, dates: DateRange, gap: int = GAP
     begin, end = midnight(dates[0]), midnight(dates[1]) + DAY - 1
     look_ahead = DAY
     while True:
-        horizon = min(end + look_ahead, _LAST_SECOND)
+        horizon = min(end + look_ahead, LAST_SECOND)
         # Valid times sort as text, so this filter reaches the scan and skips files.
-        bounds = (format_seconds(F.lit(second)) for second in (max(begin - gap, _FIRST_SECOND), horizon))
+        bounds = (format_seconds(F.lit(second)) for second in (max(begin - gap, FIRST_SECOND), horizon))
         events = usable_events(raw_events.where(F.col("event_time").between(*bounds)))
         sessions = sessionize(events, CATEGORY_KEYS, gap).where(F.col(START).between(begin, end))
         sessions = materialize(sessions, "range-sessions")
-        if horizon == _LAST_SECOND or sessions.where(F.col(END) > horizon - gap).count() == 0:
+        if horizon == LAST_SECOND or sessions.where(F.col(END) > horizon - gap).count() == 0:
             return sessions
         look_ahead *= _LOOK_AHEAD_GROWTH
 

@@ -1,6 +1,7 @@
 """The report job: read event files, compute one report chosen by name, and write it as text."""
 
 import argparse
+import os
 import sys
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, NoReturn
@@ -85,8 +86,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def spark_session() -> SparkSession:
-    """The running session, or a new one with the settings given to ``spark-submit``."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName("dwellmark").getOrCreate()
+    """The running session, or a new one with the settings given to ``spark-submit``.
+
+    Started without ``spark-submit``, the job runs locally and serves no web page.
+    """
+    builder = SparkSession.builder.appName("dwellmark")
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def _find_mode(mode: str) -> Mode:

@@ -1,9 +1,11 @@
-"""Queries on the soundness and punctuality of deliveries."""
+"""Queries on the soundness and punctuality of deliveries, and on the soundness of ids and borders."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmark.queries.common import EVENT_TS_SQL, EVENTS_SQL, shop_events
-from dwellmark.reports.deliveries import arrival_delays, audit_lines
+from dwellmark.operators.intervals import usable_borders
+from dwellmark.queries.common import CATEGORY_SESSIONS_SQL, EVENT_TS_SQL, EVENTS_SQL, shop_events
+from dwellmark.reports.deliveries import arrival_delays, audit_lines, losses_by_lateness
+from dwellmark.reports.integrity import ambiguous_sessions, coverage_by_borders
 from dwellmark.sources.tables import read_table
 
 # Defines `parsed` (every line with its fields) and `accepted` (the usable lines).
@@ -51,3 +53,48 @@ SELECT landed_at::DATE AS load_date, count(*) AS event_count, count(*) FILTER (d
        list(delay ORDER BY delay)[(99 * count(*) + 99) // 100] AS delay_p99_sec,
        count(*) FILTER (latest_landed_before > event_ts) AS out_of_order_events
 FROM arrivals GROUP BY load_date"""
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events and sessions the streams would miss if they waited from ten minutes to a week."""
+    return losses_by_lateness(shop_events(spark, data_dir))
+
+
+LATENESS_TRADEOFF_SQL = f"""WITH {CATEGORY_SESSIONS_SQL},
+trials AS (
+    SELECT category, lateness_sec, count(*) AS events,
+           count(*) FILTER (epoch(landed_at) - event_ts NOT BETWEEN 0 AND lateness_sec) AS missed
+    FROM (SELECT *, unnest([600, 3600, 21600, 86400, 604800]) AS lateness_sec FROM session_events)
+    GROUP BY user_id, category, session_start_ts, lateness_sec)
+SELECT category, lateness_sec, sum(events)::BIGINT AS event_count, sum(missed)::BIGINT AS untimely_events,
+       count(*) AS session_count, count(*) FILTER (missed BETWEEN 1 AND events - 1) AS damaged_sessions,
+       count(*) FILTER (missed = events) AS lost_sessions
+FROM trials GROUP BY ALL"""
+
+
+def session_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions whose readable id is not unique, so that consumers must not join on it alone."""
+    return ambiguous_sessions(shop_events(spark, data_dir))
+
+
+SESSION_ID_COLLISIONS_SQL = f"""WITH {CATEGORY_SESSIONS_SQL}
+SELECT * EXCLUDE (duration), count(*) OVER (PARTITION BY session_id) AS sessions_sharing
+FROM sessions QUALIFY sessions_sharing > 1"""
+
+
+def border_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events fall into the holes and overlaps of the front end's borders."""
+    borders = usable_borders(read_table(spark, data_dir, "session_borders"))
+    return coverage_by_borders(shop_events(spark, data_dir), borders)
+
+
+BORDER_COVERAGE_SQL = f"""WITH {EVENTS_SQL},
+borders AS (SELECT DISTINCT * REPLACE (nullif(session_id, '') AS session_id) FROM session_borders),
+counted AS (
+    SELECT category, (SELECT count(*) FROM borders b
+                      WHERE b.user_id = e.user_id AND b.category = e.category
+                        AND event_ts BETWEEN session_start_ts AND coalesce(session_end_ts, event_ts)) AS covering
+    FROM kept e)
+SELECT category, count(*) AS event_count, count(*) FILTER (covering = 0) AS uncovered_events,
+       count(*) FILTER (covering > 1) AS repeated_events, sum(covering)::BIGINT AS joined_rows
+FROM counted GROUP BY category"""

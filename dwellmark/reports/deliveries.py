@@ -1,15 +1,20 @@
 """Reports on the deliveries themselves: are the files sound, and how late do events come?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.columns import CATEGORY_KEYS, EVENT_FIELDS, TS
-from dwellmark.functions.times import HOUR, whole_seconds
+from dwellmark.columns import CATEGORY_KEYS, EVENT_FIELDS, GAP_SECONDS, TS
+from dwellmark.functions.times import DAY, HOUR, WEEK, whole_seconds
 from dwellmark.operators.order_statistics import MEDIAN, exact_percentiles
 from dwellmark.operators.sequences import distinct_steps, with_earlier
-from dwellmark.operators.validation import computed_once
+from dwellmark.operators.sessions import sessionize
+from dwellmark.operators.validation import computed_once, is_timely
 from dwellmark.sources.event_files import BLANK_LINE, check_lines, field_count
 
+TRIAL_LATENESS = (600, HOUR, 6 * HOUR, DAY, WEEK)
+
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Account for every ``line`` of every ``file_name``: blank, accepted and rejected add up to all."""
@@ -65,3 +70,26 @@ def arrival_delays(events: DataFrame, late_after: int = HOUR) -> DataFrame:
         "delay_p99_sec",
         "out_of_order_events",
     )
+
+
+def losses_by_lateness(events: DataFrame, limits: Sequence[int] = TRIAL_LATENESS, gap: int = GAP_SECONDS) -> DataFrame:
+    """What a stream would miss under each of several limits on lateness, per category.
+
+    An event is untimely if it lands before it happened or more than the limit after. A session is
+    ``damaged`` if some of its events are untimely and ``lost`` if all are.
+    """
+    untimely = {f"untimely_{limit}": (~is_timely(limit)).cast("int") for limit in limits}
+    sessions = sessionize(events.withColumns(untimely), CATEGORY_KEYS, gap, **dict.fromkeys(untimely, F.sum))
+    by_limit = F.map_from_arrays(F.lit(list(limits)), F.array(*untimely))
+    missed, size = F.col("missed"), F.col("event_count")
+    return (
+        sessions.select("category", size, F.explode(by_limit).alias("lateness_sec", "missed"))
+        .groupBy("category", "lateness_sec")
+        .agg(
+            F.sum(size).alias("event_count"),
+            F.sum(missed).alias("untimely_events"),
+            F.count("*").alias("session_count"),
+            F.count_if((missed > 0) & (missed < size)).alias("damaged_sessions"),
+            F.count_if(missed == size).alias("lost_sessions"),
+        )
+    )

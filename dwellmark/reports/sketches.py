@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dwellmark.columns import START
 from dwellmark.functions.labels import BUCKET_COLUMNS, duration, duration_bucket
 from dwellmark.functions.times import date_of
+from dwellmark.operators.partitioning import spread
 from dwellmark.sources.scratch import materialize
 
 PERCENTS = (25, 50, 75, 90, 95)
@@ -65,6 +66,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     """For every two categories, the estimated users of either and of both.
 
     Users are never paired: each category becomes one sketch, and each result row compares two.
+    Only the names of the categories are numbered in one task.
     """
     audiences = events.groupBy("category").agg(F.theta_sketch_agg("user_id", _THETA_LOG_SIZE).alias("users"))
     audiences = materialize(audiences, "audiences")
@@ -73,7 +75,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _THETA_LOG_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
     return (
-        numbered.toDF("category_b", "place_b", "users_b")
+        spread(numbered, "place")
+        .toDF("category_b", "place_b", "users_b")
         .where(F.col("place_b") > 1)
         .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
         .join(numbered.toDF("category_a", "place_a", "users_a"), "place_a")

@@ -10,12 +10,16 @@ from dwellmark.functions.labels import duration
 from dwellmark.functions.times import day_number, floor_to, week_of
 from dwellmark.operators.sessions import (
     CELL,
+    FIRST,
+    LAST,
     attach_sessions,
     cell_width,
+    event_cells,
     join_on_cells,
     merge_sessions,
-    sessionize,
+    opens_session,
     sessions_by_cell,
+    with_previous,
 )
 from dwellmark.sources.scratch import materialize
 
@@ -23,21 +27,23 @@ from dwellmark.sources.scratch import materialize
 def visits(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Whole-shop visits, with the numbers of categories, category sessions and product sessions inside.
 
-    Each level is fused from the sessions of the level below, so the events are read once.
+    Each level is built from the level below, so the events are read once.
     """
-    by_product = sessionize(events, PRODUCT_KEYS, gap).withColumn(
-        "product_sessions", F.col("product").isNotNull().cast("long")
-    )
-    by_category = materialize(
-        merge_sessions(by_product, CATEGORY_KEYS, gap, event_count=F.sum, product_sessions=F.sum), "sessions"
-    )
-    openings = by_category.drop(END).withColumnRenamed(START, TS)
+    product_cells = with_previous(event_cells(events, PRODUCT_KEYS, cell_width(gap)), PRODUCT_KEYS)
+    opens_product = (opens_session(gap) & F.col("product").isNotNull()).cast("int")
+    pieces = product_cells.withColumn("product_sessions", opens_product).withColumnsRenamed({FIRST: START, LAST: END})
+    sessions = merge_sessions(pieces, CATEGORY_KEYS, gap, event_count=F.sum, product_sessions=F.sum)
+    last_here = F.lag(END).over(Window.partitionBy(*CATEGORY_KEYS).orderBy(START))
+    sessions = materialize(sessions.withColumn("last_here", last_here), "sessions")
+
+    openings = sessions.drop(END).withColumnRenamed(START, TS)
     return (
-        attach_sessions(openings, merge_sessions(by_category, VISIT_KEYS, gap), VISIT_KEYS, gap)
+        attach_sessions(openings, merge_sessions(sessions, VISIT_KEYS, gap), VISIT_KEYS, gap)
+        .withColumn("is_new_category", F.col("last_here").isNull() | (F.col("last_here") < F.col(START)))
         .groupBy("user_id", F.col(START).alias("visit_start_ts"), F.col(END).alias("visit_end_ts"))
         .agg(
             F.sum("event_count").alias("event_count"),
-            F.count_distinct("category").alias("category_count"),
+            F.count_if("is_new_category").alias("category_count"),
             F.count("*").alias("category_sessions"),
             F.sum("product_sessions").alias("product_sessions"),
         )

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, EVENT_FIELDS, TS
-from dwellmark.functions.times import HOUR, wall_clock
-from dwellmark.operators.validation import usable_events, with_rejection_reason
+from dwellmark.functions.times import HOUR, LAST_SECOND, wall_clock
+from dwellmark.operators.validation import is_timely, usable_events, with_rejection_reason
 from dwellmark.sources.tables import DELIVERY_SCHEMA
 
 LATENESS_SECONDS = HOUR
@@ -21,7 +21,7 @@ LATENESS_SECONDS = HOUR
 EVENT_AT = "event_at"
 
 # The closing marker lands at the last second of the year 9999.
-CLOSING_TS = 253_402_300_799
+CLOSING_TS = LAST_SECOND
 
 
 def read_deliveries(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,10 +42,6 @@ def close_landing(spark: SparkSession, landing_path: str) -> None:
     marker.write.parquet(landing_path, mode="append")
 
 
-def is_timely(lateness: int = LATENESS_SECONDS) -> Column:
-    return F.col("landed_at").between(wall_clock(TS), wall_clock(F.col(TS) + lateness))
-
-
 def untimely_events(deliveries: DataFrame, keys: Sequence[str], lateness: int = LATENESS_SECONDS) -> DataFrame:
     """The usable events that landed too early or too late."""
     return usable_events(deliveries, keys).where(~is_timely(lateness))

@@ -67,7 +67,7 @@ def test_sessions_take_one_pruned_scan_and_shuffle_only_cells(plan_of, query):
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
     assert "ReadSchema: struct<category:string,user_id:string,event_time:string>" in plan
     assert re.search(r"PushedFilters: .*IsNotNull\(user_id\)", plan)
-    assert plan.count("RLIKE") == 1
+    assert plan.count("try_cast(event_time") == 1
 
 
 def test_a_ranking_drops_the_also_rans_before_its_shuffle(plan_of):

@@ -1,4 +1,5 @@
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,24 @@ def test_bad_times_are_rejected_without_failing(spark):
     assert usable_events(stamped(spark, BAD_TIMES)).count() == 0
 
 
+def test_no_time_with_up_to_three_changed_characters_slips_through(spark):
+    def is_valid(text):
+        try:
+            return text.isascii() and dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").isoformat(" ") == text
+        except ValueError:
+            return False
+
+    def changed(places, characters):
+        replacements = dict(zip(places, characters))
+        return "".join(replacements.get(place, old) for place, old in enumerate("2021-11-11 11:11:11"))
+
+    # Made-up corruptions from the characters that mean something to a time parser.
+    alphabet = ["", *"07-+:. TZ\t\x00é"]
+    spots = [*itertools.combinations(range(19), 2), *(range(first, first + 3) for first in range(17))]
+    texts = {changed(places, new) for places in spots for new in itertools.product(alphabet, repeat=len(places))}
+    assert_rows(usable_events(stamped(spark, texts)), [(text,) for text in texts if is_valid(text)], "event_time")
+
+
 def test_valid_times_convert_both_ways_whatever_the_session_zone(spark):
     def expected(text):
         date = dt.date.fromisoformat(text[:10])
