@@ -21,13 +21,18 @@ BLANK_LINE = "blank_line"
 # A quoted field, in which a backslash protects the next character.
 QUOTED_FIELD = r'"(?:[^"\\]++|\\[\s\S])*+"'
 
+# Spark's parser fails the whole job on a line with more fields than this; its default is 20480.
+_MAX_FIELDS = 1_000_000
+
 
 def read_events(spark: SparkSession, path: str, delimiter: str = TAB, multiline: bool = False) -> DataFrame:
     """The five text fields of every line that is not blank, from a file or all files below a folder.
 
     With ``multiline``, quoted fields may hold line breaks; each file is then read by one task.
     """
-    return spark.read.csv(path, EVENT_SCHEMA, sep=delimiter, multiLine=multiline, recursiveFileLookup=True)
+    return spark.read.csv(
+        path, EVENT_SCHEMA, sep=delimiter, multiLine=multiline, maxColumns=_MAX_FIELDS, recursiveFileLookup=True
+    )
 
 
 def read_lines(spark: SparkSession, path: str, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
@@ -48,9 +53,12 @@ def parse_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
 
     Without a ``delimiter``, files named ``.csv`` are split at commas and all others at tabs.
     """
-    fields = _by_delimiter(lambda separator: F.from_csv("line", EVENT_SCHEMA, {"sep": separator}), delimiter)
+
+    def parse(separator: str) -> Column:
+        return F.from_csv("line", EVENT_SCHEMA, {"sep": separator, "maxColumns": _MAX_FIELDS})
+
     # As a generator the parser runs once per line, however many fields are filtered on later.
-    return lines.select("*", F.inline(F.array(fields)))
+    return lines.select("*", F.inline(F.array(_by_delimiter(parse, delimiter))))
 
 
 def scan_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:

@@ -42,14 +42,15 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | str, mult
         return spark.read.csv(path, schema, sep=TAB, lineSep=_NEWLINE, multiLine=True)
     # The line-based CSV source would take a record of nulls for a blank line and skip it.
     columns = schema if isinstance(schema, str) else schema.toDDL()
-    record = F.from_csv("value", columns, {"sep": TAB, "lineSep": _NEWLINE})
+    record = F.from_csv("value", columns, {"sep": TAB})
     return _lines(spark, path).select(F.inline(F.array(record)))
 
 
 def has_multiline_values(spark: SparkSession, path: str) -> bool:
-    """Whether some line of a written report ends inside a quoted value."""
+    """Whether a value of a written report holds a line break, or U+FFFF, which ``from_csv`` takes for one."""
     line = F.col("value")
-    return _lines(spark, path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).count() > 0
+    ends_in_quotes = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
+    return _lines(spark, path).where(ends_in_quotes | line.contains("\uffff")).count() > 0
 
 
 def write_partitioned(

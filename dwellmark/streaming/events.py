@@ -7,7 +7,7 @@ from dwellmark.columns import CART_ADD, CATEGORY_KEYS, EVENT_FIELDS, GAP_SECONDS
 from dwellmark.functions.times import date_of
 from dwellmark.operators.sequences import repeat_rows
 from dwellmark.sources.event_files import check_lines, read_lines
-from dwellmark.streaming.landing import EVENT_AT, LATENESS_SECONDS, timely_events
+from dwellmark.streaming.landing import EVENT_AT, LATENESS_SECONDS, file_watcher, timely_events
 from dwellmark.streaming.sinks import JobFolder, LiveJob
 
 
@@ -18,10 +18,8 @@ def start_file_ingest(
 
     All other lines go to ``quarantine`` with their file name and reason. No line is too late.
     """
-    reader = folder.spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    checked = check_lines(read_lines(folder.spark, landing_path, reader), delimiter)
+    lines = read_lines(folder.spark, landing_path, file_watcher(folder.spark, files_per_batch))
+    checked = check_lines(lines, delimiter)
     usable = checked.where(F.col("reason").isNull()).select(*EVENT_FIELDS, TS, date_of(TS).alias("event_date"))
     unusable = checked.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
     events, quarantine = folder.append(usable, "events", "event_date"), folder.append(unusable, "quarantine")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from dwellmark.columns import CATEGORY_KEYS, EVENT_FIELDS, TS
 from dwellmark.functions.times import HOUR, LAST_SECOND, wall_clock
@@ -24,12 +25,15 @@ EVENT_AT = "event_at"
 CLOSING_TS = LAST_SECOND
 
 
+def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes them all. Spark's default skips those written over a week ago."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def read_deliveries(spark: SparkSession, landing_path: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of the files that arrive in ``landing_path``, oldest first."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_path)
+    return file_watcher(spark, files_per_batch).schema(DELIVERY_SCHEMA).parquet(landing_path)
 
 
 def close_landing(spark: SparkSession, landing_path: str) -> None:

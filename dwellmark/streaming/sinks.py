@@ -13,6 +13,7 @@ from dwellmark.sources.committed import empty_table
 
 # Without this, a session window sends every event of a busy key to one task instead of a few spans.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,15 @@ class JobFolder:
 
     With ``every``, such as ``"5 minutes"``, the job runs until it is stopped. Without, it catches
     up with what has landed and ends. Either way the next start goes on where this one left off.
+
+    ``partitions`` divides the job's state, in place of the session's shuffle partitions. Spark keeps
+    the number that the job was first started with.
     """
 
     spark: SparkSession
     path: str
     every: str | None = None
+    partitions: int | None = None
 
     def append(self, rows: DataFrame, name: str, partition_by: str | None = None) -> LiveJob:
         """Append a stream to the Parquet table ``name``."""
@@ -74,7 +79,8 @@ class JobFolder:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with _enabled(self.spark, _MERGE_BEFORE_SHUFFLE):
+        partitions = self.partitions or self.spark.conf.get(_PARTITIONS)
+        with _configured(self.spark, {_MERGE_BEFORE_SHUFFLE: True, _PARTITIONS: partitions}):
             return writer.outputMode("append").option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
 
 
@@ -88,11 +94,13 @@ def carry_slot(name: str, batch_id: int) -> str:
 
 
 @contextmanager
-def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Switch a setting on for the queries started inside; they keep their own copy of it."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, True)
+def _configured(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Apply settings to the queries started inside, which keep their own copy of them."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

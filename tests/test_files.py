@@ -39,6 +39,15 @@ def test_malformed_lines_are_read_as_far_as_they_go_and_harm_no_other(spark, tmp
     assert_rows(scan_lines(read_lines(spark, str(path)), delimiter), [("events.txt", *row) for row in rows])
 
 
+@pytest.mark.parametrize(
+    "read", [read_events, lambda spark, path: scan_lines(read_lines(spark, path))], ids=["events", "lines"]
+)
+def test_a_line_of_countless_fields_keeps_its_first_five(spark, tmp_path, read):
+    # Made up: many records run together because their line ends were lost.
+    (tmp_path / "a.tsv").write_text("tea\tpot\tann\tt\topen\t" * 10_000 + "\ntea\tcup\tbo\tt\topen\n")
+    assert_rows(read(spark, str(tmp_path)), [("pot", "open"), ("cup", "open")], "product", "event_type")
+
+
 def test_a_folder_of_mixed_files_is_read_with_relative_names(spark, awkward_dir, tmp_path):
     folder = write_raw_files(awkward_dir, tmp_path / "in box")
     sql = f"WITH {LINES_SQL} SELECT file_name, {FIELDS_SQL} FROM parsed WHERE NOT is_blank"
@@ -63,6 +72,14 @@ def test_every_short_text_survives_a_report_file(spark, tmp_path, alphabet, trim
     assert has_multiline_values(spark, str(tmp_path)) == ("\n" in alphabet)
 
 
+def test_invisible_characters_survive_a_report_file(spark, tmp_path):
+    marks = "\x00\x1a\x7f\x85\xa0\u2028\ufeff\uffff"
+    texts = [text for mark in marks for text in (f"a{mark}b", f"{mark}a", f"a{mark}", mark, f'"{mark}"')]
+    rows, schema = [(text, text) for text in texts], "first string, second string"
+    write_report(spark.createDataFrame(rows, schema).coalesce(1), str(tmp_path), single_file=False, trim=False)
+    assert_rows(read_report(spark, str(tmp_path), schema), rows)
+
+
 def test_a_report_is_one_plain_file_that_replaces_the_earlier_one(spark, tmp_path):
     write_report(spark.range(100).repartition(4), str(tmp_path), single_file=False)
     assert len(data_files(tmp_path)) == 4

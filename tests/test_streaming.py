@@ -183,3 +183,13 @@ def test_each_file_is_ingested_exactly_once(spark, tmp_path):
     assert dates == {"event_date=1970-01-01", "event_date=2025-03-10"}
     quarantine = folder.read("quarantine", "file_name string, reason string")
     assert_rows(quarantine, [("a.tsv", "blank_line"), ("day 2/b.csv", "bad_time")])
+
+
+def test_a_file_that_is_moved_in_long_after_it_was_written_is_ingested(spark, tmp_path):
+    landing, folder = tmp_path / "landing", JobFolder(spark, str(tmp_path / "job"))
+    landing.mkdir()
+    (landing / "new.tsv").write_text("tea\tpot\tann\t2025-03-10 00:00:00\tx\n")
+    start_file_ingest(str(landing), folder).finish()
+    (landing / "old.tsv").write_text("tea\tpot\tbo\t2025-03-10 00:00:00\tx\n")
+    os.utime(landing / "old.tsv", (86_400, 86_400))
+    assert_rows(start_file_ingest(str(landing), folder).finish(), [("ann",), ("bo",)], "user_id")
