@@ -3,7 +3,8 @@
 Such *borders* may overlap, leave holes, last for years or have no end. A join on the key alone
 would compare every event of a busy key with every one of its borders. Here borders are first
 matched to the five-minute cells that actually hold events, on a time grid chosen by their length;
-events then meet only the borders that touch their own cell.
+events then meet only the borders that touch their own cell. Where only counts are wanted, running
+totals along the key's timeline replace the join.
 """
 
 from collections.abc import Sequence
@@ -16,8 +17,8 @@ from dwellmark.functions.times import FIRST_SECOND, LAST_SECOND, floor_to
 from dwellmark.operators.sequences import distinct_steps, with_earlier
 from dwellmark.operators.sessions import CELL, FIRST, LAST, event_cells, join_on_cells
 from dwellmark.operators.validation import require
-from dwellmark.sources.scratch import materialize
 
+_CALENDAR_SECONDS = LAST_SECOND - FIRST_SECOND + 1
 _CELL_SECONDS = 300
 
 # A border goes on the finest grid where it is shorter than _MAX_BUCKETS buckets. Longer and
@@ -35,27 +36,32 @@ def usable_borders(borders: DataFrame, keys: Sequence[str] = CATEGORY_KEYS) -> D
 def join_borders(events: DataFrame, borders: DataFrame, keys: Sequence[str] = CATEGORY_KEYS) -> DataFrame:
     """One row per event and usable border that covers it. Both bounds are inclusive."""
     touching = _borders_by_cell(events, borders, keys).select(CELL, *borders.columns)
-    return _covered_events(events, touching, keys)
+    return (
+        join_on_cells(events.withColumn(CELL, floor_to(TS, _CELL_SECONDS)), touching, keys)
+        .where((F.col(START) <= F.col(TS)) & _reaches(F.col(TS)))
+        .drop(CELL)
+    )
 
 
 def close_borders(events: DataFrame, borders: DataFrame, keys: Sequence[str] = CATEGORY_KEYS) -> DataFrame:
     """End each usable border at the last event it covers and count its events; empty ones go.
 
-    Cells that lie wholly inside a border contribute their totals. Single events are looked at only
-    in the two cells that its bounds may cut, so overlapping borders do not multiply the events.
+    A border reads the key's running count of events just before and just after itself. It costs two
+    rows, however long it is and however many others overlap it.
     """
-    touching = materialize(_borders_by_cell(events, borders, keys), "border-cells")
-    is_inside = (F.col(START) <= F.col(FIRST)) & _reaches(F.col(LAST))
-    whole_cells = touching.where(is_inside).select(*borders.columns, LAST, "event_count")
-    cut_cells = touching.where(~is_inside).select(CELL, *borders.columns)
-    edge_events = _covered_events(events.select(*keys, TS), cut_cells, keys).select(
-        *borders.columns, F.col(TS).alias(LAST), F.lit(1).alias("event_count")
-    )
+    start = _within_calendar(START)
+    # Open ends lie beyond every event, but not all in one place, which would gather them in one task.
+    end = F.when(F.col(END).isNull(), start + _CALENDAR_SECONDS).otherwise(_within_calendar(END))
+    readings = F.stack(F.lit(2), start, F.lit(-1), end + 1, F.lit(1)).alias(TS, "sign")
+    steps = distinct_steps(events, keys).withColumn(LAST, F.col(TS))
+    timeline = steps.unionByName(borders.select("*", readings), allowMissingColumns=True)
     labels = [name for name in borders.columns if name not in (*keys, START, END)]
     return (
-        whole_cells.unionByName(edge_events)
+        with_earlier(timeline, keys, F.col(TS), copies=F.sum, **{LAST: F.max})
+        .where(F.col("sign").isNotNull())
         .groupBy(*borders.columns)
-        .agg(F.max(LAST).alias(LAST), F.sum("event_count").alias("event_count"))
+        .agg(F.max(f"earlier_{LAST}").alias(LAST), F.sum(F.col("sign") * F.col("earlier_copies")).alias("event_count"))
+        .where(F.col("event_count") > 0)
         .select(*keys, *labels, START, F.col(LAST).alias(END), "event_count")
     )
 
@@ -65,8 +71,7 @@ def count_covering_borders(events: DataFrame, borders: DataFrame, keys: Sequence
 
     This is a sweep over the borders' starts and ends, so no event is paired with a border.
     """
-    # Clipping to the calendar changes no count and keeps extreme bounds from overflowing.
-    start, end = (F.least(F.greatest(bound, F.lit(FIRST_SECOND - 1)), F.lit(LAST_SECOND + 1)) for bound in (START, END))
+    start, end = _within_calendar(START), _within_calendar(END)
     changes = (
         borders.select(*keys, (start - 1).alias(TS), F.lit(1).alias("change"))
         .union(borders.where(F.col(END).isNotNull()).select(*keys, end, F.lit(-1)))
@@ -85,12 +90,9 @@ def _reaches(second: Column) -> Column:
     return F.col(END).isNull() | (second <= F.col(END))
 
 
-def _covered_events(events: DataFrame, borders_by_cell: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        join_on_cells(events.withColumn(CELL, floor_to(TS, _CELL_SECONDS)), borders_by_cell, keys)
-        .where((F.col(START) <= F.col(TS)) & _reaches(F.col(TS)))
-        .drop(CELL)
-    )
+def _within_calendar(bound: str) -> Column:
+    """A bound that covers the same valid times, but cannot overflow."""
+    return F.least(F.greatest(bound, F.lit(FIRST_SECOND - 1)), F.lit(LAST_SECOND + 1))
 
 
 def _borders_by_cell(events: DataFrame, borders: DataFrame, keys: Sequence[str]) -> DataFrame:

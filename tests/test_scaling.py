@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
+from dwellmark.operators.intervals import close_borders
 from dwellmark.operators.sequences import event_pauses, repeat_rows
 from dwellmark.operators.sessions import cell_width, event_cells, sessionize, with_session_bounds
 from dwellmark.queries import behaviour, categories, sessions
@@ -108,3 +109,12 @@ def test_tasks_share_the_copies_of_one_event(spark):
     assert_rows(pauses.groupBy("gap_sec", "starts_session").count(), [(None, True, 1), (0, False, FLOOD - 1)])
     for rows in (pauses, with_session_bounds(shared_account(spark, 1)), repeat_rows(spark.range(1), F.lit(FLOOD))):
         assert max(task_sizes(rows)) < FLOOD / 3
+
+
+def test_many_open_borders_of_one_key_are_not_paired_with_its_events(spark):
+    events = shared_account(spark, FLOOD)
+    borders = events.where(F.col(TS) % 10 == 0).select(
+        *CATEGORY_KEYS, F.col(TS).alias(START), F.lit(None).cast("long").alias(END)
+    )
+    closed = close_borders(events, borders).groupBy(END, F.col(START) + F.col("event_count")).count()
+    assert_rows(closed, [(MONDAY + FLOOD - 1, MONDAY + FLOOD, FLOOD // 10)])
