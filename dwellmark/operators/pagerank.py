@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from dwellmark.sources.scratch import materialize
 
-# About this many nodes and edges make a block; a task holds some 50 bytes for each.
-BLOCK_SIZE = 1_000_000
+# About this many nodes and edges make a block; a task holds some 100 bytes for each.
+BLOCK_SIZE = 4_000_000
 
 _STEPS_BETWEEN_PASSES = 10
 _SCORE_SCHEMA = "block bigint, id bigint, has_edges boolean, score double, unsent double"
