@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.sources.scratch import materialize
+from dwellmark.sources.scratch import Successive
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond"), so a long chain takes a number of passes that grows like its logarithm.
     """
     links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "links")
+    passes = Successive("links")
+    links = passes.store(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = passes.store(_small_star(_large_star(links)))
     return links
 
 

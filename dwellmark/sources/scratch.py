@@ -35,9 +35,29 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     try:
         yield _stored(rows, own_folder)
     finally:
-        file_system, location = folders.resolve(rows.sparkSession, own_folder)
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
+        _release(rows.sparkSession, own_folder)
+
+
+class Successive:
+    """The passes of a loop, of which only the newest is kept, so that storage does not grow with their number."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._own_folder = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the next pass. Once it is written, the one before can no longer be read."""
+        superseded, self._own_folder = self._own_folder, scratch_folder(rows.sparkSession, self._label)
+        stored = _stored(rows, self._own_folder)
+        if superseded:
+            _release(rows.sparkSession, superseded)
+        return stored
+
+
+def _release(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = folders.resolve(spark, own_folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
