@@ -17,7 +17,7 @@ from dwellmark.plans.backfill import DailyReport, split_range
 from dwellmark.plans.change_feed import write_change_feed
 from dwellmark.plans.history import continue_history
 from dwellmark.plans.intake import build_session_table, quarantine_events
-from dwellmark.plans.report_job import spark_session
+from dwellmark.plans.report_job import spark_session, stopping_own_session
 from dwellmark.plans.report_suite import ReportSuite, input_fingerprint
 from dwellmark.plans.stores import EventStore, RecordStore, SessionStore
 from dwellmark.queries.catalogue import all_queries
@@ -51,7 +51,7 @@ _ARGUMENTS = {
     "run_id": {"help": "repeat an id to resume that run, or take a new one to rebuild"},
     "first": {"help": "first date, as yyyy-mm-dd", "type": dt.date.fromisoformat},
     "last": {"help": "last date, included", "type": dt.date.fromisoformat},
-    "since": {"help": "first load date to write; earlier ones are left as they are", "type": dt.date.fromisoformat},
+    "since": {"help": "first load date to write again; earlier ones are kept", "type": dt.date.fromisoformat},
     "days": {"help": "dates that are computed and committed together", "type": int},
     "gap": {"help": "longest pause inside a session, in seconds", "type": int},
     "every": {"help": "run until stopped, one batch per interval such as '5 minutes'; else catch up and end"},
@@ -169,7 +169,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             else:
                 choice.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_ARGUMENTS[name])
     options = vars(parser.parse_args(arguments))
-    options.pop("command")(**options)
+    with stopping_own_session():
+        options.pop("command")(**options)
 
 
 def _read(path: str, schema: str, output: str) -> DataFrame:

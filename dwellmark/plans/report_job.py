@@ -3,7 +3,8 @@
 import argparse
 import os
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple, NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from dwellmark.operators.sessions import sessionize, sessionized_events, session
 from dwellmark.operators.validation import usable_events
 from dwellmark.reports.categories import duration_histogram, median_duration, top_products
 from dwellmark.sources import folders
-from dwellmark.sources.event_files import TAB, read_events
+from dwellmark.sources.delimited import TAB
+from dwellmark.sources.event_files import read_events
 from dwellmark.sources.report_files import write_report
 
 
@@ -82,7 +84,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Command line of the job. It exits with status 1 after printing the usage if arguments are missing."""
     options = vars(_parser().parse_args(arguments))
     _find_mode(options["mode"])
-    run_report(spark_session(), **options)
+    with stopping_own_session():
+        run_report(spark_session(), **options)
+
+
+@contextmanager
+def stopping_own_session() -> Iterator[None]:
+    """Stop a session that is started inside. One that was running before belongs to the caller and goes on."""
+    was_running = SparkSession.getActiveSession() is not None
+    try:
+        yield
+    finally:
+        if not was_running and (started := SparkSession.getActiveSession()):
+            started.stop()
 
 
 def spark_session() -> SparkSession:
@@ -114,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("input_path", help="a file or folder of headerless delimited events")
     parser.add_argument("output_path", help="folder for the report; its earlier content is replaced")
     parser.add_argument("--gap", type=int, default=GAP_SECONDS, help="longest pause inside a session, in seconds")
-    parser.add_argument("--delimiter", default=TAB, help="field delimiter of the input; tab by default")
+    parser.add_argument(
+        "--delimiter", default=TAB, type=lambda text: text.replace(r"\t", TAB), help="field delimiter; tab by default"
+    )
     parser.add_argument("--multiline", action="store_true", help="quoted input fields may hold line breaks")
     parser.add_argument(
         "--single-file",

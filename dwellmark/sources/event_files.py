@@ -11,28 +11,25 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from dwellmark.operators.validation import with_rejection_reason
+from dwellmark.columns import EVENT_FIELDS
+from dwellmark.operators.validation import computed_once, with_rejection_reason
 from dwellmark.sources import folders
-from dwellmark.sources.tables import EVENT_SCHEMA
+from dwellmark.sources.delimited import NEWLINE, TAB, count_fields, decoded, join_broken_records, raw_fields
 
-TAB = "\t"
 BLANK_LINE = "blank_line"
 
-# A quoted field, in which a backslash protects the next character.
-QUOTED_FIELD = r'"(?:[^"\\]++|\\[\s\S])*+"'
-
-# Spark's parser fails the whole job on a line with more fields than this; its default is 20480.
-_MAX_FIELDS = 1_000_000
-
 
 def read_events(spark: SparkSession, path: str, delimiter: str = TAB, multiline: bool = False) -> DataFrame:
     """The five text fields of every line that is not blank, from a file or all files below a folder.
 
-    With ``multiline``, quoted fields may hold line breaks; each file is then read by one task.
+    With ``multiline``, quoted fields may hold line breaks. That costs a shuffle, but is as parallel.
     """
-    return spark.read.csv(
-        path, EVENT_SCHEMA, sep=delimiter, multiLine=multiline, maxColumns=_MAX_FIELDS, recursiveFileLookup=True
-    )
+    if multiline:
+        records = join_broken_records(spark.read.text(path, lineSep=NEWLINE, recursiveFileLookup=True), delimiter)
+        lines = records.select(F.rtrim("value", F.lit("\r")))
+    else:
+        lines = spark.read.text(path, recursiveFileLookup=True)
+    return scan_lines(lines.toDF("line"), delimiter)
 
 
 def read_lines(spark: SparkSession, path: str, reader: DataFrameReader | DataStreamReader | None = None) -> DataFrame:
@@ -53,12 +50,9 @@ def parse_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
 
     Without a ``delimiter``, files named ``.csv`` are split at commas and all others at tabs.
     """
-
-    def parse(separator: str) -> Column:
-        return F.from_csv("line", EVENT_SCHEMA, {"sep": separator, "maxColumns": _MAX_FIELDS})
-
-    # As a generator the parser runs once per line, however many fields are filtered on later.
-    return lines.select("*", F.inline(F.array(_by_delimiter(parse, delimiter))))
+    fields = _by_delimiter(lambda separator: raw_fields(F.col("line"), separator, len(EVENT_FIELDS)), delimiter)
+    values = {name: decoded(F.get("raw_fields", place)) for place, name in enumerate(EVENT_FIELDS)}
+    return lines.withColumn("raw_fields", computed_once(fields)).withColumns(values).drop("raw_fields")
 
 
 def scan_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
@@ -74,17 +68,11 @@ def check_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
 
 def field_count(delimiter: str | None = None) -> Column:
     """The number of fields in ``line``: one more than its delimiters outside quoted fields."""
-
-    def count(separator: str) -> Column:
-        literal = rf"\Q{separator}\E"
-        unquoted = F.regexp_replace("line", rf"(?:^|(?<={literal})){QUOTED_FIELD}", "")
-        return F.regexp_count(unquoted, F.lit(literal)) + 1
-
-    return _by_delimiter(count, delimiter)
+    return _by_delimiter(lambda separator: count_fields(F.col("line"), separator), delimiter)
 
 
 def _is_blank() -> Column:
-    return ~F.col("line").rlike(r"[^\x00-\x20]")
+    return (F.col("line") < "!") & ~F.col("line").rlike(r"[^\x00-\x20]")
 
 
 def _by_delimiter(expression: Callable[[str], Column], delimiter: str | None) -> Column:

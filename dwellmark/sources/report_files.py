@@ -1,14 +1,11 @@
 """Reports as headerless tab-separated text, and tables as Parquet folders divided by a column."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dwellmark.sources.event_files import QUOTED_FIELD, TAB
-
-_NEWLINE = "\n"
-_FIELD = rf'(?:{QUOTED_FIELD}|[^"\t]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:\t{_FIELD})*+\z"
+from dwellmark.operators.validation import computed_once
+from dwellmark.sources.delimited import NEWLINE, TAB, decoded, encoded, ends_in_quotes, join_broken_records, raw_fields
 
 
 def write_report(report: DataFrame, path: str, single_file: bool = True, trim: bool = True) -> None:
@@ -16,41 +13,32 @@ def write_report(report: DataFrame, path: str, single_file: bool = True, trim: b
 
     Values holding a tab, quote or line break are quoted. With ``trim``, blanks and control
     characters around each value are stripped. One file means one writing task, so large results
-    should pass ``single_file=False``; all work before the write stays parallel either way.
+    should pass ``single_file=False``. The lines are made in parallel either way.
     """
-    rows = report.repartition(1) if single_file else report
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        sep=TAB,
-        header=False,
-        lineSep=_NEWLINE,
-        ignoreLeadingWhiteSpace=trim,
-        ignoreTrailingWhiteSpace=trim,
-    )
+    rows = report.toDF(*(f"field_{place}" for place in range(len(report.columns))))
+    lines = rows.select(F.concat_ws(TAB, *(_as_field(field, trim) for field in rows.schema)))
+    (lines.repartition(1) if single_file else lines).write.mode("overwrite").text(path, lineSep=NEWLINE)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str, multiline: bool | None = None) -> DataFrame:
     """Read what :func:`write_report` wrote; empty values come back as null.
 
-    Even a single file is read in parallel, unless one of its values holds a line break. Finding
-    that out takes a pass over the report, which a caller who knows can spare with ``multiline``.
+    Even a single file is read in parallel. Values with line breaks cost a shuffle, and finding out whether
+    there are any takes a pass over the report, which a caller who knows can spare with ``multiline``.
     """
     if multiline is None:
         multiline = has_multiline_values(spark, path)
-    if multiline:
-        return spark.read.csv(path, schema, sep=TAB, lineSep=_NEWLINE, multiLine=True)
-    # The line-based CSV source would take a record of nulls for a blank line and skip it.
-    columns = schema if isinstance(schema, str) else schema.toDDL()
-    record = F.from_csv("value", columns, {"sep": TAB})
-    return _lines(spark, path).select(F.inline(F.array(record)))
+    records = join_broken_records(_lines(spark, path), TAB) if multiline else _lines(spark, path)
+    fields = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    split = records.select(computed_once(raw_fields(F.col("value"), TAB, len(fields))).alias("raw"))
+    return split.select(
+        *(decoded(F.get("raw", place)).try_cast(field.dataType).alias(field.name) for place, field in enumerate(fields))
+    )
 
 
 def has_multiline_values(spark: SparkSession, path: str) -> bool:
-    """Whether a value of a written report holds a line break, or U+FFFF, which ``from_csv`` takes for one."""
-    line = F.col("value")
-    ends_in_quotes = line.contains('"') & ~line.rlike(_WHOLE_RECORD)
-    return _lines(spark, path).where(ends_in_quotes | line.contains("\uffff")).count() > 0
+    """Whether a value of a written report holds a line break."""
+    return _lines(spark, path).where(ends_in_quotes(F.col("value"), TAB)).count() > 0
 
 
 def write_partitioned(
@@ -67,5 +55,18 @@ def write_partitioned(
     rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode=mode, partitionBy=column)
 
 
+def _as_field(field: T.StructField, trim: bool) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, T.NumericType):
+        return F.coalesce(value.cast("string"), F.lit(""))
+    has_zone = isinstance(field.dataType, T.TimestampType)
+    text = F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") if has_zone else value.cast("string")
+    if trim:
+        stripped = F.regexp_replace(text, r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z", "")
+        is_padded = (text < "!") | (F.substring(text.cast("binary"), -1, 1) < F.lit(b"!"))
+        text = F.when(is_padded, stripped).otherwise(text)
+    return encoded(text, TAB)
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep=_NEWLINE)
+    return spark.read.text(path, lineSep=NEWLINE)

@@ -1,10 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
 import datetime as dt
+import io
 import itertools
 import math
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -139,6 +140,26 @@ def write_raw_files(data_dir: str, folder: Path) -> str:
     return str(folder)
 
 
+@contextmanager
+def configured(spark, settings: dict):
+    """Apply settings that the session does not have for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def final_plan(result) -> str:
+    """Run a query and return its plan as adaptive execution carried it out."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -111,3 +111,14 @@ def test_too_few_arguments_print_the_usage_and_exit_with_status_one():
     run = subprocess.run(command, cwd=Path(dwellmark.__file__).parents[1], capture_output=True, text=True, timeout=60)
     assert run.returncode == 1
     assert run.stdout.startswith("usage:") and "Top10ProductByCategory" in run.stdout
+
+
+def test_the_job_stops_a_session_of_its_own_and_no_other(spark, source, target):
+    arguments = ["DurationHistogramByCategory", source, target]
+    script = (
+        "import sys, pyspark.sql, dwellmark.plans.report_job as job;"
+        "job.main(sys.argv[1:]); sys.exit(pyspark.sql.SparkSession.getActiveSession() is not None)"
+    )
+    subprocess.run([sys.executable, "-c", script, *arguments], cwd=Path(dwellmark.__file__).parents[1], check=True)
+    main(arguments)
+    assert spark.range(1).count() == 1
