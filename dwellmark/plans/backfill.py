@@ -12,7 +12,7 @@ from dwellmark.operators.sessions import sessionize
 from dwellmark.operators.validation import usable_events
 from dwellmark.reports.trends import daily_summary
 from dwellmark.sources.committed import PartitionedTable
-from dwellmark.sources.scratch import materialize
+from dwellmark.sources.scratch import Successive
 
 # The first and the last date of a range, both included.
 DateRange = tuple[dt.date, dt.date]
@@ -60,14 +60,14 @@ def sessions_starting_in(raw_events: DataFrame, dates: DateRange, gap: int = GAP
     end is not known in advance, so the look-ahead grows for as long as one of them might go on.
     """
     begin, end = midnight(dates[0]), midnight(dates[1]) + DAY - 1
-    look_ahead = DAY
+    look_ahead, passes = DAY, Successive("range-sessions")
     while True:
         horizon = min(end + look_ahead, LAST_SECOND)
         # Valid times sort as text, so this filter reaches the scan and skips files.
         bounds = (format_seconds(F.lit(second)) for second in (max(begin - gap, FIRST_SECOND), horizon))
         events = usable_events(raw_events.where(F.col("event_time").between(*bounds)))
         sessions = sessionize(events, CATEGORY_KEYS, gap).where(F.col(START).between(begin, end))
-        sessions = materialize(sessions, "range-sessions")
+        sessions = passes.store(sessions)
         if horizon == LAST_SECOND or sessions.where(F.col(END) > horizon - gap).count() == 0:
             return sessions
         look_ahead *= _LOOK_AHEAD_GROWTH

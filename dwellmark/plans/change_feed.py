@@ -1,77 +1,132 @@
 """A daily feed of the sessions that each day's deliveries inserted, updated or deleted."""
 
+import bisect
 import datetime as dt
-from collections.abc import Sequence
+import itertools
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
-from dwellmark.operators.sessions import FIRST, LAST, attach_sessions, merge_sessions, sessionize, stitch_cells
+from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START
+from dwellmark.functions.times import DAY
+from dwellmark.operators.sessions import FIRST, LAST, label_cells, sessionize
 from dwellmark.operators.validation import usable_events
+from dwellmark.plans.stores import days_near
+from dwellmark.sources import folders
 from dwellmark.sources.report_files import write_partitioned
 from dwellmark.sources.scratch import materialize
 
+# The merging task travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def session_changes(
-    events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS, since: dt.date | None = None
-) -> DataFrame:
+FEED_SCHEMA = (
+    f"load_date date, user_id string, category string, {START} bigint, {END} bigint, "
+    "event_count bigint, change_type string"
+)
+
+_ROWS_AT_ONCE = 10_000
+
+
+def session_changes(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS) -> DataFrame:
     """For every ``load_date``, the sessions that differ before and after that date's deliveries.
 
     A session is known by its keys and start, so one that is fused or whose start moves is deleted.
-    With ``since``, earlier deliveries only form the state that the feed starts from.
-
-    All dates are computed at once. Deliveries can only interact within one final session, so each
-    final session is rebuilt just as of the dates on which it received events, usually one.
     """
-    load_date = F.col("landed_at").cast("date")
-    if since is not None:
-        load_date = F.greatest(load_date, F.date_sub(F.lit(since), 1))
-    pieces = materialize(sessionize(events.withColumn("load_date", load_date), (*keys, "load_date"), gap), "pieces")
-
-    final = [*keys, "final_start"]
-    spans = pieces.withColumnsRenamed({START: FIRST, END: LAST}).withColumn(TS, F.col(FIRST))
-    spans = attach_sessions(spans, merge_sessions(pieces, keys, gap), keys, gap)
-    spans = materialize(spans.drop(TS, END).withColumnRenamed(START, "final_start"), "spans")
-
-    # A version is valid from one date on which its final session changed until the next.
-    periods = (
-        spans.select(*final, F.col("load_date").alias("valid_from"))
-        .distinct()
-        .withColumn("valid_until", F.lead("valid_from").over(Window.partitionBy(*final).orderBy("valid_from")))
-    )
-    known = spans.join(periods, final).where(F.col("load_date") <= F.col("valid_from"))
-    versions = stitch_cells(known, (*final, "valid_from", "valid_until"), gap, event_count=F.sum)
-
-    changes = _differences(versions, keys)
-    return changes if since is None else changes.where(F.col("load_date") >= since)
+    return _changes(_daily_pieces(events, keys, gap), keys, gap)
 
 
 def write_change_feed(deliveries: DataFrame, path: str, since: dt.date | None = None) -> DataFrame:
     """Write the feed of category sessions, divided by ``load_date``, and return the stored feed.
 
-    A daily run passes ``since`` and leaves the earlier dates of the feed as they are.
+    A daily run passes ``since`` and leaves the earlier dates of the feed as they are. It reads only the
+    deliveries that landed after the last of them, and takes the sessions that these touch from the feed.
     """
-    feed = session_changes(usable_events(deliveries), since=since)
+    spark = deliveries.sparkSession
+
+    def stored() -> DataFrame:
+        feed = spark.read.schema(FEED_SCHEMA).parquet(path)
+        return feed.select("load_date", *feed.drop("load_date").columns)
+
+    names = (name.partition("load_date=")[2] for name in folders.list_names(spark, path))
+    settled = [date for date in map(dt.date.fromisoformat, filter(None, names)) if since and date < since]
+    if settled:
+        fresh = deliveries.where(F.col("landed_at") >= F.lit(max(settled) + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        pieces = materialize(_daily_pieces(usable_events(fresh), CATEGORY_KEYS, GAP_SECONDS), "pieces")
+        touched = materialize(_sessions_near(pieces, stored().where(F.col("load_date") < since)), "touched")
+        feed = _changes(pieces.unionByName(touched), CATEGORY_KEYS, GAP_SECONDS).where(F.col("load_date") > max(settled))
+    else:
+        feed = session_changes(usable_events(deliveries))
     write_partitioned(feed, path, "load_date", keep_others=since is not None)
-    return deliveries.sparkSession.read.schema(feed.schema).parquet(path).select(*feed.columns)
-
-
-def _differences(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compare, per date and session, the version that takes effect with the one that expires."""
-    sides = versions.select("*", F.posexplode(F.array("valid_until", "valid_from")).alias("is_new", "load_date"))
-    compared = (
-        sides.where(F.col("load_date").isNotNull())
-        .groupBy("load_date", *keys, START)
-        .agg(
-            # Events are only ever added, so the newer version has the greater end and count.
-            F.max(END).alias(END),
-            F.max(F.when(F.col("is_new") == 1, F.col("event_count"))).alias("new_count"),
-            F.max(F.when(F.col("is_new") == 0, F.col("event_count"))).alias("old_count"),
-        )
-    )
-    old, new = F.col("old_count"), F.col("new_count")
-    change_type = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    return compared.where(~old.eqNullSafe(new)).select(
-        "load_date", *keys, START, END, F.coalesce(new, old).alias("event_count"), change_type.alias("change_type")
+    return stored()
+
+
+def merge_by_date(pieces: Iterable[tuple], gap: int) -> Iterator[tuple]:
+    """Merge one key's pieces of date, start, end and count, in that order, and yield them as changes with a type.
+
+    Each piece is compared only with the sessions that it touches, so the work is linear.
+    """
+    sessions: list[tuple[int, int, int]] = []
+    for date, arrivals in itertools.groupby(pieces, itemgetter(0)):
+        replaced, formed = {}, {}
+        for _, start, end, count in arrivals:
+            first = bisect.bisect_left(sessions, start - gap, key=itemgetter(1))
+            beyond = bisect.bisect_right(sessions, end + gap, key=itemgetter(0))
+            for old in sessions[first:beyond]:
+                start, end, count = min(start, old[0]), max(end, old[1]), count + old[2]
+                if not formed.pop(old[0], None):
+                    replaced[old[0]] = old
+            formed[start] = start, end, count
+            sessions[first:beyond] = [formed[start]]
+        yield from ((date, *new, "update" if start in replaced else "insert") for start, new in formed.items())
+        yield from ((date, *old, "delete") for start, old in replaced.items() if start not in formed)
+
+
+def _daily_pieces(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """The sessions that each date's deliveries form by themselves: at most 288 per key, day and load date."""
+    return sessionize(events.withColumn("load_date", F.col("landed_at").cast("date")), (*keys, "load_date"), gap)
+
+
+def _changes(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Most pieces touch no other and are plain inserts. Only the rest are merged date by date."""
+    final, piece = [*keys, "final_start"], ["load_date", START, END, "event_count"]
+    labelled = label_cells(pieces.withColumnsRenamed({START: FIRST, END: LAST}), keys, gap)
+    labelled = labelled.select(*keys, START, "load_date", FIRST, LAST, "event_count").toDF(*final, *piece)
+    labelled = labelled.withColumn("alone", F.count("*").over(Window.partitionBy(*final)) == 1)
+    inserts = labelled.where("alone").select(*final, *piece, F.lit("insert").alias("change_type"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            schema = first.schema.append(pa.field("change_type", pa.string()))
+            rows = (row for batch in itertools.chain([first], batches) for row in zip(*batch.to_pydict().values()))
+            changes = (
+                (*session, *change)
+                for session, group in itertools.groupby(rows, lambda row: row[: len(final)])
+                for change in merge_by_date((row[len(final) :] for row in group), gap)
+            )
+            for some in itertools.batched(changes, _ROWS_AT_ONCE):
+                yield pa.record_batch(list(zip(*some)), schema)
+
+    entangled = labelled.where(~F.col("alone")).drop("alone").repartition(*final).sortWithinPartitions(*final, *piece)
+    changes = inserts.union(entangled.mapInArrow(merge, inserts.schema.toNullable()))
+    return changes.select("load_date", *keys, START, END, "event_count", "change_type")
+
+
+def _sessions_near(pieces: DataFrame, feed: DataFrame) -> DataFrame:
+    """Replay the feed for the keys and days that ``pieces`` touch. The filter on days reaches the scan."""
+    days = days_near(pieces, GAP_SECONDS)
+    runs = ([day for _, day in run] for _, run in itertools.groupby(enumerate(days), lambda pair: pair[1] - pair[0]))
+    near = " OR ".join(f"({END} >= {run[0] * DAY} AND {START} < {(run[-1] + 1) * DAY})" for run in runs) or "false"
+    return (
+        feed.where(near)
+        .join(pieces.select(*CATEGORY_KEYS).distinct(), list(CATEGORY_KEYS))
+        .groupBy(*CATEGORY_KEYS, START)
+        .agg(F.max(F.struct("load_date", END, "event_count", "change_type")).alias("latest"))
+        .where(F.col("latest.change_type") != "delete")
+        .select(*CATEGORY_KEYS, START, "latest.*")
+        .drop("change_type")
     )

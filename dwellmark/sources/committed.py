@@ -2,12 +2,14 @@
 
 Data is always written to a new folder. It becomes visible when a small commit note that names it
 is published, and the note also records which load it came from. Each table has one writer at a
-time and any number of readers. Superseded folders are kept for readers that still use them.
+time and any number of readers. A superseded folder is kept for a few more commits, for readers that
+still use it, and is then removed by the run that wrote it.
 """
 
 import bisect
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable
 from urllib.parse import quote
 
@@ -16,6 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmark.sources import folders
 from dwellmark.sources.report_files import write_partitioned
 
+# So many of a table's latest versions stay readable.
+KEPT_VERSIONS = 4
+
+# For each partition, the writes that hold its rows, oldest first.
+Layers = dict[str, list[str]]
+
 
 class CommitLog:
     """The commit notes in a folder's ``_commits``: one per applied load, numbered from 0 without holes.
@@ -68,8 +76,30 @@ class CommitLog:
         return f"{self._folder}/attempts/load-{quote(load_id, safe='')}"
 
 
+class _OwnWrites:
+    """The folders that one table object has made. Those of other runs are never removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[str, str] = {}
+        self._in_use = deque(maxlen=KEPT_VERSIONS)
+
+    def new(self, prefix: str) -> tuple[str, str]:
+        """The id and the folder for a write."""
+        write = uuid.uuid4().hex
+        self._folders[write] = prefix + write
+        return write, self._folders[write]
+
+    def committed(self, in_use: Iterable[str]) -> None:
+        """Note the writes of a new version, and remove those that no kept version has."""
+        self._in_use.append(set(in_use))
+        for write in self._folders.keys() - set().union(*self._in_use):
+            file_system, location = folders.resolve(self._spark, self._folders.pop(write))
+            file_system.delete(location, True)
+
+
 class PartitionedTable:
-    """A table of which each load replaces some partitions and leaves the files of all others alone.
+    """A table of which each load replaces or adds to some partitions and leaves the files of all others alone.
 
     ``schema`` includes the ``partition_by`` column. Partitions are named by their value as text,
     which must be plain enough to need no escaping in a path, like a date or a number.
@@ -81,52 +111,93 @@ class PartitionedTable:
         self._schema = schema
         self._partition_by = partition_by
         self._log = CommitLog(spark, path)
+        self._own = _OwnWrites(spark)
 
     def has_load(self, load_id: str) -> bool:
         return self._log.has_load(load_id)
 
     def partitions(self, where: Callable[[str], bool] = lambda partition: True) -> list[str]:
         """Names of the current partitions."""
-        return sorted(filter(where, self._log.note()))
+        return sorted(filter(where, self._layers()))
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of the named ones."""
-        writes = self._log.note()
-        wanted = writes.keys() if partitions is None else writes.keys() & set(partitions)
-        return self._read((partition, writes[partition]) for partition in wanted)
+    def read(self, partitions: Iterable[str] | None = None, before: str | None = None) -> DataFrame:
+        """The rows of all partitions or only of the named ones: now, or just ``before`` a recent load."""
+        layers = self._layers(None if before is None else self._log.version_of(before) - 1)
+        return self._read(layers if partitions is None else {name: layers.get(name, []) for name in partitions})
+
+    def written_by(self, load_id: str) -> DataFrame:
+        """The rows that a recent load wrote."""
+        version = self._log.version_of(load_id)
+        earlier = _writes(self._layers(version - 1))
+        return self._read({name: sorted(set(writes) - earlier) for name, writes in self._layers(version).items()})
 
     def commit(self, load_id: str, rows: DataFrame, replacing: Iterable[str], gather: bool = True) -> None:
         """Swap the partitions in ``replacing`` for ``rows``, which must not fall into any other existing one.
 
         ``gather`` spends a shuffle on writing fewer files.
         """
+        version, replaced = self._log.next_version(), set(replacing)
+        kept = {name: writes for name, writes in self._layers(version - 1).items() if name not in replaced}
+        written = self._write(rows, gather)
+        if hidden := sorted(written.keys() & kept.keys()):
+            raise ValueError(f"load {load_id!r} has rows for partitions that it does not replace: {hidden}")
+        self._publish(version, load_id, kept, written)
+
+    def append(self, load_id: str, rows: DataFrame) -> None:
+        """Add ``rows`` to their partitions as one more layer, without rewriting anything."""
         version = self._log.next_version()
-        replaced = set(replacing)
-        writes = {name: write for name, write in self._log.note(version - 1).items() if name not in replaced}
+        self._publish(version, load_id, self._layers(version - 1), self._write(rows))
 
-        write = uuid.uuid4().hex
-        folder = f"{self._data}/write_id={write}"
+    def compact(self, combine: Callable[[DataFrame], DataFrame], max_layers: int = 8) -> None:
+        """Where a partition has too many layers, replace the newest by what ``combine`` makes of their rows.
+
+        An older layer joins in only if it is at most twice the size of the newer ones together. So small loads
+        leave a large layer alone, and a row is rewritten a logarithmic number of times.
+        """
+        version = self._log.next_version()
+        kept, merged = self._layers(version - 1), {}
+        for name, writes in kept.items():
+            if len(writes) > max_layers:
+                sizes = [folders.size_of(self._spark, self._folder(write, name)) for write in writes]
+                first = len(writes) - 2
+                while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                    first -= 1
+                kept[name], merged[name] = writes[:first], writes[first:]
+        if merged:
+            self._publish(version, f"compaction {version}", kept, self._write(combine(self._read(merged))))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no kept version uses, such as earlier runs leave. Between loads they may be deleted."""
+        latest = self._log.next_version()
+        in_use = set().union(*(_writes(self._layers(version)) for version in range(latest - KEPT_VERSIONS, latest)))
+        names = folders.list_names(self._spark, self._data)
+        return [f"{self._data}/{name}" for name in names if name.removeprefix("write_id=") not in in_use]
+
+    def _layers(self, version: int | None = None) -> Layers:
+        return {name: writes.split() for name, writes in self._log.note(version).items()}
+
+    def _write(self, rows: DataFrame, gather: bool = True) -> Layers:
+        write, folder = self._own.new(f"{self._data}/write_id=")
         write_partitioned(rows, folder, self._partition_by, mode="errorifexists", gather=gather)
         prefix = f"{self._partition_by}="
         names = folders.list_names(self._spark, folder)
-        written = {name.removeprefix(prefix): write for name in names if name.startswith(prefix)}
-        if hidden := sorted(written.keys() & writes.keys()):
-            raise ValueError(f"load {load_id!r} has rows for partitions that it does not replace: {hidden}")
-        self._log.append(version, load_id, writes | written)
+        return {name.removeprefix(prefix): [write] for name in names if name.startswith(prefix)}
 
-    def replaced_by(self, load_id: str) -> tuple[DataFrame, DataFrame]:
-        """The partitions that an applied load touched, as they were before and after it."""
-        version = self._log.version_of(load_id)
-        before, after = self._log.note(version - 1).items(), self._log.note(version).items()
-        return self._read(before - after), self._read(after - before)
+    def _publish(self, version: int, load_id: str, kept: Layers, written: Layers) -> None:
+        layers = kept | {name: kept.get(name, []) + writes for name, writes in written.items()}
+        self._log.append(version, load_id, {name: " ".join(writes) for name, writes in layers.items()})
+        self._own.committed(_writes(layers))
 
-    def _read(self, writes: Iterable[tuple[str, str]]) -> DataFrame:
-        paths = [f"{self._data}/write_id={write}/{self._partition_by}={name}" for name, write in sorted(writes)]
+    def _read(self, layers: Layers) -> DataFrame:
+        paths = [self._folder(write, name) for name, writes in sorted(layers.items()) for write in writes]
         if not paths:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(f"{self._schema}, write_id string").option("basePath", self._data)
         return reader.parquet(*paths).select(*empty_table(self._spark, self._schema).columns)
 
+    def _folder(self, write: str, partition: str) -> str:
+        return f"{self._data}/write_id={write}/{self._partition_by}={partition}"
+
 
 class SnapshotTable:
     """A table that each load replaces as a whole."""
@@ -136,6 +207,7 @@ class SnapshotTable:
         self._data = f"{path}/data"
         self._schema = schema
         self._log = CommitLog(spark, path)
+        self._own = _OwnWrites(spark)
 
     def has_load(self, load_id: str) -> bool:
         return self._log.has_load(load_id)
@@ -148,9 +220,14 @@ class SnapshotTable:
 
     def commit(self, load_id: str, rows: DataFrame) -> None:
         version = self._log.next_version()
-        write = uuid.uuid4().hex
-        rows.write.parquet(f"{self._data}/{write}")
+        write, folder = self._own.new(f"{self._data}/")
+        rows.write.parquet(folder)
         self._log.append(version, load_id, {"write_id": write})
+        self._own.committed([write])
+
+
+def _writes(layers: Layers) -> set[str]:
+    return {write for writes in layers.values() for write in writes}
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,16 +1,31 @@
+import datetime as dt
 import itertools
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from dwellmark.columns import EVENT_FIELDS
+from dwellmark.plans.intake import build_session_table
 from dwellmark.queries.common import FIELDS_SQL
 from dwellmark.queries.quality import LINES_SQL
+from dwellmark.reports.deliveries import audit_lines
 from dwellmark.sources import folders
-from dwellmark.sources.committed import CommitLog, PartitionedTable
+from dwellmark.sources.committed import KEPT_VERSIONS, CommitLog, PartitionedTable, SnapshotTable
 from dwellmark.sources.event_files import read_events, read_lines, scan_lines
 from dwellmark.sources.report_files import has_multiline_values, read_report, write_report
-from dwellmark.sources.scratch import materialize, materialized, scratch_folder
-from tests.support import assert_matches_sql, assert_rows, data_files, rows_of, stopping_before, write_raw_files
+from dwellmark.sources.scratch import Successive, materialize, materialized, scratch_folder
+from dwellmark.streaming.events import start_file_ingest
+from dwellmark.streaming.sinks import JobFolder
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    data_files,
+    rows_of,
+    stopping_before,
+    write_raw_files,
+)
 
 # Made-up lines, malformed on purpose.
 LINES = [
@@ -44,8 +59,34 @@ def test_malformed_lines_are_read_as_far_as_they_go_and_harm_no_other(spark, tmp
 )
 def test_a_line_of_countless_fields_keeps_its_first_five(spark, tmp_path, read):
     # Made up: many records run together because their line ends were lost.
-    (tmp_path / "a.tsv").write_text("tea\tpot\tann\tt\topen\t" * 10_000 + "\ntea\tcup\tbo\tt\topen\n")
-    assert_rows(read(spark, str(tmp_path)), [("pot", "open"), ("cup", "open")], "product", "event_type")
+    runs = (f"tea\t{product}\tann\tt\topen\t" * 250_000 for product in ("pot", '"mug"'))
+    (tmp_path / "a.tsv").write_text("\n".join([*runs, "tea\tcup\tbo\tt\topen"]))
+    assert_rows(read(spark, str(tmp_path)), [(name, "open") for name in ("pot", "mug", "cup")], "product", "event_type")
+
+
+def test_the_last_code_unit_cuts_no_field_and_harms_no_later_line(spark, tmp_path):
+    # Made up: U+FFFF, which some parsers take for the end of their input, in each field in turn.
+    clean, rows, lines = ("garden tools", "rake", "ann", "2025-03-10 00:00:00", "open"), [], []
+    for place, quote in itertools.product(range(5), ("", '"')):
+        rows += [(*clean[:place], "p\uffffot", *clean[place + 1 :]), clean]
+        lines += ["\t".join(f"{quote}{value}{quote}" for value in rows[-2]), "\t".join(clean)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.tsv").write_text("\n".join(lines))
+    files, usable = str(tmp_path / "in"), [row for row in rows if row[3] == clean[3]]
+
+    assert_rows(read_events(spark, files), rows)
+    assert_rows(scan_lines(read_lines(spark, files)), rows, *EVENT_FIELDS)
+    assert_rows(audit_lines(read_lines(spark, files)), [(len(usable), 0)], "accepted_lines", "short_lines")
+    assert_rows(start_file_ingest(files, JobFolder(spark, str(tmp_path / "job"))).finish(), usable, *EVENT_FIELDS)
+    sessions = build_session_table(spark, files, str(tmp_path / "table"), str(tmp_path / "aside")).accepted
+    expected = [("ann", "garden tools", 14), ("ann", "p\uffffot", 2), ("p\uffffot", "garden tools", 2)]
+    assert_rows(sessions, expected, "user_id", "category", "event_count")
+
+
+def test_stray_quotes_do_not_open_a_field_of_several_lines(spark, tmp_path):
+    (tmp_path / "a.tsv").write_bytes(b'tea\t27" pot\tann\r\ntea\t"two\r\nlines"\tbo\r\n\r\ntea\t5"\t"c\ny"\r\n')
+    expected = [('27" pot', "ann"), ("two\r\nlines", "bo"), ('5"', "c\ny")]
+    assert_rows(read_events(spark, str(tmp_path), multiline=True), expected, "product", "user_id")
 
 
 def test_a_folder_of_mixed_files_is_read_with_relative_names(spark, awkward_dir, tmp_path):
@@ -72,6 +113,25 @@ def test_every_short_text_survives_a_report_file(spark, tmp_path, alphabet, trim
     assert has_multiline_values(spark, str(tmp_path)) == ("\n" in alphabet)
 
 
+@pytest.mark.parametrize("broken", ["one\nbreak", '"\n0\tlooks whole\n' * 300], ids=["short", "over many stretches"])
+def test_a_report_with_a_line_break_is_still_read_by_many_tasks(spark, tmp_path, broken):
+    rows = [(number, broken if number % 700 == 350 else f'row "{number}"') for number in range(1500)]
+    report = spark.createDataFrame(rows, "number int, note string")
+    write_report(report, str(tmp_path), trim=False)
+    small = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, small):
+        read = rows_of(read_report(spark, str(tmp_path), report.schema).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:2] for row in read) == rows and len({row[2] for row in read}) > 4
+
+
+def test_typed_values_survive_a_report_file(spark, tmp_path):
+    moment = dt.datetime(2025, 11, 2, 6, 30, 0, 123456, dt.UTC)
+    schema = "`a.b` double, flag boolean, day date, moment timestamp, nothing bigint"
+    report = spark.createDataFrame([(-1.5e-7, True, moment.date(), moment, None)], schema)
+    write_report(report, str(tmp_path))
+    assert rows_of(read_report(spark, str(tmp_path), schema)) == rows_of(report)
+
+
 def test_invisible_characters_survive_a_report_file(spark, tmp_path):
     marks = "\x00\x1a\x7f\x85\xa0\u2028\ufeff\uffff"
     texts = [text for mark in marks for text in (f"a{mark}b", f"{mark}a", f"a{mark}", mark, f'"{mark}"')]
@@ -101,6 +161,29 @@ def test_a_short_lived_result_is_removed_after_use(spark):
     assert files and not any(folders.exists(spark, path) for path in files)
 
 
+def test_a_loop_keeps_only_its_newest_pass(spark):
+    passes = Successive("numbers")
+    first = passes.store(spark.range(3))
+    files = first.inputFiles()
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert files and not any(folders.exists(spark, path) for path in files)
+
+
+def test_a_run_removes_its_own_old_versions_and_names_those_of_others(spark, tmp_path):
+    def opened():
+        return PartitionedTable(spark, str(tmp_path / "parts"), "id bigint, part int", "part")
+
+    row = spark.range(1, numPartitions=1).selectExpr("id", "0 AS part")
+    opened().commit("earlier run", row, replacing=[])
+    table, snapshot = opened(), SnapshotTable(spark, str(tmp_path / "whole"), "id bigint")
+    for load in range(KEPT_VERSIONS + 2):
+        table.commit(str(load), row, replacing=["0"])
+        snapshot.commit(str(load), row)
+    assert len(list((tmp_path / "whole" / "data").iterdir())) == KEPT_VERSIONS
+    assert len(list((tmp_path / "parts" / "data").iterdir())) == KEPT_VERSIONS + 1
+    assert len(table.superseded_folders()) == table.read().count() == snapshot.read().count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,16 +1,19 @@
 """Batch jobs under reruns, stops and late data."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from dwellmark.columns import END, START
+from dwellmark.operators.validation import usable_events
 from dwellmark.plans.backfill import DailyReport, plan_ranges
-from dwellmark.plans.change_feed import write_change_feed
+from dwellmark.plans.change_feed import merge_by_date, session_changes, write_change_feed
 from dwellmark.plans.intake import build_session_table, quarantine_events
 from dwellmark.plans.report_suite import REPORT_NAMES, ReportSuite, input_fingerprint
-from dwellmark.plans.stores import EventStore, RecordStore, SessionStore
-from dwellmark.queries.common import date_sql, sessions_sql
+from dwellmark.plans.stores import EventStore, LayeredSessionStore, RecordStore, SessionStore
+from dwellmark.queries.common import date_sql, deliveries, sessions_sql
+from dwellmark.queries.jobs import SESSION_CHANGE_FEED_SQL
 from dwellmark.queries.quality import LINES_SQL
 from dwellmark.sources.committed import CommitLog
 from tests.support import (
@@ -19,6 +22,7 @@ from tests.support import (
     assert_rows,
     data_files,
     event,
+    final_plan,
     frame,
     plain_sessions,
     rows_of,
@@ -117,6 +121,30 @@ def test_the_best_version_of_a_record_wins_in_any_order(spark, tmp_path, order):
     assert_rows(store.read(), [("r", "ann", None, "pot", 0, 90)])
 
 
+def test_small_loads_of_records_are_compacted_without_rewriting_the_table(spark, tmp_path):
+    store = RecordStore(spark, str(tmp_path), buckets=1)
+    many = [(f"{random.Random(number).random()}", "ann", "tea", "pot", 0, number) for number in range(5000)]
+    store.apply("history", frame(spark, many, "stored_sessions"))
+    history = set(store.table.read().inputFiles())
+    for end in range(9):
+        store.apply(str(end), frame(spark, [(*many[0][:5], end)], "stored_sessions"))
+    files = set(store.table.read().inputFiles())
+    assert history < files and len(files) == 3
+    assert_rows(store.read(), [(*many[0][:5], 8), *many[1:]])
+
+
+def test_a_layered_store_tells_what_each_load_added_and_rewrites_no_day(spark, tmp_path):
+    rng, store, applied, files, seconds = random.Random(2), LayeredSessionStore(spark, str(tmp_path)), [], set(), 0
+    for load, size in enumerate((300, 1, 200)):
+        rows = [event(MONDAY + rng.randrange(-30_000, 30_000), rng.choice(["ann", "bo"])) for _ in range(size)]
+        store.apply(str(load), frame(spark, rows))
+        applied += rows
+        seconds += sum(added for (added,) in rows_of(store.seconds_added_by(str(load)), "seconds"))
+        assert seconds == sum(end - start for *_, start, end, _ in plain_sessions(applied))
+        assert files < (files := set(store.table.read().inputFiles()))
+    assert_rows(store.read().drop("session_id"), plain_sessions(applied))
+
+
 def test_a_stopped_suite_stays_invisible_and_resumes_with_the_unfinished_reports(spark, tmp_path):
     def published_categories():
         return {name: rows_of(report, "category") for name, report in suite.read().items()}
@@ -156,6 +184,23 @@ def test_a_daily_run_adds_its_corrections_to_the_change_feed(spark, tmp_path):
     assert_rows(feed.where(feed.load_date == march(11)), expected, START, END, "event_count", "change_type")
 
 
+def test_a_daily_run_needs_no_earlier_deliveries_and_fills_skipped_dates(spark, awkward_dir, tmp_path):
+    rows = deliveries(spark, awkward_dir)
+    is_early = rows.landed_at.cast("date") < march(20)
+    write_change_feed(rows.where(is_early), str(tmp_path))
+    feed = write_change_feed(rows.where(~is_early), str(tmp_path), since=march(23))
+    assert_matches_sql(feed, awkward_dir, SESSION_CHANGE_FEED_SQL)
+
+
+def test_the_feed_of_an_endless_session_costs_what_its_days_do(spark):
+    days = 200_000
+    pieces = ((day, day * DAY, (day + 1) * DAY - 1, 1) for day in range(days))
+    *earlier, last = merge_by_date(pieces, 300)
+    assert len(earlier) == days - 1 and last == (days - 1, 0, days * DAY - 1, days, "update")
+    plan = final_plan(session_changes(usable_events(frame(spark, [event(0), event(9, landed=DAY), event(900)]))))
+    assert "Join" not in plan and "ReusedExchange" in plan
+
+
 def test_a_backfill_never_cuts_a_session_at_the_edge_of_its_range(spark, tmp_path):
     seconds = range(MONDAY + DAY - 10, MONDAY + 12 * DAY, 300)
     raw = frame(spark, [event(second) for second in seconds])
