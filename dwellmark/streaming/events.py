@@ -1,5 +1,8 @@
 """Streaming jobs on single events: taking them in, removing repeats, counting and matching them."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,14 @@ from dwellmark.columns import CART_ADD, CATEGORY_KEYS, EVENT_FIELDS, GAP_SECONDS
 from dwellmark.functions.times import date_of
 from dwellmark.operators.sequences import repeat_rows
 from dwellmark.sources.event_files import check_lines, read_lines
-from dwellmark.streaming.landing import EVENT_AT, LATENESS_SECONDS, file_watcher, timely_events
+from dwellmark.streaming.landing import (
+    EVENT_AT,
+    LATENESS_SECONDS,
+    file_watcher,
+    timely_events,
+    timely_or_closing,
+    watermarked,
+)
 from dwellmark.streaming.sinks import JobFolder, LiveJob
 
 
@@ -28,8 +38,22 @@ def start_file_ingest(
 
 def start_deduplication(deliveries: DataFrame, folder: JobFolder, lateness: int = LATENESS_SECONDS) -> LiveJob:
     """Append each timely event to ``events`` once. It is forgotten when no timely copy can come any more."""
-    events = timely_events(deliveries, CATEGORY_KEYS, lateness).select(*EVENT_FIELDS, EVENT_AT)
-    return folder.append(events.dropDuplicates().drop(EVENT_AT), "events")
+    events = without_local_copies(timely_or_closing(deliveries, CATEGORY_KEYS, lateness).select(*EVENT_FIELDS, TS))
+    return folder.append(watermarked(events, lateness).drop(TS).dropDuplicates().drop(EVENT_AT), "events")
+
+
+def without_local_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each batch of a task, so that a flood of copies is never shuffled to one place.
+
+    Spark's streaming de-duplication does not combine before its shuffle. An aggregate does, but would
+    hold every event back until the watermark has passed it.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def start_category_activity(

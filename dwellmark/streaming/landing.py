@@ -76,10 +76,14 @@ def timely_events(
     The closing marker moves the watermark and is then dropped. Pass further conditions as ``only``:
     a filter added afterwards would be pushed below the watermark and remove the marker too soon.
     """
+    return watermarked(timely_or_closing(deliveries, keys, lateness, only), lateness)
+
+
+def watermarked(events: DataFrame, lateness: int) -> DataFrame:
+    """The last step of :func:`timely_events`, for the rows of :func:`timely_or_closing`."""
     # Spark drops rows that lie exactly on the watermark, hence the extra half second.
     return (
-        timely_or_closing(deliveries, keys, lateness, only)
-        .withColumn(EVENT_AT, F.timestamp_seconds(TS))
+        events.withColumn(EVENT_AT, F.timestamp_seconds(TS))
         .withWatermark(EVENT_AT, f"{lateness}.5 seconds")
         .where(F.col(EVENT_AT) < F.timestamp_seconds(F.lit(CLOSING_TS)))
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, PRODUCT_KEYS
-from dwellmark.functions.labels import BUCKET_COLUMNS, duration, duration_bucket
+from dwellmark.functions.labels import BUCKET_COLUMNS, duration_bucket
 from dwellmark.operators.order_statistics import TOP_N
-from dwellmark.plans.stores import SessionStore
+from dwellmark.plans.stores import LayeredSessionStore
 from dwellmark.reports.categories import TIME_SPENT, count_bucket_members, rank_products
 from dwellmark.sources.committed import SnapshotTable
 from dwellmark.streaming.landing import LATENESS_SECONDS
@@ -21,9 +21,10 @@ def start_top_products(deliveries: DataFrame, folder: JobFolder, gap: int = GAP_
     """Publish the product ``ranking`` after every batch, counting events however late they come.
 
     With no limit on lateness no session can be forgotten, so sessions live in a partitioned table
-    rather than in the state store. Product totals move by what each batch changed in that table.
+    rather than in the state store. A batch appends its own sessions, and product totals move by the
+    seconds that these add.
     """
-    sessions = SessionStore(folder.spark, f"{folder.path}/sessions", PRODUCT_KEYS, gap)
+    sessions = LayeredSessionStore(folder.spark, f"{folder.path}/sessions", PRODUCT_KEYS, gap)
     totals = SnapshotTable(folder.spark, f"{folder.path}/totals", _TOTALS_SCHEMA)
     ranking = SnapshotTable(folder.spark, f"{folder.path}/ranking", f"{_TOTALS_SCHEMA}, product_rank int")
 
@@ -31,12 +32,7 @@ def start_top_products(deliveries: DataFrame, folder: JobFolder, gap: int = GAP_
         load_id = f"batch-{batch_id}"
         sessions.apply(load_id, batch)
         if not totals.has_load(load_id):
-            before, after = sessions.table.replaced_by(load_id)
-            seconds = (
-                totals.read()
-                .union(before.select("category", "product", -duration()))
-                .union(after.select("category", "product", duration()))
-            )
+            seconds = totals.read().union(sessions.seconds_added_by(load_id).select("category", "product", "seconds"))
             totals.commit(load_id, seconds.groupBy("category", "product").agg(F.sum(TIME_SPENT).alias(TIME_SPENT)))
         if not ranking.has_load(load_id):
             ranking.commit(load_id, rank_products(totals.read(), top_n))
@@ -50,7 +46,7 @@ def start_duration_histogram(
     """Publish the duration ``histogram`` of finished sessions after every batch.
 
     The state store lets each user through once per category and bucket, so a batch's newcomers are
-    simply added to the published counts.
+    simply added to the published counts. That state grows with the users, so it is kept in RocksDB.
     """
     histogram = SnapshotTable(folder.spark, f"{folder.path}/histogram", _HISTOGRAM_SCHEMA)
 
@@ -64,4 +60,4 @@ def start_duration_histogram(
 
     sessions = finished_sessions(deliveries, CATEGORY_KEYS, gap, lateness)
     members = sessions.select(*CATEGORY_KEYS, duration_bucket().alias("bucket")).dropDuplicates()
-    return LiveJob([folder.for_each_batch(members, "histogram", handle)], histogram.read)
+    return LiveJob([folder.for_each_batch(members, "histogram", handle, off_heap=True)], histogram.read)

@@ -1,5 +1,6 @@
 """Streaming jobs that follow sessions as they grow and publish them when no timely event can change them."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,11 @@ from dwellmark.streaming.sinks import JobFolder, LiveJob, carry_slot
 
 LONG_SESSION_SECONDS = 1800
 
+# Parked events are divided by key into so many folders, of which a finished session reads one.
+_PARKING_BUCKETS = 256
+
 _SPAN_SCHEMA = f"user_id string, category string, {START} bigint, {END} bigint"
+_OPEN_SCHEMA = f"{_SPAN_SCHEMA}, waiting bigint, lots array<int>, is_final boolean"
 _SESSIONIZED_SCHEMA = f"{EVENT_SCHEMA}, session_id string, {START} string, {END} string"
 _ALERT_SCHEMA = f"user_id string, category string, {START} bigint, reached_ts bigint, event_count bigint"
 
@@ -56,32 +61,46 @@ def start_sessions(
 
 
 def start_sessionized_events(
-    deliveries: DataFrame, folder: JobFolder, gap: int = GAP_SECONDS, lateness: int = LATENESS_SECONDS
+    deliveries: DataFrame,
+    folder: JobFolder,
+    gap: int = GAP_SECONDS,
+    lateness: int = LATENESS_SECONDS,
+    carried_events: int = 10_000,
 ) -> LiveJob:
     """Append each finished session's events to ``events``, with its final id, start and end.
 
     One open session can hold millions of events, far too many for a row of Spark's state store.
-    Events therefore wait in files, written once per batch, and only the bounds of open sessions are
-    carried along. When a session finishes it is joined to the batches that its events came in.
+    The events that have not been emitted are therefore carried from batch to batch in ``waiting``.
+    Whenever a session has gathered ``carried_events``, these are written to a lot in ``parked`` and
+    rest there until it ends. A lot is used again once all its sessions have ended.
     """
     keys = CATEGORY_KEYS
+    bucket = F.pmod(F.hash(*keys), F.lit(_PARKING_BUCKETS)).alias("bucket")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = folder.store(batch, f"waiting/{batch_id}")
+        arrived = folder.store(batch, "arrived")
         (newest,) = arrived.agg(F.max(TS)).first()
-        new_spans = arrived.where(F.col(TS) < CLOSING_TS).select(*keys, TS, TS, F.lit(batch_id))
-        carried = folder.read(carry_slot("open", batch_id - 1), f"{_SPAN_SCHEMA}, first_batch bigint, is_final boolean")
-        spans = carried.where(~F.col("is_final")).drop("is_final").union(new_spans)
+        arrived = arrived.where(F.col(TS) < CLOSING_TS)
+        carried = folder.read(carry_slot("open", batch_id - 1), _OPEN_SCHEMA).where(~F.col("is_final")).drop("is_final")
+        taken = {lot for (lot,) in carried.select(F.explode("lots")).distinct().collect()}
+        free_lot = next(lot for lot in itertools.count() if lot not in taken)
 
+        spans = carried.drop("lots").union(arrived.select(*keys, TS, TS, F.lit(1)))
         is_final = F.lit(False) if newest is None else F.col(END) + gap < newest - lateness
-        sessions = merge_sessions(spans, keys, gap, first_batch=F.min).withColumn("is_final", is_final)
-        finished = folder.store(sessions, carry_slot("open", batch_id)).where("is_final")
+        sessions = merge_sessions(spans, keys, gap, waiting=F.sum).withColumn("is_final", is_final)
+        sessions = folder.store(_with_lots(sessions, carried, free_lot, carried_events), carry_slot("open", batch_id))
+        pending = folder.read(carry_slot("waiting", batch_id - 1), arrived.schema).union(arrived)
 
-        first_batch, earliest = finished.agg(F.min("first_batch"), F.min(START)).first()
-        if first_batch is not None:
-            paths = [f"{folder.path}/waiting/{number}" for number in range(first_batch, batch_id + 1)]
-            waiting = folder.spark.read.schema(arrived.schema).parquet(*paths).where(F.col(TS) >= earliest)
-            folder.store(label_events(waiting, finished, keys, gap, session_id(keys)), f"events/batch_id={batch_id}")
+        staying = attach_sessions(pending, sessions.where(~F.col("is_final")), keys, gap)
+        folder.store(staying.where(~F.col("parks")).select(*pending.columns), carry_slot("waiting", batch_id))
+        uses = sessions.where("is_final OR parks").select("parks", F.explode("lots"), bucket).distinct().collect()
+        if any(parks for parks, *_ in uses):
+            folder.store(staying.where("parks").select(*pending.columns, bucket), f"parked/{free_lot}", "bucket")
+
+        if due := [f"{folder.path}/parked/{lot}/bucket={number}" for parks, lot, number in uses if not parks]:
+            pending = pending.union(folder.spark.read.schema(pending.schema).parquet(*due))
+        finished = label_events(pending, sessions.where("is_final"), keys, gap, session_id(keys))
+        folder.store(finished, f"events/batch_id={batch_id}")
 
     query = folder.for_each_batch(timely_or_closing(deliveries, keys, lateness).drop("landed_at"), "events", handle)
     return LiveJob([query], lambda: folder.read("events", _SESSIONIZED_SCHEMA))
@@ -125,6 +144,21 @@ def start_long_session_alerts(
     return LiveJob([folder.for_each_batch(settled, "alerts", handle)], lambda: folder.read("alerts", _ALERT_SCHEMA))
 
 
+def _with_lots(sessions: DataFrame, carried: DataFrame, free_lot: int, carried_events: int) -> DataFrame:
+    """Add whether a session ``parks`` its waiting events now, and all the ``lots`` that then hold events of it."""
+    earlier = carried.where(F.size("lots") > 0).groupBy(*CATEGORY_KEYS)
+    earlier = earlier.agg(F.collect_list(F.struct(START, "lots")).alias("earlier"))
+    absorbed = F.filter("earlier", lambda session: session[START].between(F.col(START), F.col(END)))
+    inherited = F.coalesce(F.flatten(absorbed["lots"]), F.array().cast("array<int>"))
+    parks = ~F.col("is_final") & (F.col("waiting") >= carried_events)
+    return sessions.join(earlier, list(CATEGORY_KEYS), "left").select(
+        *sessions.drop("waiting").columns,
+        parks.alias("parks"),
+        F.when(parks, 0).otherwise(F.col("waiting")).alias("waiting"),
+        F.array_distinct(F.when(parks, F.array_append(inherited, free_lot)).otherwise(inherited)).alias("lots"),
+    )
+
+
 def _alerts(spans: DataFrame, due_sessions: DataFrame, limit: int, gap: int) -> DataFrame:
     """The second in which each due session reached the limit, and its events through that second."""
     keys = CATEGORY_KEYS

@@ -15,6 +15,14 @@ from dwellmark.sources.committed import empty_table
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# State on local disk, of which a batch uploads only its changes.
+_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -60,13 +68,20 @@ class JobFolder:
         query = self._start(writer.partitionBy(partition_by) if partition_by else writer, name)
         return LiveJob([query], lambda: self.read(name, rows.schema))
 
-    def for_each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each batch and its number to ``handle``, which may get the last one again after a stop."""
-        return self._start(rows.writeStream.foreachBatch(handle), name)
+    def for_each_batch(
+        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], off_heap: bool = False
+    ) -> StreamingQuery:
+        """Hand each batch and its number to ``handle``, which may get the last one again after a stop.
+
+        ``off_heap`` is for state that no watermark bounds.
+        """
+        with _configured(self.spark, _OFF_HEAP if off_heap else {}):
+            return self._start(rows.writeStream.foreachBatch(handle), name)
 
-    def store(self, rows: DataFrame, name: str) -> DataFrame:
+    def store(self, rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write a batch to the folder ``name``, replacing any earlier attempt, and read it back."""
-        rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema.toDDL()).parquet(f"{self.path}/{name}")
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
@@ -96,11 +111,14 @@ def carry_slot(name: str, batch_id: int) -> str:
 @contextmanager
 def _configured(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Apply settings to the queries started inside, which keep their own copy of them."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

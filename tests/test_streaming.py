@@ -1,5 +1,6 @@
 """Streaming jobs: what they publish while running, what they forget, and how they resume."""
 
+import functools
 import os
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from dwellmark.streaming.events import (
     start_category_activity,
     start_deduplication,
     start_file_ingest,
+    without_local_copies,
 )
 from dwellmark.streaming.landing import close_landing, read_deliveries
 from dwellmark.streaming.reports import start_duration_histogram, start_top_products
@@ -92,6 +94,12 @@ def test_repeats_are_removed_across_restarts_and_old_events_forgotten(spark, tmp
     assert feed.state_rows() == 1
 
 
+def test_a_flood_of_copies_is_combined_before_the_shuffle(spark):
+    flood = spark.range(200_000, numPartitions=4).selectExpr("'tea' AS category", "string(NULL) AS product")
+    combined = rows_of(without_local_copies(flood))
+    assert set(combined) == {("tea", None)} and len(combined) <= 20
+
+
 def test_windows_count_each_user_once_and_are_forgotten(spark, tmp_path):
     feed = Feed(spark, tmp_path, start_category_activity)
     assert feed.land(at(0), at(299, user="bo")).count() == 0
@@ -137,6 +145,31 @@ def test_events_wait_over_several_batches_until_their_session_is_finished(spark,
     assert rows_of(feed.close()) == rows_of(sessionized_events(everything))
 
 
+def test_only_unemitted_events_wait_and_long_sessions_are_parked_in_reused_lots(spark, tmp_path):
+    def held(name):
+        tables = (pq.read_table(path, columns=["user_id"]) for path in data_files(tmp_path / "job" / name))
+        return sorted(user for table in tables for user in table["user_id"].to_pylist())
+
+    feed = Feed(spark, tmp_path, functools.partial(start_sessionized_events, carried_events=5))
+    robot = [at(offset, user="robot") for offset in range(0, 9000, 300)]
+    loads = [
+        [at(0), *robot[:20], at(5700, user="bo")],
+        robot[20:],
+        [at(20_000, user="cy")],
+        [at(20_000 + offset, user="crawler") for offset in range(6)],
+    ]
+    feed.land(*loads[0])
+    assert held("waiting") == ["bo"] and held("parked") == ["robot"] * 20
+    first_lot = data_files(tmp_path / "job" / "parked" / "0")
+    feed.land(*loads[1])
+    assert held("parked") == ["robot"] * 30 and data_files(tmp_path / "job" / "parked" / "0") == first_lot
+
+    assert feed.land(*loads[2]).count() == feed.repeat_last_batch().count() == 32
+    feed.land(*loads[3])
+    assert held("parked/0") == ["crawler"] * 6 and set(held("waiting")) == {"cy"}
+    assert rows_of(feed.close()) == rows_of(sessionized_events(usable_events(frame(spark, sum(loads, [])))))
+
+
 def test_a_long_session_alerts_once_and_before_it_ends(spark, tmp_path):
     feed = Feed(spark, tmp_path, start_long_session_alerts)
     assert feed.land(*(at(offset) for offset in range(300, 3001, 300))).count() == 0
@@ -154,6 +187,8 @@ def test_the_histogram_counts_final_durations_and_each_user_once(spark, tmp_path
     assert_rows(feed.repeat_last_batch(), [("tea", 1, 0, 0)])
     feed.land(at(5100, user="bo"), at(5300, user="bo"))
     assert_rows(feed.close(), [("tea", 1, 0, 1)])
+    stores = feed.job.queries[0].lastProgress.stateOperators
+    assert stores and all("rocksdbSstFileSize" in store.customMetrics for store in stores)
 
 
 def test_the_ranking_takes_in_events_however_late_and_survives_a_stop(spark, tmp_path):
