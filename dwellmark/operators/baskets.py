@@ -4,12 +4,12 @@ A *basket* is the set of products of one session. Most are tiny, but a shared ac
 be a whole catalogue, so they take two routes:
 
 * A narrow basket lists its pairs, which multiplies its rows by a small constant at most.
-* A wide basket is never expanded into pairs. Products are hashed into blocks, and the basket's
-  share of two blocks goes to that *tile* of the product-by-product matrix, where it is one more
-  row in a matrix product.
+* A wide basket is never expanded into pairs. Products with the same wide baskets and the same number
+  of sessions form a *family*, named after the first of them. Families are hashed into blocks, and a
+  basket's share of two blocks is one row of a matrix product in that *tile*.
 
-Both meet in the tile, and only the cells that the caller's rule selects leave it. A tile with very
-many wide baskets is split into shards, whose partial counts are added up afterwards.
+Where there are many wide baskets the blocks get smaller, so a tile's counts are always complete, and
+only the cells that the caller's rule selects leave it.
 """
 
 import sys
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.columns import START
@@ -33,13 +33,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BASKET = ("user_id", START)
 
+_SIDE = ("product", "session_count", "family")
 _PAIR = ("product", "session_count", "other_product", "other_session_count")
+_CELL = ("family", "other_family")
 _BASKETS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Sizes that steer how the work is divided. None of them changes the result."""
+    """Sizes that steer how the work is divided. None of them changes the result.
+
+    A block has about ``block_products`` families, or fewer if these lie in over ``shard_items`` wide baskets in all.
+    """
 
     narrow_products: int = 16
     block_products: int = 1024
@@ -47,7 +52,7 @@ class Layout:
 
 
 class Tile(NamedTuple):
-    """Complete counts for some products (rows) against some others (columns), both in name order."""
+    """The wide baskets that some families (rows) share with some others (columns), both in name order."""
 
     group: dict
     shared: np.ndarray
@@ -56,7 +61,12 @@ class Tile(NamedTuple):
 
 
 def count_pairs(
-    items: DataFrame, group: Sequence[str], select: Callable[[Tile], np.ndarray], layout: Layout = Layout()
+    items: DataFrame,
+    group: Sequence[str],
+    select: Callable[[Tile], np.ndarray],
+    layout: Layout = Layout(),
+    per_family: int | None = None,
+    best: int | None = None,
 ) -> DataFrame:
     """Ordered pairs of different products of a ``group`` that share a session, with exact counts.
 
@@ -64,73 +74,83 @@ def count_pairs(
     read several times. The result has the group, ``product``, ``other_product``, the
     ``session_count`` and ``other_session_count`` of each, and ``shared_sessions``.
 
-    ``select`` marks the cells of a tile that are needed. It only prunes: all marked pairs are
-    returned, and others may be, so the caller applies its own condition to the result.
+    Every pair that shares a narrow basket is returned, so the caller applies its own condition to the
+    result. Of the others, ``select`` marks the cells that are needed. A marked cell pairs each product of
+    its row with the first ``per_family`` of its column, and a product gets its ``best`` of these by count
+    and name. Both limits count the product itself, and None means all.
     """
     basket, product = [*group, *BASKET], [*group, "product"]
     widths = items.groupBy(*basket).agg(F.count("*").alias("width"))
     wide_baskets = materialize(widths.where(F.col("width") > layout.narrow_products), "wide-baskets")
-    catalogue = materialize(_catalogue(items, wide_baskets, group, layout), "catalogue")
-    narrow = _narrow_pairs(items.join(wide_baskets, basket, "left_anti").join(catalogue, product), group)
-    wide = _wide_tiles(items.join(wide_baskets, basket, "left_semi").join(catalogue, product), group)
-    tile_columns = [*group, "shards", "block", "other_block", "shard"]
-
-    def count_tile(key: tuple, wide_parts: pa.Table, narrow_pairs: pa.Table) -> pa.Table:
-        return _count_tile(dict(zip(tile_columns, key)), wide_parts, narrow_pairs, group, select)
-
-    # Both sides come from one table; renaming lets Spark tell their columns apart.
+    marked = items.join(wide_baskets, basket, "left")
+    catalogue = materialize(_catalogue(marked, group, layout), "catalogue")
+    members = marked.join(catalogue, product)
+    narrow = materialize(_narrow_pairs(members.where(F.col("width").isNull()), group), "narrow-pairs")
+    wide = _wide_tiles(members.where(F.col("width").isNotNull() & (F.col("product") == F.col("family"))), group)
+    cells = materialize(_counted_cells(wide, narrow, group, select), "cells")
+
+    sides = catalogue.where(F.col("family").isNotNull()).select(*group, *_SIDE)
+    others = _leading(sides, [*group, "family"], per_family, "product").toDF(*group, *(f"other_{name}" for name in _SIDE))
+    partners = cells.where("selected").join(others, [*group, "other_family"])
+    partners = _leading(partners, [*group, "family"], best, F.desc("wide"), "other_product")
+    selected = sides.join(partners, [*group, "family"]).where(F.col("product") != F.col("other_product"))
     return (
-        spread(wide.toDF(*wide.columns), *tile_columns)
-        .groupBy(*tile_columns)
-        .cogroup(spread(narrow.toDF(*narrow.columns), *tile_columns).groupBy(*tile_columns))
-        .applyInArrow(count_tile, narrow.select(*group, *_PAIR, "shared_sessions").schema)
+        narrow.join(cells, [*group, *_CELL], "left")
+        .select(*group, *_PAIR, (F.col("narrow") + F.coalesce("wide", F.lit(0))).alias("shared_sessions"))
+        .union(selected.select(*group, *_PAIR, "wide"))
         .groupBy(*group, *_PAIR)
-        .agg(F.sum("shared_sessions").alias("shared_sessions"))
+        .agg(F.max("shared_sessions").alias("shared_sessions"))
     )
 
 
-def _catalogue(items: DataFrame, wide_baskets: DataFrame, group: Sequence[str], layout: Layout) -> DataFrame:
-    """Each product's session count and block, and the number of ``shards`` of its group's tiles."""
-    products = items.groupBy(*group, "product").agg(F.count("*").alias("session_count"))
-    sizes = (
-        products.groupBy(*group)
-        .agg(F.ceil(F.count("*") / layout.block_products).alias("blocks"))
-        .join(wide_baskets.groupBy(*group).agg(F.sum("width").alias("wide_items")), list(group), "left")
-    )
-    return products.join(sizes, list(group)).select(
-        *group,
-        "product",
-        "session_count",
-        F.pmod(F.xxhash64("product"), "blocks").alias("block"),
-        F.coalesce(F.ceil(F.col("wide_items") / F.col("blocks") / layout.shard_items), F.lit(1)).alias("shards"),
+def _leading(rows: DataFrame, keys: Sequence[str], count: int | None, *order: Column | str) -> DataFrame:
+    if count is None:
+        return rows
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _catalogue(items: DataFrame, group: Sequence[str], layout: Layout) -> DataFrame:
+    """Each product's session count and, if it is in a wide basket, its ``family`` and ``block``.
+
+    A set of wide baskets is told by its size and a fingerprint of 128 bits.
+    """
+    marks = (F.bit_xor(F.when(F.col("width").isNotNull(), F.xxhash64(F.lit(seed), *BASKET))) for seed in (1, 2))
+    products = items.groupBy(*group, "product").agg(
+        F.count("*").alias("session_count"), F.struct(F.count("width").alias("size"), *marks).alias("baskets")
     )
+    products, likeness = materialize(products, "products"), [*group, "session_count", "baskets"]
+    families = products.where(F.col("baskets.size") > 0).groupBy(*likeness)
+    families = families.agg(F.min("product").alias("family"), (F.count("*") == 1).alias("alone"))
+    needed = F.greatest(F.count("*") / layout.block_products, F.sum("baskets.size") / layout.shard_items)
+    blocks = families.groupBy(*group).agg(F.ceil(needed).alias("blocks"))
+    placed = families.join(blocks, list(group)).withColumn("block", F.pmod(F.xxhash64("family"), "blocks"))
+    return products.join(placed, likeness, "left").select(*group, *_SIDE, "alone", "block")
 
 
 def _narrow_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    fields = ("product", "session_count", "block")
+    fields = (*_SIDE, "block")
     return (
-        members.groupBy(*group, "shards", *BASKET)
+        members.groupBy(*group, *BASKET)
         .agg(F.collect_list(F.struct(*fields)).alias("members"))
         .withColumn("one", F.explode("members"))
         .withColumn("other", F.explode("members"))
         .where(F.col("one.product") != F.col("other.product"))
         .groupBy(
             *group,
-            "shards",
             *(F.col("one")[name].alias(name) for name in fields),
             *(F.col("other")[name].alias(f"other_{name}") for name in fields),
         )
-        .agg(F.sum(F.lit(1)).alias("shared_sessions"))
-        .withColumn("shard", F.lit(0).cast("long"))
+        .agg(F.count("*").alias("narrow"))
     )
 
 
 def _wide_tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per wide basket and tile that it touches, with its members in the tile's two blocks."""
-    basket = [*group, "shards", *BASKET]
+    """Per tile, the families that wide baskets hold in its two blocks, and how many ``baskets`` hold just these."""
+    basket = [*group, *BASKET]
     rows = (
         members.groupBy(*basket, "block")
-        .agg(F.collect_list(F.struct("product", "session_count")).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("family", "session_count", "alone"))).alias("members"))
         .withColumn("other_block", F.collect_list("block").over(Window.partitionBy(*basket)))
         .repartition(*basket, "block")
         .withColumn("other_block", F.explode("other_block"))
@@ -142,55 +162,68 @@ def _wide_tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
         F.col("members").alias("other_members"),
     )
     tiles = rows.join(columns, [*basket, "block", "other_block"])
-    return tiles.withColumn("shard", F.pmod(F.xxhash64(*BASKET), "shards")).drop(*BASKET)
+    return tiles.groupBy(*group, "block", "other_block", "members", "other_members").agg(F.count("*").alias("baskets"))
+
+
+def _counted_cells(
+    wide: DataFrame, narrow: DataFrame, group: Sequence[str], select: Callable[[Tile], np.ndarray]
+) -> DataFrame:
+    """The ``wide`` baskets that two families share, where the cell is ``selected`` or a narrow pair needs it."""
+    tile = [*group, "block", "other_block"]
+    asked = narrow.select(*tile, *_CELL).dropna(subset=_CELL).distinct()
+    schema = asked.select(*group, *_CELL).schema.toDDL() + ", wide bigint, selected boolean"
+
+    def count_tile(key: tuple, wide_parts: pa.Table, asked_cells: pa.Table) -> pa.Table:
+        return _count_tile(dict(zip(group, key)), wide_parts, asked_cells, select)
+
+    # Both sides come from one table; renaming lets Spark tell their columns apart.
+    parts, asked = (spread(side.toDF(*side.columns), *tile).groupBy(*tile) for side in (wide, asked))
+    return parts.cogroup(asked).applyInArrow(count_tile, schema)
 
 
 class _Axis:
-    """The products along one side of a tile, numbered in name order."""
+    """The families along one side of a tile, numbered in name order."""
 
-    def __init__(self, wide: pa.Table, narrow: pa.Table, prefix: str):
-        members = pc.list_flatten(wide[f"{prefix}members"])
-        names, sessions = (
-            pa.chunked_array(pc.struct_field(members, field).chunks + narrow[prefix + field].chunks)
-            for field in ("product", "session_count")
-        )
+    def __init__(self, baskets: pa.ChunkedArray):
+        names, sessions, alone = pc.list_flatten(baskets).combine_chunks().flatten()
         self.names = pc.unique(names).sort()
-        self.sessions = sessions.take(pc.index_in(self.names, names)).to_numpy()
-        self.member_codes, self.narrow_codes = np.split(pc.index_in(names, self.names).to_numpy(), [len(members)])
-        self.member_baskets = pc.list_parent_indices(wide[f"{prefix}members"]).to_numpy()
+        firsts = pc.index_in(self.names, names)
+        self.sessions, self.alone = (values.take(firsts).to_numpy(zero_copy_only=False) for values in (sessions, alone))
+        self._member_codes, self._member_baskets = self.codes(names), pc.list_parent_indices(baskets).to_numpy()
+
+    def codes(self, names: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The number of each family, or -1 if it is not on this axis."""
+        return pc.index_in(names, self.names).fill_null(-1).to_numpy()
 
     def incidence(self, first_basket: int, baskets: int) -> np.ndarray:
-        """A 0/1 matrix that tells which of these products each of some successive baskets holds."""
-        part = slice(*np.searchsorted(self.member_baskets, [first_basket, first_basket + baskets]))
-        matrix = np.zeros((baskets, len(self.names)), dtype=np.float32)
-        matrix[self.member_baskets[part] - first_basket, self.member_codes[part]] = 1
+        """A 0/1 matrix that tells which of these families each of some successive baskets holds."""
+        part = slice(*np.searchsorted(self._member_baskets, [first_basket, first_basket + baskets]))
+        matrix = np.zeros((baskets, len(self.names)))
+        matrix[self._member_baskets[part] - first_basket, self._member_codes[part]] = 1
         return matrix
 
 
 def _count_tile(
-    key: dict[str, pa.Scalar],
-    wide: pa.Table,
-    narrow: pa.Table,
-    group: Sequence[str],
-    select: Callable[[Tile], np.ndarray],
+    group: dict[str, pa.Scalar], wide: pa.Table, asked: pa.Table, select: Callable[[Tile], np.ndarray]
 ) -> pa.Table:
-    rows, columns = _Axis(wide, narrow, ""), _Axis(wide, narrow, "other_")
+    rows, columns = _Axis(wide["members"]), _Axis(wide["other_members"])
     shared = np.zeros((len(rows.names), len(columns.names)), dtype=np.int64)
-    shared[rows.narrow_codes, columns.narrow_codes] = narrow["shared_sessions"].to_numpy()
     for first in range(0, len(wide), _BASKETS_AT_ONCE):
-        baskets = min(_BASKETS_AT_ONCE, len(wide) - first)
-        shared += (rows.incidence(first, baskets).T @ columns.incidence(first, baskets)).astype(np.int64)
-
-    own_column = pc.index_in(rows.names, columns.names).fill_null(-1).to_numpy()
-    shared[own_column >= 0, own_column[own_column >= 0]] = 0
-
-    needed = shared > 0
-    if key["shards"].as_py() == 1:
-        values = {name: key[name].as_py() for name in group}
-        needed &= select(Tile(values, shared, rows.sessions[:, None], columns.sessions[None, :]))
-    row, column = np.nonzero(needed)
-    pairs = (rows.names.take(row), rows.sessions[row], columns.names.take(column), columns.sessions[column])
-    return pa.table(
-        [*(pa.repeat(key[name], len(row)) for name in group), *pairs, shared[row, column]],
-        names=[*group, *_PAIR, "shared_sessions"],
-    )
+        copies = wide["baskets"][first : first + _BASKETS_AT_ONCE].to_numpy()
+        shared += ((rows.incidence(first, len(copies)).T * copies) @ columns.incidence(first, len(copies))).astype(np.int64)
+
+    own_column = columns.codes(rows.names)
+    lone = rows.alone & (own_column >= 0)
+    shared[lone, own_column[lone]] = 0
+
+    selected, needed = shared > 0, np.zeros(shared.shape, dtype=bool)
+    if shared.size:
+        values = {name: value.as_py() for name, value in group.items()}
+        selected &= select(Tile(values, shared, rows.sessions[:, None], columns.sessions[None, :]))
+    row, column = rows.codes(asked["family"]), columns.codes(asked["other_family"])
+    present = (row >= 0) & (column >= 0)
+    needed[row[present], column[present]] = True
+    row, column = np.nonzero(selected | (needed & (shared > 0)))
+    cells = rows.names.take(row), columns.names.take(column), shared[row, column], selected[row, column]
+    keys = (pa.repeat(value, len(row)) for value in group.values())
+    return pa.table([*keys, *cells], names=[*group, *_CELL, "wide", "selected"])

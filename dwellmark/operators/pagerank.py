@@ -1,127 +1,92 @@
-"""PageRank by block iteration.
+"""PageRank as joins and aggregations over edges that are partitioned once per pass.
 
-Plain power iteration shuffles every edge a hundred times or more, mostly to let weight circle
-among close neighbours. Here nodes are divided into blocks of bounded size that keep communities
-together. In each pass a join carries the flow between blocks, and every task then settles the flow
-inside its block. While blocks still disagree, a few plain steps mix them before the next pass.
+Up to a factor, the scores solve ``score = 1 + damping * inflow(score)``. A pass sends the equation's
+residual along the edges several times. Adding up these waves would be plain power iteration. Mixing
+them by least squares instead, as restarted GMRES does, takes about a third of the shuffles. All
+that the driver sees is the small matrix of the waves' inner products.
 """
 
-from collections.abc import Callable
+import itertools
+import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.sources.scratch import materialize
+from dwellmark.sources.scratch import Successive, materialize
 
-# About this many nodes and edges make a block; a task holds some 100 bytes for each.
-BLOCK_SIZE = 4_000_000
+_STEPS_PER_PASS = 10
+_WAVES = [f"wave_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
-_STEPS_BETWEEN_PASSES = 10
-_SCORE_SCHEMA = "block bigint, id bigint, has_edges boolean, score double, unsent double"
 
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Add the stationary ``score`` to rows of distinct ``node``.
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Add the stationary ``score`` to rows of ``node`` and ``community``.
-
-    ``edges`` holds ``source``, ``target`` and ``weight``. The walk follows an edge with probability
-    ``damping``, in proportion to its weight. Otherwise, and always from a node without edges, it
-    jumps to any node. The errors of all scores add up to at most about ``tolerance``.
-
-    ``community`` is any non-null value that linked nodes tend to share. Like ``block_size``, it
-    changes only the speed.
+    ``edges`` holds ``source``, ``target`` and a positive ``weight``. The walk follows an edge with
+    probability ``damping``, in proportion to its weight. Otherwise, and always from a node without
+    edges, it jumps to any node. The errors of all scores add up to at most about ``tolerance``. If
+    that is not reached when plain power iteration would have, the result is a ``RuntimeError``.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and less than 1, got {damping}")
+    if not 0 <= damping < 1 or not 0 < tolerance < 1:
+        raise ValueError(f"damping and tolerance must lie between 0 and 1, got {damping} and {tolerance}")
     # Generated ids could differ when a task is repeated; storing them makes them final.
-    placed = materialize(_placed_nodes(nodes, edges, block_size), "nodes")
-    links = materialize(_links(placed, edges), "links")
-    inner = links.where(~F.col("crosses") & (F.col("share") > 0)).select("block", "source", "target", "share")
-    outer = links.where(F.col("crosses") | (F.col("share") == 0))
-    members = placed.select("block", "id", F.col("outgoing").isNotNull().alias("has_edges"))
-    settle = _block_solver(damping, tolerance / 10)
-
-    scores, jump = placed.select("id", F.lit(1.0).alias("score")), 1 - damping
-    while True:
-        supplies = _step(scores, outer, jump, damping).withColumnRenamed("score", "supply")
-        supplied = members.join(scores, "id").join(supplies, "id")
-        blocks = supplied.groupBy("block").cogroup(inner.groupBy("block"))
-        scores = materialize(blocks.applyInPandas(settle, _SCORE_SCHEMA), "scores")
-
-        count, total, walking, unsent = scores.agg(
-            F.count("*"), F.sum("score"), F.sum(F.col("score") * F.col("has_edges").cast("int")), F.sum("unsent")
-        ).first()
-        if count == 0 or unsent * damping <= tolerance * (1 - damping) * total:
-            return placed.join(scores, "id").select(*nodes.columns, (F.col("score") / (total or 1)).alias("score"))
-        # All weight that follows no edge is shared out evenly in the next pass.
-        jump = (total - damping * walking) / count
-        for _ in range(_STEPS_BETWEEN_PASSES):
-            scores = _step(scores, links, jump, damping)
-        scores = materialize(scores, "scores")
-
-
-def _step(scores: DataFrame, links: DataFrame, jump: float, damping: float) -> DataFrame:
-    """The ``score`` that each node receives from the jump and along ``links``."""
-    flows = links.join(scores.select(F.col("id").alias("source"), "score"), "source")
-    received = jump + damping * F.sum(F.col("share") * F.col("score"))
-    return flows.groupBy(F.col("target").alias("id")).agg(received.alias("score"))
-
-
-def _placed_nodes(nodes: DataFrame, edges: DataFrame, block_size: int) -> DataFrame:
-    """Nodes with an ``id``, their ``outgoing`` weight and a ``block``. Large communities span several blocks."""
-    sources = edges.groupBy(F.col("source").alias("node"))
-    degrees = sources.agg(F.sum("weight").alias("outgoing"), F.count("*").alias("degree"))
-    sized = nodes.join(degrees, "node", "left")
-    sizes = sized.groupBy("community").agg(F.sum(F.coalesce("degree", F.lit(0)) + 1).alias("size"))
-    blocks = F.ceil(sizes.agg(F.sum("size")).scalar() / block_size)
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / block_size))
-    return sized.join(sizes, "community").select(
-        *nodes.columns,
-        "outgoing",
-        F.pmod(F.hash("community") + part, blocks).alias("block"),
-        F.monotonically_increasing_id().alias("id"),
-    )
-
-
-def _links(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """Edges between ids, with their ``share`` of the source's weight and the ``block`` of their target.
-
-    Every node also links to itself with a share of 0, so that it has a row after each step.
+    numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    links = materialize(_links(numbered, edges, damping), "links")
+    goal = tolerance * (1 - damping)
+
+    state, passes = numbered.select("id", F.lit(0.0).alias("score"), F.lit(1.0).alias(_WAVES[0])), Successive("waves")
+    for _ in range(math.ceil(math.log(goal) / math.log(max(damping, 0.1)) / _STEPS_PER_PASS) + 1):
+        state, total, residual = _best_mix(passes.store(send_waves(state, links)))
+        if residual <= goal * total:
+            return numbered.join(state, "id").select(*nodes.columns, (F.col("score") / (total or 1)).alias("score"))
+    raise RuntimeError(f"PageRank did not converge: the scores add up to {total} and their residuals to {residual}")
+
+
+def send_waves(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each node's ``score`` and first wave the later ones. Inflow is combined before each shuffle."""
+    for sent, received in itertools.pairwise(_WAVES):
+        carried = (F.expr(f"sum(if(source = target, {name}, NULL)) AS {name}") for name in state.columns[1:])
+        flows = links.join(state.withColumnRenamed("id", "source").hint("shuffle_hash"), "source")
+        state = flows.groupBy(F.col("target").alias("id")).agg(*carried, F.expr(f"sum(share * {sent}) AS {received}"))
+    return state
+
+
+def _best_mix(waves: DataFrame) -> tuple[DataFrame, float, float]:
+    """The next state, the sum of its scores and that of its residuals. It is never worse than the plain sum."""
+    upper = np.triu_indices(len(_WAVES))
+    products = np.zeros((len(_WAVES), len(_WAVES)))
+    products[upper] = waves.selectExpr(*(f"nvl(sum({_WAVES[a]} * {_WAVES[b]}), 0)" for a, b in zip(*upper))).first()
+    products = np.nan_to_num(products + np.triu(products, 1).T)
+
+    # Adding a wave to the scores takes it off the residual and puts the next wave on.
+    effects = np.eye(len(_WAVES), _STEPS_PER_PASS, -1) - np.eye(len(_WAVES), _STEPS_PER_PASS)
+    extra = np.linalg.lstsq(effects.T @ products @ effects, -effects.T @ products[:, -1], rcond=1e-14)[0]
+    mixes = [
+        (f"score + {_mixed(shares)}", f"{_WAVES[0]} + {_mixed(effects @ shares)}")
+        for shares in (np.ones(_STEPS_PER_PASS), 1 + extra)
+    ]
+    sums = (f"array(nvl(sum(abs({residual})), 0), nvl(sum({score}), 0))" for score, residual in mixes)
+    (residuals, total), (score, residual) = min(zip(waves.selectExpr(*sums).first(), mixes))
+    return waves.selectExpr("id", f"{score} AS score", f"{residual} AS {_WAVES[0]}"), total, residuals
+
+
+def _mixed(shares: np.ndarray) -> str:
+    return " + ".join(f"{share:.17e} * {wave}" for share, wave in zip(shares, _WAVES))
+
+
+def _links(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Edges between ids, with the ``share`` of the source's score that they carry.
+
+    Every node has exactly one link to itself, if need be of share 0, along which it keeps its own values.
     """
-    sources = placed.select("node", "id", "block", "outgoing").toDF("source", "source_id", "source_block", "outgoing")
-    targets = placed.select("node", "id", "block").toDF("target", "target_id", "block")
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    sources = numbered.select("node", "id").toDF("source", "source_id").join(outgoing, "source")
     return (
         edges.join(sources, "source")
-        .join(targets, "target")
-        .select(
-            "block",
-            F.col("source_id").alias("source"),
-            F.col("target_id").alias("target"),
-            (F.col("weight") / F.col("outgoing")).alias("share"),
-            (F.col("source_block") != F.col("block")).alias("crosses"),
-        )
-        .union(placed.select("block", "id", "id", F.lit(0.0), F.lit(False)))
+        .join(numbered.select("node", "id").toDF("target", "target_id"), "target")
+        .select("source_id", "target_id", damping * F.col("weight") / F.col("outgoing"))
+        .union(numbered.select("id", "id", F.lit(0.0)))
+        .toDF("source", "target", "share")
+        .groupBy("source", "target")
+        .agg(F.sum("share").alias("share"))
     )
-
-
-def _block_solver(damping: float, tolerance: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A task that settles one block under a fixed outside ``supply``.
-
-    ``unsent`` is the change in a node's flow to other blocks, which those have not seen yet.
-    """
-
-    def settle(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        ids = pd.Index(nodes["id"])
-        source, target = ids.get_indexer(links["source"]), ids.get_indexer(links["target"])
-        share, supply, score = links["share"].to_numpy(), nodes["supply"].to_numpy(), nodes["score"].to_numpy()
-        change = np.inf
-        while change > tolerance * (1 - damping) * score.sum():
-            before, score = score, supply + damping * np.bincount(target, share * score[source], len(ids))
-            change = np.abs(score - before).sum()
-        exported = nodes["has_edges"] - np.bincount(source, share, len(ids))
-        return nodes.assign(score=score, unsent=exported * np.abs(score - nodes["score"])).drop(columns="supply")
-
-    return settle

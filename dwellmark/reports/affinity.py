@@ -23,16 +23,17 @@ def session_baskets(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 
 def top_partners(baskets: DataFrame, top_n: int = TOP_N, layout: Layout = Layout()) -> DataFrame:
     """Each product's ``top_n`` partners by shared sessions and then name, with the lift of the pair."""
+    enough = top_n + 1  # one of them may be the product itself
 
     def best_of_each_row(tile: Tile) -> np.ndarray:
         best = np.zeros(tile.shared.shape, dtype=bool)
-        np.put_along_axis(best, np.argsort(-tile.shared, kind="stable")[:, :top_n], True, axis=1)
+        np.put_along_axis(best, np.argsort(-tile.shared, kind="stable")[:, :enough], True, axis=1)
         return best
 
     ranking = Window.partitionBy(*ITEM).orderBy(F.desc("shared_sessions"), "other_product")
     expected = F.col("session_count") / F.col("category_sessions") * F.col("other_session_count")
     return (
-        count_pairs(_items(baskets), ["category"], best_of_each_row, layout)
+        count_pairs(_items(baskets), ["category"], best_of_each_row, layout, per_family=enough, best=enough)
         .withColumn("partner_rank", F.row_number().over(ranking))
         .where(F.col("partner_rank") <= top_n)
         .join(_category_sessions(baskets), "category")
@@ -70,7 +71,7 @@ def comparison_groups(
 
     items = _items(baskets)
     edges = (
-        count_pairs(items, ["category"], connecting_links, layout)
+        count_pairs(items, ["category"], connecting_links, layout, per_family=1)
         .where(is_link(F.col("shared_sessions"), F.col("session_count"), F.col("other_session_count")))
         .select(
             F.struct(*ITEM).alias("source"),
@@ -111,7 +112,8 @@ def frequent_sets(baskets: DataFrame, min_sessions: int = 3, one_in: int = 500,
     )
     items = materialize(baskets.join(frequent_products, list(ITEM)), "frequent-items")
     pairs = materialize(frequent_pairs(items, ["category"]), "frequent-pairs")
-    triples = frequent_pairs(materialize(_anchored_items(items, pairs), "anchored-items"), ["category", "anchor"])
+    anchored = materialize(_anchored_items(items, pairs, layout), "anchored-items")
+    triples = frequent_pairs(anchored, ["category", "anchor"])
     return (
         pairs.select("category", "product", "other_product", F.lit(None).cast("string"), "shared_sessions")
         .union(triples.select("category", "anchor", "product", "other_product", "shared_sessions"))
@@ -119,27 +121,28 @@ def frequent_sets(baskets: DataFrame, min_sessions: int = 3, one_in: int = 500,
     )
 
 
-def _anchored_items(frequent_items: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
-    """For each session and ``anchor`` product in it, the anchor's frequent partners in that session.
+def _anchored_items(frequent_items: DataFrame, frequent_pairs: DataFrame, layout: Layout) -> DataFrame:
+    """For each session and ``anchor`` product in it, the anchor's later frequent partners in that session.
 
-    The lists hold frequent products only. The support threshold limits those to ``one_in`` times
-    the products of an average session, however large the catalogue or a single session is.
+    A narrow session lists its pairs and keeps the frequent ones. A wide one goes through the frequent pairs
+    of its products and keeps those that it holds. Neither repeats a list of products per anchor.
     """
-    partners = (
-        frequent_pairs.groupBy("category", F.col("product").alias("anchor"))
-        .agg(F.collect_list("other_product").alias("partners"))
-        .where(F.size("partners") >= 2)
-    )
-    return (
-        frequent_items.groupBy("category", "support", *BASKET)
+    basket, link = ["category", "support", *BASKET], ["category", "anchor", "product"]
+    links = frequent_pairs.select("category", "product", "other_product").toDF(*link)
+    widths = frequent_items.groupBy(*basket).count()
+    wide_baskets = materialize(widths.where(F.col("count") > layout.narrow_products), "wide-baskets")
+    listed = (
+        frequent_items.join(wide_baskets, basket, "left_anti")
+        .groupBy(*basket)
         .agg(F.collect_list("product").alias("products"))
         .where(F.size("products") >= 3)
         .withColumn("anchor", F.explode("products"))
-        .join(partners, ["category", "anchor"])
-        .withColumn("partners", F.array_intersect("partners", "products"))
-        .where(F.size("partners") >= 2)
-        .select("category", "support", "anchor", *BASKET, F.explode("partners").alias("product"))
+        .select(*basket, "anchor", F.explode("products").alias("product"))
+        .where(F.col("anchor") < F.col("product"))
     )
+    wide = frequent_items.join(wide_baskets, basket, "left_semi")
+    possible = wide.withColumnRenamed("product", "anchor").join(links, ["category", "anchor"])
+    return listed.join(links, link, "left_semi").unionByName(possible.join(wide, [*basket, "product"], "left_semi"))
 
 
 def _items(baskets: DataFrame) -> DataFrame:

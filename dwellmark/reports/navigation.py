@@ -23,7 +23,7 @@ def product_centrality(events: DataFrame, gap: int = GAP_SECONDS, damping: float
 
     item, source = F.struct(*ITEM), F.struct(*(F.col(f"from_{name}").alias(name) for name in ITEM))
     products = arrivals.groupBy(*ITEM).agg(F.sum("weight").alias("moves_in"))
-    nodes = products.select(item.alias("node"), F.col("category").alias("community"), "moves_in")
+    nodes = products.select(item.alias("node"), "moves_in")
     edges = arrivals.where(F.col("weight") > 0).select(source.alias("source"), item.alias("target"), "weight")
     return pagerank(nodes, edges, damping).select("node.*", "moves_in", "score")
 

@@ -4,14 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dwellmark.operators import baskets as basket_counts
 from dwellmark.operators.baskets import Layout, count_pairs
 from dwellmark.operators.components import connected_components
-from dwellmark.operators.pagerank import pagerank
+from dwellmark.operators.pagerank import pagerank, send_waves
 from dwellmark.queries import products
 from dwellmark.queries.behaviour import BROWSING_SQL
 from dwellmark.queries.common import shop_events
 from dwellmark.reports.affinity import comparison_groups, frequent_sets, session_baskets, top_partners
-from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_rows, configured, final_plan, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -46,20 +47,37 @@ def test_the_layout_does_not_change_the_result(baskets, awkward_dir, report, sql
     assert_matches_sql(report(baskets, layout=layout), awkward_dir, sql)
 
 
-def test_a_session_with_a_whole_catalogue_is_not_expanded_into_pairs(spark):
+@pytest.mark.parametrize("layout", [Layout(), Layout(shard_items=1)], ids=["one shard", "many shards"])
+def test_a_session_with_a_whole_catalogue_is_not_expanded_into_pairs(spark, layout):
     items = whole_catalogue_baskets(spark, sessions=1, size=3000)
-    assert count_pairs(items, ["category"], lambda tile: tile.shared >= 2).count() == 0
+    assert count_pairs(items, ["category"], lambda tile: tile.shared >= 2, layout).count() == 0
 
-    partners = top_partners(items, top_n=2).groupBy("other_product").count()
+    partners = top_partners(items, top_n=2, layout=layout).groupBy("other_product").count()
     assert_rows(partners, [("item 00000", 2999), ("item 00001", 2999), ("item 00002", 2)])
 
 
+def test_the_pairs_of_one_huge_session_grow_in_step_with_the_catalogue(spark):
+    items = whole_catalogue_baskets(spark, sessions=1, size=90_000)
+    assert count_pairs(items, ["category"], lambda tile: tile.shared > 0, per_family=3).count() == 3 * 90_000 - 3
+
+
+def test_tiles_are_pruned_however_many_wide_baskets_there_are(spark, monkeypatch):
+    monkeypatch.setattr(basket_counts, "_BASKETS_AT_ONCE", 16)
+    held = np.random.default_rng(3).random((200, 40)) < 0.6
+    rows = [("guest", "tea", int(basket), f"{product:02}") for basket, product in np.argwhere(held)]
+    items = spark.createDataFrame(rows, "user_id string, category string, session_start_ts long, product string")
+    pairs = count_pairs(items, ["category"], lambda tile: tile.shared >= 85, Layout(narrow_products=2, shard_items=1000))
+    shared = held.T.astype(int) @ held
+    expected = [(f"{one:02}", f"{other:02}", int(shared[one, other])) for one, other in np.argwhere(shared >= 85)]
+    assert_rows(pairs, [row for row in expected if row[0] != row[1]], "product", "other_product", "shared_sessions")
+
+
 def test_a_catalogue_that_is_linked_all_over_becomes_one_group(spark):
     groups = comparison_groups(whole_catalogue_baskets(spark, sessions=2, size=2500))
     assert_rows(groups.groupBy("group_label", "group_size").count(), [("item 00000", 2500, 2500)])
 
 
-def test_counts_add_up_over_more_wide_baskets_than_are_multiplied_at_once(spark):
+def test_counts_add_up_over_many_equal_wide_baskets(spark):
     items = whole_catalogue_baskets(spark, sessions=9000, size=3)
     pairs = count_pairs(items, ["category"], lambda tile: tile.shared > 0, Layout(narrow_products=2))
     assert_rows(pairs, [(9000,)] * 6, "shared_sessions")
@@ -90,20 +108,36 @@ def test_pagerank_with_a_closed_loop_a_dead_end_and_a_loner(spark):
     for source, target, weight in edges:
         weights[source, target] = weight
     graph = spark.createDataFrame(edges, "source long, target long, weight long")
-    scores = pagerank(spark.range(5).selectExpr("id AS node", "0 AS community"), graph, damping=0.9)
+    scores = pagerank(spark.range(5).selectExpr("id AS node"), graph, damping=0.9)
     assert by_node(scores) == pytest.approx(stationary(weights, 0.9), abs=1e-9)
 
 
-def test_pagerank_does_not_depend_on_how_the_graph_falls_into_blocks(spark):
+def test_pagerank_of_a_dense_graph_reaches_its_tolerance(spark):
     rng = np.random.default_rng(5)
     weights = rng.integers(1, 4, (60, 60)) * (rng.random((60, 60)) < 0.4)
     weights[:5] = 0
     edges = [(int(source), int(target), int(weights[source, target])) for source, target in np.argwhere(weights)]
     graph = spark.createDataFrame(edges, "source long, target long, weight long")
-    scores = pagerank(spark.range(60).selectExpr("id AS node", "id < 45 AS community"), graph, block_size=200)
+    scores = pagerank(spark.range(60).selectExpr("id AS node"), graph)
     assert by_node(scores) == pytest.approx(stationary(weights), abs=1e-10)
 
 
+def test_no_task_of_pagerank_holds_the_whole_graph(spark):
+    state = spark.range(800).selectExpr("id", "0d AS score", "1d AS wave_0")
+    links = spark.range(1600).selectExpr("id % 800 AS source", "(id + id div 800) % 800 AS target", "0.4d AS share")
+    waves = send_waves(state, links).withColumn("task", F.spark_partition_id())
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan, tasks = final_plan(waves), [row.task for row in waves.collect()]
+    assert not any(step in plan for step in ("Pandas", "Arrow", "SinglePartition", "Broadcast"))
+    assert plan.count("ReusedExchange") >= 8 and np.bincount(tasks).max() < 200
+
+
+def test_pagerank_fails_rather_than_loop_for_ever(spark):
+    graph = spark.createDataFrame([(0, 1, float("nan")), (1, 0, 1.0)], "source long, target long, weight double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pagerank(spark.range(2).selectExpr("id AS node"), graph, damping=0.1, tolerance=0.01)
+
+
 def test_product_pagerank_solves_the_walk_over_users_moves(spark, small_dir):
     steps = sql_rows(
         small_dir, f"WITH {BROWSING_SQL} SELECT category, product, from_category, from_product, pause FROM browsing"
