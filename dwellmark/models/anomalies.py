@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START
 from dwellmark.functions.labels import duration
 from dwellmark.operators.sequences import cells_with_pauses
-from dwellmark.operators.sessions import FIRST, PREVIOUS, opens_session, stitch_cells
+from dwellmark.operators.sessions import (
+    FIRST,
+    PREVIOUS,
+    cell_width,
+    event_cells,
+    join_on_cells,
+    opens_session,
+    sessions_by_cell,
+    stitch_cells,
+)
 from dwellmark.sources.scratch import materialize
 
-# The commonest event types are told apart; all others form one more kind of action.
-_NAMED_ACTIONS = 8
-
 # Pace and rhythm say little about a session with fewer events.
 _MIN_TIMED_EVENTS = 5
 
@@ -50,37 +56,39 @@ def session_figures(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Sessions with their mean pause, the relative spread of their pauses, and how odd their actions are.
 
     ``action_divergence`` is the log-likelihood ratio of the session's own mix of event types against
-    the mix of the average session.
+    the mix of the average session. Every event type is told apart, however rare.
     """
-    commonest = events.groupBy("event_type").count().orderBy(F.desc("count"), "event_type").head(_NAMED_ACTIONS)
-    kinds = [F.col("event_type").eqNullSafe(row.event_type) for row in commonest]
-    kinds.append(~F.array_contains(F.array(F.lit(False), *kinds), True))
-    actions = [f"action_{number}" for number in range(len(kinds))]
-
-    counts = [F.count_if(kind).alias(name) for name, kind in zip(actions, kinds)]
     lead_in = F.when(opens_session(gap), 0).otherwise(F.col(FIRST) - F.col(PREVIOUS))
     squares = F.aggregate("inner_pauses", lead_in**2, lambda total, pause: total + pause * pause)
-    cells = cells_with_pauses(events, CATEGORY_KEYS, gap, counts).withColumn("squared_pauses", squares)
-    sums = dict.fromkeys(["event_count", "squared_pauses", *actions], F.sum)
-    sessions = materialize(stitch_cells(cells, CATEGORY_KEYS, gap, **sums), "sessions")
+    cells = cells_with_pauses(events, CATEGORY_KEYS, gap).withColumn("squared_pauses", squares)
+    sessions = materialize(stitch_cells(cells, CATEGORY_KEYS, gap, event_count=F.sum, squared_pauses=F.sum), "sessions")
 
     size = F.col("event_count")
-    usual_mix = sessions.agg(*(F.avg(F.col(name) / size) for name in actions)).first()
-    divergence = sum(
-        F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / size / usual)).otherwise(0.0)
-        for name, usual in zip(actions, usual_mix)
-    )
     mean_pause = F.try_divide(duration(), size - 1)
     variance = F.try_divide("squared_pauses", size - 1) - mean_pause**2
-    return sessions.select(
+    return sessions.join(_action_divergences(events, sessions, gap), [*CATEGORY_KEYS, START]).select(
         *CATEGORY_KEYS,
         START,
         END,
         size,
         mean_pause.alias("mean_pause_sec"),
         F.try_divide(F.sqrt(F.abs(variance)), mean_pause).alias("pause_variation"),
-        F.greatest(divergence, F.lit(0.0)).alias("action_divergence"),
+        "action_divergence",
+    )
+
+
+def _action_divergences(events: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
+    session = [*CATEGORY_KEYS, START]
+    typed = event_cells(events.fillna("", ["event_type"]), (*CATEGORY_KEYS, "event_type"), cell_width(gap))
+    placed = join_on_cells(typed.withColumnRenamed("event_count", "uses"), sessions_by_cell(sessions, gap), CATEGORY_KEYS)
+    actions = placed.groupBy(*session, "event_type").agg(
+        F.sum("uses").alias("uses"), (F.sum("uses") / F.max("event_count")).alias("share")
     )
+    actions = materialize(actions, "actions")
+    usual_mix = actions.groupBy("event_type").agg((F.sum("share") / max(sessions.count(), 1)).alias("usual"))
+    divergence = F.greatest(F.sum(F.col("uses") * F.log(F.col("share") / F.col("usual"))), F.lit(0.0))
+    compared = actions.join(materialize(usual_mix, "usual-mix"), "event_type")
+    return compared.groupBy(*session).agg(divergence.alias("action_divergence"))
 
 
 def _traits() -> dict[str, Column]:

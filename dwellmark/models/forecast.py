@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.functions.times import HOUR, WEEK, midnight
@@ -13,29 +13,31 @@ from dwellmark.sources.scratch import materialize
 _PRIOR_SESSIONS = 500
 
 
-def forecast_session_starts(sessions: DataFrame, cutoff: dt.date, history_weeks: int = 8) -> DataFrame:
+def forecast_session_starts(sessions: DataFrame, cutoff: dt.date) -> DataFrame:
     """Actual and forecast starts in the 168 hours from ``cutoff``, for each category seen before it.
 
-    An hour's typical count is its median over the past weeks with traffic, which ignores one-off
-    sales. Small categories have too few sessions per hour for that, so their weekly volume is
-    spread by the pattern of the whole shop; the busier an hour, the more its own median counts.
+    Every past week counts, by its volume and less with its age, so that a few stray clocks do not
+    pass for a quiet week. An hour's typical count is the middle of its counts in those weeks, which
+    ignores one-off sales. Small categories have too few sessions per hour for that, so their weekly
+    volume is spread by the pattern of the whole shop; the busier an hour, the more its own counts matter.
     """
     begin = midnight(cutoff)
     hour_start = F.col("hour_start_ts")
     starts = materialize(hourly_starts(sessions), "hourly-starts")
-    history = starts.where(hour_start.between(begin - history_weeks * WEEK, begin - 1)).select(
+    history = starts.where(hour_start < begin).select(
         "category",
-        F.floor((hour_start - begin) / WEEK).alias("week"),
+        F.ceil((begin - hour_start) / WEEK).alias("age"),
         (begin + F.pmod(hour_start - begin, F.lit(WEEK))).alias("hour_start_ts"),
         "session_count",
     )
-    weeks, total = history.agg(F.count_distinct("week"), F.sum("session_count")).first()
+    aged_volume = F.sum(F.col("session_count") / F.sqrt("age"))
+    share = aged_volume / (history.agg(aged_volume).first()[0] or 1)
+    weeks = history.groupBy("age").agg(share.alias("weight"))
 
-    typical = _median_with_zeros(F.collect_list("session_count"), max(weeks, 1))
-    shop = history.groupBy("week", "hour_start_ts").agg(F.sum("session_count").alias("session_count"))
-    shop_pattern = shop.groupBy("hour_start_ts").agg(typical.alias("shop_typical"))
-    own_pattern = history.groupBy("category", "hour_start_ts").agg(typical.alias("own_typical"))
-    shares = history.groupBy("category").agg((F.sum("session_count") / (total or 1)).alias("share"))
+    shop = history.groupBy("age", "hour_start_ts").agg(F.sum("session_count").alias("session_count"))
+    shop_pattern = _typical_counts(shop.join(weeks, "age"), ["hour_start_ts"], "shop_typical")
+    own_pattern = _typical_counts(history.join(weeks, "age"), ["category", "hour_start_ts"], "own_typical")
+    shares = history.groupBy("category").agg(share.alias("share"))
 
     coming_hours = F.sequence(F.lit(begin).cast("long"), F.lit(begin + WEEK - 1), F.lit(HOUR))
     pooled = F.col("share") * F.col("shop_typical")
@@ -59,7 +61,8 @@ def forecast_session_starts(sessions: DataFrame, cutoff: dt.date, history_weeks:
     )
 
 
-def _median_with_zeros(counts: Column, size: int) -> Column:
-    """The median of ``size`` counts of which only the positive ones are listed."""
-    descending = F.sort_array(counts, asc=False)
-    return sum(F.coalesce(F.get(descending, place), F.lit(0)) for place in ((size - 1) // 2, size // 2)) / 2
+def _typical_counts(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The mean count over the middle third of the weeks' weight. Weeks without a row count 0 and come last."""
+    through = F.sum("weight").over(Window.partitionBy(*keys).orderBy(F.desc("session_count"), "age"))
+    inside = F.greatest(F.least(through, F.lit(2 / 3)) - F.greatest(through - F.col("weight"), F.lit(1 / 3)), F.lit(0))
+    return counts.withColumn("part", 3 * inside * F.col("session_count")).groupBy(*keys).agg(F.sum("part").alias(name))

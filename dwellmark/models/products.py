@@ -5,15 +5,15 @@ events, where all pairs of a session's products would grow with its square.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, PRODUCT_KEYS, START, TS
 from dwellmark.functions.times import HOUR, floor_to, midnight
 from dwellmark.operators.order_statistics import TOP_N, with_place
-from dwellmark.operators.partitioning import spread
-from dwellmark.operators.sequences import distinct_steps, with_neighbours
+from dwellmark.operators.sequences import distinct_steps, repeat_rows, with_neighbours
 from dwellmark.operators.sessions import FIRST
 from dwellmark.reports.behaviour import ITEM, session_products
 from dwellmark.sources.scratch import materialize
@@ -24,9 +24,11 @@ _PRIOR_PRODUCTS = 5
 # Moves away from a product are trusted halfway once this many were seen.
 _PRIOR_MOVES = 10
 
-# This much of every move's chance is put down to noise. Chances add up to less than 1, so the model
-# is sparse by construction: fewer than 1 / _NOISE products keep any pull from one product.
-_NOISE = 0.025
+# What a move's chance has above this is a pull on that one product. Chances add up to less than 1, so a
+# product has fewer than 1 / _DIFFUSE such pulls. The rest of every chance goes to a pool of products.
+_DIFFUSE = 0.025
+
+_POOL = ("category", "pool")
 
 
 def product_moves(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
@@ -43,68 +45,104 @@ def product_moves(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     )
 
 
-def product_pulls(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """The positive ``pull`` from ``product`` to ``next_product``: the chance of that move, beyond noise."""
-    moves = materialize(product_moves(events, gap), "moves")
-    leaving = moves.groupBy(*ITEM).agg(F.sum("users").alias("leaving"))
-    pull = F.col("users") / (F.col("leaving") + _PRIOR_MOVES) - _NOISE
-    return moves.join(leaving, list(ITEM)).where(pull > 0).select(*ITEM, "next_product", pull.alias("pull"))
-
-
 def recommend_products(events: DataFrame, cutoff: dt.date, count: int = TOP_N, gap: int = GAP_SECONDS) -> DataFrame:
     """``count`` unseen products per user, fewer only if none remain, from product events before ``cutoff``.
 
-    The score adds two things: the user's taste for the category times the product's share of it,
-    and the chances that others moved on to the product from those that the user has seen.
+    The score adds the user's taste for the category times the product's share of it, and the chances
+    that others moved on to the product from those that the user has seen. All moves shape these chances,
+    yet the model stays small. Likely moves are kept one by one. The others count towards *pools*, the
+    products that are mostly reached from the same one, and a pool is shared out by popularity.
 
-    The result is the best of the whole catalogue, although not all of it is scored. Every product
-    with any pull is. The others rank by popularity alone, in the user's categories or in the shop,
-    and for a user who has seen ``n`` of such a list its first ``count + n`` hold the best unseen ones.
+    The result is the best of the whole catalogue, although not all of it is scored. Every product with a
+    pull of its own is. The others rank by popularity in their pool, their category or the shop, and for a
+    user who has seen ``n`` of such a list its first ``count + n`` hold the best unseen ones.
     """
     history = events.where(F.col(TS) < midnight(cutoff))
     seen = materialize(history.select(*PRODUCT_KEYS).distinct(), "seen")
-    items = materialize(_popularity(seen), "popularity")
-    tastes = spread(seen.groupBy(*CATEGORY_KEYS).agg(F.count("*").alias("seen")), "user_id")
-    totals = tastes.groupBy("user_id").agg(F.sum("seen").alias("seen"))
-
-    places = F.explode(F.sequence(F.lit(1), F.col("seen") + count))
-    in_category = tastes.withColumn("category_place", places).join(items, ["category", "category_place"])
-    in_shop = totals.withColumn("shop_place", places).join(items, "shop_place")
-    popular = in_category.select(*PRODUCT_KEYS).union(in_shop.select(*PRODUCT_KEYS))
-    followed = seen.join(product_pulls(history, gap), list(ITEM)).select(*CATEGORY_KEYS, "next_product", "pull")
+    moves = materialize(product_moves(history, gap), "moves")
+    items = materialize(_popularity(seen, moves), "popularity")
+    pulls, flows = _move_model(moves, items)
 
+    tastes = seen.groupBy(*CATEGORY_KEYS).agg(F.count("*").alias("seen"))
+    totals = tastes.groupBy("user_id").agg(F.sum("seen").alias("seen"))
+    pools = seen.join(flows, list(ITEM)).groupBy("user_id", *_POOL, "pool_size")
+    pools = materialize(pools.agg(F.sum("flow").alias("flow"), F.sum("member").alias("seen")).where("flow > 0"), "pools")
+
+    def leading(lists: DataFrame, length: Column, keys: Sequence[str], place: str) -> DataFrame:
+        places = repeat_rows(lists, length).withColumn(place, F.col("copy_no") + 1)
+        return places.join(items, [*keys, place]).select(*PRODUCT_KEYS, F.lit(0.0).alias("pull"))
+
+    enough = F.col("seen") + count
+    candidates = (
+        leading(totals, enough, [], "shop_place")
+        .union(leading(tastes, enough, ["category"], "category_place"))
+        .union(leading(pools, F.least(enough, "pool_size"), _POOL, "pool_place"))
+        .union(seen.join(pulls, list(ITEM)).select(*CATEGORY_KEYS, "next_product", "pull"))
+    )
     taste = F.coalesce("seen", F.lit(0)) + _PRIOR_PRODUCTS * F.col("category_share")
+    pooled = F.coalesce("flow", F.lit(0)) * F.col("pool_share")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), *ITEM)
     return (
-        popular.withColumn("pull", F.lit(0.0))
-        .union(followed)
-        .groupBy(*PRODUCT_KEYS)
+        candidates.groupBy(*PRODUCT_KEYS)
         .agg(F.sum("pull").alias("pull"))
         .join(seen, list(PRODUCT_KEYS), "left_anti")
         .join(items, list(ITEM))
         .join(tastes, list(CATEGORY_KEYS), "left")
-        .withColumn("score", taste * F.col("product_share") + F.col("pull"))
+        .join(pools.select("user_id", *_POOL, "flow"), ["user_id", *_POOL], "left")
+        .withColumn("score", F.round(taste * F.col("product_share") + F.col("pull") + pooled, 12))
         .withColumn("item_rank", F.row_number().over(best_first))
         .where(F.col("item_rank") <= count)
         .select("user_id", "item_rank", *ITEM, "score")
     )
 
 
-def _popularity(seen: DataFrame) -> DataFrame:
-    """Each product's share of and place in its category, its category's share, and its place in the shop."""
-    items = materialize(seen.groupBy(*ITEM).agg(F.count("*").alias("users")), "audiences")
+def _popularity(seen: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each product's ``pool``, its places in pool, category and shop, and the shares that lead down to it."""
+    sources = moves.groupBy("category", "next_product").agg(F.max(F.struct("users", "product"))["product"])
+    items = seen.groupBy(*ITEM).agg(F.count("*").alias("users")).join(sources.toDF(*ITEM, "pool"), list(ITEM), "left")
+    items = materialize(items.withColumn("pool", F.coalesce("pool", F.lit(""))), "audiences")
     categories = items.groupBy("category").agg(F.sum("users").alias("category_users"))
-    placed = with_place(items, [], "users", ITEM, "shop_place")
-    placed = with_place(placed, ["category"], "users", ITEM, "category_place")
-    return placed.join(categories, "category").select(
-        *ITEM,
-        "shop_place",
-        "category_place",
-        (F.col("users") / F.col("category_users")).alias("product_share"),
-        (F.col("category_users") / items.agg(F.sum("users")).scalar()).alias("category_share"),
+    pools = items.groupBy(*_POOL).agg(F.sum("users").alias("pool_users"), F.count("*").alias("pool_size"))
+    placed = items
+    for groups, place in (([], "shop_place"), (["category"], "category_place"), (_POOL, "pool_place")):
+        placed = placed.join(with_place(items, groups, "users", ITEM, place).select(*ITEM, place), list(ITEM))
+    return (
+        placed.join(categories, "category")
+        .join(pools, list(_POOL))
+        .withColumns(
+            {
+                "pool_share": F.col("users") / F.col("pool_users"),
+                "product_share": F.col("users") / F.col("category_users"),
+                "category_share": F.col("category_users") / items.agg(F.sum("users")).scalar(),
+            }
+        )
     )
 
 
+def _move_model(moves: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each product's ``pull`` on single products, and the ``flow`` of all its other moves into two pools.
+
+    Moves to products of the pool that it leads count towards that. All others count towards the pool of
+    which it is a ``member``, whose products are reached from the same place.
+    """
+    pool_of = items.select(*ITEM, "pool")
+    leaving = moves.groupBy(*ITEM).agg(F.sum("users").alias("leaving"))
+    chance = F.col("users") / (F.col("leaving") + _PRIOR_MOVES)
+    chances = moves.join(leaving, list(ITEM))
+    pulls = chances.where(chance > _DIFFUSE).select(*ITEM, "next_product", (chance - _DIFFUSE).alias("pull"))
+
+    placed = chances.join(pool_of, list(ITEM)).join(pool_of.toDF("category", "next_product", "led"), ["category", "next_product"])
+    pool = F.when(F.col("led") == F.col("product"), F.col("led")).otherwise(F.col("pool"))
+    flows = (
+        placed.select(*ITEM, pool.alias("pool"), F.least(chance, F.lit(_DIFFUSE)).alias("flow"), F.lit(0).alias("member"))
+        .union(pool_of.select("*", F.lit(0.0), F.lit(1)))
+        .groupBy(*ITEM, "pool")
+        .agg(F.sum("flow").alias("flow"), F.sum("member").alias("member"))
+        .join(items.select(*_POOL, "pool_size").distinct(), list(_POOL))
+    )
+    return pulls, flows
+
+
 def embed_products(
     events: DataFrame, size: int = 32, min_sessions: int = 5, passes: int = 4, gap: int = GAP_SECONDS
 ) -> DataFrame:
@@ -117,8 +155,7 @@ def embed_products(
     """
     axes = [f"axis_{number}" for number in range(size)]
     viewed = session_products(events, gap).where(F.col("product").isNotNull())
-    in_order = Window.partitionBy(*CATEGORY_KEYS, START, floor_to(FIRST, HOUR)).orderBy(FIRST, "product")
-    chained = viewed.withColumn("target", F.lead("product").over(in_order))
+    chained = _with_next_product(viewed)
     successions = materialize(chained.groupBy(*ITEM, "target").agg(F.count("*").alias("weight")), "successions")
     products = successions.groupBy(*ITEM).agg(F.sum("weight").alias("session_count"))
 
@@ -137,3 +174,19 @@ def embed_products(
     embedding = F.transform(F.array(*axes), lambda value: value / F.col("length")).alias("embedding")
     listed = products.where(F.col("session_count") >= min_sessions)
     return listed.join(vectors.select("*", length), list(ITEM)).select(*ITEM, "session_count", embedding)
+
+
+def _with_next_product(viewed: DataFrame) -> DataFrame:
+    """Add the ``target`` that each product's session reached next.
+
+    Sessions are sorted an hour at a time. Only each hour's first and last product meet those of the other hours.
+    """
+    session, order = [*CATEGORY_KEYS, START], [FIRST, "product"]
+    in_hour = Window.partitionBy(*session, "hour").orderBy(*order)
+    is_inner = F.lag("product").over(in_hour).isNotNull() & F.col("target").isNotNull()
+    return (
+        viewed.withColumn("hour", floor_to(FIRST, HOUR))
+        .withColumn("target", F.lead("product").over(in_hour))
+        .withColumn("hour", F.when(is_inner, F.col("hour")))
+        .withColumn("target", F.coalesce("target", F.lead("product").over(in_hour)))
+    )

@@ -11,9 +11,11 @@ import pytest
 
 from dwellmark.functions.times import WEEK, midnight
 from dwellmark.models.anomalies import score_sessions
+from dwellmark.models.forecast import forecast_session_starts
 from dwellmark.models.gap_mixture import MIN_SD, fit_pause_mixtures
-from dwellmark.models.products import recommend_products
+from dwellmark.models.products import embed_products, recommend_products
 from dwellmark.models.session_outcomes import FEATURES, session_examples
+from dwellmark.operators.sessions import sessionize
 from dwellmark.operators.validation import usable_events
 from dwellmark.queries import predictions
 from dwellmark.queries.common import CATEGORY_SESSIONS_SQL, EVENTS_SQL
@@ -125,6 +127,13 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_dir, outcomes):
     assert error < sum(abs(actual - starts[name, hour - WEEK]) for name, hour, actual, _ in rows)
 
 
+def test_old_weeks_shape_the_forecast_and_stray_clocks_do_not(spark):
+    old = [event(CUTOFF_TS - week * WEEK, f"user {user}") for week in range(9, 21) for user in range(100)]
+    strays = [event(week * WEEK + 7200, "wrong clock") for week in range(30)]
+    forecast = forecast_session_starts(sessionize(usable_events(frame(spark, old + strays))), predictions.CUTOFF)
+    assert rows_of(forecast.where("forecast_sessions > 0")) == [("tea", CUTOFF_TS, 0, pytest.approx(100))]
+
+
 def test_recommendations_are_unseen_and_hit_more_users_than_best_sellers(spark, medium_dir):
     seen, later = defaultdict(set), defaultdict(set)
     sql = f"WITH {EVENTS_SQL} SELECT DISTINCT user_id, category, product, event_ts < {CUTOFF_TS} FROM kept_products"
@@ -152,6 +161,27 @@ def test_a_user_gets_fewer_recommendations_only_when_nothing_is_left(spark):
     assert Counter(user for (user,) in rows_of(result, "user_id")) == {"most": 3, "one": 10}
 
 
+def test_a_hub_with_many_equal_successors_still_leads_to_them(spark):
+    rows = [event(MONDAY, f"after {hub}", product=hub) for hub in ("pot", "cup")]
+    for number in range(100):
+        for user, hub in enumerate(["pot", "cup"] * 2):
+            rows += [event(MONDAY + step, f"{user} {number}", product=f"{hub}{step * str(number)}") for step in (0, 1)]
+        rows += [event(MONDAY, f"loner {number} {copy}", product=f"more popular {number}") for copy in range(3)]
+    result = recommend_products(usable_events(frame(spark, rows)), predictions.CUTOFF)
+    for hub in ("pot", "cup"):
+        products = rows_of(result.where(result.user_id == f"after {hub}"), "product")
+        assert sum(product.startswith(hub) for (product,) in products) == 9
+
+
+def test_vectors_do_not_depend_on_where_the_clock_hour_falls(spark):
+    def vectors(start):
+        views = ((user, step) for user in range(50) for step in range(6))
+        rows = [event(start + 10 * step, f"user {user}", product=f"p{(user % 3 + step) % 7}") for user, step in views]
+        return np.array([row[-1] for row in rows_of(embed_products(usable_events(frame(spark, rows)), size=4))])
+
+    assert vectors(MONDAY + 3575) == pytest.approx(vectors(MONDAY + 100))
+
+
 def test_products_that_share_sessions_get_closer_vectors(spark, medium_dir):
     result = table_of(predictions.product_vectors(spark, medium_dir))
     counts = sql_rows(medium_dir, f"WITH {PAIRS_SQL} SELECT * FROM product_counts WHERE session_count >= 5")
@@ -213,6 +243,16 @@ def test_a_small_steady_robot_scores_above_every_person(spark):
     assert (top.user_id, top.mean_pause_sec, top.pause_variation) == ("robot", 2, 0)
 
 
+def test_a_unique_action_scores_above_the_ninth_commonest(spark):
+    def visit(user, last_action):
+        actions = [*(f"action {number}" for number in 2 * list(range(8))), last_action]
+        return [event(MONDAY + 7 * step, user, kind=action) for step, action in enumerate(actions)]
+
+    rows = [row for user in range(40) for row in visit(f"user {user}", "ninth")] + visit("odd one", "unheard of")
+    scores = dict(rows_of(score_sessions(usable_events(frame(spark, rows))), "user_id", "unusual_score"))
+    assert scores.pop("odd one") > max(scores.values())
+
+
 @pytest.fixture(scope="module")
 def past_only_dir(awkward_dir, tmp_path_factory):
     rows = sql_rows(awkward_dir, f"SELECT * FROM shop_events WHERE event_time < '{predictions.CUTOFF}'")
