@@ -1,8 +1,9 @@
 """Queries that form sessions, or give events their sessions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dwellmark.columns import CATEGORY_KEYS, END, EVENT_FIELDS, PRODUCT_KEYS, START, VISIT_KEYS
+from dwellmark.columns import CATEGORY_KEYS, END, EVENT_FIELDS, PRODUCT_KEYS, START, TS, VISIT_KEYS
 from dwellmark.functions.times import HOUR, wall_clock
 from dwellmark.operators.intervals import close_borders, join_borders, usable_borders
 from dwellmark.operators.length_limit import sessionize_with_limit
@@ -84,9 +85,10 @@ SELECT user_id, category, session_id, session_start_ts, session_end_ts, event_co
 
 
 def sessions_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category sessions the long way: cut hard borders, then close each at the last event it covers."""
+    """Category sessions the long way: cut hard borders, join every event to its border, and aggregate."""
     events = shop_events(spark, data_dir)
-    return close_borders(events, hard_borders(events))
+    covered = join_borders(events, hard_borders(events)).groupBy(*CATEGORY_KEYS, "session_id", START)
+    return covered.agg(F.max(TS).alias(END), F.count("*").alias("event_count"))
 
 
 SESSIONS_INTERVAL_JOIN_SQL = SESSIONS_BY_AGGREGATION_SQL

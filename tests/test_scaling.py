@@ -1,7 +1,6 @@
 """The properties of plans and of the division of work that large and lopsided data depends on."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from dwellmark.operators.intervals import close_borders
 from dwellmark.operators.sequences import event_pauses, repeat_rows
 from dwellmark.operators.sessions import cell_width, event_cells, sessionize, with_session_bounds
 from dwellmark.queries import behaviour, categories, sessions
-from tests.support import MONDAY, assert_rows, rows_of
+from tests.support import MONDAY, assert_rows, configured, final_plan, rows_of
 
 DAY = 86_400
 FLOOD = 1_000_000
@@ -30,7 +29,6 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@contextmanager
 def cluster_proportions(spark):
     """Scale the sizes that adaptive execution goes by down to those of a test."""
     settings = {
@@ -38,13 +36,7 @@ def cluster_proportions(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+    return configured(spark, settings)
 
 
 def task_sizes(rows) -> list[int]:
@@ -71,6 +63,15 @@ def test_sessions_take_one_pruned_scan_and_shuffle_only_cells(plan_of, query):
     assert plan.count("try_cast(event_time") == 1
 
 
+def test_the_interval_join_form_joins_events_to_borders_by_range(plan_of):
+    assert re.search(r"Join condition: .*session_start_ts#\w+ <= event_ts#\w+", plan_of(sessions.sessions_interval_join))
+
+
+@pytest.mark.parametrize(("query", "tables"), [(sessions.event_gaps, 1), (sessions.borders_to_sessions, 2)])
+def test_running_totals_scan_each_table_once(spark, small_dir, query, tables):
+    assert final_plan(query(spark, small_dir)).count("FileScan") == tables
+
+
 def test_a_ranking_drops_the_also_rans_before_its_shuffle(plan_of):
     steps = operators(plan_of(categories.top_products_by_category))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
