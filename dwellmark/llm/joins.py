@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from dwellmark.sources.scratch import materialize
 
-# So many of the heaviest keys are salted. Any other key holds about one part in as many, or less.
-_HOT_KEYS = 50_000
-_SAMPLED_SHARE = 1 / 32
+# One salt of a key takes about this share of a task's rows, or this many rows if that is more.
+_TASK_SHARE_PER_SALT = 1 / 8
 _ROWS_PER_SALT = 64
+_SAMPLED_SHARE = 1 / 32
 
 # Rows of a few numbers each: about 100 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
@@ -26,11 +26,15 @@ def load_sample(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The heaviest keys of a :func:`load_sample`, each with the number of ``salts`` to spread it over."""
-    salts = F.ceil(F.count("*") / (_SAMPLED_SHARE * _ROWS_PER_SALT)).alias("salts")
-    heaviest = sampled.groupBy(*keys).agg(salts).where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(_HOT_KEYS)
-    capped = F.least("salts", F.lit(shuffle_partitions(sampled))).cast("int")
-    return F.broadcast(materialize(heaviest.withColumn("salts", capped), "hot-keys"))
+    """The keys of a :func:`load_sample` that are too heavy for one salt, each with the ``salts`` that it needs.
+
+    There are at most eight such keys per shuffle partition, so they are broadcast.
+    """
+    loads, tasks = sampled.groupBy(*keys).agg(F.count("*").alias("load")), shuffle_partitions(sampled)
+    fair_share = loads.agg(F.sum("load")).scalar() * _TASK_SHARE_PER_SALT / tasks
+    salts = F.least(F.ceil(F.col("load") / F.greatest(fair_share, F.lit(_SAMPLED_SHARE * _ROWS_PER_SALT))), F.lit(tasks))
+    hot = loads.select(*keys, salts.cast("int").alias("salts")).where(F.col("salts") > 1)
+    return F.broadcast(materialize(hot.repartition(1), "hot-keys"))
 
 
 def with_salts(rows: DataFrame, hot: DataFrame, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.llm.domains import DomainClassifier
 from dwellmark.llm.joins import unused_name
+from dwellmark.llm.samples import hashed_draw
 from dwellmark.sources.scratch import materialize
 
 # How many times longer than the step that is always safe a step may be.
@@ -140,8 +141,8 @@ def _fitted(members: DataFrame, classifier: DomainClassifier, targets: MixTarget
 
     def totals(rate: Column) -> np.ndarray:
         drawn = members.select((rate * F.col("n_tokens")).alias("drawn"), "posteriors")
-        sums = [F.sum(F.col("drawn") * F.col("posteriors")[index]) for index in range(len(classifier.domains))]
-        return np.array([total or 0.0 for total in drawn.select(F.array(*sums) if sums else F.array()).head()[0]])
+        sums = (F.sum(F.col("drawn") * F.col("posteriors")[index]) for index in range(len(classifier.domains)))
+        return np.array([total or 0.0 for total in drawn.agg(*sums).first()])
 
     def error(amounts: np.ndarray) -> float:
         return float(((amounts - target) ** 2 * scale).sum())
@@ -179,8 +180,7 @@ def _rate(posteriors: Column, steps: tuple[tuple[float, ...], ...], max_rate: fl
 
 
 def _draw(id_col: str, text_col: str, seed: int) -> Column:
-    """A number from 0 up to 1 that is the same whenever the row is read."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) / (1 << 53)).alias("draw")
+    return hashed_draw(F.lit(seed), id_col, text_col).alias("draw")
 
 
 def _copies(rate: Column, draw: Column) -> Column:

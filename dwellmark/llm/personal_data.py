@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import Ragged
 from dwellmark.llm.joins import unused_name
+from dwellmark.llm.samples import bounded_sample, hashed_draw
 from dwellmark.llm.semi_markov import Lesson, Segments, SemiMarkovModel
 from dwellmark.llm.span_examples import invented_examples
 from dwellmark.llm.span_features import TELLING_LINE, Tokens, luhn_sum
@@ -78,7 +79,7 @@ def train_span_model(annotated: DataFrame, max_rows: int = 10_000, epochs: int =
 
     Rows with a null are ignored. So is a span that is no candidate, such as one that cuts a word.
     """
-    rows = annotated.select("text", "spans").dropna().orderBy(F.xxhash64("text")).limit(max_rows).collect()
+    rows = bounded_sample(annotated.select("text", "spans").dropna(), max_rows, hashed_draw("text")).collect()
     return _trained(((text, [Span(s.kind, s.start, s.end) for s in spans]) for text, spans in rows), epochs)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dwellmark.llm.arrays import Ragged, dense_codes
 from dwellmark.llm.isolation_forest import IsolationForest
 from dwellmark.llm.joins import unused_name
+from dwellmark.llm.samples import bounded_sample, hashed_draw
 from dwellmark.llm.texts import map_texts, split_words, struct_of, utf8_bytes
 from dwellmark.sources.scratch import materialize
 
@@ -158,7 +159,7 @@ def _fitted(measured: DataFrame, labels: DataFrame, rules: QualityRules) -> Qual
     verdicts = labels.toDF("id", "label").dropna().groupBy("id").agg(F.min(F.col("label").cast("int") > 0).alias("good"))
     labelled = measured.where(~rules.base_failed(F.col("statistics"))).distinct().join(verdicts, "id")
     labelled = materialize(labelled, "labelled-statistics")
-    sample = labelled.where("good").orderBy(F.xxhash64("id", "statistics")).limit(rules.sample_rows).toArrow()
+    sample = bounded_sample(labelled.where("good"), rules.sample_rows, hashed_draw("id", "statistics")).toArrow()
     if len(sample) < max(rules.min_good_rows, 2):
         return QualityModel(rules)
 

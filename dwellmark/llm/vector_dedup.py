@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import Ragged, shared_counts
 from dwellmark.llm.joins import salted_join
+from dwellmark.llm.samples import bounded_sample
 from dwellmark.llm.texts import struct_of
 from dwellmark.llm.tiles import link_members
 from dwellmark.operators.components import connected_components
@@ -127,7 +128,7 @@ def near_duplicate_vectors(
 def _indexed(rows: DataFrame, index: PivotIndex, threshold: float, crowd_sample: int) -> DataFrame:
     """Add a unique ``node``, the ``signature`` (empty for an unusable vector) and the crowd as ``clique``, or 0."""
     half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
-    sample = rows.orderBy(F.rand(index.seed)).limit(crowd_sample).select("vector").toArrow()["vector"]
+    sample = bounded_sample(rows.select("vector"), crowd_sample, F.rand(index.seed)).toArrow()["vector"]
     centres = _crowd_centres(sample, half_angle)
 
     @F.arrow_udf("signature array<int>, clique int")
