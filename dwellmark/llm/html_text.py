@@ -22,6 +22,9 @@ _PARTS = (PROSE - {"td"}) | frozenset("ul ol dl figure hgroup header".split())
 _MOSTLY_LINKS = 0.6
 _REGION_LEVELS = 3
 
+# Content counts so many times more in an article element, and again in a block that holds a title.
+_ANNOUNCED = 3
+
 
 def main_text(html: Column, sigma: float = 1.0) -> Column:
     """The article of a page, one block per line; empty if there is none or the page is null.
@@ -73,7 +76,7 @@ def _article(html: str, sigma: float) -> str:
     # Ratios span orders of magnitude, so their logarithms are clustered. A line of pure markup anchors the low end.
     ratios = smoothed(np.log1p(own_text / [max(line.tags, 1) for line in lines]), sigma) * (own_text > 0)
     content = ratios >= two_means_threshold(np.append(ratios, 0))
-    region = _region(lines, own_text * ratios * content)
+    region = _region(lines, blocks, own_text * ratios * content)
     first, end = _extent(region, lines, blocks, content)
 
     inside = np.flatnonzero(content[first:end]) + first
@@ -111,27 +114,25 @@ def _furniture(lines: list[Line], blocks: list[Block]) -> set[Block]:
     return furniture
 
 
-def _region(lines: list[Line], weights: np.ndarray) -> Block:
+def _region(lines: list[Line], blocks: list[Block], weights: np.ndarray) -> Block:
     """The block that most directly holds the content, or the article element around it."""
+    holders, articles = {}, {}
+    for block in blocks:
+        is_paragraph = block.tag == "div" and block.end - block.first == 1 and lines[block.first].block is block
+        holders[block] = holders[block.parent] if block.tag in _PARTS or is_paragraph else block
+        articles[block] = block if block.tag == "article" else articles.get(block.parent)
+    titled = {holders[line.block] for line in lines if line.block.tag == "h1" and line.link_share < _MOSTLY_LINKS}
+
     scores = defaultdict(float)
-    holders = {}
     for number in np.flatnonzero(weights):
-        block, passed = lines[number].block, []
-        while block.tag in _PARTS and block not in holders:
-            passed.append(block)
-            block = block.parent
-        block = holders.get(block, block)
-        holders.update(dict.fromkeys(passed, block))
-        if block.end - block.first == 1 and block is lines[number].block and block.tag == "div":
-            block = block.parent  # a division used as a paragraph
+        block = holders[lines[number].block]
+        signs = (articles[block] is not None) + (block in titled and block.tag not in ("html", "body"))
         for level in range(_REGION_LEVELS):
             if block:
-                scores[block] += weights[number] / 2**level
+                scores[block] += weights[number] * _ANNOUNCED**signs / 2**level
                 block = block.parent
-    best = around = max(scores, key=scores.get)
-    while around and around.tag not in ("article", "main"):
-        around = around.parent
-    return around or best
+    best = max(scores, key=scores.get)
+    return articles[best] or best
 
 
 def _extent(region: Block, lines: list[Line], blocks: list[Block], content: np.ndarray) -> tuple[int, int]:

@@ -25,6 +25,8 @@ LAYOUTS = {
         f'<div class="comments"><article><p>{prose(5, 900)}</p></article></div><div class="site-footer">{ASIDE}</div>'
     ),
     "nameless divisions": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}<p>{ASIDE}</p></div></div><div>{REPLIES}</div>",
+    "nameless notice in the main element": f"<main><div>{BODY}</div><div><p>{ASIDE}</p></div></main>",
+    "longer nameless reply": f"<div><div>{BODY}</div></div>{LINKS}<div><div><p>{prose(6, 300)}</p></div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now<tr><td>All rights reserved</table>",
     "flat": f'<a href="/">Home</a> <a href="/a">About</a>{BODY}<div><a href="/t">Terms</a></div>',
     "one form around all": f'<form action="/"><div class="menu">{LINKS}</div><div>{BODY}</div></form>',
