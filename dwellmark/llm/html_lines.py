@@ -15,7 +15,8 @@ PROSE = HEADINGS | frozenset("p pre blockquote li dt dd td th caption figcaption
 
 _FURNITURE = frozenset("nav aside header footer form menu dialog".split())
 _GROUPS = frozenset(
-    "html body main article section div center details fieldset figure hgroup ul ol dl table thead tbody tfoot tr".split()
+    "html body main article section div center details fieldset figure hgroup "
+    "ul ol dl table thead tbody tfoot tr".split()
 )
 _BLOCKS = PROSE | _FURNITURE | _GROUPS | {"br", "hr"}
 _UNSEEN = frozenset(
@@ -24,7 +25,8 @@ _UNSEEN = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag ends without their end tags.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 
 # Words in a class, id or role that mark the frame around an article, and those that mark insertions.
 _FRAME_WORDS = frozenset(
@@ -37,6 +39,9 @@ _INSERT_WORDS = frozenset(
     "breadcrumb breadcrumbs pagination pager comment comments reply replies respond discussion disqus copyright".split()
 )
 
+# The names of these, and of anything in highlighted code, describe a topic or a layout.
+_NAMED_FREELY = HEADINGS | {"html", "body", "main"}
+
 # A class that begins like this says what an element has or is about, not what it is.
 _QUALIFIER = re.compile(r"(?:has|with|without|no|tag|category|is)[-_]|.*[-_](?:with|and|has)[-_]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -75,12 +80,19 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     # A tag that is never closed is no text, and the parser would search to the end from each "<" in it.
     unclosed = re.compile("<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
     html = html[: unclosed.start()] if unclosed else html
+    # Eight digits are beyond any code point, and thousands would be beyond what Python converts to a number.
+    html = _LONG_REFERENCE.sub(lambda match: "&#" + (match[1].lstrip("0")[:8] or "0"), html)
     reader = _LineReader()
-    reader.feed(_LONG_REFERENCE.sub(lambda match: "&#" + (match[1].lstrip("0")[:8] or "0"), html.removeprefix("\ufeff")))
+    reader.feed(html.removeprefix("﻿"))
     reader.close()
     return reader.lines, reader.blocks
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    return {word.lower() for name in names if not _QUALIFIER.match(name) for word in _NAME_WORD.findall(name)}
+
+
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -103,11 +115,9 @@ class _LineReader(HTMLParser):
         if tag in _VOID:
             return
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split() if values else ()
-        words = {word.lower() for name in names if not _QUALIFIER.match(name) for word in _NAME_WORD.findall(name)}
-        words = set() if tag in ("html", "body", "main") or self._open_tags["pre"] else words
+        words = _name_words(values) if values and tag not in _NAMED_FREELY and not self._open_tags["pre"] else set()
         unseen = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
-        block = self._new_block("main" if values.get("role") == "main" else tag, values, words) if tag in _BLOCKS else None
+        block = self._new_block(tag, values, words) if tag in _BLOCKS else None
         unseen = unseen or (block is None and not words.isdisjoint(_INSERT_WORDS))
         if tag != "a" or "href" in values:
             self._open.append((tag, block, unseen))
@@ -143,12 +153,13 @@ class _LineReader(HTMLParser):
         self.blocks[0].end = len(self.lines)
 
     def _new_block(self, tag: str, values: dict[str, str], words: set[str]) -> Block:
+        tag = "main" if values.get("role") == "main" else tag
         marks = words | {tag}
         if self._open_tags["article"] or self._open_tags["main"] or not words.isdisjoint(("article", "entry", "post")):
             marks.discard("header")  # this one holds the title
         frame = not (marks.isdisjoint(_FRAME_WORDS) and marks.isdisjoint(_FURNITURE))
-        insert = tag not in HEADINGS and not words.isdisjoint(_INSERT_WORDS)
-        self._block = Block(tag, values.get("class", ""), self._block, len(self.lines), frame and tag not in HEADINGS, insert)
+        insert = not words.isdisjoint(_INSERT_WORDS)
+        self._block = Block(tag, values.get("class", ""), self._block, len(self.lines), frame, insert)
         self.blocks.append(self._block)
         return self._block
 

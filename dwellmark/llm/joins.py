@@ -32,7 +32,8 @@ def hot_keys(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     loads, tasks = sampled.groupBy(*keys).agg(F.count("*").alias("load")), shuffle_partitions(sampled)
     fair_share = loads.agg(F.sum("load")).scalar() * _TASK_SHARE_PER_SALT / tasks
-    salts = F.least(F.ceil(F.col("load") / F.greatest(fair_share, F.lit(_SAMPLED_SHARE * _ROWS_PER_SALT))), F.lit(tasks))
+    per_salt = F.greatest(fair_share, F.lit(_SAMPLED_SHARE * _ROWS_PER_SALT))
+    salts = F.least(F.ceil(F.col("load") / per_salt), F.lit(tasks))
     hot = loads.select(*keys, salts.cast("int").alias("salts")).where(F.col("salts") > 1)
     return F.broadcast(materialize(hot.repartition(1), "hot-keys"))
 

@@ -44,7 +44,8 @@ class MixTargets:
 
     def totals(self, domains: tuple[str, ...], supply: np.ndarray) -> np.ndarray:
         """The tokens wanted of each domain. One with less than ``tolerance`` of all tokens counts as lacking."""
-        named = np.array([domain in self.weights for domain in domains], bool) & (supply > self.tolerance * supply.sum())
+        present = supply > self.tolerance * supply.sum()
+        named = present & np.array([domain in self.weights for domain in domains], bool)
         weights = named * np.array([self.weights.get(domain, 0.0) for domain in domains])
         budget = supply[named].sum() if self.budget is None else self.budget
         return np.where(named, budget * weights / (weights.sum() or 1), supply)

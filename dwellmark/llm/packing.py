@@ -106,7 +106,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), id_col: str
     replaced. No rows give no rows.
     """
     row = unused_name(pieces, "row")
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    stored = materialize(numbered, "pieces")
     lengths = stored.select(F.col(row).alias("row"), "length", F.xxhash64(id_col, "piece").alias("turn"))
     capped = F.least("length", F.lit(capacity.tokens + 1))
     plan = _plan_table(plan_sequences(dict(lengths.groupBy(capped).count().collect()), capacity))

@@ -120,13 +120,16 @@ def _matched(line: str) -> Iterator[Span]:
     def digits(match: re.Match) -> str:
         return re.sub("[^0-9]", "", match[0])
 
+    def is_card(number: str) -> bool:
+        return 14 <= len(number) <= 19 and luhn_sum(number) % 10 == 0
+
     def is_byte(part: str) -> bool:
         return len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255
 
     passing = (
         (match for match in _EMAIL.finditer(line if "@" in line else "") if match[1]),
         (match for match in _IP.finditer(line) if all(map(is_byte, match[0].split(".")))),
-        (match for match in _CARD.finditer(line) if 14 <= len(digits(match)) <= 19 and not luhn_sum(digits(match)) % 10),
+        (match for match in _CARD.finditer(line) if is_card(digits(match))),
         (match for match in _PHONE.finditer(line) if 10 <= len(digits(match)) <= 15),
     )
     for kind, found in zip(BASE_KINDS, passing):

@@ -29,8 +29,8 @@ _CHARACTERS = {
     "n_stops": ".!?",
     "n_punctuation": string.punctuation,
 }
-STATISTICS = ("n_words", "word_chars", "n_short_words", "n_top_word", "n_repeat_words", "n_lines", "n_dup_lines",
-              "dup_line_chars", *_CHARACTERS)
+_OF_WORDS = ("n_words", "word_chars", "n_short_words", "n_top_word", "n_repeat_words")
+STATISTICS = (*_OF_WORDS, "n_lines", "n_dup_lines", "dup_line_chars", *_CHARACTERS)
 
 # What the forest sees: a statistic, what it is divided by, and the difference that is too small to matter.
 _RATIOS = (
@@ -156,7 +156,8 @@ def _measured(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _fitted(measured: DataFrame, labels: DataFrame, rules: QualityRules) -> QualityModel:
-    verdicts = labels.toDF("id", "label").dropna().groupBy("id").agg(F.min(F.col("label").cast("int") > 0).alias("good"))
+    all_good = F.bool_and(F.col("label").cast("int") > 0).alias("good")
+    verdicts = labels.toDF("id", "label").dropna().groupBy("id").agg(all_good)
     labelled = measured.where(~rules.base_failed(F.col("statistics"))).distinct().join(verdicts, "id")
     labelled = materialize(labelled, "labelled-statistics")
     sample = bounded_sample(labelled.where("good"), rules.sample_rows, hashed_draw("id", "statistics")).toArrow()

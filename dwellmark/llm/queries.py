@@ -91,7 +91,8 @@ def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     """Learn the languages from the documents that are labelled good. No other document's ``lang`` is trusted."""
     vetted = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    return train_domain_classifier(docs, docs.select("doc_id", "lang").distinct().join(vetted, "doc_id"), domain_col="lang")
+    languages = docs.select("doc_id", "lang").distinct().join(vetted, "doc_id")
+    return train_domain_classifier(docs, languages, domain_col="lang")
 
 
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
@@ -102,6 +103,7 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
 
 def _findings(docs: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     base = F.filter("spans", lambda span: span.base)
-    counts = [(F.size(base) - F.size(F.array_remove(base.kind, kind))).cast("long").alias(f"n_{kind}") for kind in base_kinds]
+    others = {kind: F.size(F.array_remove(base.kind, kind)) for kind in base_kinds}
+    counts = [(F.size(base) - others[kind]).cast("long").alias(f"n_{kind}") for kind in base_kinds]
     digest = F.sha2(listed(base), 256).alias("base_sha256")
     return docs.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))

@@ -81,7 +81,8 @@ def similarity_sketches(sets: Ragged, bins: int) -> np.ndarray:
         elements = sets.take(unfilled)
         hashes = scramble(elements.values.view(np.uint64) ^ seeds[rounds])
         drawn = ((hashes & np.uint64(0xFFFFFF)) * np.uint64(bins)) >> np.uint64(24)
-        cells = np.repeat(unfilled * bins, elements.sizes) + np.where(rounds < bins, drawn, rounds % bins).view(np.int64)
+        chosen = np.where(rounds < bins, drawn, rounds % bins).view(np.int64)
+        cells = np.repeat(unfilled * bins, elements.sizes) + chosen
         values = (rounds << np.uint64(_VALUE_BITS)) | (hashes >> np.uint64(64 - _VALUE_BITS))
         np.minimum.at(sketches.ravel(), cells.ravel(), values.ravel())
         unfilled, done = unfilled[sketches[unfilled].max(axis=1) == _EMPTY], done + len(rounds)

@@ -12,6 +12,10 @@ from dwellmark.llm.span_features import CUES, PARTS, luhn_sum
 from dwellmark.llm.spans import Span
 
 # In the forms below, # is a digit, % a digit other than 0, and {name} a random word of that sort.
+_DATES = (
+    "{year}-{two}-{two}", "{two}/{two}/{year}", "{day}.{day}.{year}", "{day} {Month} {year}", "{Month} {day}, {year}",
+)
+
 # Each entry has a kind of value, the phrases that lead up to it, and its forms.
 _VALUES = (
     ("email", ("", "", "email: ", "mail ", "write to ", "<"), (
@@ -44,20 +48,20 @@ _VALUES = (
     ("address", ("", "", "lives at ", "Address: ", "ship to "), (
         "% {Word} {Street}", "%# {Word} {Street}", "%## {Word} {Street}", "%### {Word} {Street}",
         "%## {Word} {Word} {Street}", "%##{Initial} {Word} {Street}", "%## {Word} {Street}, {Unit} %#",
-        "%# {Word} {Street}, {Word}, {Initial}{Initial} #####", "%### {Word} {Street}, {Word}, {Initial}{Initial} %####",
+        "%# {Word} {Street}, {Word}, {Initial}{Initial} #####",
+        "%### {Word} {Street}, {Word}, {Initial}{Initial} %####",
     )),
     ("national_id", ("", "SSN ", "SSN: ", "social security number "), ("%##-##-####", "0##-##-####")),
     ("national_id", ("SSN ", "SSN: ", "passport no. ", "passport "), ("%########", "%## ## ####", "{Initial}########")),
-    ("birth_date", ("born ", "born on ", "DOB: ", "date of birth: ", "birthday is "), (
-        "{year}-{two}-{two}", "{two}/{two}/{year}", "{day}.{day}.{year}", "{day} {Month} {year}", "{Month} {day}, {year}",
-    )),
+    ("birth_date", ("born ", "born on ", "DOB: ", "date of birth: ", "birthday is "), _DATES),
 )
 
 # Things that resemble values and are none.
 _DECOYS = (
-    (("", "", "on ", "since "), _VALUES[-1][2]),
+    (("", "", "on ", "since "), _DATES),
     (("", "", "version ", "page ", "at "), (
-        "%", "%#", "%##", "%####", "{year}", "%.#", "%.#.#", "%.##.#", "{year}-{year}", "{two}:{two}", "{two}:{two}:{two}",
+        "%", "%#", "%##", "%####", "{year}", "%.#", "%.#.#", "%.##.#", "{year}-{year}",
+        "{two}:{two}", "{two}:{two}:{two}",
         "$%,###.##", "%,###,###", "%#-%##", "+%", "+%# ###", "%# {word} {street}", "%# {Word} {Word}", "@{word}",
         "{byte}.{byte}.{byte}", "9##.{byte}.{byte}.{byte}", "{byte}.{byte}.{byte}.3##", "{byte}.4##.{byte}.{byte}",
         "{word}.{suffix}", "{word} @ %#", "% %# % %## %#", "{hex}{hex}{hex}{hex}{hex}{hex}", "{word}={hex}{hex}{hex}",

@@ -1,7 +1,7 @@
 """Candidate segments of lines, and the whole-span features by which personal data is recognized.
 
 A token is known only by its shape and by the word list it is in, never by its spelling, so a model
-carries no personal data and works on text in any language.
+carries no personal data. The lists are English; the shapes of numbers and addresses hold in any language.
 """
 
 import re
@@ -79,6 +79,12 @@ def luhn_sum(digits: str) -> int:
     return sum(map(int, digits[::-2] + digits[-2::-2].translate(_LUHN_DOUBLED)))
 
 
+def _letter_case(word: str) -> str:
+    if word.isupper():
+        return "I" if len(word) == 1 else "A"
+    return "Aa" if word[0].isupper() else "a"
+
+
 def _traits(token: str) -> _Traits:
     word_list = _LISTS.get(token.lower(), 0)
     digits = token if token.isascii() and token.isdigit() and len(token) < 20 else ""
@@ -86,10 +92,11 @@ def _traits(token: str) -> _Traits:
         is_year = len(token) == 4 and token[:2] in ("19", "20")
         shape, detail = "9", "year" if is_year else f"{len(token)}{token[0] == '0'}"
     elif token.isalpha():
-        shape = "I" if token.isupper() and len(token) == 1 else "A" if token.isupper() else "Aa" if token[0].isupper() else "a"
-        detail = word_list
+        shape, detail = _letter_case(token), word_list
+    elif token.isalnum():
+        shape, detail = "a9", bool(re.fullmatch("[0-9a-fA-F]{1,4}", token))
     else:
-        shape, detail = ("a9", bool(re.fullmatch("[0-9a-fA-F]{1,4}", token))) if token.isalnum() else (token, "")
+        shape, detail = token, ""
     return _Traits(
         kind=zlib.crc32(f"{shape} {detail}".encode()),
         shape=zlib.crc32(shape.encode()),

@@ -90,7 +90,8 @@ def _groups(texts: DataFrame, threshold: float, sketcher: Sketcher) -> DataFrame
         raise ValueError("threshold must be above 0 and at most 1")
     described = map_texts(F.col("text"), sketcher.describe, "n_shingles long, set_id binary, buckets array<long>")
     sketches = texts.select("identity", described.alias("sketch"))
-    sketches = materialize(sketches.select("identity", "sketch.*", F.monotonically_increasing_id().alias("row")), "sketches")
+    row = F.monotonically_increasing_id().alias("row")  # final once it is stored
+    sketches = materialize(sketches.select("identity", "sketch.*", row), "sketches")
     worded = sketches.where(F.col("n_shingles") > 0)
     nodes = worded.groupBy("set_id").agg(
         F.min("row").alias("node"), F.min("identity").alias("identity"), F.any_value("buckets").alias("buckets")
@@ -159,7 +160,8 @@ def _verified_links(followers: DataFrame, sets: DataFrame, threshold: Fraction)
     delta = F.concat(F.array_except("shingles", "leading"), F.array_except("leading", "shingles"))
     compared = paired.withColumns({"size": F.size("shingles").cast("long"), "delta": delta})
     follows = similar(F.col("size") + F.size("leading"), F.size("delta"))
-    members = compared.select(F.col("leader").alias("group"), "node", follows.cast("int").alias("clique"), "size", "delta")
+    clique = follows.cast("int").alias("clique")
+    members = compared.select(F.col("leader").alias("group"), "node", clique, "size", "delta")
     members = materialize(members, "deltas")
 
     to_leaders = members.where(F.col("clique") == 1).select("node", "group")

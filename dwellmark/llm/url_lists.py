@@ -105,7 +105,7 @@ def _active_intervals(probes: DataFrame, intervals: DataFrame) -> DataFrame:
 
     capture = F.col("capture")
     lengths = F.sequence(F.lit(1), F.least(_labels(capture.host), F.lit(most_labels)))
-    suffixes = F.transform(lengths, lambda labels: F.call_function("substring_index", capture.host, F.lit("."), -labels))
+    suffixes = F.transform(lengths, lambda count: F.call_function("substring_index", capture.host, F.lit("."), -count))
     listed = salted_join(probes.withColumn("host", F.explode(suffixes)), shapes, ["host"], capture)
     prefix = F.call_function("substring_index", capture.path, F.lit("/"), F.col("depth") + 1)
     lookups = listed.select("capture", "host", F.inline("shapes")).select(

@@ -121,7 +121,10 @@ def near_duplicate_vectors(
     rooted = materialize(rooted, "rooted")
     components = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     return salted_join(rooted, components, ["root"], F.col("node")).select(
-        F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+        F.col("id").alias(id_col),
+        "n_links",
+        "component_id",
+        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
     )
 
 
@@ -173,7 +176,8 @@ def _links_in_lists(indexed: DataFrame, index: PivotIndex, threshold: float) ->
             return np.zeros((len(left), len(right)), bool)
         pivot = left["group"][0].as_py() % index.pivots
         links = index.candidates(pivot, Ragged.of_lists(left["signature"]), Ragged.of_lists(right["signature"]))
-        these, those = (_scaled(Ragged.of_lists(side["vector"]).values.reshape(len(side), -1)) for side in (left, right))
+        these = _scaled(Ragged.of_lists(left["vector"]).values.reshape(len(left), -1))
+        those = _scaled(Ragged.of_lists(right["vector"]).values.reshape(len(right), -1))
         rows, columns = np.nonzero(links)
         if len(rows) > _DENSE_CANDIDATES * links.size:
             products = (these @ those.T)[rows, columns]

@@ -24,7 +24,8 @@ def prose(seed, words: int = 120, lang: str = "en") -> str:
     """Sentences of made-up words of a made-up language."""
     draw, syllables = random.Random(seed), _SYLLABLES[lang].split()
     tokens = ["".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words)]
-    return " ".join(f"{' '.join(sentence).capitalize()}." for sentence in itertools.batched(tokens, draw.randint(8, 14)))
+    sentences = itertools.batched(tokens, draw.randint(8, 14))
+    return " ".join(f"{' '.join(sentence).capitalize()}." for sentence in sentences)
 
 
 def odd_rows() -> list[tuple]:

@@ -36,7 +36,7 @@ def test_edges_lead_to_the_lowest_node(nodes, edges):
 
 
 def test_runs_stay_within_their_limit_unless_one_item_exceeds_it():
-    assert [(run.start, run.stop) for run in runs_within(np.array([2, 3, 9, 5, 0, 1]), 5)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    assert list(runs_within(np.array([2, 3, 9, 5, 0, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
 @settings(deadline=None)

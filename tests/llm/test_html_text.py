@@ -16,15 +16,20 @@ BODY = f"<h1>A title</h1><p>{ONE}</p><p>Short.</p><h2>Part</h2><p>{TWO}</p><ul><
 ARTICLE = "\n".join(["A title", ONE, "Short.", "Part", TWO, "x", "y", THREE, "End."])
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8)) + "</ul>"
 REPLIES = "".join(
-    f'<div><div><a href="/u">user</a> <span>today</span></div><div><p>{prose(seed, 30)}</p></div></div>' for seed in range(4)
+    f'<div><div><a href="/u">user</a> <span>today</span></div><div><p>{prose(seed, 30)}</p></div></div>'
+    for seed in range(4)
 )
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{BODY}</article></main><aside><p>{ASIDE}</p></aside>",
+    "semantic": (
+        f"<header><h1>Site</h1>{LINKS}</header><main><article>{BODY}</article></main><aside><p>{ASIDE}</p></aside>"
+    ),
     "named divisions": (
         f'<div id="cookieNotice"><p>{ASIDE}</p></div><div class="post has-comments">{BODY}</div>'
         f'<div class="comments"><article><p>{prose(5, 900)}</p></article></div><div class="site-footer">{ASIDE}</div>'
     ),
-    "nameless divisions": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}<p>{ASIDE}</p></div></div><div>{REPLIES}</div>",
+    "nameless divisions": (
+        f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}<p>{ASIDE}</p></div></div><div>{REPLIES}</div>"
+    ),
     "nameless notice in the main element": f"<main><div>{BODY}</div><div><p>{ASIDE}</p></div></main>",
     "longer nameless reply": f"<div><div>{BODY}</div></div>{LINKS}<div><div><p>{prose(6, 300)}</p></div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now<tr><td>All rights reserved</table>",
@@ -38,7 +43,7 @@ LAYOUTS = {
             f"<form><p>{ASIDE}</p><button>Go</button></form><p hidden>x</p><svg><text>x</text></svg>{LINKS}<h2>",
         )
     ),
-    "title in a header": f"<article>{BODY.replace('<h1>A title</h1>', '<header><h1>A title</h1></header>')}<footer>Tags</footer>",
+    "title in a header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<footer>Tags</footer>",
     "sections": f"<div>{LINKS}</div><div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
 }
 SMALL_PAGES = {
@@ -86,7 +91,8 @@ def test_small_and_broken_pages_have_defined_texts(texts):
 
 def test_very_long_very_deep_and_scrambled_pages_are_read_whole(spark):
     draw, pieces = random.Random(0), re.findall("<[^>]*>|[^<]{1,20}", "".join(LAYOUTS.values()))
-    long, deep, unclosed = f"<p>{ONE}</p>" * 8000, "<div><blockquote><b>" * 10_000 + ONE, f"<p>{ONE}</p>" + "<a " * 100_000
+    long, deep = f"<p>{ONE}</p>" * 8000, "<div><blockquote><b>" * 10_000 + ONE
+    unclosed = f"<p>{ONE}</p>" + "<a " * 100_000
     found = extracted(spark, [long, deep, unclosed, *("".join(draw.choices(pieces, k=40)) for _ in range(1500))])
     assert (found[long], found[deep], found[unclosed]) == ("\n".join([ONE] * 8000), ONE, ONE)
 

@@ -50,7 +50,8 @@ def test_rates_of_blended_documents_meet_the_targets_without_going_negative(clas
 
 def test_targets_beyond_reach_end_at_the_least_squares_optimum(classifier, blends):
     mixture = fit_mixture(blends, classifier, MixTargets({"de": 1, "en": 0}, max_rate=2))
-    supply, target, expected = (np.array(list(part.values())) for part in (mixture.supply, mixture.target, mixture.expected))
+    totals = mixture.supply, mixture.target, mixture.expected
+    supply, target, expected = (np.array(list(by_domain.values())) for by_domain in totals)
     tokens = 50 * 32 * np.array([range(1, 7), range(7, 1, -1)])
     rates = np.ones(6)
     for _ in range(5000):

@@ -117,10 +117,12 @@ def test_odd_rows_come_back_out_of_the_sequences_under_every_capacity(spark, ids
     packed = pack_pieces(with_clashing_columns(pieces), capacity)
     assert_gapless_within(rows_of(packed, "sequence_id", "offset", "length"), capacity)
 
-    sequences = {number: np.frombuffer(ids, "<u4") for number, ids in rows_of(assemble_sequences(packed), "sequence_id", "ids")}
+    assembled = rows_of(assemble_sequences(packed), "sequence_id", "ids")
+    sequences = {number: np.frombuffer(ids, "<u4") for number, ids in assembled}
+    places = rows_of(packed, "doc_id", "piece", "sequence_id", "offset", "length")
     found = Counter(
         (doc_id, piece, *sequences[number][offset : offset + length].tolist())
-        for doc_id, piece, number, offset, length in rows_of(packed, "doc_id", "piece", "sequence_id", "offset", "length")
+        for doc_id, piece, number, offset, length in places
     )
     cut = ((doc_id, itertools.batched(ids_of(text), 256)) for doc_id, text in rows)
     assert found == Counter((doc_id, piece, *ids) for doc_id, parts in cut for piece, ids in enumerate(parts))

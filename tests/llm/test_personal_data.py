@@ -57,7 +57,8 @@ def labellings(segments: Segments, types: int, position: int, last: int):
     yield from ([(None, 0), *rest] for rest in labellings(segments, types, position + 1, last))
     for candidate in np.flatnonzero(segments.start == position):
         for label in range(1, types + 1):
-            yield from ([(candidate, label), *rest] for rest in labellings(segments, types, segments.end[candidate], last))
+            rests = labellings(segments, types, segments.end[candidate], last)
+            yield from ([(candidate, label), *rest] for rest in rests)
 
 
 def total_score(labelling, scores, transitions) -> float:
@@ -96,7 +97,8 @@ def test_the_likelihood_sums_over_all_labellings_and_its_gradients_are_right():
 
     nudges = [np.random.default_rng(1).normal(size=gradient.shape) * 1e-6 for gradient in gradients]
     change = likelihood(lesson, scores + nudges[0], transitions + nudges[1])[0] - value
-    assert change == pytest.approx(sum((gradient * nudge).sum() for gradient, nudge in zip(gradients, nudges)), rel=1e-3)
+    predicted = sum((gradient * nudge).sum() for gradient, nudge in zip(gradients, nudges))
+    assert change == pytest.approx(predicted, rel=1e-3)
 
 
 def test_the_query_digests_the_pattern_matches_and_leaves_clean_documents_alone(spark, medium_dir):

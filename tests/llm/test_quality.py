@@ -30,7 +30,7 @@ def labels(spark, rows):
 
 def test_the_query_counts_like_a_plain_reading(spark, small_dir):
     result = queries.quality_verdicts(spark, small_dir)
-    assert result.dtypes[:8] == [*((name, "bigint") for name in BASE_COLUMNS[:6]), ("base_failed", "boolean"), ("kept", "boolean")]
+    assert result.dtypes[:8] == list(zip((*BASE_COLUMNS, "kept"), ["bigint"] * 6 + ["boolean"] * 2))
     expected = [counted_by_hand(*row) for row in stored_rows(small_dir, "documents", "doc_id", "text")]
     assert_rows(result, expected, *BASE_COLUMNS)
     assert result.where("base_failed AND kept").count() == 0

@@ -47,7 +47,8 @@ def armoured(data: bytes, label: str = "PRIVATE KEY") -> str:
 
 
 def web_token(header, *parts: bytes) -> str:
-    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in (json.dumps(header).encode(), *parts))
+    encoded = map(base64.urlsafe_b64encode, (json.dumps(header).encode(), *parts))
+    return ".".join(part.decode().rstrip("=") for part in encoded)
 
 
 P, Q = 2**521 - 1, 2**607 - 1
@@ -103,7 +104,7 @@ def test_the_query_digests_the_pattern_matches(spark, medium_dir):
 
 def test_base_spans_are_those_of_the_plain_patterns_in_any_text(spark):
     draw = random.Random(1)
-    parts = [*"\"' :=\n😀.", "Password", "api_KEY", "apikey", "ſecret", "token=", "AKIA", "A1B2C3D4", "deadbeef", "abc12"]
+    parts = [*"\"' :=\n😀.", *"Password api_KEY apikey ſecret token= AKIA A1B2C3D4 deadbeef abc12".split()]
     rows = [(number, "".join(draw.choices(parts, [*[1] * 14, 5, 5, 2], k=30))) for number in range(2000)] + odd_rows()
     result = scan_secrets(with_clashing_columns(documents(spark, rows)))
     assert result.count() == len(rows)

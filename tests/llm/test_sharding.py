@@ -29,7 +29,8 @@ def test_the_query_cuts_the_documents_in_id_order_into_equal_bytes(spark, medium
     result = queries.balanced_shards(spark, medium_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "bigint", "bigint", "string", "int", "bigint", "int"]
     described = zip(rows, sizes, places)
-    assert_rows(result, [(doc_id, size, zlib.crc32(text), "bytes", *place, None) for (doc_id, text), size, place in described])
+    expected = [(doc_id, size, zlib.crc32(text), "bytes", *place, None) for (doc_id, text), size, place in described]
+    assert_rows(result, expected)
     for (total,) in rows_of(result.groupBy("shard").sum("size"), "sum(size)"):
         assert abs(total - sum(sizes) / 24) <= max(sizes)
     assert not re.search("Python|Pandas|Arrow", final_plan(result))

@@ -8,7 +8,8 @@ from tests.support import assert_rows, rows_of
 
 
 def entries(spark, rows):
-    return spark.createDataFrame(rows, "pattern string, action string, category string, listed_at long, expires_at long")
+    schema = "pattern string, action string, category string, listed_at long, expires_at long"
+    return spark.createDataFrame(rows, schema)
 
 
 def captures(spark, rows, time_type="long"):
@@ -19,7 +20,8 @@ def judged_by_replaying_the_log(url, time, log):
     parts, latest = urlsplit(url), {}
     for entry in sorted(log, key=lambda entry: (entry[3], ACTIONS.index(entry[1]), entry[4] or 2**62, entry[2])):
         host, slash, path = entry[0].partition("/")
-        if entry[3] <= time and f".{parts.hostname}".endswith(f".{host}") and f"{parts.path}/".startswith(f"{slash}{path}/"):
+        covers = f".{parts.hostname}".endswith(f".{host}") and f"{parts.path}/".startswith(f"{slash}{path}/")
+        if covers and entry[3] <= time:
             latest[len(host), len(path)] = entry
     active = [entry for _, entry in sorted(latest.items()) if entry[1] != "remove" and time < (entry[4] or 2**62)]
     return (*active[-1][:3], active[-1][1] != "block") if active else (None, None, None, True)
@@ -33,7 +35,10 @@ def test_a_log_becomes_intervals_that_end_at_the_next_entry_or_on_expiry(spark):
         ("example.org", "BLOCK", "malware", 10**6, 10**6 + 5),
         ("https://example.org/docs/", "allow", None, 15, None),
         ("example.org/old", "block", "spam", 30, 30),
-        *((*entry, None) for entry in [(None, "block", "x", 1), ("", "block", "x", 1), ("a.b", "?", "x", 1), ("a.b", None, "x", 1)]),
+        (None, "block", "x", 1, None),
+        ("", "block", "x", 1, None),
+        ("a.b", "?", "x", 1, None),
+        ("a.b", None, "x", 1, None),
         ("a.b", "block", "x", None, None),
     ]
     intervals = validity_intervals(entries(spark, log + log))
@@ -46,7 +51,8 @@ def test_a_log_becomes_intervals_that_end_at_the_next_entry_or_on_expiry(spark):
 
 
 def test_verdicts_equal_a_replay_of_the_log_up_to_each_fetch(spark):
-    draw, hosts, paths = random.Random(4), ["a.org", "www.a.org", "x.www.a.org", "ba.org", "org"], ["", "/en", "/en/1", "/eng"]
+    hosts, paths = ["a.org", "www.a.org", "x.www.a.org", "ba.org", "org"], ["", "/en", "/en/1", "/eng"]
+    draw = random.Random(4)
     times = [draw.choice((-1, 1, 1)) * draw.randrange(1, 10**digits) for digits in range(1, 11) for _ in range(12)]
     log = [
         (draw.choice(hosts) + draw.choice(paths), draw.choice(ACTIONS), draw.choice("pq"), *draw.sample([*times], 2))
@@ -64,7 +70,8 @@ def test_verdicts_equal_a_replay_of_the_log_up_to_each_fetch(spark):
 def test_odd_captures_keep_their_rows_and_columns(spark):
     log = entries(spark, [("bad.org", "block", "spam", 0, None), ("[::1]", "block", "local", 0, None)])
     blocked = [
-        "HTTP://user:pw@WWW.Bad.ORG.:8080/x", " bad.org ", "//bad.org#a", "http://bad.org\\@good.org", "http://[::1]:80/",
+        "HTTP://user:pw@WWW.Bad.ORG.:8080/x", " bad.org ", "//bad.org#a", "http://bad.org\\@good.org",
+        "http://[::1]:80/",
         "http://" + "a." * 50_000 + "bad.org" + "/b" * 50_000, *["http://bad.org/"] * 500,
     ]
     kept = [None, "", "not a url", "http://notbad.org", "http://bad.org@good.org", "http://good.org/bad.org?bad.org"]
@@ -83,7 +90,8 @@ def test_times_without_a_zone_are_utc_to_the_microsecond(spark):
 
 
 def test_a_long_history_of_one_host_is_not_paired_with_all_its_captures(spark):
-    flips = "'a.org' AS pattern", "if(id % 2 = 0, 'block', 'remove') AS action", "'x' AS category", "id * 60 AS listed_at"
+    action = "if(id % 2 = 0, 'block', 'remove') AS action"
+    flips = "'a.org' AS pattern", action, "'x' AS category", "id * 60 AS listed_at"
     rows = spark.range(100_000).selectExpr("'http://a.org/' AS url", "id * 60 + 1 AS fetched_at")
     result = judge_captures(rows, spark.range(100_000).selectExpr(*flips))
     assert_rows(result.groupBy("kept", result.fetched_at % 120).count(), [(False, 1, 50_000), (True, 61, 50_000)])

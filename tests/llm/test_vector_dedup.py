@@ -50,7 +50,8 @@ def test_planted_pairs_are_recalled_and_none_below_the_threshold_links(spark):
     vectors = unit(rng.standard_normal((1000, 64)))
     partners = np.concatenate([turned(vectors[:500], 0.9001, rng), turned(vectors[500:], 0.8999, rng)])
     rows = list(enumerate(np.concatenate([vectors, 3 * partners]).tolist()))
-    found, truth = dict(rows_of(near_duplicate_vectors(table(spark, rows)), "vec_id", "n_links")), linked_by_all_pairs(rows)
+    found = dict(rows_of(near_duplicate_vectors(table(spark, rows)), "vec_id", "n_links"))
+    truth = linked_by_all_pairs(rows)
     assert all(found[vec_id] <= links for vec_id, links, *_ in truth)
     assert sum(found.values()) >= 0.95 * sum(links for _, links, *_ in truth) > 0
 
@@ -61,7 +62,8 @@ def test_links_are_counted_exactly_in_and_around_a_crowd_of_a_third_of_the_rows(
     centre = unit(rng.standard_normal(16))
     crowd, fringe = (turned(np.tile(centre, (count, 1)), cosine, rng) for count, cosine in ((150, 0.99), (60, 0.92)))
     chain = [[math.cos(step * 0.4), math.sin(step * 0.4), *[0] * 14] for step in range(7)]
-    rows = list(enumerate(np.concatenate([rng.standard_normal((300, 16)), crowd, [centre] * 50, fringe, chain]).tolist()))
+    vectors = np.concatenate([rng.standard_normal((300, 16)), crowd, [centre] * 50, fringe, chain])
+    rows = list(enumerate(vectors.tolist()))
     everywhere = PivotIndex(pivots=5, signature_length=4, lists=3, min_shared=3)
     assert_rows(near_duplicate_vectors(table(spark, rows), index=everywhere), linked_by_all_pairs(rows))
 
@@ -69,7 +71,8 @@ def test_links_are_counted_exactly_in_and_around_a_crowd_of_a_third_of_the_rows(
 def test_odd_vectors_link_with_nothing_and_a_cosine_on_the_threshold_links(spark):
     useless = [None, [], [0.0] * 4, [1.0, None, 0, 0], [math.nan, 1, 1, 1], [math.inf, 1, 1, 1]]
     rows = list(enumerate(useless * 2, 100))
-    rows += [(1, [1, 0, 0, 0]), (2, [9, 3, 3, 1]), (3, [1, 0, 0]), (4, [0, 1e300]), (4, [0, 1e300]), (None, [0, 1e-300])]
+    rows += [(1, [1, 0, 0, 0]), (2, [9, 3, 3, 1]), (3, [1, 0, 0])]
+    rows += [(4, [0, 1e300]), (4, [0, 1e300]), (None, [0, 1e-300])]
     expected = [(vec_id, 0, vec_id, True) for vec_id in (3, *range(100, 112))]
     expected += [(1, 1, 1, True), (2, 1, 1, False), (4, 2, 4, True), (4, 2, 4, True), (None, 2, 4, False)]
     assert_rows(near_duplicate_vectors(with_clashing_columns(table(spark, rows))), expected)
@@ -77,7 +80,7 @@ def test_odd_vectors_link_with_nothing_and_a_cosine_on_the_threshold_links(spark
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, small_dir):
     result = queries.near_duplicate_embeddings(spark, small_dir)
-    assert result.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert_rows(result, linked_by_all_pairs(stored_rows(small_dir, "embeddings", "vec_id", "embedding")))
 
 
