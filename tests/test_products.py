@@ -66,7 +66,8 @@ def test_tiles_are_pruned_however_many_wide_baskets_there_are(spark, monkeypatch
     held = np.random.default_rng(3).random((200, 40)) < 0.6
     rows = [("guest", "tea", int(basket), f"{product:02}") for basket, product in np.argwhere(held)]
     items = spark.createDataFrame(rows, "user_id string, category string, session_start_ts long, product string")
-    pairs = count_pairs(items, ["category"], lambda tile: tile.shared >= 85, Layout(narrow_products=2, shard_items=1000))
+    layout = Layout(narrow_products=2, shard_items=1000)
+    pairs = count_pairs(items, ["category"], lambda tile: tile.shared >= 85, layout)
     shared = held.T.astype(int) @ held
     expected = [(f"{one:02}", f"{other:02}", int(shared[one, other])) for one, other in np.argwhere(shared >= 85)]
     assert_rows(pairs, [row for row in expected if row[0] != row[1]], "product", "other_product", "shared_sessions")

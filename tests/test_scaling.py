@@ -64,7 +64,8 @@ def test_sessions_take_one_pruned_scan_and_shuffle_only_cells(plan_of, query):
 
 
 def test_the_interval_join_form_joins_events_to_borders_by_range(plan_of):
-    assert re.search(r"Join condition: .*session_start_ts#\w+ <= event_ts#\w+", plan_of(sessions.sessions_interval_join))
+    plan = plan_of(sessions.sessions_interval_join)
+    assert re.search(r"Join condition: .*session_start_ts#\w+ <= event_ts#\w+", plan)
 
 
 @pytest.mark.parametrize(("query", "tables"), [(sessions.event_gaps, 1), (sessions.borders_to_sessions, 2)])
