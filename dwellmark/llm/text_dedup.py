@@ -4,8 +4,9 @@
 2. Nodes that agree in a band share a bucket. A bucket's *leader* is its most central member.
 3. Every member is verified against its leader on the full sets. That settles a group of near
    copies, however large, with one comparison per member.
-4. Members that fail are compared with everyone else under that leader, in tiles. So every pair
-   that shares a bucket is either verified or already connected.
+4. Members that fail are compared with everyone else under that leader, in tiles, unless the two
+   have too many shingles of their own to be similar. So every pair that shares a bucket is verified,
+   ruled out or already connected.
 5. The links are closed into components.
 """
 
@@ -28,6 +29,9 @@ from dwellmark.sources.scratch import materialize
 _BLOCK_MEMBERS = 1024
 _BLOCK_SHINGLES = 1 << 18
 
+# The share of a set that is its own is rounded down to so many grades.
+_GRADES = 32
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -150,6 +154,12 @@ def _verified_links(followers: DataFrame, sets: DataFrame, threshold: Fraction)
     def similar(total_size, difference):
         return threshold.denominator * (total_size - difference) >= threshold.numerator * (total_size + difference)
 
+    def settled(cohort: Column, other: Column) -> Column:
+        # Shingles that only one set has add to the difference, and similar sets are of similar size.
+        most, least = (F.shiftright(extreme(cohort, other), 1) for extreme in (F.greatest, F.least))
+        apart = threshold.numerator * (most + _GRADES) > threshold.denominator * (_GRADES - least)
+        return apart | (cohort.bitwiseAND(other) % 2 == 1)
+
     def similar_members(left: pa.Table, right: pa.Table) -> np.ndarray:
         deltas, others = Ragged.of_lists(left["delta"]), Ragged.of_lists(right["delta"])
         difference = np.add.outer(deltas.sizes, others.sizes) - 2 * shared_counts(deltas, others)
@@ -159,11 +169,26 @@ def _verified_links(followers: DataFrame, sets: DataFrame, threshold: Fraction)
     paired = salted_join(followers, leader_sets, ["leader"], F.col("node")).join(sets, "node")
     delta = F.concat(F.array_except("shingles", "leading"), F.array_except("leading", "shingles"))
     compared = paired.withColumns({"size": F.size("shingles").cast("long"), "delta": delta})
-    follows = similar(F.col("size") + F.size("leading"), F.size("delta"))
-    clique = follows.cast("int").alias("clique")
-    members = compared.select(F.col("leader").alias("group"), "node", clique, "size", "delta")
-    members = materialize(members, "deltas")
-
-    to_leaders = members.where(F.col("clique") == 1).select("node", "group")
-    among_members = link_members(members, 1 / _BLOCK_MEMBERS + F.size("delta") / _BLOCK_SHINGLES, similar_members)
-    return to_leaders.union(among_members.select("node", "root")).toDF("source", "target")
+    follows = similar(F.col("size") + F.size("leading"), F.size("delta")).alias("follows")
+    members = materialize(compared.select(F.col("leader").alias("group"), "node", follows, "size", "delta"), "deltas")
+
+    load = 1 / _BLOCK_MEMBERS + F.size("delta") / _BLOCK_SHINGLES
+    cohort = 2 * F.floor(_GRADES * F.col("own") / F.col("size")).cast("int") + F.col("follows").cast("int")
+    among = link_members(_with_own_shingles(members, load).withColumn("cohort", cohort), load, settled, similar_members)
+    return members.where("follows").select("node", "group").union(among.select("node", "root")).toDF("source", "target")
+
+
+def _with_own_shingles(members: DataFrame, load: Column) -> DataFrame:
+    """Add ``own``: at least so many shingles of a member's delta are in no other delta of its group.
+
+    Pages that merely share a template or a long passage have many, and are then told apart without comparing
+    them in pairs. Counting pays only where the unlinked members fill more than a block. Elsewhere it is 0.
+    """
+    unlinked = members.where(~F.col("follows")).groupBy("group").agg(F.sum(load).alias("load"))
+    large = materialize(unlinked.where(F.col("load") > 1).select("group"), "large-groups")
+    if large.isEmpty():
+        return members.withColumn("own", F.lit(0))
+    shingles = salted_join(members, large, ["group"], F.col("node")).withColumn("shingle", F.explode("delta"))
+    holders = shingles.groupBy("group", "shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+    own = holders.where(F.col("holders") == 1).groupBy("group", "node").agg(F.count("*").alias("own"))
+    return members.join(materialize(own, "own-shingles"), ["group", "node"], "left").fillna({"own": 0})

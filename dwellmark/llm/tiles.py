@@ -16,37 +16,42 @@ from dwellmark.llm.arrays import lowest_reachable
 from dwellmark.llm.joins import salted_join
 from dwellmark.operators.partitioning import spread
 
-_CLIQUE_BITS = 32
+_COHORT_BITS = 32
 
 
-def link_members(members: DataFrame, load: Column, linked: Callable[[pa.Table, pa.Table], np.ndarray]) -> DataFrame:
+def link_members(
+    members: DataFrame,
+    load: Column,
+    settled: Callable[[Column, Column], Column],
+    linked: Callable[[pa.Table, pa.Table], np.ndarray],
+) -> DataFrame:
     """Find the links among rows of equal ``group``.
 
-    Rows have a long ``node``, an int ``clique`` and whatever ``linked`` needs to return the boolean
-    matrix of two blocks. Members of one clique other than 0 are known to belong together and are not
-    compared, so the work on a huge group of copies is linear. ``load`` is the share of a block that
-    a row takes.
+    Rows have a long ``node``, an int ``cohort`` and whatever ``linked`` needs to return the boolean
+    matrix of two blocks. ``settled`` tells the pairs of cohorts whose members need no comparing, being
+    known to belong together or apart. That keeps the work on a huge group of copies linear. ``load`` is
+    the share of a block that a row takes.
 
     Returns, per tile and ``node`` with links there, their number ``links`` and the smallest node
     ``root`` that they lead to.
     """
-    sizes = members.groupBy("group", "clique").agg(F.ceil(F.sum(load)).alias("blocks"))
-    cliques = sizes.groupBy("group").agg(F.collect_list(F.struct("clique", "blocks")).alias("cliques"))
-    others = F.filter("cliques", lambda other: (other.clique == 0) | (other.clique != F.col("clique")))
+    sizes = members.groupBy("group", "cohort").agg(F.ceil(F.sum(load)).alias("blocks"))
+    cohorts = sizes.groupBy("group").agg(F.collect_list(F.struct("cohort", "blocks")).alias("cohorts"))
+    others = F.filter("cohorts", lambda other: ~settled(F.col("cohort"), other.cohort))
     partners = F.transform(
-        others, lambda other: F.sequence(_block(other.clique, F.lit(0)), _block(other.clique, other.blocks - 1))
+        others, lambda other: F.sequence(_block(other.cohort, F.lit(0)), _block(other.cohort, other.blocks - 1))
     )
     layout = (
-        cliques.select("group", "cliques", F.inline("cliques"))
-        .select("group", "clique", "blocks", F.flatten(partners).alias("partners"))
+        cohorts.select("group", "cohorts", F.inline("cohorts"))
+        .select("group", "cohort", "blocks", F.flatten(partners).alias("partners"))
         .where(F.size("partners") > 0)
     )
     tiled = (
-        salted_join(members, layout, ["group", "clique"], F.col("node"))
-        .withColumn("block", _block(F.col("clique"), F.pmod(F.hash("node"), F.col("blocks"))))
+        salted_join(members, layout, ["group", "cohort"], F.col("node"))
+        .withColumn("block", _block(F.col("cohort"), F.pmod(F.hash("node"), F.col("blocks"))))
         .withColumn("partner", F.explode("partners"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("clique", "blocks", "partners", "partner")
+        .drop("cohort", "blocks", "partners", "partner")
     )
 
     def compare_tile(tile: pa.Table) -> pa.Table:
@@ -61,10 +66,11 @@ def link_members(members: DataFrame, load: Column, linked: Callable[[pa.Table, p
     return spread(tiled, *tile_key).groupBy(*tile_key).applyInArrow(compare_tile, "node long, links long, root long")
 
 
-def _block(clique: Column, number: Column) -> Column:
-    return F.shiftleft(clique.cast("long"), _CLIQUE_BITS) + number
+def _block(cohort: Column, number: Column) -> Column:
+    return F.shiftleft(cohort.cast("long"), _COHORT_BITS) + number
 
 
 def _summary(nodes: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> pa.Table:
     links = np.bincount(sources, minlength=len(nodes)) + np.bincount(targets, minlength=len(nodes))
-    return pa.table({"node": nodes, "links": links, "root": lowest_reachable(nodes, sources, targets)}).filter(links > 0)
+    roots = lowest_reachable(nodes, sources, targets)
+    return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)

@@ -107,13 +107,13 @@ def near_duplicate_vectors(
     indexed = materialize(_indexed(rows, index, threshold, crowd_sample), "pivot-index")
     found = materialize(_links_in_lists(indexed, index, threshold), "vector-links")
 
-    crowded = indexed.where(F.col("clique") > 0)
-    crowds = crowded.groupBy("clique").agg(F.min("node").alias("first"), (F.count("*") - 1).alias("fellows"))
+    crowded = indexed.where(F.col("crowd") > 0)
+    crowds = crowded.groupBy("crowd").agg(F.min("node").alias("first"), (F.count("*") - 1).alias("fellows"))
     crowds = F.broadcast(crowds)  # at most a row per sampled vector
-    edges = found.select("node", "root").union(crowded.join(crowds, "clique").select("node", "first"))
+    edges = found.select("node", "root").union(crowded.join(crowds, "crowd").select("node", "first"))
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce("fellows", F.lit(0))
     rooted = (
-        indexed.join(crowds, "clique", "left")
+        indexed.join(crowds, "crowd", "left")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(edges.toDF("source", "target")), "node", "left")
         .select("id", "node", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
@@ -129,23 +129,23 @@ def near_duplicate_vectors(
 
 
 def _indexed(rows: DataFrame, index: PivotIndex, threshold: float, crowd_sample: int) -> DataFrame:
-    """Add a unique ``node``, the ``signature`` (empty for an unusable vector) and the crowd as ``clique``, or 0."""
+    """Add a unique ``node``, the ``signature`` (empty for an unusable vector) and the ``crowd``, or 0."""
     half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
     sample = bounded_sample(rows.select("vector"), crowd_sample, F.rand(index.seed)).toArrow()["vector"]
     centres = _crowd_centres(sample, half_angle)
 
-    @F.arrow_udf("signature array<int>, clique int")
+    @F.arrow_udf("signature array<int>, crowd int")
     def describe(batch: pa.Array) -> pa.Array:
         signatures = np.full((len(batch), index.signature_length), -1, np.int32)
-        cliques = np.zeros(len(batch), np.int32)
+        crowds = np.zeros(len(batch), np.int32)
         for positions, units in _unit_blocks(batch, max(_CELLS_AT_ONCE // index.pivots, 1)):
             signatures[positions] = index.signatures(units)
             if units.shape[1] in centres:
                 numbers, points = centres[units.shape[1]]
                 inside = units @ points.T >= half_angle
-                cliques[positions] = numbers[inside.argmax(axis=1)] * inside.any(axis=1)
+                crowds[positions] = numbers[inside.argmax(axis=1)] * inside.any(axis=1)
         usable = signatures >= 0
-        return struct_of(signature=Ragged.of_sizes(signatures[usable], usable.sum(axis=1)).to_lists(), clique=cliques)
+        return struct_of(signature=Ragged.of_sizes(signatures[usable], usable.sum(axis=1)).to_lists(), crowd=crowds)
 
     described = rows.withColumn("entry", describe("vector"))
     return described.select("id", "vector", "entry.*", F.monotonically_increasing_id().alias("node"))
@@ -189,8 +189,8 @@ def _links_in_lists(indexed: DataFrame, index: PivotIndex, threshold: float) ->
 
     postings = indexed.withColumn("pivot", F.explode(F.slice("signature", 1, index.lists)))
     group = F.size("vector").cast("long") * index.pivots + F.col("pivot")
-    members = postings.select(group.alias("group"), "node", "clique", "signature", "vector")
-    return link_members(members, F.lit(1 / _BLOCK_VECTORS), linked)
+    members = postings.select(group.alias("group"), "node", F.col("crowd").alias("cohort"), "signature", "vector")
+    return link_members(members, F.lit(1 / _BLOCK_VECTORS), lambda crowd, other: (crowd == other) & (crowd > 0), linked)
 
 
 def _unit_blocks(lists: pa.Array | pa.ChunkedArray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dwellmark.llm import joins, queries, text_dedup
+from dwellmark.llm import joins, queries, text_dedup, tiles
 from dwellmark.llm.arrays import Ragged
 from dwellmark.llm.sketches import Sketcher, similarity_sketches
 from dwellmark.llm.text_dedup import drop_near_duplicates, near_duplicates
@@ -67,7 +67,7 @@ def test_pairs_on_the_threshold_share_a_band_and_unrelated_texts_none():
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, small_dir):
     result = queries.near_duplicate_documents(spark, small_dir)
-    assert result.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.schema.simpleString() == "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
     assert_rows(result, grouped_by_all_pairs(stored_rows(small_dir, "documents", "doc_id", "text"), 2))
 
 
@@ -79,12 +79,32 @@ def test_no_link_is_lost_in_crowded_buckets_chains_and_odd_rows(spark, monkeypat
     offshoots = [edited(text, 3, text) for text in borderline[::5]]
     chain = [numbered(1000 + 8 * step, 1100 + 8 * step) for step in range(12)]
     on_and_below = [numbered(2000, 2046), numbered(2005, 2051), numbered(3000, 3045), numbered(3005, 3050)]
-    texts = [*[template] * 200, *borderline, *offshoots, *chain, *on_and_below, "ONE", "", prose("no id")]
+    tails = [f"{template} {numbered(100 * length, 101 * length)}" for length in range(40, 70)]
+    tails += [f"{numbered(9000, 9200)} {numbered(1000 * length, 1001 * length)}" for length in range(15, 45)]
+    texts = [*[template] * 200, *tails, *borderline, *offshoots, *chain, *on_and_below, "ONE", "", prose("no id")]
     rows = [*zip(random.Random(0).sample(range(1000, 2000), len(texts)), texts), *odd_rows()]
     result = near_duplicates(with_clashing_columns(documents(spark, rows)), sketcher=Sketcher(2))
     assert_rows(result, grouped_by_all_pairs(rows, 2))
 
 
+def test_pages_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    compared, link_members = spark.sparkContext.accumulator(0), tiles.link_members
+
+    def counting(members, load, settled, linked):
+        def counted(left, right):
+            compared.add(len(left) * len(right))
+            return linked(left, right)
+
+        return link_members(members, load, settled, counted)
+
+    monkeypatch.setattr(text_dedup, "link_members", counting)
+    monkeypatch.setattr(text_dedup, "_BLOCK_MEMBERS", 64)
+    pages = [f"{numbered(0, 100)} {numbered(100 * page, 100 * page + 16)}" for page in range(1, 3000)]
+    result = near_duplicates(documents(spark, enumerate([*pages, f"{pages[7]} more"])), sketcher=Sketcher(2))
+    assert_rows(result.where("NOT kept"), [(len(pages), 7)], "doc_id", "component_id")
+    assert 0 < compared.value < text_dedup._BLOCK_MEMBERS * len(pages)
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose("first", 300), prose("second", 300)
     rows = [(7, text), (3, edited(text, 2, 1)), (None, text), (5, other), (5, other), (8, None), (9, None)]
