@@ -80,7 +80,8 @@ def session_figures(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 def _action_divergences(events: DataFrame, sessions: DataFrame, gap: int) -> DataFrame:
     session = [*CATEGORY_KEYS, START]
     typed = event_cells(events.fillna("", ["event_type"]), (*CATEGORY_KEYS, "event_type"), cell_width(gap))
-    placed = join_on_cells(typed.withColumnRenamed("event_count", "uses"), sessions_by_cell(sessions, gap), CATEGORY_KEYS)
+    typed = typed.withColumnRenamed("event_count", "uses")
+    placed = join_on_cells(typed, sessions_by_cell(sessions, gap), CATEGORY_KEYS)
     actions = placed.groupBy(*session, "event_type").agg(
         F.sum("uses").alias("uses"), (F.sum("uses") / F.max("event_count")).alias("share")
     )

@@ -66,7 +66,8 @@ def recommend_products(events: DataFrame, cutoff: dt.date, count: int = TOP_N, g
     tastes = seen.groupBy(*CATEGORY_KEYS).agg(F.count("*").alias("seen"))
     totals = tastes.groupBy("user_id").agg(F.sum("seen").alias("seen"))
     pools = seen.join(flows, list(ITEM)).groupBy("user_id", *_POOL, "pool_size")
-    pools = materialize(pools.agg(F.sum("flow").alias("flow"), F.sum("member").alias("seen")).where("flow > 0"), "pools")
+    pools = pools.agg(F.sum("flow").alias("flow"), F.sum("member").alias("seen"))
+    pools = materialize(pools.where(F.col("flow") > 0), "pools")
 
     def leading(lists: DataFrame, length: Column, keys: Sequence[str], place: str) -> DataFrame:
         places = repeat_rows(lists, length).withColumn(place, F.col("copy_no") + 1)
@@ -131,10 +132,12 @@ def _move_model(moves: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFram
     chances = moves.join(leaving, list(ITEM))
     pulls = chances.where(chance > _DIFFUSE).select(*ITEM, "next_product", (chance - _DIFFUSE).alias("pull"))
 
-    placed = chances.join(pool_of, list(ITEM)).join(pool_of.toDF("category", "next_product", "led"), ["category", "next_product"])
-    pool = F.when(F.col("led") == F.col("product"), F.col("led")).otherwise(F.col("pool"))
+    next_pools = pool_of.toDF("category", "next_product", "next_pool")
+    placed = chances.join(pool_of, list(ITEM)).join(next_pools, ["category", "next_product"])
+    diffuse = F.least(chance, F.lit(_DIFFUSE))
+    pool = F.when(F.col("next_pool") == F.col("product"), F.col("next_pool")).otherwise(F.col("pool"))
     flows = (
-        placed.select(*ITEM, pool.alias("pool"), F.least(chance, F.lit(_DIFFUSE)).alias("flow"), F.lit(0).alias("member"))
+        placed.select(*ITEM, pool.alias("pool"), diffuse.alias("flow"), F.lit(0).alias("member"))
         .union(pool_of.select("*", F.lit(0.0), F.lit(1)))
         .groupBy(*ITEM, "pool")
         .agg(F.sum("flow").alias("flow"), F.sum("member").alias("member"))

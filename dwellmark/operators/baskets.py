@@ -90,7 +90,8 @@ def count_pairs(
     cells = materialize(_counted_cells(wide, narrow, group, select), "cells")
 
     sides = catalogue.where(F.col("family").isNotNull()).select(*group, *_SIDE)
-    others = _leading(sides, [*group, "family"], per_family, "product").toDF(*group, *(f"other_{name}" for name in _SIDE))
+    others = _leading(sides, [*group, "family"], per_family, "product")
+    others = others.toDF(*group, *(f"other_{name}" for name in _SIDE))
     partners = cells.where("selected").join(others, [*group, "other_family"])
     partners = _leading(partners, [*group, "family"], best, F.desc("wide"), "other_product")
     selected = sides.join(partners, [*group, "family"]).where(F.col("product") != F.col("other_product"))
@@ -210,7 +211,8 @@ def _count_tile(
     shared = np.zeros((len(rows.names), len(columns.names)), dtype=np.int64)
     for first in range(0, len(wide), _BASKETS_AT_ONCE):
         copies = wide["baskets"][first : first + _BASKETS_AT_ONCE].to_numpy()
-        shared += ((rows.incidence(first, len(copies)).T * copies) @ columns.incidence(first, len(copies))).astype(np.int64)
+        weighted = rows.incidence(first, len(copies)).T * copies
+        shared += (weighted @ columns.incidence(first, len(copies))).astype(np.int64)
 
     own_column = columns.codes(rows.names)
     lone = rows.alone & (own_column >= 0)

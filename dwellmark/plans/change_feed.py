@@ -58,7 +58,8 @@ def write_change_feed(deliveries: DataFrame, path: str, since: dt.date | None =
         fresh = deliveries.where(F.col("landed_at") >= F.lit(max(settled) + dt.timedelta(days=1)).cast("timestamp_ntz"))
         pieces = materialize(_daily_pieces(usable_events(fresh), CATEGORY_KEYS, GAP_SECONDS), "pieces")
         touched = materialize(_sessions_near(pieces, stored().where(F.col("load_date") < since)), "touched")
-        feed = _changes(pieces.unionByName(touched), CATEGORY_KEYS, GAP_SECONDS).where(F.col("load_date") > max(settled))
+        feed = _changes(pieces.unionByName(touched), CATEGORY_KEYS, GAP_SECONDS)
+        feed = feed.where(F.col("load_date") > max(settled))
     else:
         feed = session_changes(usable_events(deliveries))
     write_partitioned(feed, path, "load_date", keep_others=since is not None)

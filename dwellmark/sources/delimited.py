@@ -15,6 +15,9 @@ NEWLINE = "\n"
 _IN_QUOTES = r'(?:[^"\\]++|\\[\s\S])*+'
 _QUOTED = f'"{_IN_QUOTES}"'
 
+# Columns that tell whether some text ends in quotes, if it begins outside of them and if it begins inside.
+_ASSUMPTIONS = ("from_outside", "from_inside")
+
 
 def raw_fields(line: Column, separator: str, count: int) -> Column:
     """An array that begins with the line's first ``count`` fields, quotes and all. The rest is never split."""
@@ -28,7 +31,8 @@ def raw_fields(line: Column, separator: str, count: int) -> Column:
 def count_fields(line: Column, separator: str) -> Column:
     """One more than the line's separators outside quoted fields."""
     between = _literal(separator)
-    return F.regexp_count(F.regexp_replace(line, rf"(?:\A|(?<={between})){_QUOTED}(?={between}|\z)", ""), F.lit(between)) + 1
+    unquoted = F.regexp_replace(line, rf"(?:\A|(?<={between})){_QUOTED}(?={between}|\z)", "")
+    return F.regexp_count(unquoted, F.lit(between)) + 1
 
 
 def decoded(field: Column) -> Column:
@@ -70,9 +74,10 @@ def join_broken_records(lines: DataFrame, separator: str) -> DataFrame:
         ends_in_quotes(value, separator).alias("from_outside"),
         (~value.contains('"') | ends_in_quotes(F.concat(F.lit('"'), value), separator)).alias("from_inside"),
     )
-    in_stretch, in_file = Window.partitionBy(*stretch).orderBy("position"), Window.partitionBy("file").orderBy("stretch")
+    in_stretch = Window.partitionBy(*stretch).orderBy("position")
+    in_file = Window.partitionBy("file").orderBy("stretch")
     followed = _followed(materialize(numbered, "numbered-lines"), in_stretch)
-    ends = followed.groupBy(*stretch).agg(*(F.max_by(end, "position").alias(end) for end in ("from_outside", "from_inside")))
+    ends = followed.groupBy(*stretch).agg(*(F.max_by(name, "position").alias(name) for name in _ASSUMPTIONS))
     starts = _followed(ends, in_file).select(*stretch, F.lag("from_outside", 1, False).over(in_file).alias("inside"))
     known = (
         followed.join(starts.hint("merge"), stretch)
@@ -91,9 +96,9 @@ def _followed(steps: DataFrame, order: WindowSpec) -> DataFrame:
     outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
     # A step that ends alike either way settles the matter, and the steps after it can only flip it.
     settled = F.last(F.when(outside == inside, outside.cast("int") + flips), ignorenulls=True).over(so_far)
-    counted = steps.withColumn("flips", F.count(F.when(outside & ~inside, 1)).over(so_far)).withColumn("settled", settled)
-    ends = {"from_outside": 0, "from_inside": 1}
-    return counted.withColumns({end: (F.coalesce("settled", F.lit(start)) + flips) % 2 == 1 for end, start in ends.items()})
+    counted = steps.withColumn("flips", F.count(F.when(outside & ~inside, 1)).over(so_far))
+    ends = {name: (F.coalesce("settled", F.lit(start)) + flips) % 2 == 1 for start, name in enumerate(_ASSUMPTIONS)}
+    return counted.withColumn("settled", settled).withColumns(ends)
 
 
 def _put_together(parts: DataFrame, scope: Column) -> DataFrame:
