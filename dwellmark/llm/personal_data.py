@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import Ragged
-from dwellmark.llm.joins import unused_name
 from dwellmark.llm.samples import bounded_sample, hashed_draw
 from dwellmark.llm.semi_markov import Lesson, Segments, SemiMarkovModel
 from dwellmark.llm.span_examples import invented_examples
@@ -44,8 +43,7 @@ def personal_data_spans(text: Column, model: SemiMarkovModel | None = None, caut
     telling token. Its spans are added where they touch no base span. Each must beat the alternative by
     log odds of ``caution``, so a higher value finds less and errs less.
     """
-    model = starter_model() if model is None else model
-    return map_texts(text, functools.partial(_scan, model=model, caution=caution), SPANS_TYPE)
+    return map_texts(text, functools.partial(_scan, model=model or starter_model(), caution=caution), SPANS_TYPE)
 
 
 def find_personal_data(
@@ -63,9 +61,8 @@ def redact_personal_data(
     docs: DataFrame, model: SemiMarkovModel | None = None, caution: float = 1.0, text_col: str = "text"
 ) -> DataFrame:
     """The same rows and columns, with each span replaced by ``[REDACTED]``. Other texts, and nulls, are untouched."""
-    text, spans = F.col(text_col), unused_name(docs, "spans")
-    found = docs.withColumn(spans, personal_data_spans(text, model, caution))
-    return found.withColumn(text_col, redacted(text, F.col(spans))).drop(spans)
+    scan = functools.partial(_scan, model=model or starter_model(), caution=caution)
+    return docs.withColumn(text_col, redacted(F.col(text_col), scan))
 
 
 @functools.cache

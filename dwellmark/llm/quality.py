@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import Ragged, dense_codes
 from dwellmark.llm.isolation_forest import IsolationForest
-from dwellmark.llm.joins import unused_name
 from dwellmark.llm.samples import bounded_sample, hashed_draw
 from dwellmark.llm.texts import map_texts, split_words, struct_of, utf8_bytes
 from dwellmark.sources.scratch import materialize
@@ -67,9 +66,8 @@ class QualityRules:
     false_rejection_cost: float = 2.0
     seed: int = 0
 
-    def base_failed(self, statistics: Column) -> Column:
-        repetitive = 100 * statistics.n_repeat_words > self.max_repeat_percent * statistics.n_words
-        return (statistics.n_words < self.min_words) | repetitive
+    def base_failed[Counts: (Column, np.ndarray)](self, n_words: Counts, n_repeat_words: Counts) -> Counts:
+        return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
 
 
 @dataclass(frozen=True)
@@ -92,8 +90,21 @@ class QualityModel:
 
         return anomaly_score(statistics)
 
-    def keeps(self, statistics: Column) -> Column:
-        return ~self.rules.base_failed(statistics) & (self.score(statistics) < self.threshold)
+    def verdict(self, statistics: Column) -> Column:
+        """A struct of ``base_failed``, the ``anomaly_score`` and ``kept``."""
+        failed, score = self.rules.base_failed(statistics.n_words, statistics.n_repeat_words), self.score(statistics)
+        kept = ~failed & (score < self.threshold)
+        return F.struct(failed.alias("base_failed"), score.alias("anomaly_score"), kept.alias("kept"))
+
+    def keeps(self, text: Column) -> Column:
+        """The ``kept`` of a text's :meth:`verdict`, measured and judged in one step."""
+        return map_texts(text, self._kept, "boolean")
+
+    def _kept(self, texts: pa.Array) -> pa.Array:
+        statistics = _statistics(texts)
+        failed = self.rules.base_failed(*(statistics.field(name).to_numpy() for name in ("n_words", "n_repeat_words")))
+        scores = 0.0 if self.forest is None else self.forest.scores(_ratios(statistics))
+        return pa.array(~failed & (scores < self.threshold))
 
 
 def rule_statistics(text: Column) -> Column:
@@ -122,14 +133,8 @@ def judge_quality(
     judged, alike. A score equal to the threshold is rejected. Other columns are ignored. No rows give no rows.
     """
     measured = _measured(docs, id_col, text_col)
-    model, statistics = _fitted(measured, labels.select(id_col, label_col), rules), F.col("statistics")
-    return measured.select(
-        F.col("id").alias(id_col),
-        "statistics.*",
-        rules.base_failed(statistics).alias("base_failed"),
-        model.score(statistics).alias("anomaly_score"),
-        model.keeps(statistics).alias("kept"),
-    )
+    verdict = _fitted(measured, labels.select(id_col, label_col), rules).verdict(F.col("statistics"))
+    return measured.withColumn("verdict", verdict).select(F.col("id").alias(id_col), "statistics.*", "verdict.*")
 
 
 def fit_quality_model(
@@ -146,8 +151,7 @@ def fit_quality_model(
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """The rows that the model keeps, with all their columns. Texts are not shuffled."""
-    name = unused_name(docs, "statistics")
-    return docs.withColumn(name, rule_statistics(F.col(text_col))).where(model.keeps(F.col(name))).drop(name)
+    return docs.where(model.keeps(F.col(text_col)))
 
 
 def _measured(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -158,8 +162,8 @@ def _measured(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _fitted(measured: DataFrame, labels: DataFrame, rules: QualityRules) -> QualityModel:
     all_good = F.bool_and(F.col("label").cast("int") > 0).alias("good")
     verdicts = labels.toDF("id", "label").dropna().groupBy("id").agg(all_good)
-    labelled = measured.where(~rules.base_failed(F.col("statistics"))).distinct().join(verdicts, "id")
-    labelled = materialize(labelled, "labelled-statistics")
+    failed = rules.base_failed(F.col("statistics.n_words"), F.col("statistics.n_repeat_words"))
+    labelled = materialize(measured.where(~failed).distinct().join(verdicts, "id"), "labelled-statistics")
     sample = bounded_sample(labelled.where("good"), rules.sample_rows, hashed_draw("id", "statistics")).toArrow()
     if len(sample) < max(rules.min_good_rows, 2):
         return QualityModel(rules)

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmark.llm.joins import unused_name
 from dwellmark.llm.key_formats import decode_base64, is_private_key, is_signed_token
 from dwellmark.llm.spans import SPANS_TYPE, Span, redacted, span_lists
 from dwellmark.llm.texts import map_texts, matches
@@ -63,8 +62,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The same rows and columns, with each secret replaced by ``[REDACTED]``. Other texts, and nulls, are untouched."""
-    text, spans = F.col(text_col), unused_name(docs, "spans")
-    return docs.withColumn(spans, secret_spans(text)).withColumn(text_col, redacted(text, F.col(spans))).drop(spans)
+    return docs.withColumn(text_col, redacted(F.col(text_col), _scan))
 
 
 def _scan(texts: pa.Array) -> pa.Array:

@@ -3,13 +3,15 @@
 ``base`` tells whether a fixed pattern found the span, rather than a model or a decoder.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dwellmark.llm.texts import map_texts
+
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()}))
@@ -33,16 +35,15 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def redacted(text: Column, spans: Column, placeholder: str = "[REDACTED]") -> Column:
-    """The text with every span replaced. Overlapping spans are replaced together, and null stays null."""
+def redacted(text: Column, scan: Callable[[pa.Array], pa.Array], placeholder: str = "[REDACTED]") -> Column:
+    """The text without the spans that ``scan`` finds. Overlapping spans are replaced together, and null stays null."""
 
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), findings.to_pylist())
-        return pa.array([original and _without(original, found, placeholder) for original, found in pairs], pa.string())
+    def rewritten(texts: pa.Array) -> pa.Array:
+        pairs = zip(texts, scan(texts).to_pylist())
+        return pa.array([_without(old.as_py(), spans, placeholder) if spans else None for old, spans in pairs], "str")
 
-    # Only the few texts that have spans are sent to Python.
-    return F.coalesce(redact(F.when(F.size(spans) > 0, F.make_valid_utf8(text)), spans), text)
+    # Only the few texts that change come back from Python.
+    return F.coalesce(map_texts(text, rewritten, "string"), text)
 
 
 def _without(text: str, spans: list[dict], placeholder: str) -> str:

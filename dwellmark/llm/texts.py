@@ -31,6 +31,7 @@ def map_texts(
 
     Null arrives as the empty text, and invalid UTF-8 as U+FFFD. ``compute`` sees about
     ``slice_bytes`` at a time, or one longer text, so its memory does not depend on the batch size.
+    Each call takes a Python worker per task, so do all steps on a text in one.
     """
 
     @F.arrow_udf(return_type)
@@ -38,6 +39,9 @@ def map_texts(
         for batch in batches:
             for run in runs_within(pc.binary_length(batch).to_numpy() + _ROW_BYTES, slice_bytes):
                 yield compute(pa.concat_arrays([batch[run]]).cast(pa.string()))
+            # Workers outlive their tasks, and an idle one should not sit on its peak of memory.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     return over_texts(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
