@@ -2,8 +2,8 @@
 
 Up to a factor, the scores solve ``score = 1 + damping * inflow(score)``. A pass sends the equation's
 residual along the edges several times. Adding up these waves would be plain power iteration. Mixing
-them by least squares instead, as restarted GMRES does, takes about a third of the shuffles. All
-that the driver sees is the small matrix of the waves' inner products.
+them by least squares instead, as restarted GMRES does, takes far fewer shuffles. Only the small
+matrix of the waves' inner products is collected.
 """
 
 import itertools

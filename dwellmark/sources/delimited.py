@@ -7,7 +7,7 @@ backslash. Quotes anywhere else are plain text.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dwellmark.sources.scratch import materialize
+from dwellmark.sources.scratch import Successive
 
 TAB = "\t"
 NEWLINE = "\n"
@@ -76,7 +76,8 @@ def join_broken_records(lines: DataFrame, separator: str) -> DataFrame:
     )
     in_stretch = Window.partitionBy(*stretch).orderBy("position")
     in_file = Window.partitionBy("file").orderBy("stretch")
-    followed = _followed(materialize(numbered, "numbered-lines"), in_stretch)
+    stages = Successive("records")
+    followed = _followed(stages.store(numbered), in_stretch)
     ends = followed.groupBy(*stretch).agg(*(F.max_by(name, "position").alias(name) for name in _ASSUMPTIONS))
     starts = _followed(ends, in_file).select(*stretch, F.lag("from_outside", 1, False).over(in_file).alias("inside"))
     known = (
@@ -87,7 +88,7 @@ def join_broken_records(lines: DataFrame, separator: str) -> DataFrame:
     is_broken = F.col("continues") | F.col("goes_on")
     fragments = _put_together(known.where(is_broken), F.col("stretch"))
     records = _put_together(fragments, F.when(~is_broken, F.col("stretch")))
-    return known.where(~is_broken).select(value).union(records.select(value))
+    return stages.store(known.where(~is_broken).select(value).union(records.select(value)))
 
 
 def _followed(steps: DataFrame, order: WindowSpec) -> DataFrame:
