@@ -14,11 +14,11 @@ from dwellmark.llm.arrays import Ragged
 from dwellmark.llm.texts import matches, split_words
 
 _CACHED_WORDS = 1 << 20
-_WORDS_AT_ONCE = 512
 
 # Latin letters and the marks that may follow them. Such a word is cached as its lower-case stem and its marks.
 _MARKS = "[!#$%&*,.:;?]"
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_MARKS}*$"
+_STEM = "^[a-zß-öø-ÿ]+$"
 
 # A tokenizer may be run word by word if that gives the same ids for this text.
 _PROBE = " It's a  TEST,\tisn't it?!\n\nÉté: Straße... Über### 12 345, x%&*$; \r\n"
@@ -78,15 +78,29 @@ class TextEncoder:
             self._forget()
         known = len(self._words)
         merged = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, sizes = [self._ids.values], [self._ids.sizes]
-        for start in range(known, len(merged.dictionary), _WORDS_AT_ONCE):
-            fresh = merged.dictionary[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(fresh, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(fresh)))
-        self._words, self._ids = merged.dictionary, Ragged.of_sizes(np.concatenate(ids), np.concatenate(sizes))
+        fresh = self._tokenized(merged.dictionary[known:])
+        ids, sizes = np.append(self._ids.values, fresh.values), np.append(self._ids.sizes, fresh.sizes)
+        self._words, self._ids = merged.dictionary, Ragged.of_sizes(ids, sizes)
         return self._ids.take(merged.indices.to_numpy()[known:])
 
+    def _tokenized(self, words: pa.Array) -> Ragged:
+        """A stem needs no normalizing or splitting, which take most of the time, so it goes straight to the model."""
+        tokenizer, split_stem, spelling = self._tokenizer, self._tokenizer.model.tokenize, self._spelling
+        ids, ends = [], [0]
+        for word, is_stem in zip(words.to_pylist(), matches(words, _STEM).tolist()):
+            if is_stem:
+                ids += [token.id for token in split_stem(word.translate(spelling))]
+            else:
+                ids += tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return Ragged(np.array(ids, np.uint32), np.array(ends))
+
+    @cached_property
+    def _spelling(self) -> list[str]:
+        """How the model spells each of the first 256 code points."""
+        splitter, letters = self._tokenizer.pre_tokenizer, list(map(chr, range(256)))
+        return ["".join(part for part, _ in splitter.pre_tokenize_str(one)) for one in letters] if splitter else letters
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids = Ragged.of_sizes(np.empty(0, np.uint32), np.empty(0, np.int64))
