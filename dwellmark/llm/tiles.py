@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import lowest_reachable
-from dwellmark.llm.joins import salted_join
+from dwellmark.llm.joins import BROADCAST_ROWS, salted_join
 from dwellmark.operators.partitioning import spread
+from dwellmark.sources.scratch import materialize
 
 _COHORT_BITS = 32
 
@@ -35,20 +36,13 @@ def link_members(
     Returns, per tile and ``node`` with links there, their number ``links`` and the smallest node
     ``root`` that they lead to.
     """
-    sizes = members.groupBy("group", "cohort").agg(F.ceil(F.sum(load)).alias("blocks"))
-    cohorts = sizes.groupBy("group").agg(F.collect_list(F.struct("cohort", "blocks")).alias("cohorts"))
-    others = F.filter("cohorts", lambda other: ~settled(F.col("cohort"), other.cohort))
-    partners = F.transform(
-        others, lambda other: F.sequence(_block(other.cohort, F.lit(0)), _block(other.cohort, other.blocks - 1))
-    )
-    layout = (
-        cohorts.select("group", "cohorts", F.inline("cohorts"))
-        .select("group", "cohort", "blocks", F.flatten(partners).alias("partners"))
-        .where(F.size("partners") > 0)
-    )
+    layout, keys = materialize(_layout(members, load, settled), "tile-layout"), ["group", "cohort"]
+    if (layout.agg(F.sum(F.size("partners"))).first()[0] or 0) <= BROADCAST_ROWS:
+        placed = members.join(F.broadcast(layout), keys)
+    else:
+        placed = salted_join(members, layout, keys, F.col("node"))
     tiled = (
-        salted_join(members, layout, ["group", "cohort"], F.col("node"))
-        .withColumn("block", _block(F.col("cohort"), F.pmod(F.hash("node"), F.col("blocks"))))
+        placed.withColumn("block", _block(F.col("cohort"), F.pmod(F.hash("node"), F.col("blocks"))))
         .withColumn("partner", F.explode("partners"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("cohort", "blocks", "partners", "partner")
@@ -66,6 +60,23 @@ def link_members(
     return spread(tiled, *tile_key).groupBy(*tile_key).applyInArrow(compare_tile, "node long, links long, root long")
 
 
+def _layout(members: DataFrame, load: Column, settled: Callable[[Column, Column], Column]) -> DataFrame:
+    """Per ``group`` and ``cohort`` with anything to compare: its number of ``blocks`` and the ``partners`` of each."""
+    loads = members.groupBy("group", "cohort").agg(F.sum(load).alias("load"))
+    blocks = F.ceil("load")
+    cohorts = loads.withColumn("blocks", blocks).groupBy("group")
+    cohorts = cohorts.agg(F.collect_list(F.struct("cohort", "blocks")).alias("cohorts"))
+    others = F.filter("cohorts", lambda other: ~settled(F.col("cohort"), other.cohort))
+    partners = F.transform(
+        others, lambda other: F.sequence(_block(other.cohort, F.lit(0)), _block(other.cohort, other.blocks - 1))
+    )
+    return (
+        cohorts.select("group", "cohorts", F.inline("cohorts"))
+        .select("group", "cohort", "blocks", F.flatten(partners).alias("partners"))
+        .where(F.size("partners") > 0)
+    )
+
+
 def _block(cohort: Column, number: Column) -> Column:
     return F.shiftleft(cohort.cast("long"), _COHORT_BITS) + number
 

@@ -74,6 +74,7 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, small_dir):
 def test_no_link_is_lost_in_crowded_buckets_chains_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(text_dedup, "_BLOCK_MEMBERS", 16)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tiles, "BROADCAST_ROWS", 0)
     template = numbered(0, 200)
     borderline = [edited(template, 8 + seed % 9, seed) for seed in range(150)]
     offshoots = [edited(text, 3, text) for text in borderline[::5]]
