@@ -69,6 +69,7 @@ def test_verdicts_equal_a_replay_of_the_log_up_to_each_fetch(spark):
 
 def test_odd_captures_keep_their_rows_and_columns(spark):
     log = entries(spark, [("bad.org", "block", "spam", 0, None), ("[::1]", "block", "local", 0, None)])
+    # Made-up URLs, with made-up credentials and tricks to hide the host.
     blocked = [
         "HTTP://user:pw@WWW.Bad.ORG.:8080/x", " bad.org ", "//bad.org#a", "http://bad.org\\@good.org",
         "http://[::1]:80/",
