@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import Ragged, ranges
+from dwellmark.llm.samples import OVERSAMPLING, hashed_draw
 from dwellmark.llm.texts import hash_words, map_texts, split_words, struct_of
 from dwellmark.sources.scratch import materialize
 
@@ -65,11 +66,14 @@ def train_domain_classifier(
     documents have no words is left out. More than ``MAX_DOMAINS`` domains are a ``ValueError``.
     """
     labelled = labels.select(F.col(id_col).alias("id"), F.col(domain_col).cast("string").alias("domain")).dropna()
-    turn = F.dense_rank().over(Window.partitionBy("domain").orderBy(F.xxhash64("id")))
-    chosen = labelled.distinct().withColumn("turn", turn).where(F.col("turn") <= rows_per_domain)
-    chosen = materialize(chosen.drop("turn"), "domain-examples")
-    if chosen.select("domain").distinct().count() > MAX_DOMAINS:
+    labelled = materialize(labelled.distinct(), "domain-labels")
+    sizes = labelled.groupBy("domain").count().head(MAX_DOMAINS + 1)
+    if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"there may be {MAX_DOMAINS} domains at most")
+    size = F.coalesce(*(F.when(F.col("domain") == domain, rows) for domain, rows in sizes), F.lit(0))
+    thinned = labelled.where(hashed_draw("id") * size < OVERSAMPLING * rows_per_domain)
+    turn = F.row_number().over(Window.partitionBy("domain").orderBy(hashed_draw("id")))
+    chosen = thinned.withColumn("turn", turn).where(F.col("turn") <= rows_per_domain).drop("turn")
 
     examples = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     features = map_texts(F.col("text"), lambda texts: _hashed_words(texts).to_lists(), "array<int>")
