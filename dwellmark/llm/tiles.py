@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import lowest_reachable
-from dwellmark.llm.joins import BROADCAST_ROWS, salted_join
+from dwellmark.llm.joins import BROADCAST_ROWS, salted_join, shuffle_partitions
 from dwellmark.operators.partitioning import spread
 from dwellmark.sources.scratch import materialize
 
 _COHORT_BITS = 32
 
+# Where full blocks would be too few for all tasks, they shrink to as little as this share.
+_SMALLEST_BLOCK = 1 / 8
+
 
 def link_members(
     members: DataFrame,
@@ -63,7 +66,8 @@ def link_members(
 def _layout(members: DataFrame, load: Column, settled: Callable[[Column, Column], Column]) -> DataFrame:
     """Per ``group`` and ``cohort`` with anything to compare: its number of ``blocks`` and the ``partners`` of each."""
     loads = members.groupBy("group", "cohort").agg(F.sum(load).alias("load"))
-    blocks = F.ceil("load")
+    per_task = loads.agg(F.sum("load")).scalar() / shuffle_partitions(members)
+    blocks = F.ceil(F.col("load") / F.least(F.greatest(per_task, F.lit(_SMALLEST_BLOCK)), F.lit(1)))
     cohorts = loads.withColumn("blocks", blocks).groupBy("group")
     cohorts = cohorts.agg(F.collect_list(F.struct("cohort", "blocks")).alias("cohorts"))
     others = F.filter("cohorts", lambda other: ~settled(F.col("cohort"), other.cohort))
