@@ -1,22 +1,18 @@
 """PageRank as joins and aggregations over edges that are partitioned once per pass.
 
-Up to a factor, the scores solve ``score = 1 + damping * inflow(score)``. A pass sends the equation's
-residual along the edges several times. Adding up these waves would be plain power iteration. Mixing
-them by least squares instead, as restarted GMRES does, takes far fewer shuffles. Only the small
-matrix of the waves' inner products is collected.
+Up to a factor, the scores solve ``score = 1 + damping * inflow(score)``. Iterating that from below
+only ever adds weight, and each step adds at most ``damping`` times what the step before did. So the
+growth of the total in one pass bounds all that is still missing, and nothing else is collected.
 """
 
-import itertools
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.sources.scratch import Successive, materialize
 
 _STEPS_PER_PASS = 10
-_WAVES = [f"wave_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -25,59 +21,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     ``edges`` holds ``source``, ``target`` and a positive ``weight``. The walk follows an edge with
     probability ``damping``, in proportion to its weight. Otherwise, and always from a node without
     edges, it jumps to any node. The errors of all scores add up to at most about ``tolerance``. If
-    that is not reached when plain power iteration would have, the result is a ``RuntimeError``.
+    that is not reached in the steps that valid weights need, the result is a ``RuntimeError``.
     """
     if not 0 <= damping < 1 or not 0 < tolerance < 1:
         raise ValueError(f"damping and tolerance must lie between 0 and 1, got {damping} and {tolerance}")
     # Generated ids could differ when a task is repeated; storing them makes them final.
     numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
     links = materialize(_links(numbered, edges, damping), "links")
-    goal = tolerance * (1 - damping)
+    shrinking = max(damping, 0.1) ** _STEPS_PER_PASS
 
-    state, passes = numbered.select("id", F.lit(0.0).alias("score"), F.lit(1.0).alias(_WAVES[0])), Successive("waves")
-    for _ in range(math.ceil(math.log(goal) / math.log(max(damping, 0.1)) / _STEPS_PER_PASS) + 1):
-        state, total, residual = _best_mix(passes.store(send_waves(state, links)))
-        if residual <= goal * total:
-            return numbered.join(state, "id").select(*nodes.columns, (F.col("score") / (total or 1)).alias("score"))
-    raise RuntimeError(f"PageRank did not converge: the scores add up to {total} and their residuals to {residual}")
+    scores, total, passes = numbered.select("id", F.lit(0.0).alias("score")), 0.0, Successive("scores")
+    for _ in range(math.ceil(math.log(tolerance * (1 - shrinking), shrinking)) + 1):
+        scores = passes.store(next_pass(scores, links))
+        before, total = total, scores.agg(F.sum("score")).first()[0] or 0.0
+        if (total - before) * shrinking <= tolerance * (1 - shrinking) * total:
+            return numbered.join(scores, "id").select(*nodes.columns, (F.col("score") / (total or 1)).alias("score"))
+    raise RuntimeError(f"PageRank did not converge: the last pass took the total from {before} to {total}")
 
 
-def send_waves(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each node's ``score`` and first wave the later ones. Inflow is combined before each shuffle."""
-    for sent, received in itertools.pairwise(_WAVES):
-        carried = (F.expr(f"sum(if(source = target, {name}, NULL)) AS {name}") for name in state.columns[1:])
-        flows = links.join(state.withColumnRenamed("id", "source").hint("shuffle_hash"), "source")
-        state = flows.groupBy(F.col("target").alias("id")).agg(*carried, F.expr(f"sum(share * {sent}) AS {received}"))
-    return state
-
-
-def _best_mix(waves: DataFrame) -> tuple[DataFrame, float, float]:
-    """The next state, the sum of its scores and that of its residuals. It is never worse than the plain sum."""
-    upper = np.triu_indices(len(_WAVES))
-    products = np.zeros((len(_WAVES), len(_WAVES)))
-    products[upper] = waves.selectExpr(*(f"nvl(sum({_WAVES[a]} * {_WAVES[b]}), 0)" for a, b in zip(*upper))).first()
-    products = np.nan_to_num(products + np.triu(products, 1).T)
-
-    # Adding a wave to the scores takes it off the residual and puts the next wave on.
-    effects = np.eye(len(_WAVES), _STEPS_PER_PASS, -1) - np.eye(len(_WAVES), _STEPS_PER_PASS)
-    extra = np.linalg.lstsq(effects.T @ products @ effects, -effects.T @ products[:, -1], rcond=1e-14)[0]
-    mixes = [
-        (f"score + {_mixed(shares)}", f"{_WAVES[0]} + {_mixed(effects @ shares)}")
-        for shares in (np.ones(_STEPS_PER_PASS), 1 + extra)
-    ]
-    sums = (f"array(nvl(sum(abs({residual})), 0), nvl(sum({score}), 0))" for score, residual in mixes)
-    (residuals, total), (score, residual) = min(zip(waves.selectExpr(*sums).first(), mixes))
-    return waves.selectExpr("id", f"{score} AS score", f"{residual} AS {_WAVES[0]}"), total, residuals
-
-
-def _mixed(shares: np.ndarray) -> str:
-    return " + ".join(f"{share:.17e} * {wave}" for share, wave in zip(shares, _WAVES))
+def next_pass(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """Several steps, of one shuffle each. Inflow is combined before it, and all steps share one shuffle of links."""
+    for _ in range(_STEPS_PER_PASS):
+        flows = links.join(scores.toDF("source", "score").hint("shuffle_hash"), "source")
+        scores = flows.groupBy(F.col("target").alias("id")).agg(F.expr("1 + sum(share * score) AS score"))
+    return scores
 
 
 def _links(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Edges between ids, with the ``share`` of the source's score that they carry.
 
-    Every node has exactly one link to itself, if need be of share 0, along which it keeps its own values.
+    Every node also links to itself with a share of 0, so that it has a row after each step.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     sources = numbered.select("node", "id").toDF("source", "source_id").join(outgoing, "source")
@@ -87,6 +60,4 @@ def _links(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
         .select("source_id", "target_id", damping * F.col("weight") / F.col("outgoing"))
         .union(numbered.select("id", "id", F.lit(0.0)))
         .toDF("source", "target", "share")
-        .groupBy("source", "target")
-        .agg(F.sum("share").alias("share"))
     )

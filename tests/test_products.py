@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dwellmark.operators import baskets as basket_counts
 from dwellmark.operators.baskets import Layout, count_pairs
 from dwellmark.operators.components import connected_components
-from dwellmark.operators.pagerank import pagerank, send_waves
+from dwellmark.operators.pagerank import next_pass, pagerank
 from dwellmark.queries import products
 from dwellmark.queries.behaviour import BROWSING_SQL
 from dwellmark.queries.common import shop_events
@@ -124,11 +124,11 @@ def test_pagerank_of_a_dense_graph_reaches_its_tolerance(spark):
 
 
 def test_no_task_of_pagerank_holds_the_whole_graph(spark):
-    state = spark.range(800).selectExpr("id", "0d AS score", "1d AS wave_0")
+    state = spark.range(800).selectExpr("id", "1d AS score")
     links = spark.range(1600).selectExpr("id % 800 AS source", "(id + id div 800) % 800 AS target", "0.4d AS share")
-    waves = send_waves(state, links).withColumn("task", F.spark_partition_id())
+    scores = next_pass(state, links).withColumn("task", F.spark_partition_id())
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        plan, tasks = final_plan(waves), [row.task for row in waves.collect()]
+        plan, tasks = final_plan(scores), [row.task for row in scores.collect()]
     assert not any(step in plan for step in ("Pandas", "Arrow", "SinglePartition", "Broadcast"))
     assert plan.count("ReusedExchange") >= 8 and np.bincount(tasks).max() < 200
 
