@@ -1,6 +1,6 @@
-"""Connected components as a loop of joins and aggregations. Hubs are combined map-side, never collected."""
+"""Connected components as a loop of joins and aggregations. A hub's links never meet in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.sources.scratch import Successive
@@ -17,24 +17,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = Successive("links")
     links = passes.store(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = passes.store(_small_star(_large_star(links)))
+        links = passes.store(_small_star(passes.store(_large_star(links))))
     return links
 
 
-def _with_lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _with_lowest(links: DataFrame, end: str) -> DataFrame:
+    """Add to each link the ``lowest`` neighbour of its ``end``; null if that has none below itself.
+
+    Links are salted, and a node's answer is repeated once for each salt that asks for it.
+    """
+    salts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("node", "root"), F.lit(salts)))
+    question, answer = (F.col(end), F.col("salt"), F.lit(None)), (F.col("node"), F.lit(0).cast("long"), F.col("root"))
+    messages = salted.select(F.stack(F.lit(2), *question, *answer).alias(end, "salt", "lowest"))
+    combined = messages.groupBy(end, "salt").agg(F.min("lowest").alias("lowest"))
+    return salted.join(combined.withColumn("lowest", F.min("lowest").over(Window.partitionBy(end))), [end, "salt"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its lower end down to that end's lowest neighbour."""
-    lowest = _with_lowest(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    return _with_lowest(links, "root").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its other lower neighbours, to its lowest neighbour."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_with_lowest(links), "node").select(node.alias("node"), F.col("lowest").alias("root")).distinct()
+    return _with_lowest(links, "node").select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
