@@ -10,7 +10,7 @@ import bisect
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,8 +94,55 @@ class _OwnWrites:
         """Note the writes of a new version, and remove those that no kept version has."""
         self._in_use.append(set(in_use))
         for write in self._folders.keys() - set().union(*self._in_use):
-            file_system, location = folders.resolve(self._spark, self._folders.pop(write))
-            file_system.delete(location, True)
+            self._remove(self._folders.pop(write))
+
+    def keep_only(self, in_use: set[str]) -> None:
+        """Remove the partition folders of own writes that are not ``in_use``, and the writes left without any."""
+        for write, folder in list(self._folders.items()):
+            entries = {f"{folder}/{name}" for name in folders.list_names(self._spark, folder)}
+            for unused in entries - in_use if entries & in_use else [self._folders.pop(write)]:
+                self._remove(unused)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = folders.resolve(self._spark, own_path)
+        file_system.delete(location, True)
+
+
+class _LayerFiles:
+    """The Parquet files of a partitioned table: a folder per write, and in it a folder per partition."""
+
+    def __init__(self, spark: SparkSession, data: str, schema: str, partition_by: str):
+        self._spark = spark
+        self._data = data
+        self._schema = schema
+        self._partition_by = partition_by
+        self.own = _OwnWrites(spark)
+
+    def write(self, rows: DataFrame, gather: bool = True) -> Layers:
+        write, folder = self.own.new(f"{self._data}/write_id=")
+        write_partitioned(rows, folder, self._partition_by, mode="errorifexists", gather=gather)
+        prefix = f"{self._partition_by}="
+        names = folders.list_names(self._spark, folder)
+        return {name.removeprefix(prefix): [write] for name in names if name.startswith(prefix)}
+
+    def read(self, layers: Layers) -> DataFrame:
+        paths = [self.folder(write, name) for name, writes in sorted(layers.items()) for write in writes]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, write_id string").option("basePath", self._data)
+        return reader.parquet(*paths).select(*empty_table(self._spark, self._schema).columns)
+
+    def unused_folders(self, versions: Collection[Layers]) -> list[str]:
+        """The folders of writes that none of ``versions`` uses, and those of unused partitions in the other writes."""
+        in_use = {self.folder(write, name) for layers in versions for name in layers for write in layers[name]}
+        unused = []
+        for folder in (f"{self._data}/{name}" for name in folders.list_names(self._spark, self._data)):
+            partitions = {f"{folder}/{name}" for name in folders.list_names(self._spark, folder) if "=" in name}
+            unused += sorted(partitions - in_use) if partitions & in_use else [folder]
+        return unused
+
+    def folder(self, write: str, partition: str) -> str:
+        return f"{self._data}/write_id={write}/{self._partition_by}={partition}"
 
 
 class PartitionedTable:
@@ -107,11 +154,8 @@ class PartitionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
         self._spark = spark
-        self._data = f"{path}/data"
-        self._schema = schema
-        self._partition_by = partition_by
+        self._files = _LayerFiles(spark, f"{path}/data", schema, partition_by)
         self._log = CommitLog(spark, path)
-        self._own = _OwnWrites(spark)
 
     def has_load(self, load_id: str) -> bool:
         return self._log.has_load(load_id)
@@ -123,13 +167,14 @@ class PartitionedTable:
     def read(self, partitions: Iterable[str] | None = None, before: str | None = None) -> DataFrame:
         """The rows of all partitions or only of the named ones: now, or just ``before`` a recent load."""
         layers = self._layers(None if before is None else self._log.version_of(before) - 1)
-        return self._read(layers if partitions is None else {name: layers.get(name, []) for name in partitions})
+        names = layers if partitions is None else partitions
+        return self._files.read({name: layers.get(name, []) for name in names})
 
     def written_by(self, load_id: str) -> DataFrame:
         """The rows that a recent load wrote."""
         version = self._log.version_of(load_id)
-        earlier = _writes(self._layers(version - 1))
-        return self._read({name: sorted(set(writes) - earlier) for name, writes in self._layers(version).items()})
+        earlier, layers = _writes(self._layers(version - 1)), self._layers(version)
+        return self._files.read({name: sorted(set(writes) - earlier) for name, writes in layers.items()})
 
     def commit(self, load_id: str, rows: DataFrame, replacing: Iterable[str], gather: bool = True) -> None:
         """Swap the partitions in ``replacing`` for ``rows``, which must not fall into any other existing one.
@@ -138,7 +183,7 @@ class PartitionedTable:
         """
         version, replaced = self._log.next_version(), set(replacing)
         kept = {name: writes for name, writes in self._layers(version - 1).items() if name not in replaced}
-        written = self._write(rows, gather)
+        written = self._files.write(rows, gather)
         if hidden := sorted(written.keys() & kept.keys()):
             raise ValueError(f"load {load_id!r} has rows for partitions that it does not replace: {hidden}")
         self._publish(version, load_id, kept, written)
@@ -146,7 +191,7 @@ class PartitionedTable:
     def append(self, load_id: str, rows: DataFrame) -> None:
         """Add ``rows`` to their partitions as one more layer, without rewriting anything."""
         version = self._log.next_version()
-        self._publish(version, load_id, self._layers(version - 1), self._write(rows))
+        self._publish(version, load_id, self._layers(version - 1), self._files.write(rows))
 
     def compact(self, combine: Callable[[DataFrame], DataFrame], max_layers: int = 8) -> None:
         """Where a partition has too many layers, replace the newest by what ``combine`` makes of their rows.
@@ -158,45 +203,81 @@ class PartitionedTable:
         kept, merged = self._layers(version - 1), {}
         for name, writes in kept.items():
             if len(writes) > max_layers:
-                sizes = [folders.size_of(self._spark, self._folder(write, name)) for write in writes]
+                sizes = [folders.size_of(self._spark, self._files.folder(write, name)) for write in writes]
                 first = len(writes) - 2
                 while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
                     first -= 1
                 kept[name], merged[name] = writes[:first], writes[first:]
         if merged:
-            self._publish(version, f"compaction {version}", kept, self._write(combine(self._read(merged))))
+            self._publish(version, f"compaction {version}", kept, self._files.write(combine(self._files.read(merged))))
+
+    def merge_small_layers(self, small_bytes: int) -> None:
+        """Rewrite a partition's layers of under ``small_bytes`` as one, if it has several. No row changes."""
+        version = self._log.next_version()
+        kept, merged = self._layers(version - 1), {}
+        for name, writes in kept.items():
+            sizes = {write: folders.size_of(self._spark, self._files.folder(write, name)) for write in writes}
+            small = [write for write in writes if sizes[write] < small_bytes]
+            if len(small) > 1:
+                kept[name], merged[name] = [write for write in writes if write not in small], small
+        if merged:
+            self._publish(version, f"compaction {version}", kept, self._files.write(self._files.read(merged)))
 
-    def superseded_folders(self) -> list[str]:
+    def free_superseded(self) -> None:
+        """Remove at once what this object wrote and the latest version does not use. Older versions go with it."""
+        layers = self._layers()
+        in_use = {self._files.folder(write, name) for name, writes in layers.items() for write in writes}
+        self._files.own.keep_only(in_use)
+
+    def superseded_folders(self, kept_versions: int = KEPT_VERSIONS) -> list[str]:
         """The folders that no kept version uses, such as earlier runs leave. Between loads they may be deleted."""
         latest = self._log.next_version()
-        in_use = set().union(*(_writes(self._layers(version)) for version in range(latest - KEPT_VERSIONS, latest)))
-        names = folders.list_names(self._spark, self._data)
-        return [f"{self._data}/{name}" for name in names if name.removeprefix("write_id=") not in in_use]
+        return self._files.unused_folders([self._layers(version) for version in range(latest - kept_versions, latest)])
 
     def _layers(self, version: int | None = None) -> Layers:
         return {name: writes.split() for name, writes in self._log.note(version).items()}
 
-    def _write(self, rows: DataFrame, gather: bool = True) -> Layers:
-        write, folder = self._own.new(f"{self._data}/write_id=")
-        write_partitioned(rows, folder, self._partition_by, mode="errorifexists", gather=gather)
-        prefix = f"{self._partition_by}="
-        names = folders.list_names(self._spark, folder)
-        return {name.removeprefix(prefix): [write] for name in names if name.startswith(prefix)}
-
     def _publish(self, version: int, load_id: str, kept: Layers, written: Layers) -> None:
-        layers = kept | {name: kept.get(name, []) + writes for name, writes in written.items()}
+        layers = _stacked(kept, written)
         self._log.append(version, load_id, {name: " ".join(writes) for name, writes in layers.items()})
-        self._own.committed(_writes(layers))
+        self._files.own.committed(_writes(layers))
 
-    def _read(self, layers: Layers) -> DataFrame:
-        paths = [self._folder(write, name) for name, writes in sorted(layers.items()) for write in writes]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, write_id string").option("basePath", self._data)
-        return reader.parquet(*paths).select(*empty_table(self._spark, self._schema).columns)
 
-    def _folder(self, write: str, partition: str) -> str:
-        return f"{self._data}/write_id={write}/{self._partition_by}={partition}"
+class TableGroup:
+    """Partitioned tables that change together: one commit note names the files of them all.
+
+    ``tables`` gives each table's schema and partition column by its name.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, **tables: tuple[str, str]):
+        self._files = {name: _LayerFiles(spark, f"{path}/{name}", *layout) for name, layout in tables.items()}
+        self._log = CommitLog(spark, path)
+
+    def has_load(self, load_id: str) -> bool:
+        return self._log.has_load(load_id)
+
+    def partitions(self, table: str, where: Callable[[str], bool]) -> list[str]:
+        return sorted(filter(where, self._log.note().get(table, {})))
+
+    def read(self, table: str, partitions: Iterable[str]) -> DataFrame:
+        layers = self._log.note().get(table, {})
+        return self._files[table].read({name: layers.get(name, []) for name in partitions})
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table, all as of the same commit."""
+        note = self._log.note()
+        return {table: files.read(note.get(table, {})) for table, files in self._files.items()}
+
+    def commit(self, load_id: str, rows: Mapping[str, DataFrame], dropping: Mapping[str, Collection[str]]) -> None:
+        """In one step, drop the named partitions of the tables in ``rows`` and add these rows to them."""
+        version = self._log.next_version()
+        note = self._log.note(version - 1)
+        for table, added in rows.items():
+            kept = {name: writes for name, writes in note.get(table, {}).items() if name not in dropping.get(table, ())}
+            note[table] = _stacked(kept, self._files[table].write(added))
+        self._log.append(version, load_id, note)
+        for table, layers in note.items():
+            self._files[table].own.committed(_writes(layers))
 
 
 class SnapshotTable:
@@ -226,6 +307,10 @@ class SnapshotTable:
         self._own.committed([write])
 
 
+def _stacked(kept: Layers, written: Layers) -> Layers:
+    return kept | {name: kept.get(name, []) + writes for name, writes in written.items()}
+
+
 def _writes(layers: Layers) -> set[str]:
     return {write for writes in layers.values() for write in writes}
 
