@@ -13,12 +13,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from dwellmark.columns import GAP_SECONDS
+from dwellmark.functions.times import midnight
 from dwellmark.plans.backfill import DailyReport, split_range
 from dwellmark.plans.change_feed import write_change_feed
 from dwellmark.plans.history import continue_history
 from dwellmark.plans.intake import build_session_table, quarantine_events
 from dwellmark.plans.report_job import spark_session, stopping_own_session
 from dwellmark.plans.report_suite import ReportSuite, input_fingerprint
+from dwellmark.plans.retention import EventArchive
+from dwellmark.plans.retraction import DeliveryLedger
+from dwellmark.plans.spelling import repair_spellings
 from dwellmark.plans.stores import EventStore, RecordStore, SessionStore
 from dwellmark.queries.catalogue import all_queries
 from dwellmark.sources import folders
@@ -52,6 +56,9 @@ _ARGUMENTS = {
     "first": {"help": "first date, as yyyy-mm-dd", "type": dt.date.fromisoformat},
     "last": {"help": "last date, included", "type": dt.date.fromisoformat},
     "since": {"help": "first load date to write again; earlier ones are kept", "type": dt.date.fromisoformat},
+    "cutoff": {"help": "sessions that ended before this date expire", "type": dt.date.fromisoformat},
+    "start": {"help": "first landing time to withdraw, in UTC", "type": dt.datetime.fromisoformat},
+    "until": {"help": "landing time at which the withdrawal ends, excluded", "type": dt.datetime.fromisoformat},
     "days": {"help": "dates that are computed and committed together", "type": int},
     "gap": {"help": "longest pause inside a session, in seconds", "type": int},
     "every": {"help": "run until stopped, one batch per interval such as '5 minutes'; else catch up and end"},
@@ -86,6 +93,32 @@ def upsert_records(records: str, output: str, load_id: str) -> None:
     RecordStore(spark_session(), output).apply(load_id, _read(records, RECORD_SCHEMA, output))
 
 
+def archive_events(deliveries: str, output: str, load_id: str) -> None:
+    """Append a load to the event archive, which is divided by date."""
+    EventArchive(spark_session(), output).apply(load_id, _read(deliveries, DELIVERY_SCHEMA, output))
+
+
+def expire_events(output: str, cutoff: dt.date) -> None:
+    """Expire old sessions from the event archive, merge small files and print the folders that may be deleted."""
+    for folder in EventArchive(spark_session(), output).retain(midnight(cutoff)):
+        print(folder)
+
+
+def load_ledger(deliveries: str, output: str, load_id: str) -> None:
+    """Add a load to the ledger of events and sessions, from which it can later be withdrawn."""
+    DeliveryLedger(spark_session(), output).apply(load_id, _read(deliveries, DELIVERY_SCHEMA, output))
+
+
+def withdraw(output: str, start: dt.datetime, until: dt.datetime) -> None:
+    """Move faulty deliveries from the ledger to its quarantine and repair the sessions that held them."""
+    DeliveryLedger(spark_session(), output).withdraw(start, until)
+
+
+def repair_names(deliveries: str, output: str) -> None:
+    """Write the events with every name in its commonest spelling, and the list of replacements."""
+    repair_spellings(_read(deliveries, DELIVERY_SCHEMA, output), output)
+
+
 def take_over(records: str, deliveries: str, output: str) -> None:
     """Continue inherited product sessions, whose events are gone, with new events."""
     continue_history(_read(records, RECORD_SCHEMA, output), _read(deliveries, DELIVERY_SCHEMA, output), output)
@@ -143,6 +176,11 @@ COMMANDS = (
     merge_events,
     upsert_sessions,
     upsert_records,
+    archive_events,
+    expire_events,
+    load_ledger,
+    withdraw,
+    repair_names,
     take_over,
     change_feed,
     backfill,
