@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.columns import PRODUCT_KEYS
-from dwellmark.queries.common import CATEGORY_SESSIONS_SQL, EVENTS_SQL, sessions_sql, shop_events
+from dwellmark.queries.common import CATEGORY_SESSIONS_SQL, EVENTS_SQL, PRODUCT_SESSIONS_SQL, sessions_sql, shop_events
+from dwellmark.reports.attribution import attribute_carts
 from dwellmark.reports.behaviour import (
     action_transitions,
     attention_before_cart,
@@ -135,3 +136,20 @@ until_cart AS (
 SELECT user_id, category, product, cart_ts, min(session_start_ts) AS first_seen_ts, count(*) AS session_count,
        sum(duration)::BIGINT AS time_spent_sec
 FROM sessions GROUP BY ALL"""
+
+
+def cart_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart additions credited to the products seen in the week before, by first touch, last touch and equal shares."""
+    return attribute_carts(shop_events(spark, data_dir, PRODUCT_KEYS))
+
+
+CART_ATTRIBUTION_SQL = f"""WITH {PRODUCT_SESSIONS_SQL},
+additions AS (
+    SELECT user_id, event_ts, count(*) AS copies FROM kept_products WHERE event_type = 'cart_add' GROUP BY ALL),
+touches AS (
+    SELECT category, product, copies, count(*) OVER (PARTITION BY user_id, event_ts) AS touch_count,
+           row_number() OVER (PARTITION BY user_id, event_ts ORDER BY session_start_ts, category, product) AS place
+    FROM additions JOIN sessions USING (user_id) WHERE session_start_ts BETWEEN event_ts - 604800 AND event_ts)
+SELECT category, product, sum(if(place = 1, copies, 0))::BIGINT AS first_touch_carts,
+       sum(if(place = touch_count, copies, 0))::BIGINT AS last_touch_carts, sum(copies / touch_count) AS linear_credit
+FROM touches GROUP BY ALL"""

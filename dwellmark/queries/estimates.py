@@ -1,8 +1,9 @@
-"""Queries that answer from sketches. Their results are estimates, so no SQL states them."""
+"""Queries that answer from sketches or resamples. Their results are estimates, so no SQL states them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmark.queries.common import shop_events, shop_sessions
+from dwellmark.reports.confidence import median_intervals
 from dwellmark.reports.sketches import (
     audience_overlap,
     daily_duration_sketches,
@@ -28,3 +29,8 @@ def approx_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many users every two categories have together and in common."""
     return audience_overlap(shop_events(spark, data_dir))
+
+
+def median_duration_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's median session duration with a 95% interval, to show which differences may be chance."""
+    return median_intervals(shop_sessions(spark, data_dir))
