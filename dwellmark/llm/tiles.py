@@ -17,7 +17,11 @@ from dwellmark.llm.joins import BROADCAST_ROWS, salted_join, shuffle_partitions
 from dwellmark.operators.partitioning import spread
 from dwellmark.sources.scratch import materialize
 
+# What comparing two members can yield. The first two equal False and True.
+APART, LINKED, UNDECIDED = range(3)
+
 _COHORT_BITS = 32
+_SUMMARY = "group long, node long, links long, root long, undecided boolean"
 
 # Where full blocks would be too few for all tasks, they shrink to as little as this share.
 _SMALLEST_BLOCK = 1 / 8
@@ -31,13 +35,13 @@ def link_members(
 ) -> DataFrame:
     """Find the links among rows of equal ``group``.
 
-    Rows have a long ``node``, an int ``cohort`` and whatever ``linked`` needs to return the boolean
-    matrix of two blocks. ``settled`` tells the pairs of cohorts whose members need no comparing, being
+    Rows have a long ``group`` and ``node``, an int ``cohort`` and whatever ``linked`` needs to return the
+    matrix of verdicts on two blocks. ``settled`` tells the pairs of cohorts whose members need no comparing, being
     known to belong together or apart. That keeps the work on a huge group of copies linear. ``load`` is
     the share of a block that a row takes.
 
-    Returns, per tile and ``node`` with links there, their number ``links`` and the smallest node
-    ``root`` that they lead to.
+    Returns, per tile and ``node`` that is not apart from all others there: its ``group``, its number of ``links``,
+    the smallest node ``root`` that they lead to, and whether any of its pairs is ``undecided``.
     """
     layout, keys = materialize(_layout(members, load, settled), "tile-layout"), ["group", "cohort"]
     if (layout.agg(F.sum(F.size("partners"))).first()[0] or 0) <= BROADCAST_ROWS:
@@ -53,14 +57,13 @@ def link_members(
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
-        links = linked(left, right)
+        verdicts, group = linked(left, right), tile["group"][0].as_py()
         if tile["low"][0] == tile["high"][0]:
-            return _summary(left["node"].to_numpy(), *np.nonzero(np.triu(links, 1)))
-        sources, targets = np.nonzero(links)
-        return _summary(np.concatenate([left["node"], right["node"]]), sources, targets + len(left))
+            return _summary(group, left["node"].to_numpy(), np.triu(verdicts, 1))
+        return _summary(group, np.concatenate([left["node"], right["node"]]), verdicts)
 
     tile_key = ("group", "low", "high")
-    return spread(tiled, *tile_key).groupBy(*tile_key).applyInArrow(compare_tile, "node long, links long, root long")
+    return spread(tiled, *tile_key).groupBy(*tile_key).applyInArrow(compare_tile, _SUMMARY)
 
 
 def _layout(members: DataFrame, load: Column, settled: Callable[[Column, Column], Column]) -> DataFrame:
@@ -85,7 +88,10 @@ def _block(cohort: Column, number: Column) -> Column:
     return F.shiftleft(cohort.cast("long"), _COHORT_BITS) + number
 
 
-def _summary(nodes: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> pa.Table:
-    links = np.bincount(sources, minlength=len(nodes)) + np.bincount(targets, minlength=len(nodes))
-    roots = lowest_reachable(nodes, sources, targets)
-    return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+def _summary(group: int, nodes: np.ndarray, verdicts: np.ndarray) -> pa.Table:
+    """The rows of ``verdicts`` stand for the first of the ``nodes``, and its columns for the last."""
+    rows, columns = np.nonzero(verdicts)
+    pairs, sure = np.stack([rows, columns + len(nodes) - verdicts.shape[1]]), verdicts[rows, columns] == LINKED
+    links, doubts = (np.bincount(pairs[:, kind].ravel(), minlength=len(nodes)) for kind in (sure, ~sure))
+    found = {"node": nodes, "links": links, "root": lowest_reachable(nodes, *pairs[:, sure]), "undecided": doubts > 0}
+    return pa.table({"group": np.full(len(nodes), group)} | found).filter(links + doubts > 0)

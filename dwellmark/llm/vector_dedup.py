@@ -4,6 +4,10 @@ A vector's *signature* is its nearest pivots, nearest first. The vector is poste
 lists of the first few. Members of a list whose signatures share enough pivots are candidates, and
 their cosine decides (Amato and Savino, 2008; Tellez, Chávez and Navarro, 2011).
 
+Lists hold a vector rounded to one byte per component, with the distance by which rounding moved it.
+The triangle inequality then proves most candidates linked or apart. Only the vectors of pairs too
+close to the threshold for that are fetched in full, so the result is that of the exact cosine.
+
 Pivots are random directions drawn from a seed. Recall therefore depends on the cosine alone, and
 no clump in the data can claim a share of the pivots and blur its members' signatures.
 """
@@ -11,17 +15,18 @@ no clump in the data can claim a share of the pivots and blur its members' signa
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import Ragged, shared_counts
 from dwellmark.llm.joins import salted_join
 from dwellmark.llm.samples import bounded_sample
 from dwellmark.llm.texts import struct_of
-from dwellmark.llm.tiles import link_members
+from dwellmark.llm.tiles import APART, LINKED, UNDECIDED, link_members
 from dwellmark.operators.components import connected_components
 from dwellmark.sources.scratch import materialize
 
@@ -32,6 +37,9 @@ _CELLS_AT_ONCE = 1 << 21
 # Above this share of a tile, candidates are verified faster by one matrix product than one by one.
 _DENSE_CANDIDATES = 1 / 256
 
+# More than floating-point arithmetic can add to a distance between unit vectors.
+_ARITHMETIC_ERROR = 1e-6
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -105,7 +113,7 @@ def near_duplicate_vectors(
     if index.pivots is None:
         index = replace(index, pivots=min(max(8 * math.isqrt(rows.count()), _FEWEST_PIVOTS), _MOST_PIVOTS))
     indexed = materialize(_indexed(rows, index, threshold, crowd_sample), "pivot-index")
-    found = materialize(_links_in_lists(indexed, index, threshold), "vector-links")
+    found = _links_in_lists(indexed, index, threshold)
 
     crowded = indexed.where(F.col("crowd") > 0)
     crowds = crowded.groupBy("crowd").agg(F.min("node").alias("first"), (F.count("*") - 1).alias("fellows"))
@@ -171,26 +179,90 @@ def _crowd_centres(sample: pa.ChunkedArray, least_cosine: float) -> dict[int, tu
 def _links_in_lists(indexed: DataFrame, index: PivotIndex, threshold: float) -> DataFrame:
     """Post every vector to its lists, one set of lists per dimension, and verify each list's candidates."""
 
-    def linked(left: pa.Table, right: pa.Table) -> np.ndarray:
-        if not len(left) or not len(right):
-            return np.zeros((len(left), len(right)), bool)
-        pivot = left["group"][0].as_py() % index.pivots
-        links = index.candidates(pivot, Ragged.of_lists(left["signature"]), Ragged.of_lists(right["signature"]))
-        these = _scaled(Ragged.of_lists(left["vector"]).values.reshape(len(left), -1))
-        those = _scaled(Ragged.of_lists(right["vector"]).values.reshape(len(right), -1))
-        rows, columns = np.nonzero(links)
-        if len(rows) > _DENSE_CANDIDATES * links.size:
-            products = (these @ those.T)[rows, columns]
-        else:
-            products = np.einsum("ij,ij->i", these[rows], those[columns])
-        lengths = np.sqrt((these * these).sum(axis=1)[rows] * (those * those).sum(axis=1)[columns])
-        links[rows, columns] = products / lengths >= threshold
-        return links
-
-    postings = indexed.withColumn("pivot", F.explode(F.slice("signature", 1, index.lists)))
+    def one_crowd(crowd: Column, other: Column) -> Column:
+        return (crowd == other) & (crowd > 0)
+
+    posting, load = _posting(index).alias("posting"), F.lit(1 / _BLOCK_VECTORS)
+    entries = indexed.select("node", F.col("crowd").alias("cohort"), posting, "signature", "vector")
     group = F.size("vector").cast("long") * index.pivots + F.col("pivot")
-    members = postings.select(group.alias("group"), "node", F.col("crowd").alias("cohort"), "signature", "vector")
-    return link_members(members, F.lit(1 / _BLOCK_VECTORS), lambda crowd, other: (crowd == other) & (crowd > 0), linked)
+    posted = entries.withColumn("pivot", F.explode(F.slice("signature", 1, index.lists)))
+    members = posted.select(group.alias("group"), "node", "cohort", "posting")
+    found = materialize(link_members(members, load, one_crowd, partial(_rough_verdicts, index, threshold)), "links")
+
+    doubtful = found.where("undecided").select("group", "node")
+    if doubtful.isEmpty():
+        return found
+    in_full = materialize(doubtful.distinct().join(indexed, "node"), "borderline-vectors")
+    members = in_full.select("group", "node", F.col("crowd").alias("cohort"), posting, "vector")
+    decided = link_members(members, load, one_crowd, partial(_borderline_links, index, threshold))
+    return found.union(materialize(decided, "borderline-links"))
+
+
+def _posting_layout(index: PivotIndex, dimension: int) -> np.dtype:
+    """A signature, a direction rounded to a ``code``, and the ``blur``: how far rounding moved that direction."""
+    pivot = "<u2" if index.pivots <= 1 << 16 else "<u4"
+    return np.dtype([("signature", pivot, (index.signature_length,)), ("blur", "<f4"), ("code", "i1", (dimension,))])
+
+
+def _posting(index: PivotIndex) -> Column:
+    """The bytes that stand for an indexed vector in its lists; null for an unusable one."""
+
+    @F.arrow_udf("binary")
+    def encode(vectors: pa.Array, signatures: pa.Array) -> pa.Array:
+        encoded = np.full(len(vectors), None)
+        for positions, units in _unit_blocks(vectors, _BLOCK_VECTORS):
+            codes = np.rint(units * np.iinfo(np.int8).max / np.abs(units).max(axis=1, keepdims=True))
+            postings = np.empty(len(units), _posting_layout(index, units.shape[1]))
+            postings["signature"] = Ragged.of_lists(signatures).take(positions).values.reshape(len(units), -1)
+            postings["blur"], postings["code"] = np.linalg.norm(units - _unit(codes), axis=1), codes
+            encoded[positions] = postings.view(f"V{postings.itemsize}").astype(object)
+        return pa.array(encoded, pa.binary())
+
+    return encode("vector", "signature")
+
+
+def _rough_verdicts(index: PivotIndex, threshold: float, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """What the postings of two blocks of a list prove about their candidates."""
+    verdicts = np.full((len(left), len(right)), APART, np.int8)
+    if not verdicts.size:
+        return verdicts
+    dimension, pivot = divmod(left["group"][0].as_py(), index.pivots)
+    layout = _posting_layout(index, dimension)
+    these, those = (np.frombuffer(b"".join(block["posting"].to_numpy()), layout) for block in (left, right))
+    signatures = (
+        Ragged.of_sizes(block["signature"].astype(np.int32).ravel(), np.full(len(block), index.signature_length))
+        for block in (these, those)
+    )
+    rows, columns = np.nonzero(index.candidates(pivot, *signatures))
+    beyond = _chord(_cosines(these["code"], those["code"], rows, columns)) - _chord(threshold)
+    slack = these["blur"][rows] + those["blur"][columns] + _ARITHMETIC_ERROR
+    verdicts[rows, columns] = np.select([beyond > slack, beyond < -slack], [APART, LINKED], UNDECIDED)
+    return verdicts
+
+
+def _borderline_links(index: PivotIndex, threshold: float, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Which of the pairs that their postings leave undecided are linked by their full vectors."""
+    links = _rough_verdicts(index, threshold, left, right) == UNDECIDED
+    if links.any():
+        these, those = (Ragged.of_lists(block["vector"]).values.reshape(len(block), -1) for block in (left, right))
+        rows, columns = np.nonzero(links)
+        links[rows, columns] = _cosines(these, those, rows, columns) >= threshold
+    return links
+
+
+def _cosines(these: np.ndarray, those: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The cosines of ``these[rows]`` and ``those[columns]``, in double precision."""
+    these, those = _scaled(these), _scaled(those)
+    if len(rows) > _DENSE_CANDIDATES * len(these) * len(those):
+        products = (these @ those.T)[rows, columns]
+    else:
+        products = np.einsum("ij,ij->i", these[rows], those[columns])
+    return products / np.sqrt((these * these).sum(axis=1)[rows] * (those * those).sum(axis=1)[columns])
+
+
+def _chord(cosine: np.ndarray | float) -> np.ndarray:
+    """The distance between unit vectors at a cosine."""
+    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
 def _unit_blocks(lists: pa.Array | pa.ChunkedArray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -68,6 +68,15 @@ def test_links_are_counted_exactly_in_and_around_a_crowd_of_a_third_of_the_rows(
     assert_rows(near_duplicate_vectors(table(spark, rows), index=everywhere), linked_by_all_pairs(rows))
 
 
+def test_rounding_decides_no_pair_wrongly_even_where_one_component_dwarfs_the_rest(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((120, 2048)) * rng.uniform(0.002, 0.012, (120, 1))
+    vectors[:, 0] = 1
+    rows = list(enumerate(vectors.tolist()))
+    one_list = PivotIndex(pivots=1, signature_length=1, lists=1, min_shared=1)
+    assert_rows(near_duplicate_vectors(table(spark, rows), index=one_list), linked_by_all_pairs(rows))
+
+
 def test_odd_vectors_link_with_nothing_and_a_cosine_on_the_threshold_links(spark):
     useless = [None, [], [0.0] * 4, [1.0, None, 0, 0], [math.nan, 1, 1, 1], [math.inf, 1, 1, 1]]
     rows = list(enumerate(useless * 2, 100))
