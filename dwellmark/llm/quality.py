@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.llm.arrays import Ragged, dense_codes
 from dwellmark.llm.isolation_forest import IsolationForest
+from dwellmark.llm.joins import BROADCAST_ROWS
 from dwellmark.llm.samples import bounded_sample, hashed_draw
 from dwellmark.llm.texts import map_texts, split_words, struct_of, utf8_bytes
 from dwellmark.sources.scratch import materialize
@@ -145,7 +146,13 @@ def fit_quality_model(
     text_col: str = "text",
     label_col: str = "quality",
 ) -> QualityModel:
-    """The model that :func:`judge_quality` would use."""
+    """The model that :func:`judge_quality` would use.
+
+    Only labelled texts shape it. Up to ``BROADCAST_ROWS`` labels pick theirs out in place. With more, all
+    texts are measured, so that their statistics are shuffled and not they. The model is the same either way.
+    """
+    if labels.count() <= BROADCAST_ROWS:
+        docs = docs.join(F.broadcast(labels.select(id_col)), id_col, "left_semi")
     return _fitted(_measured(docs, id_col, text_col), labels.select(id_col, label_col), rules)
 
 

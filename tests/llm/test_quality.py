@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from dwellmark.llm import queries
+from dwellmark.llm import quality, queries
 from dwellmark.llm.isolation_forest import IsolationForest
 from dwellmark.llm.quality import cheapest_threshold, drop_low_quality, fit_quality_model, judge_quality
 from dwellmark.sources.tables import read_table
@@ -71,6 +71,15 @@ def test_junk_of_a_kind_that_no_label_shows_is_dropped(spark):
     assert_rows(kept, [*good, good[0]], "doc_id", "text")
 
 
+def test_the_model_is_the_same_whether_or_not_the_labels_are_broadcast(spark, medium_dir, monkeypatch):
+    docs, known = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    picked = fit_quality_model(docs, known)
+    monkeypatch.setattr(quality, "BROADCAST_ROWS", 0)
+    joined, ratios = fit_quality_model(docs, known), np.random.default_rng(0).random((50, 10))
+    assert picked.threshold == joined.threshold < 1
+    assert picked.forest.scores(ratios).tolist() == joined.forest.scores(ratios).tolist()
+
+
 def test_the_forest_scores_rows_higher_the_farther_out_they_lie():
     rng = np.random.default_rng(0)
     forest = IsolationForest.grow(rng.standard_normal((1000, 3)), trees=50, tree_rows=128, random=rng)
