@@ -10,11 +10,14 @@ close to the threshold for that are fetched in full, so the result is that of th
 
 Pivots are random directions drawn from a seed. Recall therefore depends on the cosine alone, and
 no clump in the data can claim a share of the pivots and blur its members' signatures.
+
+A pivot is the sum of one direction from each of two small tables, and nearness is the inner product. The
+nearest sums are made of the nearest directions, so a billion pivots are ranked without ever being listed.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -30,10 +33,14 @@ from dwellmark.llm.tiles import APART, LINKED, UNDECIDED, link_members
 from dwellmark.operators.components import connected_components
 from dwellmark.sources.scratch import materialize
 
-_FEWEST_PIVOTS, _MOST_PIVOTS = 64, 1 << 15
+_TABLE_DIRECTIONS = 1 << 15
+_FEWEST_PIVOTS, _MOST_PIVOTS = 64, _TABLE_DIRECTIONS**2
 _BLOCK_VECTORS = 1024
 _CELLS_AT_ONCE = 1 << 21
 
+# Pivots that share a direction are found or missed together. So many more lists make up for twice as many of them.
+_LISTS_PER_DOUBLING = 3
+
 # Above this share of a tile, candidates are verified faster by one matrix product than one by one.
 _DENSE_CANDIDATES = 1 / 256
 
@@ -45,33 +52,56 @@ _ARITHMETIC_ERROR = 1e-6
 class PivotIndex:
     """The settings of the index.
 
-    ``pivots`` defaults to eight times the square root of the row count, from 64 to 32,768. A vector
-    is described by its ``signature_length`` nearest pivots and posted to the nearest ``lists`` of
-    them. Candidates meet in a list and have ``min_shared`` pivots in common. With the defaults more
-    than 95 in 100 pairs at cosine 0.9 are candidates, and nearly all at 0.95.
+    A vector is described by the ``signature_length`` nearest of the ``pivots`` and posted to the nearest
+    ``lists`` of them. Candidates meet in a list and have ``min_shared`` pivots in common.
     """
 
-    pivots: int | None = None
+    pivots: int
     signature_length: int = 16
     lists: int = 8
     min_shared: int = 3
     seed: int = 0
-    _directions: dict[int, np.ndarray] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _tables: dict[int, list[np.ndarray]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self):
-        longest = self.pivots or _FEWEST_PIVOTS
-        if not all(1 <= setting <= self.signature_length <= longest for setting in (self.lists, self.min_shared)):
+        if not all(1 <= setting <= self.signature_length <= self.pivots for setting in (self.lists, self.min_shared)):
             raise ValueError("lists and min_shared must lie from 1 to signature_length, and that at or below pivots")
+        if self.pivots > _MOST_PIVOTS or self.pivots % self.table_size:
+            raise ValueError(f"over {_TABLE_DIRECTIONS} pivots must be a multiple of that, and at most {_MOST_PIVOTS}")
+
+    @classmethod
+    def for_rows(cls, rows: int, seed: int = 0) -> "PivotIndex":
+        """Settings under which over 95 in 100 pairs at cosine 0.9 are candidates, and nearly all at 0.95.
+
+        Up to 20 billion rows the average list fits in one block, so the work per row grows only with their logarithm.
+        """
+        pivots, lists = min(max(8 * math.isqrt(rows), _FEWEST_PIVOTS), _TABLE_DIRECTIONS), cls.lists
+        while rows * lists > pivots * _BLOCK_VECTORS and pivots < _MOST_PIVOTS:
+            pivots = 1 << pivots.bit_length()
+            lists += _LISTS_PER_DOUBLING * (pivots > _TABLE_DIRECTIONS)
+        return cls(pivots, 2 * lists, lists, seed=seed)
+
+    @property
+    def table_size(self) -> int:
+        return min(self.pivots, _TABLE_DIRECTIONS)
+
+    def tables(self, dimension: int) -> list[np.ndarray]:
+        """Two tables of unit directions. Pivot ``i + j * table_size`` is row i of the first plus row j of the other."""
+        if dimension not in self._tables:
+            random = np.random.default_rng([self.seed, dimension])
+            sizes = self.table_size, self.pivots // self.table_size
+            self._tables[dimension] = [_unit(random.standard_normal((size, dimension), np.float32)) for size in sizes]
+        return self._tables[dimension]
 
     def signatures(self, units: np.ndarray) -> np.ndarray:
         """The nearest pivots of unit vectors, nearest first."""
-        dimension = units.shape[1]
-        if dimension not in self._directions:
-            drawn = np.random.default_rng([self.seed, dimension]).standard_normal((self.pivots, dimension), np.float32)
-            self._directions[dimension] = _unit(drawn)
-        remoteness = -units.astype(np.float32) @ self._directions[dimension].T
-        nearest = np.argpartition(remoteness, self.signature_length - 1)[:, : self.signature_length]
-        return np.take_along_axis(nearest, np.lexsort((nearest, np.take_along_axis(remoteness, nearest, 1))), 1)
+        (first, from_first), (second, from_second) = (
+            _least(-units.astype(np.float32) @ table.T, self.signature_length) for table in self.tables(units.shape[1])
+        )
+        remoteness = from_second[:, :, None].astype(np.float64) + from_first[:, None, :]
+        pivots = second[:, :, None] * self.table_size + first[:, None, :]
+        nearest, _ = _least(remoteness.reshape(len(units), -1), self.signature_length)
+        return np.take_along_axis(pivots.reshape(len(units), -1), nearest, 1)
 
     def candidates(self, pivot: int, left: Ragged, right: Ragged) -> np.ndarray:
         """Which signatures of this pivot's list pair up here. A pair counts only in the lowest list it shares."""
@@ -87,7 +117,7 @@ class PivotIndex:
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
-    index: PivotIndex = PivotIndex(),
+    index: PivotIndex | None = None,
     crowd_sample: int = 2048,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -97,6 +127,7 @@ def near_duplicate_vectors(
     Returns a row per input row: the id, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id that links lead to, its own included) and ``kept`` (whether that is its own).
     Every row is indexed, and no link lies below the threshold. Other columns are ignored.
+    ``index`` defaults to :meth:`PivotIndex.for_rows`.
 
     A sample of ``crowd_sample`` rows reveals the centres of large clumps. All vectors within half
     the threshold's angle of one centre are linked by the triangle inequality, so these links are
@@ -110,8 +141,7 @@ def near_duplicate_vectors(
         raise ValueError("threshold must be above 0 and at most 1")
     stored_as = "array<float>" if dict(vectors.dtypes).get(vector_col) == "array<float>" else "array<double>"
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast(stored_as).alias("vector"))
-    if index.pivots is None:
-        index = replace(index, pivots=min(max(8 * math.isqrt(rows.count()), _FEWEST_PIVOTS), _MOST_PIVOTS))
+    index = index or PivotIndex.for_rows(rows.count())
     indexed = materialize(_indexed(rows, index, threshold, crowd_sample), "pivot-index")
     found = _links_in_lists(indexed, index, threshold)
 
@@ -146,7 +176,7 @@ def _indexed(rows: DataFrame, index: PivotIndex, threshold: float, crowd_sample:
     def describe(batch: pa.Array) -> pa.Array:
         signatures = np.full((len(batch), index.signature_length), -1, np.int32)
         crowds = np.zeros(len(batch), np.int32)
-        for positions, units in _unit_blocks(batch, max(_CELLS_AT_ONCE // index.pivots, 1)):
+        for positions, units in _unit_blocks(batch, _CELLS_AT_ONCE // index.table_size):
             signatures[positions] = index.signatures(units)
             if units.shape[1] in centres:
                 numbers, points = centres[units.shape[1]]
@@ -260,6 +290,13 @@ def _cosines(these: np.ndarray, those: np.ndarray, rows: np.ndarray, columns: np
     return products / np.sqrt((these * these).sum(axis=1)[rows] * (those * those).sum(axis=1)[columns])
 
 
+def _least(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and the values of up to ``count`` smallest entries of each row, smallest first."""
+    chosen = np.argpartition(values, min(count, values.shape[1]) - 1)[:, :count]
+    columns = np.take_along_axis(chosen, np.lexsort((chosen, np.take_along_axis(values, chosen, 1))), 1)
+    return columns, np.take_along_axis(values, columns, 1)
+
+
 def _chord(cosine: np.ndarray | float) -> np.ndarray:
     """The distance between unit vectors at a cosine."""
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))

@@ -34,15 +34,41 @@ def linked_by_all_pairs(rows):
     return [(own, int(count), low, own == low) for own, count, low in zip(ids, links.sum(axis=1), lowest)]
 
 
-@pytest.mark.parametrize(("pivots", "dimension"), [(64, 64), (2048, 64), (2048, 768), (32_768, 64)])
-def test_recall_on_the_threshold_holds_for_any_number_of_pivots(pivots, dimension):
-    rng, index = np.random.default_rng(pivots), PivotIndex(pivots)
+def recall_on_the_threshold(index, dimension):
+    rng = np.random.default_rng(index.pivots)
     vectors = unit(rng.standard_normal((600, dimension)))
     found = [
         bool(set(one[: index.lists]) & set(other[: index.lists])) and len(set(one) & set(other)) >= index.min_shared
         for one, other in zip(index.signatures(vectors), index.signatures(turned(vectors, 0.9, rng)))
     ]
-    assert np.mean(found) > 0.95
+    return np.mean(found)
+
+
+@pytest.mark.parametrize(("pivots", "dimension"), [(64, 64), (2048, 64), (2048, 768), (32_768, 64)])
+def test_recall_on_the_threshold_holds_for_any_number_of_pivots(pivots, dimension):
+    assert recall_on_the_threshold(PivotIndex(pivots), dimension) > 0.95
+
+
+@pytest.mark.parametrize("rows", [3 * 10**6, 5 * 10**6, 10**8, 10**9, 2 * 10**10])
+def test_lists_stay_short_and_recall_holds_up_to_billions_of_rows(rows):
+    index = PivotIndex.for_rows(rows)
+    assert rows * index.lists / index.pivots <= 1024 and index.lists < 2 * math.log2(rows)
+    assert recall_on_the_threshold(index, 64) > 0.95
+
+
+def test_signatures_are_those_of_ranking_every_sum_of_two_directions():
+    index, vectors = PivotIndex(3 << 15), unit(np.random.default_rng(3).standard_normal((8, 24)))
+    first, second = index.tables(24)
+    pivots = (second[:, None].astype(float) + first).reshape(index.pivots, -1)
+    assert np.array_equal(index.signatures(vectors), np.argsort(-vectors @ pivots.T)[:, : index.signature_length])
+
+
+def test_the_index_for_a_billion_rows_counts_each_link_once(spark):
+    rng = np.random.default_rng(5)
+    vectors = unit(rng.standard_normal((12, 64)))
+    rows = list(enumerate(np.concatenate([vectors, turned(vectors, 0.98, rng), turned(vectors, 0.85, rng)]).tolist()))
+    found = near_duplicate_vectors(table(spark, rows), index=PivotIndex.for_rows(10**9))
+    assert_rows(found, linked_by_all_pairs(rows))
 
 
 def test_planted_pairs_are_recalled_and_none_below_the_threshold_links(spark):
