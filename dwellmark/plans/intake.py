@@ -10,8 +10,9 @@ from dwellmark.functions.times import date_of
 from dwellmark.operators.sessions import sessionize, with_session_id
 from dwellmark.operators.validation import with_rejection_reason
 from dwellmark.sources import folders
-from dwellmark.sources.event_files import check_lines, read_lines
+from dwellmark.sources.event_files import REJECTION_FIELDS, read_lines, sift_lines
 from dwellmark.sources.report_files import write_partitioned
+from dwellmark.sources.scratch import materialized
 
 
 class Intake(NamedTuple):
@@ -50,16 +51,18 @@ def build_session_table(
 ) -> Intake:
     """Turn raw event files into category sessions divided by ``session_date``, replacing the table.
 
-    Unusable lines go to ``quarantine_path`` unchanged, with their file name and reason.
+    Unusable lines go to ``quarantine_path`` unchanged, with their file name and reason. The files are read
+    and parsed once, before either output is touched. Of a usable line only the keys and the time are kept.
     """
     folders.require_apart(spark, input_path, table_path, quarantine_path)
-    checked = check_lines(read_lines(spark, input_path), delimiter)
-    unusable = checked.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
-    unusable.write.parquet(quarantine_path, mode="overwrite")
+    sifted = sift_lines(read_lines(spark, input_path), (*CATEGORY_KEYS, TS), delimiter)
+    with materialized(sifted, "lines") as lines:
+        unusable = lines.where(F.col("reason").isNotNull()).select(*REJECTION_FIELDS)
+        unusable.write.parquet(quarantine_path, mode="overwrite")
 
-    sessions = with_session_id(sessionize(checked.where(F.col("reason").isNull()), CATEGORY_KEYS, gap))
-    sessions = sessions.withColumn("session_date", date_of(START))
-    write_partitioned(sessions, table_path, "session_date")
+        sessions = with_session_id(sessionize(lines.where(F.col("reason").isNull()), CATEGORY_KEYS, gap))
+        sessions = sessions.withColumn("session_date", date_of(START))
+        write_partitioned(sessions, table_path, "session_date")
     return Intake(
         spark.read.schema(sessions.schema).parquet(table_path),
         spark.read.schema(unusable.schema).parquet(quarantine_path),

@@ -5,7 +5,7 @@ a quote. Missing and empty fields are null, extra ones are dropped, and nothing
 are parsed one by one, so large files are read in parallel and a broken line harms no other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from dwellmark.sources import folders
 from dwellmark.sources.delimited import NEWLINE, TAB, count_fields, decoded, join_broken_records, raw_fields
 
 BLANK_LINE = "blank_line"
+REJECTION_FIELDS = ("file_name", "line", "reason")
 
 
 def read_events(spark: SparkSession, path: str, delimiter: str = TAB, multiline: bool = False) -> DataFrame:
@@ -66,6 +67,18 @@ def check_lines(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
     return checked.withColumn("reason", F.when(_is_blank(), BLANK_LINE).otherwise(F.col("reason")))
 
 
+def sift_lines(lines: DataFrame, fields: Sequence[str], delimiter: str | None = None) -> DataFrame:
+    """A row per line, to be stored in one pass: its ``fields`` if it is usable, else its ``REJECTION_FIELDS``.
+
+    The columns of the other side are null, and so take no room.
+    """
+    usable = F.col("reason").isNull()
+    return check_lines(lines, delimiter).select(
+        *(F.when(usable, F.col(name)).alias(name) for name in fields),
+        *(F.when(~usable, F.col(name)).alias(name) for name in REJECTION_FIELDS),
+    )
+
+
 def field_count(delimiter: str | None = None) -> Column:
     """The number of fields in ``line``: one more than its delimiters outside quoted fields."""
     return _by_delimiter(lambda separator: count_fields(F.col("line"), separator), delimiter)

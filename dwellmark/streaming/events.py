@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CART_ADD, CATEGORY_KEYS, EVENT_FIELDS, GAP_SECONDS, PAGE_OPEN, PRODUCT_KEYS, TS
 from dwellmark.functions.times import date_of
 from dwellmark.operators.sequences import repeat_rows
-from dwellmark.sources.event_files import check_lines, read_lines
+from dwellmark.sources.event_files import REJECTION_FIELDS, read_lines, sift_lines
 from dwellmark.streaming.landing import (
     EVENT_AT,
     LATENESS_SECONDS,
@@ -20,20 +20,28 @@ from dwellmark.streaming.landing import (
 )
 from dwellmark.streaming.sinks import JobFolder, LiveJob
 
+_INGEST_FOLDERS = ("status", "event_date")
+
 
 def start_file_ingest(
     landing_path: str, folder: JobFolder, files_per_batch: int | None = None, delimiter: str | None = None
 ) -> LiveJob:
-    """Append the usable lines of new event files to ``events``, divided by ``event_date``.
+    """Append the usable lines of new event files to ``events/status=accepted``, divided by ``event_date``.
 
-    All other lines go to ``quarantine`` with their file name and reason. No line is too late.
+    All other lines go to ``events/status=rejected`` with their file name and reason. A file is parsed once,
+    and both its sides are committed together. No line is too late.
     """
     lines = read_lines(folder.spark, landing_path, file_watcher(folder.spark, files_per_batch))
-    checked = check_lines(lines, delimiter)
-    usable = checked.where(F.col("reason").isNull()).select(*EVENT_FIELDS, TS, date_of(TS).alias("event_date"))
-    unusable = checked.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
-    events, quarantine = folder.append(usable, "events", "event_date"), folder.append(unusable, "quarantine")
-    return LiveJob(events.queries + quarantine.queries, events.read)
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    sifted = sift_lines(lines, (*EVENT_FIELDS, TS), delimiter)
+    job = folder.append(sifted.withColumns({"status": status, "event_date": date_of(TS)}), "events", *_INGEST_FOLDERS)
+    return LiveJob(job.queries, lambda: job.read().where("status = 'accepted'").drop("status", *REJECTION_FIELDS))
+
+
+def quarantined_lines(folder: JobFolder) -> DataFrame:
+    """The lines that :func:`start_file_ingest` has rejected so far, with their file name and reason."""
+    stored = folder.read("events", ", ".join(f"{name} string" for name in (*REJECTION_FIELDS, "status")))
+    return stored.where("status = 'rejected'").drop("status")
 
 
 def start_deduplication(deliveries: DataFrame, folder: JobFolder, lateness: int = LATENESS_SECONDS) -> LiveJob:

@@ -62,10 +62,10 @@ class JobFolder:
     every: str | None = None
     partitions: int | None = None
 
-    def append(self, rows: DataFrame, name: str, partition_by: str | None = None) -> LiveJob:
+    def append(self, rows: DataFrame, name: str, *partition_by: str) -> LiveJob:
         """Append a stream to the Parquet table ``name``."""
         writer = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
-        query = self._start(writer.partitionBy(partition_by) if partition_by else writer, name)
+        query = self._start(writer.partitionBy(*partition_by) if partition_by else writer, name)
         return LiveJob([query], lambda: self.read(name, rows.schema))
 
     def for_each_batch(

@@ -11,6 +11,7 @@ from dwellmark.operators.validation import usable_events
 from dwellmark.reports.categories import top_products
 from dwellmark.sources.committed import SnapshotTable
 from dwellmark.streaming.events import (
+    quarantined_lines,
     start_cart_matching,
     start_category_activity,
     start_deduplication,
@@ -214,10 +215,22 @@ def test_each_file_is_ingested_exactly_once(spark, tmp_path):
     (landing / "day 2" / "b.csv").write_text('tea,"a,b",bo,1970-01-01 00:00:07,x\ntea,pot,bo,never,x\n')
     events = start_file_ingest(str(landing), folder, files_per_batch=1).finish()
     assert_rows(events, [("pot", MONDAY), ("pot", MONDAY), ("a,b", 7)], "product", "event_ts")
-    dates = {path.parent.name for path in data_files(f"{folder.path}/events")}
+    dates = {path.parent.name for path in data_files(f"{folder.path}/events/status=accepted")}
     assert dates == {"event_date=1970-01-01", "event_date=2025-03-10"}
-    quarantine = folder.read("quarantine", "file_name string, reason string")
-    assert_rows(quarantine, [("a.tsv", "blank_line"), ("day 2/b.csv", "bad_time")])
+    rejected = [("a.tsv", "", "blank_line"), ("day 2/b.csv", "tea,pot,bo,never,x", "bad_time")]
+    assert_rows(quarantined_lines(folder), rejected)
+
+
+def test_lines_are_read_once_and_ingestion_may_begin_with_nothing_usable(spark, tmp_path):
+    landing, folder = tmp_path / "landing", JobFolder(spark, str(tmp_path / "job"))
+    landing.mkdir()
+    assert rows_of(quarantined_lines(folder)) == []
+    (landing / "a.tsv").write_text("\n" * 3)
+    job = start_file_ingest(str(landing), folder)
+    events = job.finish()
+    assert rows_of(events) == [] and events.dtypes[-1] == ("event_date", "date")
+    assert sum(batch.numInputRows for query in job.queries for batch in query.recentProgress) == 3
+    assert quarantined_lines(folder).count() == 3
 
 
 def test_a_file_that_is_moved_in_long_after_it_was_written_is_ingested(spark, tmp_path):
