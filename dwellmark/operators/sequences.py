@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, TS
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, pauses_within
-from dwellmark.functions.times import HOUR, floor_to
+from dwellmark.functions.times import HOUR, MINUTE, floor_to
 from dwellmark.operators.partitioning import spread
 from dwellmark.operators.sessions import Combiner, cell_width, event_cells, with_previous
 
 SLICE = "slice_ts"
 
-# A slice is this many gaps long, so about one step in six is also lent to a neighbouring slice.
+# A slice is this many gaps long, so about one of its rows in six is also lent to a neighbouring slice.
 _GAPS_PER_SLICE = 12
 
 # The most copies of a step that are turned back into rows in one place.
@@ -34,23 +34,25 @@ def with_neighbours(steps: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add ``previous`` and ``next``: the adjacent steps of the same session, null at its ends.
 
     Both are structs of ``event_ts`` and the ``order`` columns, which break ties within a second.
-    A neighbour is never more than the gap away, so it is enough to lend the steps within one gap
-    of a slice's edge to the slice beside it.
+
+    Steps are sorted a minute at a time, so many tasks share even one hour of a busy key. Only a minute's
+    first and last step look further, within a slice. A neighbour is never more than the gap away, so it
+    is enough to lend those within one gap of a slice's edge to the slice beside it.
     """
     width = max(gap, 1) * _GAPS_PER_SLICE
-    now = F.col(TS)
-    reached_slices = F.sequence(floor_to(now - gap, width), now + gap, F.lit(width))
+    now, step = F.col(TS), F.struct(TS, *order)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(TS, *order)
-    step = F.struct(TS, *order)
-    return (
-        steps.withColumn(SLICE, F.explode(reached_slices))
-        .withColumns({"previous": F.lag(step).over(in_slice), "next": F.lead(step).over(in_slice)})
+    adjacent = {"previous": F.lag(step).over(in_slice), "next": F.lead(step).over(in_slice)}
+    by_minute = steps.withColumn(SLICE, floor_to(now, MINUTE)).withColumns(adjacent)
+    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    outer = (
+        by_minute.where(~is_inner)
+        .withColumn(SLICE, F.explode(F.sequence(floor_to(now - gap, width), now + gap, F.lit(width))))
+        .withColumns({side: F.coalesce(side, beyond) for side, beyond in adjacent.items()})
         .where(F.col(SLICE) == floor_to(now, width))
-        .withColumns(
-            {side: F.when(F.abs(F.col(side)[TS] - now) <= gap, F.col(side)) for side in ("previous", "next")}
-        )
-        .drop(SLICE)
     )
+    within_gap = {side: F.when(F.abs(F.col(side)[TS] - now) <= gap, F.col(side)) for side in adjacent}
+    return by_minute.where(is_inner).unionByName(outer).withColumns(within_gap).drop(SLICE)
 
 
 def with_earlier(

@@ -22,7 +22,7 @@ from dwellmark.columns import (
     VISIT_KEYS,
 )
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, first_second_from
-from dwellmark.functions.times import HOUR, floor_to
+from dwellmark.functions.times import MINUTE, floor_to
 from dwellmark.operators.order_statistics import MEDIAN, TOP_N, exact_percentiles, top_ranked
 from dwellmark.operators.sequences import distinct_steps, with_neighbours
 from dwellmark.operators.sessions import (
@@ -205,7 +205,7 @@ def attention_before_cart(events: DataFrame, gap: int = GAP_SECONDS) -> DataFram
 
 
 def common_paths(
-    events: DataFrame, gap: int = GAP_SECONDS, top_n: int = TOP_N, slice_seconds: int = HOUR
+    events: DataFrame, gap: int = GAP_SECONDS, top_n: int = TOP_N, slice_seconds: int = MINUTE
 ) -> DataFrame:
     """Each category's three-step action paths that occur in most sessions.
 

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
 from dwellmark.operators.intervals import close_borders
-from dwellmark.operators.sequences import event_pauses, repeat_rows
+from dwellmark.operators.sequences import event_pauses, repeat_rows, with_neighbours
 from dwellmark.operators.sessions import cell_width, event_cells, sessionize, with_session_bounds
 from dwellmark.queries import behaviour, categories, sessions
 from tests.support import MONDAY, assert_rows, configured, final_plan, rows_of
@@ -73,6 +74,11 @@ def test_running_totals_scan_each_table_once(spark, small_dir, query, tables):
     assert final_plan(query(spark, small_dir)).count("FileScan") == tables
 
 
+@pytest.mark.parametrize("query", [behaviour.event_type_transitions, behaviour.top_products_by_runs])
+def test_looking_at_neighbours_scans_the_events_once(spark, small_dir, query):
+    assert final_plan(query(spark, small_dir)).count("FileScan") == 1
+
+
 def test_a_ranking_drops_the_also_rans_before_its_shuffle(plan_of):
     steps = operators(plan_of(categories.top_products_by_category))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
@@ -106,6 +112,23 @@ def test_tasks_share_the_events_of_one_endless_session(spark, operator):
     assert sum(sizes) == FLOOD and max(sizes) < FLOOD / 3
 
 
+def test_tasks_share_the_sorting_of_one_busy_hour(spark):
+    steps = shared_account(spark, 3600).withColumn("product", F.monotonically_increasing_id())
+    sizes = task_sizes(with_neighbours(steps, CATEGORY_KEYS, ["product"]))
+    assert sum(sizes) == FLOOD and max(sizes) < FLOOD / 3
+
+
+@pytest.mark.parametrize("gap", [0, 7, 60, 300])
+def test_neighbours_found_in_slices_are_those_of_one_sort_per_key(spark, gap):
+    # Each user is four times sparser than the one before, and times lie on both sides of 1970.
+    second = f"hash(id) % (100 * shiftleft(1L, CAST(id % 6 * 2 AS int))) AS {TS}"
+    steps = spark.range(6000).selectExpr("id % 6 AS user_id", second, "nullif(id % 5, 0) AS product").distinct()
+    step, timeline = F.struct(TS, "product"), Window.partitionBy("user_id").orderBy(TS, "product")
+    adjacent = (look(step).over(timeline) for look in (F.lag, F.lead))
+    plain = steps.select("*", *(F.when(F.abs(other[TS] - F.col(TS)) <= gap, other) for other in adjacent))
+    assert_rows(with_neighbours(steps, ["user_id"], ["product"], gap), rows_of(plain))
+
+
 def test_tasks_share_the_copies_of_one_event(spark):
     pauses = event_pauses(shared_account(spark, 1))
     assert_rows(pauses.groupBy("gap_sec", "starts_session").count(), [(None, True, 1), (0, False, FLOOD - 1)])
