@@ -6,6 +6,7 @@ the targets. Every step of the projected gradient descent is one aggregation ove
 """
 
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -27,20 +28,23 @@ class MixTargets:
     """The wanted ``weights`` of domains, in any unit.
 
     The domains named here share ``budget`` tokens, by default as many as they have now. A domain that is
-    not named keeps its tokens, and one that the corpus lacks is left out. No rate exceeds ``max_rate``.
-    Fitting ends when no total is off, or still moves, by ``tolerance`` of all tokens, or after ``max_steps``.
+    not named keeps its tokens, and one that the corpus lacks is left out. Rates are never negative, and have
+    no upper bound unless ``max_rate`` sets one. Fitting ends when no total is off, or still moves, by ``tolerance``
+    of all tokens, or after ``max_steps``. It warns of every total that is then off by ten times as much.
     """
 
     weights: Mapping[str, float]
     budget: float | None = None
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 60
 
     def __post_init__(self):
-        amounts = (*self.weights.values(), self.budget or 0, self.max_rate)
+        amounts = (*self.weights.values(), self.budget or 0)
         if not all(math.isfinite(amount) and amount >= 0 for amount in amounts):
-            raise ValueError("weights, budget and max_rate must be finite and not negative")
+            raise ValueError("weights and budget must be finite and not negative")
+        if not self.max_rate >= 0:
+            raise ValueError("max_rate must be a number that is not negative")
 
     def totals(self, domains: tuple[str, ...], supply: np.ndarray) -> np.ndarray:
         """The tokens wanted of each domain. One with less than ``tolerance`` of all tokens counts as lacking."""
@@ -165,6 +169,9 @@ def _fitted(members: DataFrame, classifier: DomainClassifier, targets: MixTarget
         if np.abs(moved).max() <= negligible:
             break
         stride = float(np.clip(step @ moved / (moved**2 @ scale), 1, _LONGEST_STEP))
+    for domain, wanted, got in zip(classifier.domains, target, expected):
+        if abs(wanted - got) > 10 * negligible:
+            warnings.warn(f"the mixture gives {domain} {got:.0f} tokens instead of {wanted:.0f}", stacklevel=3)
     by_domain = (dict(zip(classifier.domains, amounts.tolist())) for amounts in (supply, target, expected))
     return Mixture(classifier, steps, targets.max_rate, *by_domain)
 

@@ -59,6 +59,22 @@ def test_targets_beyond_reach_end_at_the_least_squares_optimum(classifier, blend
     assert expected == pytest.approx(tokens @ rates, rel=0.01)
 
 
+def test_rare_languages_reach_their_weights_and_the_total_stays(spark):
+    languages = ["en"] * 470 + ["de", "fr", "es"] * 10
+    docs = documents(spark, [(number, prose(number, 200, lang), lang) for number, lang in enumerate(languages)])
+    mixture = fit_mixture(docs, train_domain_classifier(docs, docs, domain_col="lang"), queries.LANGUAGE_MIX)
+    shares = {lang: tokens / (200 * len(languages)) for lang, tokens in mixture.expected.items()}
+    assert shares == pytest.approx(queries.LANGUAGE_MIX.weights, abs=1e-3)
+
+    drawn = Counter(lang for (lang,) in rows_of(resample(docs, mixture), "lang"))
+    assert {lang: count / len(languages) for lang, count in drawn.items()} == pytest.approx(shares, abs=0.04)
+
+
+def test_a_cap_that_leaves_a_target_unmet_is_reported(classifier, blends):
+    with pytest.warns(UserWarning, match="tokens instead of"):
+        fit_mixture(blends, classifier, MixTargets({"de": 1, "en": 1}, budget=1e6, max_rate=2))
+
+
 def test_unnamed_domains_keep_their_tokens_and_lacking_ones_are_left_out(classifier, blends):
     mixture = fit_mixture(blends, classifier, MixTargets({"de": 1, "fr": 5}, budget=1000), tokens=F.lit(8))
     assert mixture.target == pytest.approx({"de": 1000, "en": 1350}, rel=1e-3)
