@@ -1,9 +1,9 @@
 """The main text of web pages, by tag ratios (Weninger, Hsu and Han, 2010).
 
 An article has much text for its markup. Each line's ratio of text to tags is smoothed with its
-neighbours', and two-means clustering finds the threshold between content and the rest. The region
-that holds the bulk of the content lines is the article. It is taken whole, so that headings, short
-paragraphs and lists in it survive their low ratios.
+neighbours', and two-means clustering finds the threshold between content and the rest. The regions
+that hold content lines make up the article. Each is taken whole, so that headings, short paragraphs
+and lists in it survive their low ratios.
 """
 
 from collections import defaultdict
@@ -25,10 +25,13 @@ _REGION_LEVELS = 3
 # Content counts so many times more in an article element, and again in a block that holds a title.
 _ANNOUNCED = 3
 
+_Around = dict[Block, Block | None]
+
 
 def main_text(html: Column, sigma: float = 1.0) -> Column:
     """The article of a page, one block per line; empty if there is none or the page is null.
 
+    All its parts come in page order, however many containers or article elements they are spread over.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out.
     Character references are decoded, and white space in a block becomes one blank. ``sigma`` is the width
     of the Gaussian smoothing, in lines.
@@ -46,8 +49,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, html_col: str = "htm
     """Add ``text``, as :func:`main_text` extracts it, without a shuffle.
 
     Every row is kept, repeated ones too. Pages of any length and depth are read whole, and broken markup
-    is read as far as it goes. Of regions with equal content the first wins. Other columns stay as they are,
-    and an existing ``text`` is replaced. No rows give no rows.
+    is read as far as it goes. Other columns stay as they are, and an existing ``text`` is replaced.
+    No rows give no rows.
     """
     return pages.withColumn("text", main_text(F.col(html_col), sigma))
 
@@ -76,21 +79,26 @@ def _article(html: str, sigma: float) -> str:
     # Ratios span orders of magnitude, so their logarithms are clustered. A line of pure markup anchors the low end.
     ratios = smoothed(np.log1p(own_text / [max(line.tags, 1) for line in lines]), sigma) * (own_text > 0)
     content = ratios >= two_means_threshold(np.append(ratios, 0))
-    region = _region(lines, blocks, own_text * ratios * content)
-    first, end = _extent(region, lines, blocks, content)
+    holders, articles = _holders(lines, blocks)
+    core = _core(lines, holders, articles, own_text * ratios * content)
+    extent = range(*_extent(core, lines, blocks, content))
+    parts, asides = _parts(core, extent, lines, blocks, holders, articles, furniture, content)
 
-    inside = np.flatnonzero(content[first:end]) + first
-    declared = region.tag == "article"
+    taken = {number for part in parts for number in part}
+    for number in reversed(range(1, len(lines))):
+        if number in taken and lines[number - 1].block.tag in HEADINGS and lines[number].block.tag != "h1":
+            taken.add(number - 1)
+    inside = sorted(number for number in taken if content[number])
 
     def belongs(number: int, line: Line) -> bool:
-        if line.block in furniture:
+        amid, declared = inside[0] <= number <= inside[-1], articles[line.block] is not None
+        if line.block in furniture or number in asides or not (amid or number in taken):
             return False
-        amid = inside[0] <= number <= inside[-1]
         if line.link_share > _MOSTLY_LINKS:
             return line.block.tag == "h1" or ((amid or declared) and line.block.tag in PROSE - {"li"})
         return amid or declared or line.block.tag in PROSE
 
-    return "\n".join(line.text for number, line in enumerate(lines[first:end], first) if belongs(number, line))
+    return "\n".join(line.text for number, line in enumerate(lines) if belongs(number, line))
 
 
 def _furniture(lines: list[Line], blocks: list[Block]) -> set[Block]:
@@ -114,13 +122,18 @@ def _furniture(lines: list[Line], blocks: list[Block]) -> set[Block]:
     return furniture
 
 
-def _region(lines: list[Line], blocks: list[Block], weights: np.ndarray) -> Block:
-    """The block that most directly holds the content, or the article element around it."""
+def _holders(lines: list[Line], blocks: list[Block]) -> tuple[_Around, _Around]:
+    """For each block, the nearest one at or above it that can be a region, and the nearest article element."""
     holders, articles = {}, {}
     for block in blocks:
         is_paragraph = block.tag == "div" and block.end - block.first == 1 and lines[block.first].block is block
         holders[block] = holders[block.parent] if block.tag in _PARTS or is_paragraph else block
         articles[block] = block if block.tag == "article" else articles.get(block.parent)
+    return holders, articles
+
+
+def _core(lines: list[Line], holders: _Around, articles: _Around, weights: np.ndarray) -> Block:
+    """The block that most directly holds the bulk of the content, or the article element around it."""
     titled = {holders[line.block] for line in lines if line.block.tag == "h1" and line.link_share < _MOSTLY_LINKS}
 
     scores = defaultdict(float)
@@ -146,3 +159,70 @@ def _extent(region: Block, lines: list[Line], blocks: list[Block], content: np.n
     while first and lines[first - 1].block.tag in HEADINGS and lines[first].block.tag != "h1":
         first -= 1
     return first, end
+
+
+def _parts(
+    core: Block,
+    extent: range,
+    lines: list[Line],
+    blocks: list[Block],
+    holders: _Around,
+    articles: _Around,
+    furniture: set[Block],
+    content: np.ndarray,
+) -> tuple[list[list[int]], set[int]]:
+    """The line numbers of each region with content, and those of sidebars and replies that no name gives away.
+
+    A sidebar is mostly links. A reply has a linked byline, or lies beyond a menu and outside both the core's
+    parent and the main element. A notice is one short, nameless paragraph before the title or at the end.
+    """
+    above, block = set(), core
+    while block := block.parent:
+        above.add(block)
+    holding = {articles[line.block] or holders[line.block] for line, dense in zip(lines, content) if dense}
+    outermost, near = {}, set()
+    for block in blocks:
+        outermost[block] = outermost.get(block.parent) or (block if block in holding and block not in above else None)
+        if block.parent in near or block.tag == "main" or (block is core.parent and block.tag not in ("html", "body")):
+            near.add(block)
+    regions = defaultdict(list)
+    for number, line in enumerate(lines):
+        if number not in extent and line.block not in furniture:
+            regions[outermost[line.block] or holders[line.block]].append(number)
+
+    lengths = np.array([len(lines[number].text) for number in extent if lines[number].block not in furniture])
+    short = np.average(lengths, weights=lengths) / 2
+    links = np.array([line.link_share > _MOSTLY_LINKS and line.block not in furniture for line in lines])
+    menus = np.cumsum(links & [line.block.tag not in PROSE - {"li", "td"} for line in lines])
+
+    def is_byline(line: Line) -> bool:
+        linked = line.link_share > 0 and line.block not in furniture
+        return linked and line.block.tag not in PROSE and len(line.text) < short
+
+    def is_aside(region: Block, numbers: list[int]) -> bool:
+        if 2 * links[numbers].sum() > len(numbers) and (~links[numbers] & content[numbers]).sum() <= 1:
+            return True
+        if region in above or region.parent is core.parent:
+            return False
+        start = numbers[0]
+        opening = lines[start - (region.parent not in above and region.parent.first < start) : start + 1]
+        if start >= extent.stop and any(map(is_byline, opening)):
+            return True
+        left, right = (extent[-1], start) if start >= extent.stop else (numbers[-1], extent[0])
+        return region not in near and menus[right] - menus[left] > 1
+
+    def is_notice(region: Block, numbers: list[int]) -> bool:
+        own = [lines[number] for number in numbers]
+        named = (region.names and region not in above) or any(line.block.names for line in own)
+        outside = numbers[0] >= extent.stop or lines[extent.start].block.tag == "h1"
+        lone = sum(line.block.tag in PROSE for line in own) <= 1 and sum(len(line.text) for line in own) < short
+        return outside and lone and not named
+
+    parts, asides = [list(extent)], set()
+    for region, numbers in regions.items():
+        declared = any(articles[lines[number].block] for number in numbers)
+        if not declared and is_aside(region, numbers):
+            asides.update(numbers)
+        elif content[numbers].any() and (declared or not is_notice(region, numbers)):
+            parts.append(numbers)
+    return parts, asides

@@ -46,6 +46,17 @@ LAYOUTS = {
     "title in a header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<footer>Tags</footer>",
     "sections": f"<div>{LINKS}</div><div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
 }
+OPENING, REST = BODY[: BODY.index("<h2>")], BODY[BODY.index("<h2>") :]
+ADVERT = f'<div class="ad">{ASIDE}</div>'
+LAYOUTS |= {
+    "split over nameless divisions": f"<main><div>{OPENING}</div>{ADVERT}<div>{REST}</div></main>",
+    "split into lead and body": f'<div>{LINKS}</div><div class="lead">{OPENING}</div><div class="body">{REST}</div>',
+    "split at different depths": f"<div><div>{OPENING}</div></div>{ADVERT}<div><div><div>{REST}</div></div></div>",
+    "split by links": f"<main><div>{OPENING}</div>{LINKS}<div><div>{REST}</div></div></main>",
+    "split before replies": f"<main><div>{OPENING}</div><div>{REST}</div><div>{REPLIES}</div></main>",
+    "split over article elements": f"<article>{OPENING}</article>{LINKS}<div><article>{REST}</article></div>",
+    "continued after the article element": f"<article>{OPENING}</article>{ADVERT}<div>{REST}</div>",
+}
 SMALL_PAGES = {
     None: "",
     "": "",
