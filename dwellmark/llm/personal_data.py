@@ -16,7 +16,7 @@ from dwellmark.llm.arrays import Ragged
 from dwellmark.llm.samples import bounded_sample, hashed_draw
 from dwellmark.llm.semi_markov import Lesson, Segments, SemiMarkovModel
 from dwellmark.llm.span_examples import invented_examples
-from dwellmark.llm.span_features import TELLING_LINE, Tokens, luhn_sum
+from dwellmark.llm.span_features import Tokens, luhn_sum
 from dwellmark.llm.spans import SPANS_TYPE, Span, redacted, span_lists
 from dwellmark.llm.texts import map_texts, matches
 
@@ -29,6 +29,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# Every match of a fixed pattern holds one of these.
+_BASE_SIGN = "[0-9@]"
+
 _LINES_PER_LESSON = 48
 
 
@@ -39,8 +42,8 @@ def personal_data_spans(text: Column, model: SemiMarkovModel | None = None, caut
     IPv4 addresses with parts up to 255, cards of 14 to 19 digits with a valid check digit, and
     international phone numbers of 10 to 15 digits.
 
-    The model, by default :func:`starter_model`, chooses the best segmentation of every line that has a
-    telling token. Its spans are added where they touch no base span. Each must beat the alternative by
+    The model, by default :func:`starter_model`, chooses the best segmentation of every line, in any
+    script. Its spans are added where they touch no base span. Each must beat the alternative by
     log odds of ``caution``, so a higher value finds less and errs less.
     """
     return map_texts(text, functools.partial(_scan, model=model or starter_model(), caution=caution), SPANS_TYPE)
@@ -97,19 +100,20 @@ def _trained(examples: Iterable[tuple[str, list[Span]]], epochs: int) -> SemiMar
 
 
 def _scan(texts: pa.Array, model: SemiMarkovModel, caution: float) -> pa.Array:
-    """No span crosses a line, and only telling lines can hold one, so the others never reach Python."""
+    """No span crosses a line, so the model scores each line by itself."""
     split = pc.split_pattern(texts, "\n")
     widths = Ragged.of_sizes(pc.utf8_length(split.flatten()).to_numpy() + 1, split.value_lengths().to_numpy())
     starts = np.cumsum(widths.values, dtype=np.int64) - widths.values
-    telling = np.flatnonzero(matches(split.flatten(), TELLING_LINE))
-    owners, lines = widths.owners[telling], split.flatten().take(telling).to_pylist()
-    shifts = starts[telling] - starts[widths.offsets[owners]]
+    patterned = matches(split.flatten(), _BASE_SIGN)
+    owners, lines = widths.owners, split.flatten().to_pylist()
+    shifts = (starts - starts[widths.offsets[owners]]).tolist()
 
     found = [[] for _ in range(len(texts))]
-    for owner, shift, line, modelled in zip(owners, shifts.tolist(), lines, _modelled(lines, model, caution)):
-        base = list(_matched(line))
-        spans = [*base, *_clear_of(base, modelled)]
-        found[owner] += [span._replace(start=span.start + shift, end=span.end + shift) for span in spans]
+    for owner, shift, line, sign, modelled in zip(owners, shifts, lines, patterned, _modelled(lines, model, caution)):
+        if sign or modelled:
+            base = list(_matched(line))
+            spans = [*base, *_clear_of(base, modelled)]
+            found[owner] += [span._replace(start=span.start + shift, end=span.end + shift) for span in spans]
     return span_lists(found, KINDS)
 
 

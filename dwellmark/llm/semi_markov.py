@@ -5,11 +5,13 @@ the weights of each segment's features, which may describe the segment as a whol
 pair of adjacent labels. Label 0 is outside, and label ``k + 1`` is type ``k``.
 """
 
+import functools
 import heapq
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 _IMPOSSIBLE = -1e30
 _LEARNING_RATE = 0.4
@@ -70,7 +72,7 @@ class SemiMarkovModel:
 
         Any other loses to leaving its tokens outside, whatever its neighbours are.
         """
-        scores = sum(self.weights[rows] for rows in self._rows(segments.features).T) - penalty
+        scores = sum(self.weights.take(rows, axis=0) for rows in self._rows(segments.features).T) - penalty
         chosen, types = np.nonzero(scores + 2 * self.transitions.max() > 0)
         columns = segments.start[chosen], segments.end[chosen], types + 1, scores[chosen, types]
         return list(zip(*(column.tolist() for column in columns)))
@@ -98,9 +100,13 @@ class SemiMarkovModel:
             _, segment, before = before
         return chosen[::-1]
 
+    @functools.cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.features)
+
     def _rows(self, features: np.ndarray) -> np.ndarray:
-        rows = np.searchsorted(self.features, features)
-        return np.where(np.append(self.features, np.uint64(0))[rows] == features, rows, len(self.features))
+        rows = self._index.get_indexer(features.ravel("F")).reshape(features.shape, order="F")
+        return np.where(rows < 0, len(self.features), rows)
 
 
 def _total(path: tuple) -> float:

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from dwellmark.llm.arrays import scramble
 from dwellmark.llm.semi_markov import Segments
@@ -46,17 +47,15 @@ PARTS = {
     """,
 }
 
-# A line is worth scoring if it has a digit, an at sign, a spelt-out dot, a title or two capitalized words in a row.
-_UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
-TELLING_LINE = rf"[0-9@]|[ (\[](?:dot|DOT)[ )\]]|(?:Mrs?|Ms|Dr|Prof)\. |{_UPPER}{_LOWER}+ {_UPPER}(?:{_LOWER}|[.'])"
-
-_TOKEN = re.compile(r"[^\W_]+|\S")
 _LISTS = {word: number for number, words in enumerate((CUES | PARTS).values(), 1) for word in words.split()}
 _LUHN_DOUBLED = str.maketrans("0123456789", "0246813579")
 _MOST_PLAIN_WORDS = 5
 _CUE_REACH = 4
 _STARTS_AT_ONCE = 4096
 
+# Words that are in no list differ only by their letter case, so one word per case stands in for them all.
+_STAND_INS = {"I": "X", "A": "XX", "Aa": "Xx", "a": "x"}
+
 
 class _Traits(NamedTuple):
     """What is known of a token, or arrays of it for many. The defaults describe the border between lines."""
@@ -85,6 +84,10 @@ def _letter_case(word: str) -> str:
     return "Aa" if word[0].isupper() else "a"
 
 
+def _stand_in(token: str) -> str:
+    return _STAND_INS[_letter_case(token)] if token.isalpha() and token.lower() not in _LISTS else token
+
+
 def _traits(token: str) -> _Traits:
     word_list = _LISTS.get(token.lower(), 0)
     digits = token if token.isascii() and token.isdigit() and len(token) < 20 else ""
@@ -112,6 +115,21 @@ def _traits(token: str) -> _Traits:
     )
 
 
+def _split(text: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The tokens, with their starts and ends: runs of letters and digits, and any other character but white space."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    classes = np.zeros((3, points.max(initial=0) + 1), np.uint8)
+    for letter in map(chr, pa.array(points).unique().to_pylist()):
+        classes[:, ord(letter)] = letter.isalnum(), not letter.isspace(), len(letter.strip().encode())
+    in_word, visible, sizes = classes.take(points, axis=1)
+    joined = np.zeros(len(points) + 1, np.uint8)
+    joined[1:-1] = in_word[:-1] & in_word[1:]
+    begin, end = np.flatnonzero(visible > joined[:-1]), np.flatnonzero(visible > joined[1:]) + 1
+    offsets = np.append(0, np.add.reduceat(sizes, begin, dtype=np.int64).cumsum())
+    packed = points[visible > 0].tobytes().decode("utf-32-le").encode()
+    return pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(packed)), begin, end
+
+
 class Tokens:
     """The tokens of several lines in one sequence, with borders before, between and after the lines.
 
@@ -119,20 +137,24 @@ class Tokens:
     """
 
     def __init__(self, lines: Sequence[str]):
-        codes = {"": 0}
-
-        def places() -> Iterator[tuple[int, int, int, int]]:
-            yield from [(0, -1, -1, -1)] * 2
-            for number, line in enumerate(lines):
-                for match in _TOKEN.finditer(line):
-                    yield codes.setdefault(match[0], len(codes)), number, *match.span()
-                yield from [(0, number, -1, -1)] * 2
-
-        code, self.line, self.begin, self.end = np.fromiter(places(), np.dtype((np.int32, 4))).T
-        self.first = np.searchsorted(self.line, np.arange(len(lines)))
-        self.last = np.searchsorted(self.line, np.arange(len(lines)), side="right") - 2
-        self._code, self._glued = code, (self.begin == np.roll(self.end, 1)).astype(np.uint64)
-        self._known = np.array([_Traits(), *map(_traits, list(codes)[1:])], np.uint64).T
+        tokens, begin, end = _split("\n".join(lines))
+        line_starts = np.cumsum([0, *(len(line) + 1 for line in lines)])
+        counts = np.diff(np.searchsorted(begin, line_starts))
+        owners = np.repeat(np.arange(len(lines)), counts)
+        places = np.arange(len(tokens)) + 2 * owners + 2
+        self.line = np.repeat(np.arange(-1, len(lines), dtype=np.int32), np.append(0, counts) + 2)
+        self.last = np.cumsum(counts + 2)
+        self.first = self.last - counts
+        self.begin, self.end = np.full((2, len(self.line)), -1, np.int32)
+        self.begin[places], self.end[places] = begin - line_starts[owners], end - line_starts[owners]
+
+        alike, encoded = {"": 0}, tokens.dictionary_encode()
+        codes = [alike.setdefault(_stand_in(token), len(alike)) for token in encoded.dictionary.to_numpy(False)]
+        self._code = np.zeros(len(self.line), np.int32)
+        self._code[places] = np.array(codes, np.int32)[encoded.indices.to_numpy()]
+        self._glued = (self.begin == np.roll(self.end, 1)).astype(np.uint64)
+        self._known = np.array([_Traits(), *map(_traits, list(alike)[1:])], np.uint64).T.copy()
+        self._kind = _Traits(*self._known).kind[self._code]
 
     def candidates(self) -> Iterator[Segments]:
         """In blocks, every run of up to ``MAX_SEGMENT_TOKENS`` tokens of a line that could be a value.
@@ -144,11 +166,11 @@ class Tokens:
             yield Segments(*map(np.concatenate, zip(*self._growing(starts))))
 
     def _at(self, positions: np.ndarray) -> _Traits:
-        return _Traits(*self._known[:, self._code[positions]])
+        return _Traits(*self._known.take(self._code[positions], axis=1))
 
     def _growing(self, starts: np.ndarray) -> Iterator[Segments]:
         """Extend all segments a token at a time, keeping running summaries of what they hold."""
-        summaries = np.zeros((9, len(starts)), np.uint64)
+        summaries, cues = np.zeros((9, len(starts)), np.uint64), self._cues(starts)
         for length in range(1, MAX_SEGMENT_TOKENS + 1):
             token, glued = self._at(starts + length - 1), self._glued[starts + length - 1] * (length > 1)
             kinds, shapes, contents, digits, luhn, shifted, beyond_byte, telling, plain = summaries
@@ -166,15 +188,19 @@ class Tokens:
             ])
             alive = (token.kind != 0) & (summaries[-1] <= _MOST_PLAIN_WORDS)
             complete = alive & (token.closes & summaries[-2] == 1)
-            yield self._described(starts[complete], starts[complete] + length, summaries[:, complete])
-            starts, summaries = starts[alive], summaries[:, alive]
-
-    def _described(self, start: np.ndarray, end: np.ndarray, summaries: np.ndarray) -> Segments:
+            if length == 1 or complete.any():
+                start = starts[complete]
+                yield self._described(start, start + length, summaries.compress(complete, axis=1), cues[complete])
+            starts, summaries, cues = starts[alive], summaries.compress(alive, axis=1), cues[alive]
+            if not len(starts):
+                break
+
+    def _described(self, start: np.ndarray, end: np.ndarray, summaries: np.ndarray, cue: np.ndarray) -> Segments:
         kinds, shapes, contents, digits, luhn, _, beyond_byte, _, plain = summaries
-        first, last = self._at(start).kind, self._at(end - 1).kind
-        before, earlier = (self._at(start - back).kind + self._glued[start - back + 1] for back in (1, 2))
-        after, later = (self._at(end + ahead).kind + self._glued[end + ahead] for ahead in (0, 1))
-        length, valid, cue = (end - start).astype(np.uint64), (luhn % 10 == 0) & (digits > 12), self._cues(start)
+        first, last = self._kind[start], self._kind[end - 1]
+        before, earlier = (self._kind[start - back] + self._glued[start - back + 1] for back in (1, 2))
+        after, later = (self._kind[end + ahead] + self._glued[end + ahead] for ahead in (0, 1))
+        length, valid = (end - start).astype(np.uint64), (luhn % 10 == 0) & (digits > 12)
         templates = (
             (), (length,), (plain,), (kinds,), (shapes,), (shapes, beyond_byte), (contents,), (contents, length),
             (valid,), (contents, digits, valid), (first,), (last,), (contents, first, last), (before,), (after,),
@@ -182,9 +208,10 @@ class Tokens:
         )
         features = np.empty((len(templates), len(start)), np.uint64)
         for number, parts in enumerate(templates):
-            features[number] = (number + 1) << 56
+            feature = np.array([(number + 1) << 56], np.uint64)
             for part in parts:
-                features[number] = scramble(features[number]) + part
+                feature = scramble(feature) + part
+            features[number] = feature
         return Segments(start, end, features.T)
 
     def _cues(self, start: np.ndarray) -> np.ndarray:

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from dwellmark.llm import queries
-from dwellmark.llm.personal_data import find_personal_data, redact_personal_data, train_span_model
+from dwellmark.llm.personal_data import find_personal_data, redact_personal_data, starter_model, train_span_model
 from dwellmark.llm.semi_markov import Lesson, Segments, SemiMarkovModel, likelihood
 from dwellmark.llm.span_examples import invented_examples
+from dwellmark.llm.span_features import Tokens
 from dwellmark.llm.spans import SPANS_TYPE
 from tests.llm.corpus import documents, matched_spans, odd_rows, spans_by_text, stored_rows, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -136,6 +137,23 @@ def test_the_model_finds_held_out_values_with_their_boundaries_and_types(spark):
         assert [(kind, text[start:end]) for kind, start, end, _ in found[text]] == expected
 
 
+def test_names_are_found_in_any_script(spark):
+    names = {"my name is ": "Tomáš Novák", "signed by ": "Łukasz Kowalski", "Name: ": "Иван Петров"}
+    docs = documents(spark, enumerate(cue + name for cue, name in names.items()))
+    expected = {cue + name: [("person", len(cue), len(cue + name), False)] for cue, name in names.items()}
+    assert spans_by_text(find_personal_data(docs)) == expected
+
+
+def test_every_line_gets_the_spans_that_the_model_gives_it(spark):
+    cues = ("", "Dr ", "Mr. ", "Ms ", "patient ", "Dear ", "write to ")
+    values = ("Okonkwo", "Šimek", "Νίκος Παππάς", "Anna Żak", "kim at example Dot org", "plain words", "")
+    lines, model = [cue + value for cue in cues for value in values], starter_model()
+    for line, spans in spans_by_text(find_personal_data(documents(spark, enumerate(lines)))).items():
+        tokens = Tokens([line])
+        best = model.best_labelling([found for block in tokens.candidates() for found in model.promising(block, 1.0)])
+        assert [span[1:3] for span in spans] == [(tokens.begin[start], tokens.end[end - 1]) for start, end, _ in best]
+
+
 def test_a_model_learns_a_new_form_from_annotated_rows(spark):
     rows = [(f"badge {number}/7 and lot {number}/7", [("national_id", 6, 12, False)]) for number in range(3000, 3200)]
     model = train_span_model(spark.createDataFrame([*rows, (None, None)], f"text string, spans {SPANS_TYPE}"))
