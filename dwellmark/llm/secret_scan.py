@@ -26,16 +26,17 @@ _HEX = re.compile("[0-9a-f]{24,}")
 _DIGIT = "[A-Za-z0-9+/_-]"
 _LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
 _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:[^-]++|-(?!----))*+)-----END \1-----")
-_BLOB = re.compile(rf"{_DIGIT}{{24,}}+(?:(?<={_DIGIT}{{24}}){_LINE_BREAK}{_DIGIT}++)*+={{0,2}}")
+# The shortest secret, "token=" and six characters, takes 16 digits of base64.
+_SHORTEST_BLOB = f"{_DIGIT}{{16}}"
+_BLOB = re.compile(rf"{_SHORTEST_BLOB}{_DIGIT}*+(?:(?<={_SHORTEST_BLOB}){_LINE_BREAK}{_DIGIT}++)*+={{0,2}}")
 _DOTTED = re.compile(r"(?<![\w-])e[wy][\w-]{14,}+(?:\.[\w-]*+){2,4}", re.ASCII)
 _BASIC = re.compile(r"\b(?i:basic) ([A-Za-z0-9+/]{8,}+={0,2})", re.ASCII)
-_PRINTABLE = re.compile(rb"[\t\n\r -~]+")
 
 # Whatever any of the above can match holds one of these.
-_SCREEN = f"{_NAMED}|AKIA|{_DIGIT}{{24}}|e[wy]{_DIGIT}{{14,}}[.]|(?i:basic) "
+_SCREEN = f"{_NAMED}|AKIA|{_SHORTEST_BLOB}|e[wy]{_DIGIT}{{14,}}[.]|(?i:basic) "
 
-# How many layers of encoding are taken off.
-_LAYERS = 2
+# The kind of secret in each blob seen so far. Without it, the tries on wrapped lines would multiply with each layer.
+_Verdicts = dict[str, str | None]
 
 
 def secret_spans(text: Column) -> Column:
@@ -46,7 +47,8 @@ def secret_spans(text: Column) -> Column:
     - ``private_key``: armoured, base64 or hexadecimal bytes that parse as a key down to the last nested length;
     - ``signed_token``: a JSON web token whose header names an algorithm that fits its signature;
     - ``basic_auth``: HTTP credentials that decode to a user and a password;
-    - ``encoded``: base64 or hexadecimal text that holds an assignment, an access key or a confirmed secret.
+    - ``encoded``: base64 or hexadecimal UTF-8 text that holds an assignment, an access key or a confirmed secret,
+      under any number of layers of encoding.
     """
     return map_texts(text, _scan, SPANS_TYPE)
 
@@ -69,7 +71,7 @@ def _scan(texts: pa.Array) -> pa.Array:
     found = [()] * len(texts)
     for row in np.flatnonzero(matches(texts, _SCREEN)):
         text = texts[row].as_py()
-        found[row] = [*_matched(text), *_confirmed(text, _LAYERS)]
+        found[row] = [*_matched(text), *_confirmed(text, {})]
     return span_lists(found, KINDS)
 
 
@@ -79,14 +81,14 @@ def _matched(text: str) -> Iterator[Span]:
         yield from (Span(kind, *match.span(), base=True) for match in found)
 
 
-def _confirmed(text: str, layers: int) -> Iterator[Span]:
+def _confirmed(text: str, seen: _Verdicts) -> Iterator[Span]:
     searched = 0
     for match in _ARMOUR.finditer(text):
         if is_private_key(_unarmoured(match[2])):
-            yield from _confirmed_blobs(text, searched, match.start(), layers)
+            yield from _confirmed_blobs(text, searched, match.start(), seen)
             yield Span("private_key", *match.span())
             searched = match.end()
-    yield from _confirmed_blobs(text, searched, len(text), layers)
+    yield from _confirmed_blobs(text, searched, len(text), seen)
 
     for match in _DOTTED.finditer(text):
         parts = match[0].split(".")
@@ -104,27 +106,35 @@ def _unarmoured(body: str) -> bytes:
     return decode_base64("".join(payload.split()))
 
 
-def _confirmed_blobs(text: str, start: int, end: int, layers: int) -> Iterator[Span]:
-    """Try runs of encoded lines whole, then without the last, which may be a word of prose, then line by line."""
+def _confirmed_blobs(text: str, start: int, end: int, seen: _Verdicts) -> Iterator[Span]:
+    """Try runs of encoded lines whole, then without the last or first, which may be prose, then line by line."""
     for match in _BLOB.finditer(text, start, end):
         breaks = [found.span() for found in re.finditer(_LINE_BREAK, match[0])]
         bounds = [match.start() + bound for bound in (0, *(edge for span in breaks for edge in span), len(match[0]))]
         lines = list(zip(bounds[::2], bounds[1::2]))
-        wrapped = (_confirmed_blob(text, run, layers) for run in (lines, lines[:-1]) if len(run) > 1)
+        runs = lines, lines[:-1], lines[1:], lines[1:-1]
+        wrapped = (_confirmed_blob(text, run, seen) for run in runs if len(run) > 1)
         if whole := next(filter(None, wrapped), None):
             yield whole
         else:
-            yield from filter(None, (_confirmed_blob(text, [line], layers) for line in lines))
+            yield from filter(None, (_confirmed_blob(text, [line], seen) for line in lines))
 
 
-def _confirmed_blob(text: str, lines: list[tuple[int, int]], layers: int) -> Span | None:
+def _confirmed_blob(text: str, lines: list[tuple[int, int]], seen: _Verdicts) -> Span | None:
     blob = "".join(text[start:end] for start, end in lines)
+    if blob not in seen:
+        seen[blob] = _blob_kind(blob, seen)
+    return Span(seen[blob], lines[0][0], lines[-1][1]) if seen[blob] else None
+
+
+def _blob_kind(blob: str, seen: _Verdicts) -> str | None:
+    """Decode until nothing more decodes. That ends, since each layer is at least a quarter shorter."""
     digits = re.fullmatch("(?:0x)?((?:[0-9A-Fa-f]{2})++)", blob)
     data = bytes.fromhex(digits[1]) if digits else decode_base64(blob)
     if is_private_key(data):
-        return Span("private_key", lines[0][0], lines[-1][1])
-    if layers and _PRINTABLE.fullmatch(data):
+        return "private_key"
+    try:
         inner = data.decode()
-        if any(span.kind != "hex" for span in _matched(inner)) or any(_confirmed(inner, layers - 1)):
-            return Span("encoded", lines[0][0], lines[-1][1])
-    return None
+    except UnicodeDecodeError:
+        return None
+    return "encoded" if any(span.kind != "hex" for span in _matched(inner)) or any(_confirmed(inner, seen)) else None

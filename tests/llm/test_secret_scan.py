@@ -121,6 +121,34 @@ def test_candidates_are_reported_only_if_their_structure_holds(spark):
     assert found[f"Authorization: Basic {login}"] == [("basic_auth", 21, 21 + len(login), False)]
 
 
+def layered(text: str, layers: int) -> str:
+    for _ in range(layers):
+        text = base64.encodebytes(text.encode()).decode().strip()
+    return text
+
+
+ENCODED = {
+    "umlaut": b64("# Zugang für Tests\npassword=made-up-value".encode()),
+    "umlaut in hexadecimal": "# für Tests\npassword=made-up-value".encode().hex().upper(),
+    "short": b64(b"password=hunter2"),
+    "shortest": b64(b"token=abcdef"),
+    "three layers": layered("password=made-up-value", 3),
+    "twenty layers": layered("password=made-up-value", 20),
+}
+
+
+@pytest.mark.parametrize("blob", ENCODED.values(), ids=ENCODED)
+def test_encoded_secrets_are_found_whatever_their_letters_length_and_depth(spark, blob):
+    texts = [f"see {blob} and more", f"Zugangsdatenablage\n{blob} and more"]
+    for text, spans in spans_by_text(scan_secrets(documents(spark, enumerate(texts)))).items():
+        assert [(kind, text[start:end]) for kind, start, end, base in spans if not base] == [("encoded", blob)]
+
+
+def test_many_wrapped_layers_around_harmless_text_hold_no_secret(spark):
+    text = layered("just an ordinary sentence", 30)
+    assert spans_by_text(scan_secrets(documents(spark, [(1, text)]))) == {text: []}
+
+
 @pytest.mark.parametrize("key", KEYS.values(), ids=KEYS)
 def test_no_cut_key_parses_and_no_damage_raises(key):
     assert not any(is_private_key(key[:length]) for length in range(len(key)))
