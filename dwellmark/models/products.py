@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, PRODUCT_KEYS, START, TS
 from dwellmark.functions.times import HOUR, floor_to, midnight
 from dwellmark.operators.order_statistics import TOP_N, with_place
-from dwellmark.operators.sequences import distinct_steps, repeat_rows, with_neighbours
+from dwellmark.operators.partitioning import spread
+from dwellmark.operators.sequences import distinct_steps, with_neighbours
 from dwellmark.operators.sessions import FIRST
 from dwellmark.reports.behaviour import ITEM, session_products
 from dwellmark.sources.scratch import materialize
@@ -30,6 +31,15 @@ _DIFFUSE = 0.025
 
 _POOL = ("category", "pool")
 
+# A candidate travels as these numbers. The totals of its category and pool come on other rows of its user.
+_NUMBERS = ("category_no", "pool_no", "item_no", "users")
+
+# Lists of popular products are looked up in pages of this many.
+_PAGE_PRODUCTS = 16
+
+# A task scores the candidates that come of about this many seen products.
+_SEEN_PER_TASK = 50_000
+
 
 def product_moves(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """How many ``users`` went from ``product`` straight on to ``next_product`` in the same category.
@@ -56,68 +66,103 @@ def recommend_products(events: DataFrame, cutoff: dt.date, count: int = TOP_N, g
     The result is the best of the whole catalogue, although not all of it is scored. Every product with a
     pull of its own is. The others rank by popularity in their pool, their category or the shop, and for a
     user who has seen ``n`` of such a list its first ``count + n`` hold the best unseen ones.
+
+    Candidates far outnumber the events, so they are shuffled only once, to their user, and without their names.
     """
     history = events.where(F.col(TS) < midnight(cutoff))
     seen = materialize(history.select(*PRODUCT_KEYS).distinct(), "seen")
     moves = materialize(product_moves(history, gap), "moves")
     items = materialize(_popularity(seen, moves), "popularity")
-    pulls, flows = _move_model(moves, items)
+    evidence = _evidence(seen, items, *_move_model(moves, items), count)
+
+    in_category = Window.partitionBy("user_id", "category_no")
+    in_pool = Window.partitionBy("user_id", "category_no", "pool_no")
+    category_share = F.col("category_users") / items.agg(F.sum("users")).scalar()
+    taste = F.col("seen_in_category") + _PRIOR_PRODUCTS * category_share
+    liked = taste * (F.col("users") / F.col("category_users"))
+    pooled = F.coalesce(F.col("flow") * (F.col("users") / F.col("pool_users")), F.lit(0))
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_no")
+    return (
+        spread(evidence, "user_id", at_least=seen.count() // _SEEN_PER_TASK)
+        .groupBy("user_id", *_NUMBERS)
+        .agg(
+            F.sum("pull").alias("pull"),
+            F.count("is_seen").alias("seen"),
+            *(F.max(name).alias(name) for name in ("flow", "pool_users", "category_users")),
+        )
+        .withColumns({name: F.max(name).over(in_pool) for name in ("flow", "pool_users")})
+        .withColumn("category_users", F.max("category_users").over(in_category))
+        .withColumn("seen_in_category", F.sum("seen").over(in_category))
+        .where((F.col("seen") == 0) & F.col("item_no").isNotNull())
+        .select("user_id", "item_no", F.round(liked + F.coalesce("pull", F.lit(0)) + pooled, 12).alias("score"))
+        .withColumn("item_rank", F.row_number().over(best_first))
+        .where(F.col("item_rank") <= count)
+        .join(items.select("item_no", *ITEM), "item_no")
+        .select("user_id", "item_rank", *ITEM, "score")
+    )
+
 
-    tastes = seen.groupBy(*CATEGORY_KEYS).agg(F.count("*").alias("seen"))
+def _evidence(seen: DataFrame, items: DataFrame, pulls: DataFrame, flows: DataFrame, count: int) -> DataFrame:
+    """Each user's rows: a product that ``is_seen``, a candidate with any ``pull`` on it, or a pool and its ``flow``."""
+    numbers = items.select(*ITEM, *_NUMBERS)
+    sources = items.select(*ITEM, F.col("item_no").alias("source_no"))
+    pulls = pulls.join(sources, list(ITEM)).drop("product").withColumnRenamed("next_product", "product")
+    pulls = materialize(pulls.join(numbers, list(ITEM)).drop(*ITEM), "pulls")
+    pool_numbers = items.select(*_POOL, "category_no", "pool_no", "pool_users").distinct()
+    flows = materialize(flows.join(sources, list(ITEM)).join(pool_numbers, list(_POOL)).drop(*ITEM, "pool"), "flows")
+
+    known = seen.join(items.select(*ITEM, *_NUMBERS, "category_users"), list(ITEM)).drop(*ITEM)
+    known = materialize(spread(known, "user_id", "category_no").sortWithinPartitions("user_id", "item_no"), "known")
+    origins = known.select("user_id", F.col("item_no").alias("source_no"))
+    tastes = known.groupBy("user_id", "category_no").agg(F.count("*").alias("seen"))
     totals = tastes.groupBy("user_id").agg(F.sum("seen").alias("seen"))
-    pools = seen.join(flows, list(ITEM)).groupBy("user_id", *_POOL, "pool_size")
+    pools = spread(origins, "user_id").join(flows, "source_no")
+    pools = pools.groupBy("user_id", "category_no", "pool_no", "pool_users", "pool_size")
     pools = pools.agg(F.sum("flow").alias("flow"), F.sum("member").alias("seen"))
     pools = materialize(pools.where(F.col("flow") > 0), "pools")
 
-    def leading(lists: DataFrame, length: Column, keys: Sequence[str], place: str) -> DataFrame:
-        places = repeat_rows(lists, length).withColumn(place, F.col("copy_no") + 1)
-        return places.join(items, [*keys, place]).select(*PRODUCT_KEYS, F.lit(0.0).alias("pull"))
+    def leading(lists: DataFrame, length: Column, keys: Sequence[str], place: str, *also: str) -> DataFrame:
+        pages = items.groupBy(*keys, F.ceil(F.col(place) / _PAGE_PRODUCTS).alias("page"))
+        pages = materialize(pages.agg(F.collect_list(F.struct(place, *_NUMBERS, *also)).alias("products")), "pages")
+        return (
+            lists.select("user_id", *keys, length.alias("length"))
+            .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(F.col("length") / _PAGE_PRODUCTS))))
+            .join(pages, [*keys, "page"])
+            .select("user_id", "length", F.inline("products"))
+            .where(F.col(place) <= F.col("length"))
+            .select("user_id", *_NUMBERS, *also)
+        )
 
     enough = F.col("seen") + count
-    candidates = (
-        leading(totals, enough, [], "shop_place")
-        .union(leading(tastes, enough, ["category"], "category_place"))
-        .union(leading(pools, F.least(enough, "pool_size"), _POOL, "pool_place"))
-        .union(seen.join(pulls, list(ITEM)).select(*CATEGORY_KEYS, "next_product", "pull"))
-    )
-    taste = F.coalesce("seen", F.lit(0)) + _PRIOR_PRODUCTS * F.col("category_share")
-    pooled = F.coalesce("flow", F.lit(0)) * F.col("pool_share")
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), *ITEM)
+    # Only the shop's list leads into categories of which the user has seen nothing.
     return (
-        candidates.groupBy(*PRODUCT_KEYS)
-        .agg(F.sum("pull").alias("pull"))
-        .join(seen, list(PRODUCT_KEYS), "left_anti")
-        .join(items, list(ITEM))
-        .join(tastes, list(CATEGORY_KEYS), "left")
-        .join(pools.select("user_id", *_POOL, "flow"), ["user_id", *_POOL], "left")
-        .withColumn("score", F.round(taste * F.col("product_share") + F.col("pull") + pooled, 12))
-        .withColumn("item_rank", F.row_number().over(best_first))
-        .where(F.col("item_rank") <= count)
-        .select("user_id", "item_rank", *ITEM, "score")
+        leading(totals, enough, [], "shop_place", "category_users")
+        .unionByName(leading(tastes, enough, ["category_no"], "category_place"), allowMissingColumns=True)
+        .unionByName(leading(pools, F.least(enough, "pool_size"), ["pool_no"], "pool_place"), allowMissingColumns=True)
+        .unionByName(origins.join(pulls, "source_no").drop("source_no"), allowMissingColumns=True)
+        .unionByName(pools.drop("pool_size", "seen"), allowMissingColumns=True)
+        .unionByName(known.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
     )
 
 
 def _popularity(seen: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each product's ``pool``, its places in pool, category and shop, and the shares that lead down to it."""
+    """Each product's ``pool``, its places in pool, category and shop, and its own, its pool's and category's users.
+
+    Products are numbered in name order. A category or pool has the number of its first product.
+    """
     sources = moves.groupBy("category", "next_product").agg(F.max(F.struct("users", "product"))["product"])
     items = seen.groupBy(*ITEM).agg(F.count("*").alias("users")).join(sources.toDF(*ITEM, "pool"), list(ITEM), "left")
     items = materialize(items.withColumn("pool", F.coalesce("pool", F.lit(""))), "audiences")
-    categories = items.groupBy("category").agg(F.sum("users").alias("category_users"))
-    pools = items.groupBy(*_POOL).agg(F.sum("users").alias("pool_users"), F.count("*").alias("pool_size"))
+    # Generated numbers could differ when a task is repeated; storing them makes them final.
+    items = materialize(items.orderBy(*ITEM).withColumn("item_no", F.monotonically_increasing_id()), "numbered")
+    users, first = F.sum("users"), F.min("item_no")
+    categories = items.groupBy("category").agg(users.alias("category_users"), first.alias("category_no"))
+    pools = items.groupBy(*_POOL)
+    pools = pools.agg(users.alias("pool_users"), first.alias("pool_no"), F.count("*").alias("pool_size"))
     placed = items
     for groups, place in (([], "shop_place"), (["category"], "category_place"), (_POOL, "pool_place")):
         placed = placed.join(with_place(items, groups, "users", ITEM, place).select(*ITEM, place), list(ITEM))
-    return (
-        placed.join(categories, "category")
-        .join(pools, list(_POOL))
-        .withColumns(
-            {
-                "pool_share": F.col("users") / F.col("pool_users"),
-                "product_share": F.col("users") / F.col("category_users"),
-                "category_share": F.col("category_users") / items.agg(F.sum("users")).scalar(),
-            }
-        )
-    )
+    return placed.join(categories, "category").join(pools, list(_POOL))
 
 
 def _move_model(moves: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: str, at_least: int = 1) -> DataFrame:
     """Hash ``rows`` over all shuffle partitions, for rows that are about to multiply or cost much each.
 
     Adaptive execution would merge such small partitions into a few tasks; it leaves these alone.
+    A caller who knows how much is coming can ask for ``at_least`` so many partitions.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), at_least), *columns)

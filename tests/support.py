@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import itertools
 import math
+import re
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -160,6 +161,14 @@ def final_plan(result) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffles(result) -> list[set[str]]:
+    """The names of the columns that each planned shuffle of a query carries."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", printed.getvalue(), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
