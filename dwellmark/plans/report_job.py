@@ -65,18 +65,19 @@ def run_report(
     delimiter: str = TAB,
     multiline: bool = False,
     single_file: bool | None = None,
+    gzip: bool = False,
 ) -> StructType:
     """Write the report called ``mode`` to ``output_path``, replacing earlier output; return its schema.
 
     Category reports are written as one file and event-level reports as many, unless
     ``single_file`` says otherwise. Values are not trimmed, since keys that differ only in blanks
-    are different keys.
+    are different keys. With ``gzip`` the report is compressed; the input may be so in any case.
     """
     if single_file is None:
         single_file = _find_mode(mode).single_file
     folders.require_apart(spark, input_path, output_path)
     report = build_report(mode, read_events(spark, input_path, delimiter, multiline), gap)
-    write_report(report, output_path, single_file, trim=False)
+    write_report(report, output_path, single_file, trim=False, gzip=gzip)
     return report.schema
 
 
@@ -137,4 +138,5 @@ def _parser() -> argparse.ArgumentParser:
         action=argparse.BooleanOptionalAction,
         help="write one file; the default for category reports but not for events",
     )
+    parser.add_argument("--gzip", action="store_true", help="compress the files of the report")
     return parser

@@ -7,17 +7,26 @@ from pyspark.sql import types as T
 from dwellmark.operators.validation import computed_once
 from dwellmark.sources.delimited import NEWLINE, TAB, decoded, encoded, ends_in_quotes, join_broken_records, raw_fields
 
+# One task reads a whole gzip file, so compressed parts are kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 250_000}
 
-def write_report(report: DataFrame, path: str, single_file: bool = True, trim: bool = True) -> None:
+
+def write_report(
+    report: DataFrame, path: str, single_file: bool = True, trim: bool = True, gzip: bool = False
+) -> None:
     """Write any result to the folder ``path``, replacing what was there.
 
     Values holding a tab, quote or line break are quoted. With ``trim``, blanks and control
     characters around each value are stripped. One file means one writing task, so large results
     should pass ``single_file=False``. The lines are made in parallel either way.
+    With ``gzip`` the files are compressed; the readers here take both forms.
     """
     rows = report.toDF(*(f"field_{place}" for place in range(len(report.columns))))
     lines = rows.select(F.concat_ws(TAB, *(_as_field(field, trim) for field in rows.schema)))
-    (lines.repartition(1) if single_file else lines).write.mode("overwrite").text(path, lineSep=NEWLINE)
+    options = _GZIP if gzip else {}
+    if single_file:
+        lines, options = lines.repartition(1), options | {"maxRecordsPerFile": 0}
+    lines.write.options(**options).mode("overwrite").text(path, lineSep=NEWLINE)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str, multiline: bool | None = None) -> DataFrame:

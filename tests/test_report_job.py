@@ -1,3 +1,4 @@
+import gzip
 import subprocess
 import sys
 from pathlib import Path
@@ -73,6 +74,15 @@ def test_sessionized_events_keep_their_fields_untrimmed(spark, source, target, o
     assert not options or len(data_files(target)) == 1
 
 
+@pytest.mark.parametrize("options", [[], ["--single-file"]])
+def test_a_compressed_report_holds_the_same_lines(spark, source, target, options):
+    main(["SessionizedEvents", source, target, "--gzip", *options])
+    text = b"".join(gzip.decompress(path.read_bytes()) for path in data_files(target)).decode()
+    assert sorted(text.replace("\t", "|").splitlines()) == SESSIONIZED
+    assert spark.read.text(target).count() == len(SESSIONIZED)
+    assert not options or len(data_files(target)) == 1
+
+
 def test_the_aggregation_mode_differs_only_in_its_ids(spark, source, target):
     main(["SessionizedEventsViaSparkAgg", source, target])
     opaque, readable = ([line.split("|") for line in lines] for lines in (written(target), SESSIONIZED))
