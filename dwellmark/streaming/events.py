@@ -3,13 +3,14 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CART_ADD, CATEGORY_KEYS, EVENT_FIELDS, GAP_SECONDS, PAGE_OPEN, PRODUCT_KEYS, TS
-from dwellmark.functions.times import date_of
+from dwellmark.functions.times import date_of, floor_to
 from dwellmark.operators.sequences import repeat_rows
 from dwellmark.sources.event_files import REJECTION_FIELDS, read_lines, sift_lines
+from dwellmark.streaming.backlog import advance
 from dwellmark.streaming.landing import (
     EVENT_AT,
     LATENESS_SECONDS,
@@ -21,6 +22,10 @@ from dwellmark.streaming.landing import (
 from dwellmark.streaming.sinks import JobFolder, LiveJob
 
 _INGEST_FOLDERS = ("status", "event_date")
+_MATCH_SCHEMA = "user_id string, category string, product string, cart_ts bigint, open_ts bigint, wait_sec bigint"
+
+# A slice is this many waits long, so about one opening in twelve is also lent to the next slice.
+_WAITS_PER_SLICE = 12
 
 
 def start_file_ingest(
@@ -92,24 +97,31 @@ def start_cart_matching(
 ) -> LiveJob:
     """Append each cart addition to ``matches`` with the latest opening of its page up to ``max_wait`` before.
 
-    A stream-stream join would pair every addition of a busy key with all its openings. Instead,
-    events are aggregated in windows of twice the wait that overlap by half. An addition is answered
-    by the window whose second half it lies in, from that window's set of opening seconds.
+    A stream-stream join would pair every addition of a busy key with all its openings. Instead, a key's
+    distinct seconds are sorted a slice at a time. Between batches only the events of the last
+    ``lateness + max_wait`` seconds are kept, however much a batch holds.
     """
-    is_addition = F.col("event_type") == CART_ADD
-    events = timely_events(deliveries, PRODUCT_KEYS, lateness, F.col("event_type").isin(PAGE_OPEN, CART_ADD))
-    window = F.window(EVENT_AT, f"{2 * max_wait} seconds", f"{max_wait} seconds")
-    # With a bin for each second of the window the histogram is exact, and bounded whatever the traffic.
-    additions_per_second = F.histogram_numeric(F.when(is_addition, F.col(TS).cast("double")), F.lit(2 * max_wait))
-    cart_ts = F.col("cart_ts")
-    additions = (
-        events.groupBy(window, *PRODUCT_KEYS)
-        .agg(F.collect_set(F.when(~is_addition, F.col(TS))).alias("openings"), additions_per_second.alias("additions"))
-        .select("*", F.inline("additions").alias("cart_ts", "copies"))
-        .withColumn("cart_ts", F.round(cart_ts).cast("long"))
-        .where(cart_ts >= F.unix_seconds("window.start") + max_wait)
-    )
-    open_ts = F.array_max(F.filter("openings", lambda second: second.between(cart_ts - max_wait, cart_ts)))
-    matches = additions.select(*PRODUCT_KEYS, cart_ts, open_ts.alias("open_ts"), "copies")
-    matches = repeat_rows(matches, F.col("copies").cast("long")).drop("copy_no")
-    return folder.append(matches.withColumn("wait_sec", cart_ts - F.col("open_ts")), "matches")
+    second, is_addition = F.col(TS), F.col("is_addition")
+    width = max(max_wait, 1) * _WAITS_PER_SLICE
+    reach = F.when(F.col("opens"), second + max_wait).otherwise(second)
+    opened = F.max(F.when(F.col("opens"), second)).over(Window.partitionBy(*PRODUCT_KEYS, "slice").orderBy(TS))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events, settles = advance(folder, batch, batch_id, lateness, look_back=max_wait)
+        additions = (
+            events.where(~is_addition | settles)
+            .groupBy(*PRODUCT_KEYS, TS)
+            .agg(F.bool_or(~is_addition).alias("opens"), F.count_if(is_addition).alias("copies"))
+            .withColumn("slice", F.explode(F.sequence(floor_to(TS, width), reach, F.lit(width))))
+            .withColumn("open_ts", opened)
+            .where((F.col("copies") > 0) & (F.col("slice") <= second))
+        )
+        open_ts = F.when(second - F.col("open_ts") <= max_wait, F.col("open_ts"))
+        matches = additions.select(*PRODUCT_KEYS, second.alias("cart_ts"), open_ts.alias("open_ts"), "copies")
+        matches = repeat_rows(matches, F.col("copies")).drop("copy_no")
+        wait = F.col("cart_ts") - F.col("open_ts")
+        folder.store(matches.withColumn("wait_sec", wait), f"matches/batch_id={batch_id}")
+
+    timely = timely_or_closing(deliveries, PRODUCT_KEYS, lateness, F.col("event_type").isin(PAGE_OPEN, CART_ADD))
+    timely = timely.select(*PRODUCT_KEYS, TS, (F.col("event_type") == CART_ADD).alias("is_addition"))
+    return LiveJob([folder.for_each_batch(timely, "matches", handle)], lambda: folder.read("matches", _MATCH_SCHEMA))

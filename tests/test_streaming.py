@@ -21,7 +21,7 @@ from dwellmark.streaming.events import (
 from dwellmark.streaming.landing import close_landing, read_deliveries
 from dwellmark.streaming.reports import start_duration_histogram, start_top_products
 from dwellmark.streaming.sessions import start_long_session_alerts, start_sessionized_events, start_sessions
-from dwellmark.streaming.sinks import JobFolder
+from dwellmark.streaming.sinks import JobFolder, carry_slot
 from tests.support import MONDAY, arrow_table, assert_rows, data_files, event, frame, rows_of, stopping_before
 
 
@@ -61,6 +61,11 @@ class Feed:
     def state_rows(self):
         return sum(operator.numRowsTotal for operator in self.job.queries[0].lastProgress.stateOperators)
 
+    def carried_seconds(self):
+        slot = carry_slot("recent", self.job.queries[0].lastProgress.batchId)
+        events = self.folder.read(slot, "user_id string, event_ts bigint").dropna()
+        return sorted(second - MONDAY for _, second in rows_of(events))
+
 
 def test_sessions_are_published_once_final_and_then_forgotten(spark, tmp_path):
     feed = Feed(spark, tmp_path, start_sessions)
@@ -132,6 +137,18 @@ def test_additions_in_every_second_of_a_window_keep_their_own_seconds(spark, tmp
     assert_rows(feed.close(), [(MONDAY + offset,) for offset in offsets] * 3, "cart_ts")
 
 
+def test_a_backlog_of_openings_is_matched_without_being_remembered(spark, tmp_path):
+    feed = Feed(spark, tmp_path, start_cart_matching)
+    offsets = range(0, 40_000, 250)
+    matches = feed.land(*(at(offset, kind="cart_add" if offset % 500 else "page_open") for offset in offsets))
+    assert_rows(matches, [(250,)] * 72, "wait_sec")
+    assert not any(batch.stateOperators for batch in feed.job.queries[0].recentProgress)
+    assert feed.carried_seconds() == [offset for offset in offsets if offset >= offsets[-1] - 3900]
+    assert feed.repeat_last_batch().count() == 72
+    assert_rows(feed.close(), [(250,)] * 80, "wait_sec")
+    assert feed.carried_seconds() == []
+
+
 def test_events_wait_over_several_batches_until_their_session_is_finished(spark, tmp_path):
     feed = Feed(spark, tmp_path, start_sessionized_events)
     robot = [at(offset, user="robot") for offset in range(0, 12_001, 300)]
