@@ -29,6 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for ``path``; None if it lies in a store that is not mounted."""
+    address = resolve(spark, path)[1].toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether ``path`` is ``folder`` or lies somewhere below it."""
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")

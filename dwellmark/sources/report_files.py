@@ -1,11 +1,15 @@
 """Reports as headerless tab-separated text, and tables as Parquet folders divided by a column."""
 
+import shutil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwellmark.operators.validation import computed_once
+from dwellmark.sources import folders
 from dwellmark.sources.delimited import NEWLINE, TAB, decoded, encoded, ends_in_quotes, join_broken_records, raw_fields
+from dwellmark.sources.scratch import has_mounted_scratch, temporary_folder
 
 # One task reads a whole gzip file, so compressed parts are kept short.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": 250_000}
@@ -17,16 +21,19 @@ def write_report(
     """Write any result to the folder ``path``, replacing what was there.
 
     Values holding a tab, quote or line break are quoted. With ``trim``, blanks and control
-    characters around each value are stripped. One file means one writing task, so large results
-    should pass ``single_file=False``. The lines are made in parallel either way.
+    characters around each value are stripped. On a mounted file system, many tasks fill a single
+    file side by side. Elsewhere one task has to, so large results should pass ``single_file=False``.
     With ``gzip`` the files are compressed; the readers here take both forms.
     """
     rows = report.toDF(*(f"field_{place}" for place in range(len(report.columns))))
     lines = rows.select(F.concat_ws(TAB, *(_as_field(field, trim) for field in rows.schema)))
-    options = _GZIP if gzip else {}
-    if single_file:
-        lines, options = lines.repartition(1), options | {"maxRecordsPerFile": 0}
-    lines.write.options(**options).mode("overwrite").text(path, lineSep=NEWLINE)
+    spark, options = report.sparkSession, _GZIP if gzip else {}
+    if not single_file:
+        _write_lines(lines, path, options)
+    elif folders.mounted_path(spark, path) and has_mounted_scratch(spark):
+        _write_side_by_side(lines, path, options)
+    else:
+        _write_lines(lines.repartition(1), path, options | {"maxRecordsPerFile": 0})
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | str, multiline: bool | None = None) -> DataFrame:
@@ -64,6 +71,47 @@ def write_partitioned(
     rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode=mode, partitionBy=column)
 
 
+def _write_lines(lines: DataFrame, path: str, options: dict) -> None:
+    lines.write.options(**options).mode("overwrite").text(path, lineSep=NEWLINE)
+
+
+def _write_side_by_side(lines: DataFrame, path: str, options: dict) -> None:
+    """Write parts and join them in the shared folder. The finished file takes the place of an empty report's."""
+    spark = lines.sparkSession
+    with temporary_folder(spark, "report-parts") as own_folder:
+        _write_lines(lines, f"{own_folder}/parts", options)
+        parts = _parts(spark, f"{own_folder}/parts")
+        whole = parts[0] if len(parts) == 1 else _joined(spark, parts, f"{own_folder}/whole")
+        _write_lines(lines.limit(0), path, options)
+        (own_placeholder,) = _parts(spark, path)
+        file_system, location = folders.resolve(spark, own_placeholder)
+        if not (file_system.delete(location, False) and file_system.rename(folders.resolve(spark, whole)[1], location)):
+            raise OSError(f"cannot publish the report in {path}")
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in folders.list_names(spark, folder) if name.startswith("part-")]
+
+
+def _joined(spark: SparkSession, parts: list[str], path: str) -> str:
+    """Join mounted files into a new one. Each task fills its own range of bytes, so it can safely be repeated."""
+    whole, places, size = folders.mounted_path(spark, path), [], 0
+    for part in parts:
+        places.append((folders.mounted_path(spark, part), size))
+        size += folders.size_of(spark, part)
+    with open(whole, "xb") as blank:
+        blank.truncate(size)
+
+    def fill(place: tuple[str, int]) -> None:
+        part, offset = place
+        with open(part, "rb") as source, open(whole, "r+b") as target:
+            target.seek(offset)
+            shutil.copyfileobj(source, target)
+
+    spark.sparkContext.parallelize(places, len(places)).foreach(fill)
+    return path
+
+
 def _as_field(field: T.StructField, trim: bool) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, T.NumericType):

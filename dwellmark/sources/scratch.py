@@ -31,11 +31,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a job that runs for months piles nothing up."""
-    own_folder = scratch_folder(rows.sparkSession, label)
-    try:
+    with temporary_folder(rows.sparkSession, label) as own_folder:
         yield _stored(rows, own_folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`scratch_folder` that lasts for the length of a block."""
+    own_folder = scratch_folder(spark, label)
+    try:
+        yield own_folder
     finally:
-        _release(rows.sparkSession, own_folder)
+        _release(spark, own_folder)
+
+
+def has_mounted_scratch(spark: SparkSession) -> bool:
+    """Whether there is a shared folder, and tasks can open its files as ordinary ones."""
+    try:
+        return folders.mounted_path(spark, _shared_folder(spark)) is not None
+    except RuntimeError:
+        return False
 
 
 class Successive:

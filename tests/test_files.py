@@ -147,6 +147,15 @@ def test_a_report_is_one_plain_file_that_replaces_the_earlier_one(spark, tmp_pat
     assert [path.read_text() for path in data_files(tmp_path)] == ['"a\tb"\t\t3\n']
 
 
+def test_a_single_file_is_written_without_gathering_its_lines(spark, tmp_path, monkeypatch):
+    numbers = spark.range(5000, numPartitions=4)
+    for gathering in ("repartition", "coalesce"):
+        monkeypatch.setattr(type(numbers), gathering, lambda *_: pytest.fail("the lines were gathered"))
+    write_report(numbers, str(tmp_path))
+    assert read_report(spark, str(tmp_path), "id bigint").count() == 5000
+    assert [path.read_text() for path in data_files(tmp_path)] == ["".join(f"{n}\n" for n in range(5000))]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     stored = materialize(spark.range(3), "numbers")
