@@ -1,7 +1,6 @@
 """Starting streaming queries that can be stopped anywhere and neither lose nor double rows."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from dwellmark.sources import folders
 from dwellmark.sources.committed import empty_table
+from dwellmark.sources.settings import configured
 
 # Without this, a session window sends every event of a busy key to one task instead of a few spans.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -75,7 +75,7 @@ class JobFolder:
 
         ``off_heap`` is for state that no watermark bounds.
         """
-        with _configured(self.spark, _OFF_HEAP if off_heap else {}):
+        with configured(self.spark, _OFF_HEAP if off_heap else {}):
             return self._start(rows.writeStream.foreachBatch(handle), name)
 
     def store(self, rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ class JobFolder:
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         partitions = self.partitions or self.spark.conf.get(_PARTITIONS)
-        with _configured(self.spark, {_MERGE_BEFORE_SHUFFLE: True, _PARTITIONS: partitions}):
+        with configured(self.spark, {_MERGE_BEFORE_SHUFFLE: True, _PARTITIONS: partitions}):
             return writer.outputMode("append").option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
 
 
@@ -106,19 +106,3 @@ def carry_slot(name: str, batch_id: int) -> str:
     batch reads is not overwritten before that batch has been committed.
     """
     return f"{name}/slot-{batch_id % 2}"
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: dict) -> Iterator[None]:
-    """Apply settings to the queries started inside, which keep their own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
