@@ -175,12 +175,11 @@ def with_session_bounds(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS,
 def label_events(events: DataFrame, sessions: DataFrame, keys: Sequence[str], gap: int, identity: Column) -> DataFrame:
     """The five fields of each event of ``sessions``, with the session's ``identity``, start and end as text.
 
-    The text is made before the join: once per session, not once per event.
+    The text is made after the join, so that a session is shuffled as its keys and two numbers.
     """
-    labels = {"session_id": identity, "start_text": format_seconds(START), "end_text": format_seconds(END)}
-    labelled = sessions.select(*keys, START, END).withColumns(labels)
-    return attach_sessions(events.select(*dict.fromkeys((*EVENT_FIELDS, *keys)), TS), labelled, keys, gap).select(
-        *EVENT_FIELDS, "session_id", F.col("start_text").alias(START), F.col("end_text").alias(END)
+    fields = events.select(*dict.fromkeys((*EVENT_FIELDS, *keys)), TS)
+    return attach_sessions(fields, sessions.select(*keys, START, END), keys, gap).select(
+        *EVENT_FIELDS, identity.alias("session_id"), format_seconds(START).alias(START), format_seconds(END).alias(END)
     )
 
 

@@ -1,5 +1,7 @@
 """How often jobs shuffle, sort and store their bulky rows."""
 
+import pytest
+
 from dwellmark.queries.catalogue import all_queries
 from tests.support import shuffles
 
@@ -13,3 +15,9 @@ def shuffles_of(result, *columns) -> int:
 def test_candidates_are_shuffled_once_and_without_their_names(spark, small_dir):
     result = QUERIES["product_recommendations"](spark, small_dir)
     assert shuffles_of(result, "pull") == 1 and shuffles_of(result, "user_id", "product") == 0
+
+
+@pytest.mark.parametrize("name", ["sessionized_events_by_category", "sessionized_events_by_product"])
+def test_session_labels_are_not_shuffled(spark, small_dir, name):
+    result = QUERIES[name](spark, small_dir)
+    assert shuffles_of(result, "session_id") == 0 and shuffles_of(result, "event_type") == 1
