@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmark.columns import END, START
+from dwellmark.columns import CATEGORY_KEYS, END, START
 from dwellmark.functions.labels import BUCKET_COLUMNS, duration, duration_bucket
-from dwellmark.functions.times import DAY, HOUR, date_of, floor_to, week_of
+from dwellmark.functions.times import DAY, HOUR, date_of, day_number, floor_to, week_of
 from dwellmark.operators.order_statistics import TOP_N, ranks_of_scores, top_ranked
 from dwellmark.reports.categories import TIME_SPENT, duration_summary
 from dwellmark.sources.scratch import materialize
@@ -110,20 +110,23 @@ def hourly_spikes(sessions: DataFrame, days_around: int = 3, factor: float = 3,
 
 
 def trailing_histogram(sessions: DataFrame, days: int = 7) -> DataFrame:
-    """The exact duration histogram of the ``days`` ending on each date on which a session starts."""
-    user_days = sessions.groupBy("user_id", "category", date_of(START).alias("start_date")).agg(
-        *(F.max(duration_bucket() == bucket).alias(name) for bucket, name in enumerate(BUCKET_COLUMNS))
-    )
-    user_periods = (
-        user_days.withColumn("age", F.explode(F.lit(list(range(days)))))
-        .groupBy("user_id", "category", F.date_add("start_date", F.col("age")).alias("report_date"))
-        .agg(F.min("age").alias("age"), *(F.max(name).alias(name) for name in BUCKET_COLUMNS))
-    )
+    """The exact duration histogram of the ``days`` ending on each date on which a session starts.
+
+    In every period a user is counted by their first session in it, which is one whose predecessor lies
+    before the period. So only a counter per category and date is held, and no row per user and period.
+    """
+    earlier = Window.partitionBy(*CATEGORY_KEYS).orderBy(START).rowsBetween(Window.unboundedPreceding, -1)
+    counted = {name: F.col("bucket") == bucket for bucket, name in enumerate(BUCKET_COLUMNS)}
+    counted["user_count"] = F.lit(True)
+    day, last_day = F.col("day"), F.col("day") + F.col("age")
+    is_first = {name: F.coalesce(F.col(f"before_{name}") <= last_day - days, F.lit(True)) for name in counted}
     return (
-        user_periods.groupBy("category", "report_date")
+        sessions.withColumns({"day": day_number(START), "bucket": duration_bucket()})
+        .withColumns({f"before_{name}": F.max(F.when(counts, day)).over(earlier) for name, counts in counted.items()})
+        .withColumn("age", F.explode(F.lit(list(range(days)))))
+        .groupBy("category", F.date_from_unix_date(last_day).alias("report_date"))
         .agg(
-            *(F.count_if(name).alias(name) for name in BUCKET_COLUMNS),
-            F.count("*").alias("user_count"),
+            *(F.count_if(counts & is_first[name]).alias(name) for name, counts in counted.items()),
             F.min("age").alias("age"),
         )
         .where(F.col("age") == 0)

@@ -1,9 +1,11 @@
 """How often jobs shuffle, sort and store their bulky rows."""
 
+import re
+
 import pytest
 
 from dwellmark.queries.catalogue import all_queries
-from tests.support import shuffles
+from tests.support import final_plan, shuffles
 
 QUERIES = all_queries()
 
@@ -21,3 +23,9 @@ def test_candidates_are_shuffled_once_and_without_their_names(spark, small_dir):
 def test_session_labels_are_not_shuffled(spark, small_dir, name):
     result = QUERIES[name](spark, small_dir)
     assert shuffles_of(result, "session_id") == 0 and shuffles_of(result, "event_type") == 1
+
+
+def test_trailing_periods_hold_no_group_per_user(spark, small_dir):
+    after_expansion = final_plan(QUERIES["rolling_duration_histogram"](spark, small_dir)).partition("Generate")[0]
+    groups = re.findall(r"Aggregate\(keys=\[(.*?)\]", after_expansion)
+    assert groups and not any("user_id" in keys for keys in groups)
