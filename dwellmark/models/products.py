@@ -14,7 +14,7 @@ from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, PRODUCT_KEYS, START, T
 from dwellmark.functions.times import HOUR, floor_to, midnight
 from dwellmark.operators.order_statistics import TOP_N, with_place
 from dwellmark.operators.partitioning import spread
-from dwellmark.operators.sequences import distinct_steps, with_neighbours
+from dwellmark.operators.sequences import with_neighbour
 from dwellmark.operators.sessions import FIRST
 from dwellmark.reports.behaviour import ITEM, session_products
 from dwellmark.sources.scratch import materialize
@@ -46,9 +46,8 @@ def product_moves(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 
     Counting users rather than moves keeps robots and shared accounts from outvoting everyone else.
     """
-    steps = distinct_steps(events.where(F.col("product").isNotNull()), CATEGORY_KEYS, ["product"])
     return (
-        with_neighbours(steps, CATEGORY_KEYS, ["product"], gap)
+        with_neighbour(events.where(F.col("product").isNotNull()), CATEGORY_KEYS, ["product"], "next", gap)
         .where(F.col("next.product") != F.col("product"))
         .groupBy(*ITEM, F.col("next.product").alias("next_product"))
         .agg(F.count_distinct("user_id").alias("users"))

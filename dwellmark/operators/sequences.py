@@ -1,11 +1,12 @@
 """Looking along a key's events in time order without putting the whole key into one task.
 
-Equal events are first collapsed into one *step* with a number of ``copies``. Windows then run per
+A *step* is an event, or equal events collapsed into one row with a number of ``copies``. Windows run per
 key and *slice* of time, and the little that a slice must know about the rest of the timeline is
 handed to it as extra rows.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +56,47 @@ def with_neighbours(steps: DataFrame, keys: Sequence[str], order: Sequence[str],
     return by_minute.where(is_inner).unionByName(outer).withColumns(within_gap).drop(SLICE)
 
 
+def with_neighbour(
+    steps: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    side: Literal["previous", "next"],
+    gap: int = GAP_SECONDS,
+    fields: Sequence[str] | None = None,
+    minute: str | None = None,
+) -> DataFrame:
+    """Each step's keys, second and ``order`` columns, with one ``side`` of :func:`with_neighbours`.
+
+    The neighbour is a struct of ``event_ts`` and ``fields``, by default all of ``order``.
+
+    Steps may repeat, so events need not be collapsed first. They are shuffled once, by key and minute, and not
+    at all if they are already divided by the keys and a column ``minute``. Only one step of each minute is
+    shuffled again. It takes along the minute's other end, for which the adjacent minute is looking.
+    """
+    width = max(gap, 1) * _GAPS_PER_SLICE
+    names = (TS, *(order if fields is None else fields))
+    now, looks_back = F.col(TS), side == "previous"
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*map(F.asc if looks_back else F.desc, (TS, *order)))
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The windows take plain columns. A struct would be built ahead of the shuffle and double its size.
+    by_minute = (
+        steps.select(*keys, TS, *order, (F.col(minute) if minute else floor_to(now, MINUTE)).alias(SLICE))
+        .withColumns({f"near_{name}": F.lag(name).over(in_slice) for name in names})
+        .withColumns({f"far_{name}": F.last(name).over(whole_slice) for name in names})
+    )
+    near_ts, far_ts = F.col(f"near_{TS}"), F.col(f"far_{TS}")
+    first, last = (now, far_ts + gap) if looks_back else (far_ts - gap, now)
+    minutes = Window.partitionBy(*keys, SLICE).orderBy(now if looks_back else now.desc())
+    outer = (
+        by_minute.where(near_ts.isNull())
+        .withColumn(SLICE, F.explode(F.sequence(floor_to(first, width), last, F.lit(width))))
+        .withColumns({f"near_{name}": F.lag(f"far_{name}").over(minutes) for name in names})
+        .where(F.col(SLICE) == floor_to(now, width))
+    )
+    neighbour = F.when(F.abs(near_ts - now) <= gap, F.struct(*(F.col(f"near_{name}").alias(name) for name in names)))
+    return by_minute.where(near_ts.isNotNull()).unionByName(outer).select(*keys, TS, *order, neighbour.alias(side))
+
+
 def with_earlier(
     rows: DataFrame, keys: Sequence[str], position: Column, slice_width: int = HOUR, **measures: Combiner
 ) -> DataFrame:

@@ -3,14 +3,15 @@
 Both take events that have a product.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmark.columns import CART_ADD, CATEGORY_KEYS, GAP_SECONDS, TIE_BREAK, TS
+from dwellmark.columns import CART_ADD, CATEGORY_KEYS, END, GAP_SECONDS, TIE_BREAK, TS
+from dwellmark.functions.times import MINUTE, floor_to
 from dwellmark.operators.pagerank import pagerank
-from dwellmark.operators.sequences import distinct_steps, with_neighbours
-from dwellmark.operators.sessions import attach_sessions, sessionize
-from dwellmark.reports.behaviour import ITEM, browsing_steps
+from dwellmark.operators.sequences import with_neighbour
+from dwellmark.operators.sessions import sessionize
+from dwellmark.reports.behaviour import ITEM, browsing_steps, cart_second
 from dwellmark.sources.scratch import materialize
 
 
@@ -50,28 +51,27 @@ def cart_chances(events: DataFrame, gap: int = GAP_SECONDS, draws: int = 10) ->
 
 def _outcomes(events: DataFrame, gap: int) -> DataFrame:
     """Events, moves and additions per product and next product; walks that stop name their own product."""
-    step = F.struct(TS, *TIE_BREAK)
-    is_addition = F.col("event_type").eqNullSafe(CART_ADD)
-    sessions = sessionize(events.withColumn("first_cart", F.when(is_addition, step)), gap=gap, first_cart=F.min)
-    until_cart = (
-        attach_sessions(distinct_steps(events, CATEGORY_KEYS, TIE_BREAK), sessions, CATEGORY_KEYS, gap)
-        .where(F.col("first_cart").isNull() | (step <= F.col("first_cart")))
-        .select(*CATEGORY_KEYS, TS, *TIE_BREAK, "copies")
+    steps = with_neighbour(_until_cart(events, gap), CATEGORY_KEYS, TIE_BREAK, "next", gap, ["product"], "minute")
+    return steps.groupBy(*ITEM, F.coalesce("next.product", "product").alias("next_product")).agg(
+        F.count("*").alias("events"),
+        F.count("next").alias("moves"),
+        F.count_if(F.col("event_type") == CART_ADD).alias("additions"),
     )
 
-    def outcome(next_product: Column, count: Column, moves: Column, additions: Column) -> Column:
-        counts = {"events": count, "moves": moves, "additions": additions}
-        return F.struct(next_product.alias("next_product"), *(n.cast("long").alias(name) for name, n in counts.items()))
 
-    earlier_copies = F.when(is_addition, 0).otherwise(F.col("copies") - 1)
-    outcomes = F.array(
-        outcome(F.col("product"), earlier_copies, earlier_copies, F.lit(0)),
-        outcome(F.coalesce("next.product", "product"), F.lit(1), F.col("next").isNotNull(), is_addition),
-    )
+def _until_cart(events: DataFrame, gap: int) -> DataFrame:
+    """Each session's events through its first addition, divided by key and ``minute``."""
+    place = [*CATEGORY_KEYS, "minute"]
+    sessions = sessionize(events.withColumn("cart_ts", cart_second()), gap=gap, cart_ts=F.min)
+    minutes = F.explode(F.sequence(floor_to("cart_ts", MINUTE), F.col(END), F.lit(MINUTE)))
+    tails = sessions.select(*CATEGORY_KEYS, minutes, "cart_ts", END)
+    tails = tails.toDF(*(f"tail_{name}" for name in place), "cart_ts", END)
+    in_tail = [F.col(name) == F.col(f"tail_{name}") for name in place]
+    in_tail.append(F.col(TS).between(F.col("cart_ts") + 1, F.col(END)))
+    earlier = Window.partitionBy(*place).orderBy(TS, *TIE_BREAK).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        with_neighbours(until_cart, CATEGORY_KEYS, TIE_BREAK, gap)
-        .select(*ITEM, F.inline(outcomes))
-        .where(F.col("events") > 0)
-        .groupBy(*ITEM, "next_product")
-        .agg(*(F.sum(name).alias(name) for name in ("events", "moves", "additions")))
+        events.select(*CATEGORY_KEYS, TS, *TIE_BREAK, floor_to(TS, MINUTE).alias("minute"))
+        .join(tails.hint("merge"), in_tail, "left_anti")
+        .withColumn("cart_ts", F.max(cart_second()).over(earlier))
+        .where(~F.col("cart_ts").eqNullSafe(F.col(TS)))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
 from dwellmark.operators.intervals import close_borders
-from dwellmark.operators.sequences import event_pauses, repeat_rows, with_neighbours
+from dwellmark.operators.sequences import event_pauses, repeat_rows, with_neighbour, with_neighbours
 from dwellmark.operators.sessions import cell_width, event_cells, sessionize, with_session_bounds
 from dwellmark.queries import behaviour, categories, sessions
 from tests.support import MONDAY, assert_rows, configured, final_plan, rows_of
@@ -129,6 +129,21 @@ def test_neighbours_found_in_slices_are_those_of_one_sort_per_key(spark, gap):
     assert_rows(with_neighbours(steps, ["user_id"], ["product"], gap), rows_of(plain))
 
 
+@pytest.mark.parametrize("gap", [0, 7, 300])
+@pytest.mark.parametrize(("side", "look"), [("previous", F.lag), ("next", F.lead)])
+def test_one_neighbour_of_repeated_steps_is_that_of_one_sort_per_key(spark, side, look, gap):
+    second = f"hash(id) % (100 * shiftleft(1L, CAST(id % 6 * 2 AS int))) AS {TS}"
+    steps = spark.range(6000).selectExpr("id % 6 AS user_id", second, "nullif(id % 5, 0) AS product")
+    other = look(F.struct(TS, "product")).over(Window.partitionBy("user_id").orderBy(TS, "product"))
+    plain = steps.select("*", F.when(F.abs(other[TS] - F.col(TS)) <= gap, other))
+    assert_rows(with_neighbour(steps, ["user_id"], ["product"], side, gap), rows_of(plain))
+
+
+def test_tasks_share_one_busy_hour_when_looking_one_way(spark):
+    sizes = task_sizes(with_neighbour(shared_account(spark, 3600), CATEGORY_KEYS, [], "next"))
+    assert sum(sizes) == FLOOD and max(sizes) < FLOOD / 3
+
+
 def test_tasks_share_the_copies_of_one_event(spark):
     pauses = event_pauses(shared_account(spark, 1))
     assert_rows(pauses.groupBy("gap_sec", "starts_session").count(), [(None, True, 1), (0, False, FLOOD - 1)])

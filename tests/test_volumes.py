@@ -5,6 +5,7 @@ import re
 import pytest
 
 from dwellmark.queries.catalogue import all_queries
+from dwellmark.sources import scratch
 from tests.support import final_plan, shuffles
 
 QUERIES = all_queries()
@@ -14,6 +15,14 @@ def shuffles_of(result, *columns) -> int:
     return sum(set(columns) <= carried for carried in shuffles(result))
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The intermediate results that are stored during a test, in order."""
+    results, store = [], scratch._stored
+    monkeypatch.setattr(scratch, "_stored", lambda rows, folder: results.append(rows) or store(rows, folder))
+    return results
+
+
 def test_candidates_are_shuffled_once_and_without_their_names(spark, small_dir):
     result = QUERIES["product_recommendations"](spark, small_dir)
     assert shuffles_of(result, "pull") == 1 and shuffles_of(result, "user_id", "product") == 0
@@ -29,3 +38,10 @@ def test_trailing_periods_hold_no_group_per_user(spark, small_dir):
     after_expansion = final_plan(QUERIES["rolling_duration_histogram"](spark, small_dir)).partition("Generate")[0]
     groups = re.findall(r"Aggregate\(keys=\[(.*?)\]", after_expansion)
     assert groups and not any("user_id" in keys for keys in groups)
+
+
+def test_the_outcomes_of_walks_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir, stored):
+    QUERIES["cart_reach_probability"](spark, small_dir)
+    plan = final_plan(stored[0])
+    assert "SortAggregate" not in plan and not re.search(r"hashpartitioning\([^)]*event_type", plan)
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*slice_ts", plan)) == 1
