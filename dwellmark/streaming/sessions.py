@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
 from dwellmark.functions.labels import duration, session_id
-from dwellmark.operators.sessions import attach_sessions, label_events, merge_sessions, with_session_id
+from dwellmark.functions.times import floor_to
+from dwellmark.operators.sessions import (
+    CELL,
+    attach_sessions,
+    cell_width,
+    label_events,
+    merge_sessions,
+    sessions_by_cell,
+    with_session_id,
+)
 from dwellmark.sources.tables import EVENT_SCHEMA
 from dwellmark.streaming.landing import (
     CLOSING_TS,
@@ -91,7 +100,7 @@ def start_sessionized_events(
         sessions = folder.store(_with_lots(sessions, carried, free_lot, carried_events), carry_slot("open", batch_id))
         pending = folder.read(carry_slot("waiting", batch_id - 1), arrived.schema).union(arrived)
 
-        staying = attach_sessions(pending, sessions.where(~F.col("is_final")), keys, gap)
+        staying = _in_few_sessions(pending, sessions.where(~F.col("is_final")), folder, gap)
         folder.store(staying.where(~F.col("parks")).select(*pending.columns), carry_slot("waiting", batch_id))
         uses = sessions.where("is_final OR parks").select("parks", F.explode("lots"), bucket).distinct().collect()
         if any(parks for parks, *_ in uses):
@@ -144,6 +153,15 @@ def start_long_session_alerts(
     return LiveJob([folder.for_each_batch(settled, "alerts", handle)], lambda: folder.read("alerts", _ALERT_SCHEMA))
 
 
+def _in_few_sessions(events: DataFrame, sessions: DataFrame, folder: JobFolder, gap: int) -> DataFrame:
+    """The events of some category ``sessions``, with their session's columns.
+
+    The sessions' cells are stored first. Spark then knows their size, and while that is small shuffles no events.
+    """
+    cells = folder.store(sessions_by_cell(sessions, gap), "cells")
+    return events.withColumn(CELL, floor_to(TS, cell_width(gap))).join(cells, [*CATEGORY_KEYS, CELL]).drop(CELL)
+
+
 def _with_lots(sessions: DataFrame, carried: DataFrame, free_lot: int, carried_events: int) -> DataFrame:
     """Add whether a session ``parks`` its waiting events now, and all the ``lots`` that then hold events of it."""
     earlier = carried.where(F.size("lots") > 0).groupBy(*CATEGORY_KEYS)

@@ -22,7 +22,7 @@ from dwellmark.streaming.landing import close_landing, read_deliveries
 from dwellmark.streaming.reports import start_duration_histogram, start_top_products
 from dwellmark.streaming.sessions import start_long_session_alerts, start_sessionized_events, start_sessions
 from dwellmark.streaming.sinks import JobFolder, carry_slot
-from tests.support import MONDAY, arrow_table, assert_rows, data_files, event, frame, rows_of, stopping_before
+from tests.support import MONDAY, arrow_table, assert_rows, data_files, event, frame, rows_of, shuffles, stopping_before
 
 
 def at(offset, landed=None, **fields):
@@ -188,6 +188,19 @@ def test_only_unemitted_events_wait_and_long_sessions_are_parked_in_reused_lots(
     assert rows_of(feed.close()) == rows_of(sessionized_events(usable_events(frame(spark, sum(loads, [])))))
 
 
+def test_the_events_of_a_few_open_sessions_are_picked_without_a_shuffle(spark, tmp_path, monkeypatch):
+    shuffled, store = {}, JobFolder.store
+
+    def watched(folder, rows, name, *partition_by):
+        shuffled[name] = shuffles(rows)
+        return store(folder, rows, name, *partition_by)
+
+    monkeypatch.setattr(JobFolder, "store", watched)
+    feed = Feed(spark, tmp_path, functools.partial(start_sessionized_events, carried_events=2))
+    assert feed.land(at(0), at(9000), at(9001), at(9000, user="bo")).count() == 1
+    assert shuffled["waiting/slot-0"] == shuffled["parked/0"] == []
+
+
 def test_a_long_session_alerts_once_and_before_it_ends(spark, tmp_path):
     feed = Feed(spark, tmp_path, start_long_session_alerts)
     assert feed.land(*(at(offset) for offset in range(300, 3001, 300))).count() == 0
