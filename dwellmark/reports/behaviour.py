@@ -214,7 +214,7 @@ def common_paths(
     most the first two and the last two actions of any slice, and only those are followed through
     the whole session.
     """
-    steps = distinct_steps(events.where(F.col("event_type").isNotNull()), CATEGORY_KEYS, TIE_BREAK)
+    steps = events.where(F.col("event_type").isNotNull()).select(*CATEGORY_KEYS, TS, *TIE_BREAK)
     # Slices serve as the cells of the join, so the window after it needs no shuffle of its own.
     slices = F.explode(F.sequence(floor_to(START, slice_seconds), F.col(END), F.lit(slice_seconds)))
     sessions = sessionize(events, CATEGORY_KEYS, gap).withColumn(CELL, slices)

@@ -45,3 +45,8 @@ def test_the_outcomes_of_walks_take_one_shuffle_of_events_and_one_of_minutes(spa
     plan = final_plan(stored[0])
     assert "SortAggregate" not in plan and not re.search(r"hashpartitioning\([^)]*event_type", plan)
     assert len(re.findall(r"- Exchange hashpartitioning\([^)]*slice_ts", plan)) == 1
+
+
+def test_paths_take_one_shuffle_of_events(spark, small_dir, stored):
+    QUERIES["top_session_paths"](spark, small_dir)
+    assert shuffles_of(stored[0], "event_type") == 1
