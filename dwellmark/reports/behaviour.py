@@ -24,7 +24,7 @@ from dwellmark.columns import (
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, first_second_from
 from dwellmark.functions.times import MINUTE, floor_to
 from dwellmark.operators.order_statistics import MEDIAN, TOP_N, exact_percentiles, top_ranked
-from dwellmark.operators.sequences import distinct_steps, with_neighbours
+from dwellmark.operators.sequences import distinct_steps, with_neighbour, with_neighbours
 from dwellmark.operators.sessions import (
     CELL,
     FIRST,
@@ -94,18 +94,19 @@ def action_transitions(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 
     action = named(F.col("event_type"))
     before = F.when(F.col("previous").isNull(), "(start)").otherwise(named(F.col("previous.event_type")))
+    # Every event counts as its session's end, and the event that follows takes that back.
     transitions = F.array(
         transition(before, action, F.lit(1)),
-        transition(action, action, F.col("copies") - 1),
-        transition(action, F.lit("(end)"), F.col("next").isNull()),
+        transition(action, F.lit("(end)"), F.lit(1)),
+        transition(before, F.lit("(end)"), -F.col("previous").isNotNull().cast("int")),
     )
     outgoing = F.sum("transition_count").over(Window.partitionBy("category", "from_type"))
     return (
-        _ordered_steps(events, gap, TIE_BREAK)
+        with_neighbour(events, CATEGORY_KEYS, TIE_BREAK, "previous", gap, ["event_type"])
         .select("category", F.inline(transitions))
-        .where(F.col("times") > 0)
         .groupBy("category", "from_type", "to_type")
         .agg(F.sum("times").alias("transition_count"))
+        .where(F.col("transition_count") > 0)
         .withColumn("probability", F.col("transition_count") / outgoing)
     )
 

@@ -50,3 +50,13 @@ def test_the_outcomes_of_walks_take_one_shuffle_of_events_and_one_of_minutes(spa
 def test_paths_take_one_shuffle_of_events(spark, small_dir, stored):
     QUERIES["top_session_paths"](spark, small_dir)
     assert shuffles_of(stored[0], "event_type") == 1
+
+
+def assert_looks_one_way(result):
+    plan = final_plan(result)
+    assert len(re.findall(r"- Exchange hashpartitioning\(user_id", plan)) == 2
+    assert shuffles_of(result, "previous") == shuffles_of(result, "next") == 0
+
+
+def test_transitions_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir):
+    assert_looks_one_way(QUERIES["event_type_transitions"](spark, small_dir))
