@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TIE_BREAK, TS
 from dwellmark.functions.times import floor_to
-from dwellmark.operators.sequences import distinct_steps
 from dwellmark.operators.sessions import CELL, LAST, cell_width, event_cells, join_on_cells, label_cells
 
 PAGE_SIZE = 1000
@@ -37,19 +36,11 @@ def session_pages(
         (F.sum("event_count").over(session) - F.col("event_count")).alias("events_before"),
     )
 
-    # The copies of a step take the places from `begin` up to `end`, which may span several pages.
-    steps = distinct_steps(events, keys, [name for name in fields if name not in keys])
-    in_cell = Window.partitionBy(*keys, CELL).orderBy(TS, *fields)
-    begin, end, page_begin = F.col("end") - F.col("copies"), F.col("end"), F.col("page_begin")
-    paged = (
-        join_on_cells(steps.withColumn(CELL, floor_to(TS, width)), cells, keys)
-        .withColumn("end", F.col("events_before") + F.sum("copies").over(in_cell))
-        .withColumn("page_begin", F.explode(F.sequence(floor_to(begin, page_size), end - 1, F.lit(page_size))))
-        .withColumn("copies", (F.least(end, page_begin + page_size) - F.greatest(begin, page_begin)).cast("int"))
-    )
-
-    runs = F.sort_array(F.collect_list(F.struct(F.struct(TS, *fields).alias("event"), "copies")))
-    page_no = (F.floor(page_begin / page_size) + 1).cast("int")
-    return paged.groupBy(*keys, START, END, page_no.alias("page_no")).agg(
-        F.flatten(F.transform(runs, lambda run: F.array_repeat(run["event"], run["copies"]))).alias("event_list")
+    placed = events.select(*dict.fromkeys((*keys, *fields)), TS, floor_to(TS, width).alias(CELL))
+    place = F.col("events_before") + F.row_number().over(Window.partitionBy(*keys, CELL).orderBy(TS, *fields))
+    return (
+        join_on_cells(placed, cells, keys)
+        .withColumn("page_no", F.ceil(place / page_size).cast("int"))
+        .groupBy(*keys, START, END, "page_no")
+        .agg(F.sort_array(F.collect_list(F.struct(TS, *fields))).alias("event_list"))
     )

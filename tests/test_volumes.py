@@ -60,3 +60,7 @@ def assert_looks_one_way(result):
 
 def test_transitions_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir):
     assert_looks_one_way(QUERIES["event_type_transitions"](spark, small_dir))
+
+
+def test_events_are_shuffled_once_before_they_are_paged(spark, small_dir):
+    assert shuffles_of(QUERIES["session_event_lists"](spark, small_dir), "event_type") == 1
