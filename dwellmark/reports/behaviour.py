@@ -131,7 +131,7 @@ def browsing_steps(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 
     It is null on the first step of a visit.
     """
-    steps = with_neighbours(distinct_steps(events, VISIT_KEYS, ITEM), VISIT_KEYS, ITEM, gap)
+    steps = with_neighbour(events, VISIT_KEYS, ITEM, "previous", gap)
     stayed = (F.col("previous.category") == F.col("category")) & (F.col("previous.product") == F.col("product"))
     return steps.withColumn("stayed", stayed)
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from dwellmark.columns import PRODUCT_KEYS
 from dwellmark.queries.catalogue import all_queries
+from dwellmark.queries.common import shop_events
+from dwellmark.reports.navigation import product_centrality
 from dwellmark.sources import scratch
 from tests.support import final_plan, shuffles
 
@@ -64,3 +67,8 @@ def test_transitions_take_one_shuffle_of_events_and_one_of_minutes(spark, small_
 
 def test_events_are_shuffled_once_before_they_are_paged(spark, small_dir):
     assert shuffles_of(QUERIES["session_event_lists"](spark, small_dir), "event_type") == 1
+
+
+def test_moves_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir, stored):
+    product_centrality(shop_events(spark, small_dir, PRODUCT_KEYS), damping=0)
+    assert_looks_one_way(stored[0])
