@@ -72,3 +72,7 @@ def test_events_are_shuffled_once_before_they_are_paged(spark, small_dir):
 def test_moves_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir, stored):
     product_centrality(shop_events(spark, small_dir, PRODUCT_KEYS), damping=0)
     assert_looks_one_way(stored[0])
+
+
+def test_runs_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir):
+    assert_looks_one_way(QUERIES["top_products_by_runs"](spark, small_dir))
