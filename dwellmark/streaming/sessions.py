@@ -11,7 +11,6 @@ from dwellmark.functions.labels import duration, session_id
 from dwellmark.functions.times import floor_to
 from dwellmark.operators.sessions import (
     CELL,
-    attach_sessions,
     cell_width,
     label_events,
     merge_sessions,
@@ -19,6 +18,7 @@ from dwellmark.operators.sessions import (
     with_session_id,
 )
 from dwellmark.sources.tables import EVENT_SCHEMA
+from dwellmark.streaming.backlog import advance
 from dwellmark.streaming.landing import (
     CLOSING_TS,
     EVENT_AT,
@@ -124,15 +124,16 @@ def start_long_session_alerts(
 ) -> LiveJob:
     """Append one row to ``alerts`` when a session has certainly run for ``limit`` seconds, even as it goes on.
 
-    Spark's state store counts each key's events per second until the watermark has passed it. What
-    it releases is final and comes in time order, so a running session is carried along as one row.
+    Events are held back until no timely one can precede them. What is released is
+    final and comes in time order, so a running session is carried along as one row.
     """
     if limit < 1:
         raise ValueError(f"the alert limit must be positive, got {limit}")
     keys = CATEGORY_KEYS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seconds = folder.store(batch, "settled")
+        events, settles = advance(folder, batch, batch_id, lateness)
+        seconds = events.where(settles).select(*keys, TS, TS, F.lit(1)).toDF(*keys, START, END, "event_count")
         (newest,) = seconds.agg(F.max(END)).first()
         spans = folder.read(carry_slot("open", batch_id - 1), f"{_SPAN_SCHEMA}, event_count bigint, is_open boolean")
         spans = spans.where("is_open").drop("is_open").unionByName(seconds).withColumn("alerted", duration() >= limit)
@@ -141,16 +142,10 @@ def start_long_session_alerts(
         sessions = merge_sessions(spans, keys, gap, event_count=F.sum, alerted=F.max).withColumn("is_open", is_open)
         is_due = (duration() >= limit) & ~F.col("alerted")
         sessions = folder.store(sessions.where(F.col("is_open") | is_due), carry_slot("open", batch_id))
-        folder.store(_alerts(spans, sessions.where(is_due), limit, gap), f"alerts/batch_id={batch_id}")
+        folder.store(_alerts(spans, sessions.where(is_due), folder, limit, gap), f"alerts/batch_id={batch_id}")
 
-    second = F.unix_seconds(EVENT_AT)
-    settled = (
-        timely_events(deliveries, keys, lateness)
-        .groupBy(*keys, EVENT_AT)
-        .agg(F.count("*").alias("event_count"))
-        .select(*keys, second.alias(START), second.alias(END), "event_count")
-    )
-    return LiveJob([folder.for_each_batch(settled, "alerts", handle)], lambda: folder.read("alerts", _ALERT_SCHEMA))
+    timely = timely_or_closing(deliveries, keys, lateness).select(*keys, TS)
+    return LiveJob([folder.for_each_batch(timely, "alerts", handle)], lambda: folder.read("alerts", _ALERT_SCHEMA))
 
 
 def _in_few_sessions(events: DataFrame, sessions: DataFrame, folder: JobFolder, gap: int) -> DataFrame:
@@ -177,14 +172,16 @@ def _with_lots(sessions: DataFrame, carried: DataFrame, free_lot: int, carried_e
     )
 
 
-def _alerts(spans: DataFrame, due_sessions: DataFrame, limit: int, gap: int) -> DataFrame:
+def _alerts(spans: DataFrame, due_sessions: DataFrame, folder: JobFolder, limit: int, gap: int) -> DataFrame:
     """The second in which each due session reached the limit, and its events through that second."""
     keys = CATEGORY_KEYS
     parts = spans.select(*keys, F.col(END).alias(TS), "event_count")
     reached = F.when(F.col(TS) - F.col(START) >= limit, F.col(TS))
     before = F.sum(F.when(reached.isNull(), F.col("event_count")))
     return (
-        attach_sessions(parts, due_sessions.select(*keys, START, END), keys, gap)
+        _in_few_sessions(parts, due_sessions.select(*keys, START, END), folder, gap)
+        .groupBy(*keys, START, TS)
+        .agg(F.sum("event_count").alias("event_count"))
         .groupBy(*keys, START)
         .agg(F.min(reached).alias("reached_ts"), (before + F.min_by("event_count", reached)).alias("event_count"))
     )

@@ -212,6 +212,14 @@ def test_a_long_session_alerts_once_and_before_it_ends(spark, tmp_path):
     assert_rows(feed.close(), alert)
 
 
+def test_a_backlog_raises_its_alerts_without_being_remembered(spark, tmp_path):
+    feed = Feed(spark, tmp_path, start_long_session_alerts)
+    alerts = feed.land(*map(at, range(0, 20_001, 200)), at(1800))
+    assert_rows(alerts, [("ann", "tea", MONDAY, MONDAY + 1800, 11)])
+    assert not any(batch.stateOperators for batch in feed.job.queries[0].recentProgress)
+    assert feed.carried_seconds() == list(range(16_400, 20_001, 200))
+
+
 def test_the_histogram_counts_final_durations_and_each_user_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, start_duration_histogram)
     assert_rows(feed.land(at(0), at(5000), at(5000, user="bo")), [("tea", 1, 0, 0)])
