@@ -24,7 +24,7 @@ from dwellmark.columns import (
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, first_second_from
 from dwellmark.functions.times import MINUTE, floor_to
 from dwellmark.operators.order_statistics import MEDIAN, TOP_N, exact_percentiles, top_ranked
-from dwellmark.operators.sequences import distinct_steps, with_neighbour, with_neighbours
+from dwellmark.operators.sequences import with_neighbour
 from dwellmark.operators.sessions import (
     CELL,
     FIRST,
@@ -114,10 +114,10 @@ def action_transitions(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 def dwell_times(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Share out session time among products: an event holds attention until the session's next event."""
     products = (
-        _ordered_steps(events, gap, ["product"])
+        with_neighbour(events, CATEGORY_KEYS, ["product"], "next", gap, fields=[])
         .groupBy(*ITEM)
         .agg(
-            F.sum("copies").alias("event_count"),
+            F.count("*").alias("event_count"),
             F.sum(F.coalesce(F.col("next")[TS] - F.col(TS), F.lit(0))).alias("dwell_sec"),
         )
     )
@@ -258,7 +258,3 @@ def _with_paths(actions: DataFrame, order: WindowSpec) -> DataFrame:
             }
         )
     )
-
-
-def _ordered_steps(events: DataFrame, gap: int, order: Sequence[str]) -> DataFrame:
-    return with_neighbours(distinct_steps(events, CATEGORY_KEYS, order), CATEGORY_KEYS, order, gap)

@@ -76,3 +76,8 @@ def test_moves_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir, s
 
 def test_runs_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir):
     assert_looks_one_way(QUERIES["top_products_by_runs"](spark, small_dir))
+
+
+def test_dwell_times_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir, stored):
+    QUERIES["product_dwell_time"](spark, small_dir)
+    assert_looks_one_way(stored[0])
