@@ -13,6 +13,7 @@ from dwellmark.sources import folders
 from dwellmark.sources.event_files import REJECTION_FIELDS, read_lines, sift_lines
 from dwellmark.sources.report_files import write_partitioned
 from dwellmark.sources.scratch import materialized
+from dwellmark.sources.settings import unsorted_writes
 
 
 class Intake(NamedTuple):
@@ -25,12 +26,13 @@ class Intake(NamedTuple):
 def quarantine_events(raw_events: DataFrame, path: str) -> Intake:
     """Write usable events to ``path/status=accepted`` and the others to ``path/status=rejected``.
 
-    Both folders are written in one pass without a shuffle. The job fails unless the stored rows
-    add up to the input.
+    Both folders are written in one pass without a shuffle or a sort. The job fails unless the stored
+    rows add up to the input.
     """
     checked = with_rejection_reason(raw_events)
     labelled = checked.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
-    labelled.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="status")
+    with unsorted_writes(raw_events.sparkSession, open_files=2):
+        labelled.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="status")
 
     stored = raw_events.sparkSession.read.schema(labelled.schema).parquet(path)
     is_accepted, is_rejected = F.col("status") == "accepted", F.col("status") == "rejected"

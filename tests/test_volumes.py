@@ -81,3 +81,15 @@ def test_runs_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir):
 def test_dwell_times_take_one_shuffle_of_events_and_one_of_minutes(spark, small_dir, stored):
     QUERIES["product_dwell_time"](spark, small_dir)
     assert_looks_one_way(stored[0])
+
+
+def test_events_are_quarantined_without_being_sorted(spark, small_dir):
+    def sorting_jobs() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        runs = (listed.apply(place) for place in range(listed.size()))
+        return {run.executionId() for run in runs if ") Sort" in run.physicalPlanDescription()}
+
+    before = sorting_jobs()
+    QUERIES["rejected_events"](spark, small_dir)
+    assert sorting_jobs() <= before
