@@ -38,6 +38,7 @@ from dwellmark.operators.sessions import (
     sessionize,
     sessions_by_cell,
     with_previous,
+    with_session_bounds,
 )
 from dwellmark.sources.scratch import materialize
 
@@ -155,9 +156,7 @@ def session_products(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
 
     A null product stands for the session's events without one.
     """
-    cells = event_cells(events, PRODUCT_KEYS, cell_width(gap))
-    sessions = sessions_by_cell(sessionize(events, CATEGORY_KEYS, gap), gap)
-    return join_on_cells(cells, sessions, CATEGORY_KEYS).groupBy(*_SESSION, "product").agg(F.min(FIRST).alias(FIRST))
+    return with_session_bounds(events, CATEGORY_KEYS, gap).groupBy(*_SESSION, "product").agg(F.min(TS).alias(FIRST))
 
 
 def entries_and_exits(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:

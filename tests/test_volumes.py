@@ -7,6 +7,7 @@ import pytest
 from dwellmark.columns import PRODUCT_KEYS
 from dwellmark.queries.catalogue import all_queries
 from dwellmark.queries.common import shop_events
+from dwellmark.reports.behaviour import session_products
 from dwellmark.reports.navigation import product_centrality
 from dwellmark.sources import scratch
 from tests.support import final_plan, shuffles
@@ -93,3 +94,7 @@ def test_events_are_quarantined_without_being_sorted(spark, small_dir):
     before = sorting_jobs()
     QUERIES["rejected_events"](spark, small_dir)
     assert sorting_jobs() <= before
+
+
+def test_products_are_shuffled_to_their_session_and_into_its_basket_only(spark, small_dir):
+    assert shuffles_of(session_products(shop_events(spark, small_dir)), "product") == 2
