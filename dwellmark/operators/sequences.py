@@ -98,12 +98,18 @@ def with_neighbour(
 
 
 def with_earlier(
-    rows: DataFrame, keys: Sequence[str], position: Column, slice_width: int = HOUR, **measures: Combiner
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    slice_width: int = HOUR,
+    keep_slice: bool = False,
+    **measures: Combiner,
 ) -> DataFrame:
     """Add ``earlier_<name>``: each measure combined over the key's rows at a smaller ``position``.
 
     This is a running aggregate in two levels. Slice totals are accumulated per key, and each
-    slice receives everything before it as one opening row.
+    slice receives everything before it as one opening row. With ``keep_slice`` the column ``slice_ts`` stays,
+    so that a further window within the keys and the slice needs no shuffle.
     """
     placed = rows.withColumns({"position": position, SLICE: floor_to(position, slice_width)})
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +124,7 @@ def with_earlier(
         placed.unionByName(openings, allowMissingColumns=True)
         .withColumns({f"earlier_{name}": combine(name).over(earlier_rows) for name, combine in measures.items()})
         .where(F.col("is_opening").isNull())
-        .drop("position", "is_opening", SLICE)
+        .drop("position", "is_opening", *([] if keep_slice else [SLICE]))
     )
 
 

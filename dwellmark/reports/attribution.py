@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CART_ADD, GAP_SECONDS, PRODUCT_KEYS, START, TS, VISIT_KEYS
 from dwellmark.functions.times import WEEK
-from dwellmark.operators.sequences import distinct_steps, with_earlier
+from dwellmark.operators.sequences import SLICE, distinct_steps, with_earlier
 from dwellmark.operators.sessions import sessionize
 from dwellmark.sources.scratch import materialize
 
 # Shares are summed as decimals, so that one added and later taken off leaves exactly nothing.
 _SHARE = "decimal(38, 24)"
 _SESSIONS_PER_SLICE = 4096
+_CREDITS = ("firsts", "lasts", "share")
 
 
 def attribute_carts(events: DataFrame, lookback: int = WEEK, gap: int = GAP_SECONDS) -> DataFrame:
@@ -27,30 +28,23 @@ def attribute_carts(events: DataFrame, lookback: int = WEEK, gap: int = GAP_SECO
     """
     timeline = materialize(_counted_timeline(events, lookback, gap), "touch-timeline")
     sessions_before = F.coalesce("earlier_starts", F.lit(0))
-    in_second = F.row_number().over(Window.partitionBy("user_id", "second").orderBy("category", "product"))
     touches = timeline.where(F.col("starts").isNotNull())
-    touches = touches.select(*PRODUCT_KEYS, (sessions_before + in_second).alias("number"))
+    touches = touches.select(*PRODUCT_KEYS, (sessions_before + F.col("in_second")).alias("number"))
     ranges = (
         timeline.where(F.col("starts").isNull())
         .groupBy("user_id", TS, "copies")
         .agg(F.min(sessions_before).alias("before"), F.max(sessions_before).alias("through"))
         .where(F.col("through") > F.col("before"))
     )
-    marked = (
-        touches.unionByName(_marks(ranges), allowMissingColumns=True)
-        .groupBy("user_id", "number")
-        .agg(
-            *(F.max(name).alias(name) for name in ("category", "product")),
-            *(F.sum(name).alias(name) for name in ("firsts", "lasts", "share")),
-        )
-    )
+    marks = _marks(ranges).groupBy("user_id", "number").agg(*(F.sum(name).alias(name) for name in _CREDITS))
+    marked = touches.withColumn("is_touch", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     return (
-        with_earlier(marked, VISIT_KEYS, F.col("number"), _SESSIONS_PER_SLICE, share=F.sum)
-        .where(F.col("earlier_share") > 0)
+        with_earlier(marked, VISIT_KEYS, F.col("number"), _SESSIONS_PER_SLICE, **dict.fromkeys(_CREDITS, F.sum))
+        .where(F.col("is_touch") & (F.col("earlier_share") > 0))
         .groupBy("category", "product")
         .agg(
-            F.coalesce(F.sum("firsts"), F.lit(0)).alias("first_touch_carts"),
-            F.coalesce(F.sum("lasts"), F.lit(0)).alias("last_touch_carts"),
+            F.coalesce(F.sum("earlier_firsts"), F.lit(0)).alias("first_touch_carts"),
+            F.coalesce(F.sum("earlier_lasts"), F.lit(0)).alias("last_touch_carts"),
             F.sum("earlier_share").cast("double").alias("linear_credit"),
         )
     )
@@ -62,17 +56,21 @@ def _counted_timeline(events: DataFrame, lookback: int, gap: int) -> DataFrame:
     starts = sessions.select(*PRODUCT_KEYS, F.col(START).alias("second"), F.lit(1).alias("starts"))
     additions = distinct_steps(events.where(F.col("event_type") == CART_ADD), VISIT_KEYS)
     edges = additions.withColumn("second", F.explode(F.array(F.col(TS) - lookback, F.col(TS) + 1)))
-    return with_earlier(starts.unionByName(edges, allowMissingColumns=True), VISIT_KEYS, F.col("second"), starts=F.sum)
+    timeline = starts.unionByName(edges, allowMissingColumns=True)
+    counted = with_earlier(timeline, VISIT_KEYS, F.col("second"), keep_slice=True, starts=F.sum)
+    same_second = Window.partitionBy("user_id", SLICE, "second", "starts").orderBy("category", "product")
+    return counted.withColumn("in_second", F.row_number().over(same_second)).drop(SLICE)
 
 
 def _marks(ranges: DataFrame) -> DataFrame:
-    """What each range adds at a session ``number``: to its own counts, and to the ``share`` of all later ones."""
+    """What each range adds to the credits of all sessions after a ``number``. A later mark takes it off again."""
     copies, before, through, none = F.col("copies"), F.col("before"), F.col("through"), F.lit(None)
     share = copies / (through - before)
     marks = F.stack(
-        F.lit(3),
-        *(before, none, none, share.cast(_SHARE)),
-        *(before + 1, copies, none, none),
-        *(through, none, copies, (-share).cast(_SHARE)),
+        F.lit(4),
+        *(before, copies, none, share.cast(_SHARE)),
+        *(before + 1, -copies, none, none),
+        *(through - 1, none, copies, none),
+        *(through, none, -copies, (-share).cast(_SHARE)),
     )
-    return ranges.select("user_id", marks.alias("number", "firsts", "lasts", "share"))
+    return ranges.select("user_id", marks.alias("number", *_CREDITS))

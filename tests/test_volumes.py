@@ -96,5 +96,10 @@ def test_events_are_quarantined_without_being_sorted(spark, small_dir):
     assert sorting_jobs() <= before
 
 
+def test_touches_are_shuffled_once_after_they_are_counted(spark, small_dir):
+    plan = final_plan(QUERIES["cart_attribution"](spark, small_dir))
+    assert "SortAggregate" not in plan and "row_number" not in plan
+
+
 def test_products_are_shuffled_to_their_session_and_into_its_basket_only(spark, small_dir):
     assert shuffles_of(session_products(shop_events(spark, small_dir)), "product") == 2
