@@ -17,6 +17,7 @@ from dwellmark.functions.times import FIRST_SECOND, LAST_SECOND, floor_to
 from dwellmark.operators.sequences import distinct_steps, with_earlier
 from dwellmark.operators.sessions import CELL, FIRST, LAST, event_cells, join_on_cells
 from dwellmark.operators.validation import require
+from dwellmark.sources.scratch import materialize
 
 _CALENDAR_SECONDS = LAST_SECOND - FIRST_SECOND + 1
 _CELL_SECONDS = 300
@@ -27,6 +28,9 @@ _GRID_SECONDS = (_CELL_SECONDS, 64 * _CELL_SECONDS)
 _MAX_BUCKETS = 8
 _LANES = 0
 
+# A key with no more borders than this needs no grid: each of its cells simply meets them all.
+_FEW_BORDERS = 8
+
 
 def usable_borders(borders: DataFrame, keys: Sequence[str] = CATEGORY_KEYS) -> DataFrame:
     """The distinct borders that have every key and a start, and do not end before they start."""
@@ -97,20 +101,28 @@ def _within_calendar(bound: str) -> Column:
 
 def _borders_by_cell(events: DataFrame, borders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per border and occupied cell whose span of events it touches."""
+    crowded = borders.groupBy(*keys).agg((F.count("*") > _FEW_BORDERS).alias("crowded")).where("crowded")
+    crowded, is_plain = materialize(crowded, "crowded-keys"), F.col("crowded").isNull()
+
     length = F.try_subtract(F.col(END), F.col(START))
-    grid = F.coalesce(*(F.when(length < _MAX_BUCKETS * width, width) for width in _GRID_SECONDS), F.lit(_LANES))
-    buckets = F.when(F.col("grid") == _LANES, F.sequence(F.lit(0), F.lit(_MAX_BUCKETS - 1))).otherwise(
+    finest = (F.when(~is_plain & (length < _MAX_BUCKETS * width), width) for width in _GRID_SECONDS)
+    lanes = F.sequence(F.lit(0), F.when(is_plain, 0).otherwise(_MAX_BUCKETS - 1))
+    buckets = F.when(F.col("grid") == _LANES, lanes).otherwise(
         F.sequence(F.floor(F.col(START) / F.col("grid")), F.floor(F.col(END) / F.col("grid")))
     )
-    placed = borders.withColumn("grid", grid).withColumn("bucket", F.explode(buckets))
+    placed = borders.join(crowded, list(keys), "left").withColumn("grid", F.coalesce(*finest, F.lit(_LANES)))
+    placed = placed.withColumn("bucket", F.explode(buckets)).drop("crowded")
+
+    def probes(places: dict[int, Column]) -> Column:
+        return F.array(*(F.struct(F.lit(grid).alias("grid"), place.alias("bucket")) for grid, place in places.items()))
 
     places = {width: F.floor(F.col(CELL) / width) for width in _GRID_SECONDS}
     places[_LANES] = F.pmod(places[_CELL_SECONDS], F.lit(_MAX_BUCKETS))
-    probes = F.array(*(F.struct(F.lit(width).alias("grid"), place.alias("bucket")) for width, place in places.items()))
     return (
         event_cells(events, keys, _CELL_SECONDS)
-        .select("*", F.inline(probes))
+        .join(crowded, list(keys), "left")
+        .select("*", F.inline(F.when(is_plain, probes({_LANES: F.lit(0).cast("long")})).otherwise(probes(places))))
         .join(placed, [*keys, "grid", "bucket"])
         .where((F.col(START) <= F.col(LAST)) & _reaches(F.col(FIRST)))
-        .drop("grid", "bucket")
+        .drop("crowded", "grid", "bucket")
     )

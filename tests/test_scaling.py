@@ -1,13 +1,15 @@
 """The properties of plans and of the division of work that large and lopsided data depends on."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, END, GAP_SECONDS, START, TS
-from dwellmark.operators.intervals import close_borders
+from dwellmark.operators.intervals import close_borders, join_borders
 from dwellmark.operators.sequences import event_pauses, repeat_rows, with_neighbour, with_neighbours
 from dwellmark.operators.sessions import cell_width, event_cells, sessionize, with_session_bounds
 from dwellmark.queries import behaviour, categories, sessions
@@ -158,3 +160,14 @@ def test_many_open_borders_of_one_key_are_not_paired_with_its_events(spark):
     )
     closed = close_borders(events, borders).groupBy(END, F.col(START) + F.col("event_count")).count()
     assert_rows(closed, [(MONDAY + FLOOD - 1, MONDAY + FLOOD, FLOOD // 10)])
+
+
+def test_the_only_border_of_a_key_is_not_copied_to_every_lane(spark):
+    events = spark.range(1000).selectExpr("id AS user_id", f"id AS {TS}")
+    borders = spark.range(1000).selectExpr("id AS user_id", f"0L AS {START}", f"bigint(NULL) AS {END}")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_borders(events, borders, ["user_id"])
+        assert len(joined.collect()) == 1000
+    with redirect_stdout(io.StringIO()) as printed:
+        joined.explain("formatted")
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", printed.getvalue()))) == 1000
