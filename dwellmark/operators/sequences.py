@@ -15,12 +15,7 @@ from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, TS
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, pauses_within
 from dwellmark.functions.times import HOUR, MINUTE, floor_to
 from dwellmark.operators.partitioning import spread
-from dwellmark.operators.sessions import Combiner, cell_width, event_cells, with_previous
-
-SLICE = "slice_ts"
-
-# A slice is this many gaps long, so about one of its rows in six is also lent to a neighbouring slice.
-_GAPS_PER_SLICE = 12
+from dwellmark.operators.sessions import SLICE, Combiner, cell_width, event_cells, slice_length, with_previous
 
 # The most copies of a step that are turned back into rows in one place.
 BUNDLE_SIZE = 50_000
@@ -40,7 +35,7 @@ def with_neighbours(steps: DataFrame, keys: Sequence[str], order: Sequence[str],
     first and last step look further, within a slice. A neighbour is never more than the gap away, so it
     is enough to lend those within one gap of a slice's edge to the slice beside it.
     """
-    width = max(gap, 1) * _GAPS_PER_SLICE
+    width = slice_length(gap)
     now, step = F.col(TS), F.struct(TS, *order)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(TS, *order)
     adjacent = {"previous": F.lag(step).over(in_slice), "next": F.lead(step).over(in_slice)}
@@ -73,7 +68,7 @@ def with_neighbour(
     at all if they are already divided by the keys and a column ``minute``. Only one step of each minute is
     shuffled again. It takes along the minute's other end, for which the adjacent minute is looking.
     """
-    width = max(gap, 1) * _GAPS_PER_SLICE
+    width = slice_length(gap)
     names = (TS, *(order if fields is None else fields))
     now, looks_back = F.col(TS), side == "previous"
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*map(F.asc if looks_back else F.desc, (TS, *order)))

@@ -11,6 +11,10 @@ and totals say all that matters about it:
    gap, however many events there were.
 3. Where every event needs its session, events are joined to sessions on key and cell.
 
+Most cells hold only a few events, so each of these steps moves nearly as much as the events weigh. The reports
+on every event therefore work in *slices* of twelve gaps. One task forms a key's sessions in a slice and
+hands them to its events, and only the sessions near the slice's edges are shuffled.
+
 All functions take events as :func:`dwellmark.operators.validation.usable_events` returns them.
 """
 
@@ -22,8 +26,10 @@ from pyspark.sql import functions as F
 from dwellmark.columns import CATEGORY_KEYS, END, EVENT_FIELDS, GAP_SECONDS, START, TS
 from dwellmark.functions.labels import session_id, session_uuid
 from dwellmark.functions.times import floor_to, format_seconds
+from dwellmark.operators.partitioning import spread
 
 CELL = "cell_ts"
+SLICE = "slice_ts"
 FIRST = "first_ts"
 LAST = "last_ts"
 PREVIOUS = "previous_ts"
@@ -31,6 +37,12 @@ PREVIOUS = "previous_ts"
 # An aggregate that can be applied again to its own results, such as F.sum, F.min or F.max.
 Combiner = Callable[[str], Column]
 
+# A way to form sessions from events, keys and a gap, such as sessionize or aggregate_sessions.
+SessionForm = Callable[[DataFrame, Sequence[str], int], DataFrame]
+
+# A slice is this many gaps long, so about one of its rows in six lies within a gap of a neighbouring slice.
+_GAPS_PER_SLICE = 12
+
 
 def cell_width(gap: int | Column) -> int | Column:
     """The widest cell that cannot hold a pause of more than ``gap`` seconds."""
@@ -41,6 +53,16 @@ def cell_width(gap: int | Column) -> int | Column:
     return gap + 1
 
 
+def slice_length(gap: int) -> int:
+    """The seconds in a slice: an hour at the default gap."""
+    return max(gap, 1) * _GAPS_PER_SLICE
+
+
+def nears_another_slice(first: str, last: str, gap: int) -> Column:
+    """Whether the span from ``first`` through ``last`` comes so near another slice that its session may go on there."""
+    return floor_to(F.col(first) - gap, slice_length(gap)) < floor_to(F.col(last) + gap, slice_length(gap))
+
+
 def event_cells(events: DataFrame, keys: Sequence[str], width: int | Column, *aggregates: Column) -> DataFrame:
     """One row per key and occupied cell: its first and last second, event count and ``aggregates``."""
     return events.groupBy(*keys, floor_to(TS, width).alias(CELL)).agg(
@@ -172,15 +194,41 @@ def with_session_bounds(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS,
     return attach_sessions(events, sessionize(events, keys, gap).select(*keys, START, END), keys, gap)
 
 
+def with_bounds_by_slice(events: DataFrame, keys: Sequence[str], gap: int, form: SessionForm) -> DataFrame:
+    """The result of :func:`with_session_bounds`, from sessions that ``form`` makes within each slice.
+
+    This shuffles far less. In return, tasks share a busy key slice by slice and no finer.
+    """
+    in_slice = [*keys, SLICE]
+    # The joins would add this filter for only one reader of the pieces, and the two could not share their shuffle.
+    placed = events.withColumn(SLICE, floor_to(TS, slice_length(gap))).where(F.col(SLICE).isNotNull())
+    sliced = spread(placed, *in_slice)
+    pieces = form(sliced, in_slice, gap).select(*in_slice, F.col(START).alias(FIRST), F.col(END).alias(LAST))
+    crossing = (
+        label_cells(pieces.where(nears_another_slice(FIRST, LAST, gap)), keys, gap)
+        .withColumn(END, F.max(LAST).over(Window.partitionBy(*keys, START)))
+        .where((F.col(START) < F.col(FIRST)) | (F.col(END) > F.col(LAST)))
+        .select(*in_slice, START, END)
+    )
+    # Any further equality in these joins would make Spark shuffle again. A key has at most twelve pieces in a slice.
+    same_slice = [F.col(f"piece.{name}") == F.col(f"crossing.{name}") for name in in_slice]
+    is_part = F.col(FIRST).between(F.col(START), F.col(END))
+    sessions = (
+        pieces.alias("piece")
+        .join(crossing.alias("crossing").hint("merge"), [*same_slice, is_part], "left")
+        .select("piece.*", F.coalesce(START, FIRST).alias(START), F.coalesce(END, LAST).alias(END))
+    )
+    in_piece = F.col(TS).between(F.col(FIRST), F.col(LAST))
+    return sliced.join(sessions.hint("merge"), in_slice).where(in_piece).drop(SLICE, FIRST, LAST)
+
+
 def label_events(events: DataFrame, sessions: DataFrame, keys: Sequence[str], gap: int, identity: Column) -> DataFrame:
     """The five fields of each event of ``sessions``, with the session's ``identity``, start and end as text.
 
     The text is made after the join, so that a session is shuffled as its keys and two numbers.
     """
-    fields = events.select(*dict.fromkeys((*EVENT_FIELDS, *keys)), TS)
-    return attach_sessions(fields, sessions.select(*keys, START, END), keys, gap).select(
-        *EVENT_FIELDS, identity.alias("session_id"), format_seconds(START).alias(START), format_seconds(END).alias(END)
-    )
+    bounds = sessions.select(*keys, START, END)
+    return _labelled(events, keys, identity, lambda fields: attach_sessions(fields, bounds, keys, gap))
 
 
 def sessionized_events(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS) -> DataFrame:
@@ -192,7 +240,8 @@ def sessionized_events_with_uuid(
     events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS
 ) -> DataFrame:
     """Every event with its session's opaque UUID, start and end, found by session aggregation."""
-    return label_events(events, aggregate_sessions(events, keys, gap), keys, gap, session_uuid(keys))
+    identity = session_uuid(keys)
+    return _labelled(events, keys, identity, lambda fields: with_bounds_by_slice(fields, keys, gap, aggregate_sessions))
 
 
 def sessionize_by_category_gap(events: DataFrame, settings: DataFrame, default_gap: int = GAP_SECONDS) -> DataFrame:
@@ -203,6 +252,23 @@ def sessionize_by_category_gap(events: DataFrame, settings: DataFrame, default_g
     return sessions.select(*CATEGORY_KEYS, START, END, "event_count", "gap_seconds")
 
 
+def _labelled(
+    events: DataFrame, keys: Sequence[str], identity: Column, add_bounds: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The five fields of each event, with the ``identity``, start and end of the session that ``add_bounds`` finds."""
+    fields = events.select(*dict.fromkeys((*EVENT_FIELDS, *keys)), TS)
+    if "event_time" in keys or ("event_time", "string") not in fields.dtypes:
+        bounded = add_bounds(fields)
+    else:
+        # A time that only spells out the event's second is shuffled as empty text, which no usable event holds.
+        time, spelt = F.col("event_time"), format_seconds(TS)
+        lean = fields.withColumn("event_time", F.when(time == spelt, "").otherwise(time))
+        bounded = add_bounds(lean).withColumn("event_time", F.when(time == "", spelt).otherwise(time))
+    return bounded.select(
+        *EVENT_FIELDS, identity.alias("session_id"), format_seconds(START).alias(START), format_seconds(END).alias(END)
+    )
+
+
 def _timeline(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(FIRST)
 

@@ -5,6 +5,7 @@ import io
 import itertools
 import math
 import re
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -169,6 +170,26 @@ def shuffles(result) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def shuffled_rows(spark, work) -> int:
+    """The number of rows that Spark writes to shuffles while ``work`` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def lone_events(count: int, first: int = MONDAY) -> list[tuple]:
+    """Events 37 seconds apart, each of another user."""
+    return [event(first + 37 * number, f"user {number}") for number in range(count)]
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

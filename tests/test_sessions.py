@@ -1,4 +1,5 @@
 import itertools
+import random
 import uuid
 
 import pytest
@@ -18,6 +19,8 @@ from dwellmark.operators.sessions import (
     sessionize,
     sessionized_events,
     sessionized_events_with_uuid,
+    slice_length,
+    with_bounds_by_slice,
     with_session_bounds,
     with_session_id,
 )
@@ -179,3 +182,22 @@ def test_borders_of_every_length_cover_both_their_bounds_and_nothing_more(spark)
     by_border = {name: [second for other, second in covered if other == name] for name, _ in covered}
     expected = [(name, max(times), len(times)) for name, times in by_border.items()]
     assert_rows(close_borders(events, usable), expected, "session_id", END, "event_count")
+
+
+@pytest.mark.parametrize("gap", [0, 7, 300])
+@pytest.mark.parametrize("form", [sessionize, aggregate_sessions])
+def test_sessions_formed_in_slices_are_whole(spark, form, gap):
+    rng, length = random.Random(gap), slice_length(gap)
+    rows = [event(second, "endless") for second in range(-3 * length, 3 * length, max(gap, 1))]
+    rows += [event(rng.randrange(-2 * length, 2 * length), f"user {number % 9}") for number in range(400)]
+    for first, pause in itertools.product((-gap - 1, -gap, -1, 0), (gap, gap + 1)):
+        rows += [event(second, f"{first} {pause}") for second in (first, first + pause)]
+    bounded = with_bounds_by_slice(usable_events(frame(spark, rows)), SESSION[:2], gap, form)
+    assert_rows(bounded.groupBy(*SESSION[:-1]).count(), plain_sessions(rows, gap))
+
+
+@pytest.mark.parametrize("reading", [{"zone": "Asia/Tokyo"}, {"time_column": "landed_at"}])
+def test_labelled_events_keep_their_time_as_it_was_written(spark, reading):
+    rows = [event(MONDAY), event(0, landed=0), *((*event(0)[:3], time, *event(0)[4:]) for time in (None, "", "noon"))]
+    events = usable_events(frame(spark, rows), **reading)
+    assert rows_of(sessionized_events_with_uuid(events), "event_time") == rows_of(events, "event_time")

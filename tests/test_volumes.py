@@ -5,12 +5,14 @@ import re
 import pytest
 
 from dwellmark.columns import PRODUCT_KEYS
+from dwellmark.operators.sessions import sessionized_events_with_uuid
+from dwellmark.operators.validation import usable_events
 from dwellmark.queries.catalogue import all_queries
 from dwellmark.queries.common import shop_events
 from dwellmark.reports.behaviour import session_products
 from dwellmark.reports.navigation import product_centrality
 from dwellmark.sources import scratch
-from tests.support import final_plan, shuffles
+from tests.support import final_plan, frame, lone_events, shuffled_rows, shuffles
 
 QUERIES = all_queries()
 
@@ -103,3 +105,8 @@ def test_touches_are_shuffled_once_after_they_are_counted(spark, small_dir):
 
 def test_products_are_shuffled_to_their_session_and_into_its_basket_only(spark, small_dir):
     assert shuffles_of(session_products(shop_events(spark, small_dir)), "product") == 2
+
+
+def test_only_sessions_near_the_edge_of_a_slice_are_shuffled_for_their_uuid(spark):
+    result = sessionized_events_with_uuid(usable_events(frame(spark, lone_events(1000))))
+    assert shuffled_rows(spark, result.collect) < 2250
