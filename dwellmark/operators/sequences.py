@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from dwellmark.columns import CATEGORY_KEYS, GAP_SECONDS, TS
 from dwellmark.functions.second_sets import MAX_WIDTH, collect_seconds, pauses_within
-from dwellmark.functions.times import HOUR, MINUTE, floor_to
+from dwellmark.functions.times import DAY, HOUR, MINUTE, floor_to
 from dwellmark.operators.partitioning import spread
 from dwellmark.operators.sessions import SLICE, Combiner, cell_width, event_cells, slice_length, with_previous
 
+# A key's steps of so many seconds are sorted together: enough for several steps, yet tasks still share a busy hour.
+_STRETCH_SECONDS = 5 * MINUTE
+
 # The most copies of a step that are turned back into rows in one place.
 BUNDLE_SIZE = 50_000
 
@@ -64,32 +67,33 @@ def with_neighbour(
 
     The neighbour is a struct of ``event_ts`` and ``fields``, by default all of ``order``.
 
-    Steps may repeat, so events need not be collapsed first. They are shuffled once, by key and minute, and not
-    at all if they are already divided by the keys and a column ``minute``. Only one step of each minute is
-    shuffled again. It takes along the minute's other end, for which the adjacent minute is looking.
+    Steps may repeat, so events need not be collapsed first. They are shuffled once, by key and *stretch* of five
+    minutes. If they are already divided by the keys and a column ``minute``, those are the stretches and nothing
+    moves. Only one step of each stretch is shuffled again. It takes along the stretch's other end, for which the
+    adjacent stretch is looking.
     """
-    width = slice_length(gap)
+    width = max(slice_length(gap), DAY)
     names = (TS, *(order if fields is None else fields))
     now, looks_back = F.col(TS), side == "previous"
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*map(F.asc if looks_back else F.desc, (TS, *order)))
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The windows take plain columns. A struct would be built ahead of the shuffle and double its size.
-    by_minute = (
-        steps.select(*keys, TS, *order, (F.col(minute) if minute else floor_to(now, MINUTE)).alias(SLICE))
+    by_stretch = (
+        steps.select(*keys, TS, *order, (F.col(minute) if minute else floor_to(now, _STRETCH_SECONDS)).alias(SLICE))
         .withColumns({f"near_{name}": F.lag(name).over(in_slice) for name in names})
         .withColumns({f"far_{name}": F.last(name).over(whole_slice) for name in names})
     )
     near_ts, far_ts = F.col(f"near_{TS}"), F.col(f"far_{TS}")
     first, last = (now, far_ts + gap) if looks_back else (far_ts - gap, now)
-    minutes = Window.partitionBy(*keys, SLICE).orderBy(now if looks_back else now.desc())
+    stretches = Window.partitionBy(*keys, SLICE).orderBy(now if looks_back else now.desc())
     outer = (
-        by_minute.where(near_ts.isNull())
+        by_stretch.where(near_ts.isNull())
         .withColumn(SLICE, F.explode(F.sequence(floor_to(first, width), last, F.lit(width))))
-        .withColumns({f"near_{name}": F.lag(f"far_{name}").over(minutes) for name in names})
+        .withColumns({f"near_{name}": F.lag(f"far_{name}").over(stretches) for name in names})
         .where(F.col(SLICE) == floor_to(now, width))
     )
     neighbour = F.when(F.abs(near_ts - now) <= gap, F.struct(*(F.col(f"near_{name}").alias(name) for name in names)))
-    return by_minute.where(near_ts.isNotNull()).unionByName(outer).select(*keys, TS, *order, neighbour.alias(side))
+    return by_stretch.where(near_ts.isNotNull()).unionByName(outer).select(*keys, TS, *order, neighbour.alias(side))
 
 
 def with_earlier(

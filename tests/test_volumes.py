@@ -9,10 +9,10 @@ from dwellmark.operators.sessions import sessionized_events_with_uuid
 from dwellmark.operators.validation import usable_events
 from dwellmark.queries.catalogue import all_queries
 from dwellmark.queries.common import shop_events
-from dwellmark.reports.behaviour import session_products
+from dwellmark.reports.behaviour import session_products, top_products_by_attention
 from dwellmark.reports.navigation import product_centrality
 from dwellmark.sources import scratch
-from tests.support import final_plan, frame, lone_events, shuffled_rows, shuffles
+from tests.support import MONDAY, event, final_plan, frame, lone_events, shuffled_rows, shuffles
 
 QUERIES = all_queries()
 
@@ -110,3 +110,10 @@ def test_products_are_shuffled_to_their_session_and_into_its_basket_only(spark,
 def test_only_sessions_near_the_edge_of_a_slice_are_shuffled_for_their_uuid(spark):
     result = sessionized_events_with_uuid(usable_events(frame(spark, lone_events(1000))))
     assert shuffled_rows(spark, result.collect) < 2250
+
+
+def test_the_steps_of_a_leisurely_visit_are_not_all_shuffled_twice(spark):
+    events = usable_events(frame(spark, [event(MONDAY + 60 * minute) for minute in range(2000)]), PRODUCT_KEYS)
+    result = top_products_by_attention(events)
+    assert shuffled_rows(spark, result.collect) < 2500
+    assert result.collect() == [("tea", "pot", 1, 60 * 1999, 1)]
