@@ -222,3 +222,16 @@ def test_a_backfill_resumes_and_a_rerun_replaces_only_its_dates(spark, tmp_path)
     corrected = frame(spark, [event(MONDAY + day * DAY, user) for day in (0, 1) for user in ("ann", "bo")])
     report.backfill(corrected, [(march(11), march(12))], "second")
     assert_rows(report.read(), [(march(10), 1), (march(11), 2), (march(13), 1)], "report_date", "session_count")
+
+
+@pytest.mark.parametrize("gap", [0, 300, 50_000])
+def test_a_layered_store_counts_sessions_that_fuse_across_slices_and_days(spark, tmp_path, gap):
+    rng, store, applied, seconds = random.Random(gap), LayeredSessionStore(spark, str(tmp_path), gap=gap), [], 0
+    for load, (first, last) in enumerate([(-30, 0), (0, 30), (-40, 40)]):
+        times = (MONDAY + rng.randrange(first * (gap + 1), last * (gap + 1)) for _ in range(150))
+        rows = [event(second, f"user {rng.randrange(6)}") for second in times]
+        store.apply(str(load), frame(spark, rows))
+        applied += rows
+        seconds += sum(added for (added,) in rows_of(store.seconds_added_by(str(load)), "seconds"))
+        assert seconds == sum(end - start for *_, start, end, _ in plain_sessions(applied, gap))
+    assert_rows(store.read().drop("session_id"), plain_sessions(applied, gap))

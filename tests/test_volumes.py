@@ -7,6 +7,7 @@ import pytest
 from dwellmark.columns import PRODUCT_KEYS
 from dwellmark.operators.sessions import sessionized_events_with_uuid
 from dwellmark.operators.validation import usable_events
+from dwellmark.plans.stores import LayeredSessionStore
 from dwellmark.queries.catalogue import all_queries
 from dwellmark.queries.common import shop_events
 from dwellmark.reports.behaviour import session_products, top_products_by_attention
@@ -117,3 +118,13 @@ def test_the_steps_of_a_leisurely_visit_are_not_all_shuffled_twice(spark):
     result = top_products_by_attention(events)
     assert shuffled_rows(spark, result.collect) < 2500
     assert result.collect() == [("tea", "pot", 1, 60 * 1999, 1)]
+
+
+def test_a_layered_store_shuffles_a_load_once_and_then_only_what_may_fuse(spark, tmp_path):
+    store = LayeredSessionStore(spark, str(tmp_path), PRODUCT_KEYS)
+    store.apply("monday", frame(spark, lone_events(1000)))
+    friday = frame(spark, [*lone_events(1000, MONDAY + 4 * 86_400), event(MONDAY + 5, "user 0")])
+    assert shuffled_rows(spark, lambda: store.apply("friday", friday)) == 1001
+    added = store.seconds_added_by("friday")
+    assert shuffled_rows(spark, added.collect) < 250
+    assert sum(row.seconds for row in added.collect()) == 5
