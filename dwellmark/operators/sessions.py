@@ -233,7 +233,7 @@ def label_events(events: DataFrame, sessions: DataFrame, keys: Sequence[str], ga
 
 def sessionized_events(events: DataFrame, keys: Sequence[str] = CATEGORY_KEYS, gap: int = GAP_SECONDS) -> DataFrame:
     """Every event with its session's readable id, start and end."""
-    return label_events(events, sessionize(events, keys, gap), keys, gap, session_id(keys))
+    return _labelled(events, keys, session_id(keys), lambda fields: with_bounds_by_slice(fields, keys, gap, sessionize))
 
 
 def sessionized_events_with_uuid(

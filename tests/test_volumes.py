@@ -5,7 +5,7 @@ import re
 import pytest
 
 from dwellmark.columns import PRODUCT_KEYS
-from dwellmark.operators.sessions import sessionized_events_with_uuid
+from dwellmark.operators.sessions import sessionized_events, sessionized_events_with_uuid
 from dwellmark.operators.validation import usable_events
 from dwellmark.plans.stores import LayeredSessionStore
 from dwellmark.queries.catalogue import all_queries
@@ -128,3 +128,8 @@ def test_a_layered_store_shuffles_a_load_once_and_then_only_what_may_fuse(spark,
     added = store.seconds_added_by("friday")
     assert shuffled_rows(spark, added.collect) < 250
     assert sum(row.seconds for row in added.collect()) == 5
+
+
+def test_only_product_sessions_near_the_edge_of_a_slice_are_shuffled(spark):
+    result = sessionized_events(usable_events(frame(spark, lone_events(1000)), PRODUCT_KEYS), PRODUCT_KEYS)
+    assert shuffled_rows(spark, result.collect) < 2250
